@@ -1,0 +1,23 @@
+"""Telling which keys a stream has never had before, even when one key floods a batch.
+
+``dropDuplicates`` on a stream sends every copy of a key to one task. A streaming count combines
+copies before the shuffle instead, and a key is new exactly when its count over the whole stream
+equals its count in the current batch.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def tally(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream side, for update mode: each key's count so far, and the batch's rows against it."""
+    so_far = stream.groupBy(*keys).agg(F.count("*").alias("_balance"))
+    return stream.withColumn("_balance", F.lit(-1)).unionByName(so_far, allowMissingColumns=True)
+
+
+def settle(batch: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """The batch side: one row per key in the batch, with ``is_new`` and ``measures`` of its rows."""
+    tallied = batch.where(F.col("_balance").isNotNull())
+    return tallied.groupBy(*keys).agg((F.sum("_balance") == 0).alias("is_new"), *measures)
