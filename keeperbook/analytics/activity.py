@@ -7,6 +7,7 @@ from keeperbook.operators.grids import fill_with_zeros
 from keeperbook.operators.percentiles import percentile_of
 from keeperbook.operators.timeline import with_previous_second, with_run_start
 from keeperbook.plans.gaps import credit_entries
+from keeperbook.session import materialize
 
 
 def daily_flow(history: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def daily_flow(history: DataFrame) -> DataFrame:
         )
     )
     days = fill_with_zeros(counts, "day")
-    day_before = days.select((F.col("day") + 1).alias("day"), F.col("active_keepers").alias("before"))
+    day_before = days.selectExpr("day + 1 AS day", "active_keepers AS before")
     return days.join(day_before, "day", "left").select(
         F.date_from_unix_date("day").alias("activity_date"),
         "active_keepers",
@@ -77,16 +78,17 @@ def streaks(history: DataFrame) -> DataFrame:
 def weekly_retention(history: DataFrame) -> DataFrame:
     """For each starting week, how many of its keepers work in every week since."""
     monday = F.date_sub("activity_date", F.weekday("activity_date"))
-    keeper_weeks = history.select("keeper_address", monday.alias("week")).distinct()
-    last_week = keeper_weeks.agg(F.max("week")).scalar()
     cohort, active = F.col("cohort_week"), F.col("active_by_week")
-    cohorts = (
-        keeper_weeks.withColumn(
-            "cohort_week", F.min("week").over(Window.partitionBy("keeper_address"))
-        )
+    counts = materialize(
+        history.select("keeper_address", monday.alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("keeper_address")))
         .groupBy(cohort, "week")
         .count()
-        .groupBy(cohort)
+    )
+    last_week = counts.agg(F.max("week")).scalar()
+    cohorts = (
+        counts.groupBy(cohort)
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("active_by_week"))
         .withColumn("weeks", (F.datediff(last_week, cohort) / 7).cast("int"))
     )

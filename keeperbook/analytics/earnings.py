@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from keeperbook.functions.times import month_of
 from keeperbook.operators.joins import splittable_join
 from keeperbook.operators.ranking import number_rows
-from keeperbook.plans.gaps import credit_entries
+from keeperbook.plans.gaps import credit_entries, leader_gaps
 from keeperbook.plans.profiles import fees
 from keeperbook.plans.replies import REWARDS_COMMAND
-from keeperbook.plans.rewards import KEEPER_SECONDS, POOL_KEY, REWARD_KEY
+from keeperbook.plans.rewards import (
+    KEEPER_SECONDS,
+    POOL_KEY,
+    REWARD_KEY,
+    credited_time,
+    reward_rows,
+)
+from keeperbook.plans.totals import totals_as_of
+from keeperbook.plans.transactions import through
+from keeperbook.session import materialize
 
 
 def leaderboard(rewards: DataFrame, places: int = 10) -> DataFrame:
@@ -19,7 +28,8 @@ def leaderboard(rewards: DataFrame, places: int = 10) -> DataFrame:
     entries = rewards.select(
         *REWARD_KEY, F.col(KEEPER_SECONDS).alias("credited_seconds"), "daily_keeper_reward"
     )
-    numbered = number_rows(entries, [*POOL_KEY, F.desc("credited_seconds"), "keeper_address"], "row")
+    order = [*POOL_KEY, F.desc("credited_seconds"), "keeper_address"]
+    numbered = number_rows(entries, order, "row")
     # Two rows per calendar date.
     starts = numbered.groupBy(*POOL_KEY).agg(F.min("row").alias("first_row"))
     ranked = numbered.join(F.broadcast(starts), list(POOL_KEY)).withColumn(
@@ -90,10 +100,13 @@ def trailing_rewards(rewards: DataFrame) -> DataFrame:
     )
 
 
-def efficiency(history: DataFrame, totals: DataFrame) -> DataFrame:
+def efficiency(history: DataFrame, rates: DataFrame, as_of: date) -> DataFrame:
     """Each keeper's rewards against its fees. A transaction that earned no second was wasted."""
+    history = through(history, as_of)
+    leaders = materialize(leader_gaps(history).drop("block_second", "block_height"))
+    totals = totals_as_of(reward_rows(credited_time(history, leaders), rates), as_of)
     counts = (
-        credit_entries(history)
+        credit_entries(history, leaders)
         .groupBy("keeper_address", "transaction_id")
         .agg(F.max("gap").alias("best_gap"))
         .groupBy("keeper_address")
@@ -121,8 +134,8 @@ def balances_when_asked(commands: DataFrame, rewards: DataFrame, last: date) ->
     asked = commands.where(
         (F.col("command") == REWARDS_COMMAND) & F.col("keeper_address").isNotNull()
     ).withColumn("as_of_date", F.least(F.date_sub("sent_date", 1), F.lit(last)))
-    earned = rewards.select(
-        "keeper_address", F.col("reward_date").alias("as_of_date"), "reward_date", "daily_keeper_reward"
+    earned = rewards.selectExpr(
+        "keeper_address", "reward_date AS as_of_date", "reward_date", "daily_keeper_reward"
     )
     so_far = Window.partitionBy("keeper_address").orderBy("as_of_date")
     balances = (

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import date_of
-from keeperbook.plans.gaps import time_lags
 from keeperbook.plans.transactions import with_block_time
 
 # 2 ** 14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# The rank of an estimated quantile is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
-
 
 def activity_sketches(history: DataFrame) -> DataFrame:
     """HyperLogLog sketches of the keepers and transactions of each date and type."""
@@ -38,24 +33,6 @@ def active_counts(sketches: DataFrame) -> DataFrame:
     )
 
 
-def gap_quantiles(history: DataFrame) -> DataFrame:
-    """The number of gaps, their estimated quantiles and their maximum, per date and type."""
-    gap = F.col("seconds_since_last_txn")
-    quantiles = F.percentile_approx(gap, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
-        time_lags(history)
-        .where(gap.isNotNull())
-        .groupBy(date_of(F.col("date_time")).alias("activity_date"), "instruction_type")
-        .agg(
-            F.count("*").alias("gap_count"),
-            quantiles[0].alias("p50_gap"),
-            quantiles[1].alias("p90_gap"),
-            quantiles[2].alias("p99_gap"),
-            F.max(gap).alias("max_gap"),
-        )
-    )
-
-
 def heavy_payers(instructions: DataFrame, share: float = 0.01) -> DataFrame:
     """The wallets that pay for ``share`` of a date's rows; none with under half of that appears.
 

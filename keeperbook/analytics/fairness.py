@@ -41,6 +41,8 @@ def concentration(credited: DataFrame) -> DataFrame:
     seconds, size, above = F.col("seconds"), F.col("size"), F.col("keepers_above")
     keepers, share = F.col("keepers"), F.col("seconds") / F.col("total")
     in_top_ten = F.greatest(F.lit(0), F.least(size, 10 - above))
+    # By how many the keepers below a tier outnumber those above it.
+    lead = (keepers - 2 * above - size).cast("double")
     twice_lacking = F.col("total") - 2 * F.col("seconds_above")
     needed = F.floor(twice_lacking / (2 * seconds)) + 1
     return (
@@ -50,8 +52,7 @@ def concentration(credited: DataFrame) -> DataFrame:
             F.max(share).alias("top_share"),
             (F.sum(in_top_ten * seconds) / F.max("total")).alias("top10_share"),
             F.sum(size * share * share).alias("hhi"),
-            (F.sum(size * seconds * ((keepers - 2 * above - size) * 1.0)) / keepers / F.max("total"))
-            .alias("gini"),
+            (F.sum(size * seconds * lead) / keepers / F.max("total")).alias("gini"),
             F.min(F.when(needed.between(1, size), above + needed)).alias("majority_keepers"),
         )
     )
@@ -72,8 +73,8 @@ def capped_shares(credited: DataFrame, rates: DataFrame, cap: float = 0.05) -> D
         (seconds / F.col("total")).alias("pct_of_time"),
         F.least(F.lit(cap), seconds * F.col("worth")).alias("capped_share"),
     )
-    reward = F.col("capped_share") * F.col("daily_total_reward")
-    return rewards.with_rewards(shares, rates).select(*shares.columns, reward.alias("capped_reward"))
+    reward = (F.col("capped_share") * F.col("daily_total_reward")).alias("capped_reward")
+    return rewards.with_rewards(shares, rates).select(*shares.columns, reward)
 
 
 def compare_gap_rules(history: DataFrame, rates: DataFrame) -> DataFrame:
@@ -100,12 +101,9 @@ def compare_gap_rules(history: DataFrame, rates: DataFrame) -> DataFrame:
     columns = ["block_second", *gaps.TIE_ORDER]
     contenders = gaps.second_leaders(history).select(*columns, series)
     own = history.select(*columns, F.lit("keeper"), F.col("keeper_address").alias("series"))
-    entry = ["activity_date", "keeper_address", "instruction_type", "gap"]
     leaders = gaps.leader_gaps(contenders.union(own), ["gap_rule", "series"])
-    present = history.withColumn("gap", F.lit(0)).select(*entry).distinct()
-    entries = leaders.select(*entry, "gap_rule").union(
-        present.select(*entry, F.explode(F.lit(list(GAP_RULES))))
-    )
+    present = gaps.attendance(history).withColumn("gap_rule", F.explode(F.lit(list(GAP_RULES))))
+    entries = present.union(leaders.select(*present.columns))
     shares = rewards.with_shares(rewards.sum_credits(entries, ["gap_rule"]), ["gap_rule"])
     return (
         rewards.with_rewards(shares, rates)

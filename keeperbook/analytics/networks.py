@@ -41,13 +41,18 @@ def races(history: DataFrame) -> DataFrame:
 def lockstep_pairs(history: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """All pairs of keepers that mostly fire in the same blocks."""
     blocks = history.selectExpr("keeper_address AS owner", "block_height AS item")
-    return similar_sets(blocks, likeness).toDF("keeper_a", "keeper_b", "shared_blocks", "similarity")
+    pairs = similar_sets(blocks, likeness)
+    return pairs.toDF("keeper_a", "keeper_b", "shared_blocks", "similarity")
 
 
-def fleets(history: DataFrame, totals: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The keepers that chains of lockstep pairs connect, with each fleet's size and reward."""
+def fleet_members(history: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The keepers that chains of lockstep pairs connect; a fleet is named by its least address."""
     pairs = lockstep_pairs(history, likeness)
-    members = connected_components(pairs, "keeper_a", "keeper_b").toDF("keeper_address", "fleet_id")
+    return connected_components(pairs, "keeper_a", "keeper_b").toDF("keeper_address", "fleet_id")
+
+
+def with_fleet_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the size of each member's fleet, and what the whole fleet has earned."""
     summaries = (
         members.join(totals, "keeper_address", "left")
         .groupBy("fleet_id")
@@ -65,10 +70,10 @@ def handover_centrality(history: DataFrame) -> DataFrame:
     """Each keeper's takeovers, and its PageRank in the graph of who takes over from whom."""
     order = ["block_second", "block_height", "transaction_id", "keeper_address"]
     rows = history.select("instruction_type", *order).distinct()
-    keeper = F.col("keeper_address")
+    source = F.coalesce("previous.keeper_address", "keeper_address")
     edges = (
         with_previous_row(rows, ["instruction_type"], order, ["keeper_address"])
-        .select(F.coalesce("previous.keeper_address", keeper).alias("source"), keeper.alias("target"))
+        .select(source.alias("source"), F.col("keeper_address").alias("target"))
         .groupBy("source", "target")
         .agg(F.count_if(F.col("source") != F.col("target")).alias("weight"))
     )

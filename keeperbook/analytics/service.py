@@ -1,6 +1,6 @@
 """How well the program is maintained: volume, outages, freshness and the waits of traders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeperbook.config import KNOWN_PREFIXES, TRACKED_PROGRAM, WINDOW_SECONDS
@@ -9,8 +9,10 @@ from keeperbook.functions.object_names import file_start, window_file_name
 from keeperbook.functions.times import DAY, HOUR, WEEK, date_of_second, floor_to, plus_seconds
 from keeperbook.operators.grids import fill_with_zeros
 from keeperbook.operators.joins import splittable_join
+from keeperbook.operators.percentiles import percentile_of
 from keeperbook.operators.timeline import spread_nearest, with_previous_second
 from keeperbook.plans.transactions import distinct_rows, of_program, with_block_time
+from keeperbook.session import materialize
 
 OUTAGE_SECONDS = 600
 FRESH_SECONDS = 60
@@ -51,7 +53,7 @@ def unusual_hours(history: DataFrame, factor: int = 3, least_difference: int = 1
     Each count is sent to the seven hours whose baseline it is part of. An hour that receives
     nothing has 0 on both sides and cannot be unusual, so no grid of hours is needed.
     """
-    volume = hourly_volume(history)
+    volume = materialize(hourly_volume(history))
     first, last = (volume.agg(bound("hour")).scalar() for bound in (F.min, F.max))
     rows, baseline, days_later = F.col("row_count"), F.col("baseline"), F.col("days_later")
     earlier = F.sort_array(F.collect_list(F.when(days_later > 0, F.col("rows"))), asc=False)
@@ -109,8 +111,9 @@ def outages(history: DataFrame, objects: DataFrame, seconds: int = OUTAGE_SECOND
     )
     inside = F.filter("loaded", lambda window: window.between(start, end - WINDOW_SECONDS))
     windows = F.floor(end / WINDOW_SECONDS) - F.ceil(start / WINDOW_SECONDS)
+    days = F.sequence(floor_to(start, DAY), end, F.lit(DAY))
     return (
-        silences.withColumn("midnight", F.explode(F.sequence(floor_to(start, DAY), end, F.lit(DAY))))
+        silences.withColumn("midnight", F.explode(days))
         .join(loaded, "midnight", "left")
         .groupBy(*silences.columns)
         .agg(F.coalesce(F.sum(F.array_size(inside)), F.lit(0)).alias("loaded_windows"))
@@ -126,6 +129,41 @@ def outages(history: DataFrame, objects: DataFrame, seconds: int = OUTAGE_SECOND
     )
 
 
+def gap_quantiles(history: DataFrame) -> DataFrame:
+    """The number of gaps, their median, 90th and 99th percentile and maximum, per date and type.
+
+    Only the number of rows in each second matters: one has the gap and the others have 0. A day's
+    distinct gaps number a few hundred at most, so their histogram is as small as a sketch would
+    be, and exact.
+    """
+    group = ["activity_date", "instruction_type"]
+    seconds = distinct_rows(history).groupBy("block_second", *group).count()
+    of_group = Window.partitionBy(*group)
+    return (
+        with_previous_second(seconds, ["instruction_type"], "block_second")
+        .selectExpr(
+            *group, "stack(2, block_second - previous.block_second, 1L, 0L, count - 1) AS (gap, n)"
+        )
+        .where("gap IS NOT NULL AND n > 0")
+        .groupBy(*group, "gap")
+        .agg(F.sum("n").alias("n"))
+        .withColumns(
+            {
+                "through": F.sum("n").over(of_group.orderBy("gap")),
+                "gap_count": F.sum("n").over(of_group),
+            }
+        )
+        .groupBy(*group, "gap_count")
+        .agg(
+            *(
+                percentile_of("gap", "through", "gap_count", percent).alias(f"p{percent}_gap")
+                for percent in (50, 90, 99)
+            ),
+            F.max("gap").alias("max_gap"),
+        )
+    )
+
+
 def freshness(history: DataFrame) -> DataFrame:
     """The seconds of each date during which a type had run less than a minute before.
 

@@ -34,7 +34,7 @@ def repeats_by_file(transactions: DataFrame) -> DataFrame:
     rows, loaded, records = F.sum("rows"), F.sum("loaded_records"), F.count("record")
     return (
         loads.unionByName(exclusive, allowMissingColumns=True)
-        .unionByName(filed.select("source_file", F.lit(1).alias("record")), allowMissingColumns=True)
+        .unionByName(filed.selectExpr("source_file", "1 AS record"), allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
             rows.alias("row_count"),

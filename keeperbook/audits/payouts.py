@@ -86,8 +86,8 @@ def _nightly_entries(history: DataFrame, close_delay: int) -> DataFrame:
         .withColumn("gap", second - F.lag(second).over(in_date))
         .where(F.col("keeper_address").isNotNull())
     )
-    columns = ["activity_date", "keeper_address", "instruction_type"]
-    return leaders.select(*columns, "gap").union(on_time.select(*columns, F.lit(0)))
+    present = gaps.attendance(on_time)
+    return present.union(leaders.select(*present.columns))
 
 
 def nightly_drift(
@@ -99,8 +99,8 @@ def nightly_drift(
     """
     history = through(history, last)
     nightly = _nightly_entries(history, close_delay).withColumn("run", F.lit("nightly"))
-    final = gaps.credit_entries(history).withColumn("run", F.lit("final"))
-    credited = rewards.sum_credits(nightly.union(final.select(*nightly.columns)), ["run"])
+    final = gaps.daily_entries(history).withColumn("run", F.lit("final"))
+    credited = rewards.sum_credits(nightly.union(final), ["run"])
     paid = rewards.with_rewards(rewards.with_shares(credited, ["run"]), rates)
     return paid.groupBy(*REWARD_KEY).agg(
         *(

@@ -17,23 +17,38 @@ WEEK = 7 * DAY
 
 DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_SHAPE = DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# The separators of a time text by position, apart from the dash that these imply.
+_SEPARATORS = {5: "-", 11: "T", 14: ":", 17: ":"}
 
-def is_time(text: Column) -> Column:
-    """Whether ``text`` is exactly ``yyyy-MM-ddTHH:mm:ssZ`` and names a real instant."""
-    return text.rlike(rf"\A(?!0000){DATE_SHAPE}T{_CLOCK}Z\z") & text.try_cast("date").isNotNull()
 
+def _wall_clock(column: str) -> str:
+    return f"try_cast(substr({column}, 1, 19) AS TIMESTAMP_NTZ)"
 
-def second_of_valid_time(text: Column) -> Column:
-    """The epoch second of a text that has already passed ``is_time``."""
-    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    return (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
+
+def is_time(column: str) -> Column:
+    """Whether the named column holds exactly ``yyyy-MM-ddTHH:mm:ssZ`` and a real instant.
+
+    Every fact row passes through here, where a regular expression would cost as much as reading
+    the row. The cast checks digits and calendar, and the rest rules out the other forms it takes.
+    """
+    checks = [
+        *(f"substr({column}, {place}, 1) = '{mark}'" for place, mark in _SEPARATORS.items()),
+        f"substr({column}, 19, 1) >= '0' AND substr({column}, 19, 1) <= '9'",
+        f"substr({column}, 20) = 'Z' AND {column} >= '0001'",
+        f"{_wall_clock(column)} IS NOT NULL",
+    ]
+    return F.expr(" AND ".join(checks))
+
+
+def second_of_valid_time(column: str) -> Column:
+    """The epoch second in a column that has already passed ``is_time``."""
+    return F.expr(f"CAST({_wall_clock(column)} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT)")
 
 
 def parse_time(text: Column) -> Column:
-    """The instant that ``text`` names, or null unless it passes ``is_time``."""
-    return F.when(is_time(text), text.try_cast("timestamp"))
+    """The instant that ``text`` names, or null unless it is a time in the sense of ``is_time``."""
+    return F.when(text.rlike(rf"\A(?!0000){TIME_SHAPE}\z"), text.try_cast("timestamp"))
 
 
 def parse_date(text: Column) -> Column:
@@ -104,6 +119,11 @@ def utc_time(second: int) -> datetime:
     return datetime.fromtimestamp(second, UTC)
 
 
+def dates_between(first: date, last: date) -> list[date]:
+    """Every date from ``first`` through ``last``."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def utc_yesterday() -> date:
     """The latest finished UTC day, which is the default run date of the nightly jobs."""
     return datetime.now(UTC).date() - timedelta(days=1)

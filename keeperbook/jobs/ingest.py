@@ -134,20 +134,21 @@ def backfill(
     delivery = windows.parse_delivery(responses.where(in_range), program)
     rows = materialize(delivery.latest_rows())
     entries = materialize(windows.manifest_entries(delivery.requests(), rows))
-    has_failed = F.col("status") == windows.FAILED
+    states = entries.withColumn("second", F.unix_seconds("window_start")).drop(*WINDOW_COLUMNS)
+    fetched = [entry for entry in states.collect() if entry.status != windows.FAILED]
     run_together(
         store.spark,
-        lambda: store.raw_windows.replace(rows, scope=entries.where(~has_failed)),
+        lambda: store.raw_windows.replace(rows, [(e.window_date, e.window_id) for e in fetched]),
         lambda: store.transactions.insert_new(rows),
         lambda: store.rejected_responses.insert_new(delivery.rejected()),
         lambda: store.requests.insert_new(delivery.requests()),
     )
-    failed = entries.where(has_failed).join(store.manifest.read(), list(WINDOW_COLUMNS), "left_anti")
-    store.manifest.upsert(entries.where(~has_failed).unionByName(failed))
+    has_failed = F.col("status") == windows.FAILED
+    unknown = entries.join(store.manifest.read(), list(WINDOW_COLUMNS), "left_anti")
+    store.manifest.upsert(entries.where(~has_failed).unionByName(unknown.where(has_failed)))
 
-    complete = entries.where(F.col("status") == windows.COMPLETE)
-    lacking = span.windows(store.spark).join(complete, list(WINDOW_COLUMNS), "left_anti")
-    starts = sorted(utc_time(row[0]) for row in lacking.select(F.unix_seconds("window_start")).collect())
-    for moment in starts:
+    complete = {entry.second for entry in fetched if entry.status == windows.COMPLETE}
+    lacking = [utc_time(second) for second in span.starts if second not in complete]
+    for moment in lacking:
         log.warning("The window of %s could not be fetched completely.", moment)
-    return starts
+    return lacking

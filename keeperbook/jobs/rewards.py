@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.config import TRACKED_PROGRAM
-from keeperbook.functions.times import is_among, utc_yesterday
+from keeperbook.functions.times import dates_between, is_among, utc_yesterday
 from keeperbook.plans import transactions
-from keeperbook.plans.gaps import dates_affected_by
+from keeperbook.plans.gaps import dates_affected_by, day_ends
 from keeperbook.plans.profiles import profiles_as_of
 from keeperbook.plans.rewards import (
     CLASS_SECONDS,
     KEEPER_SECONDS,
     REWARD_KEY,
+    credited_time,
+    reward_rows,
     rewards_on,
-    rewards_through,
 )
 from keeperbook.plans.totals import totals_as_of, totals_on
-from keeperbook.session import materialize
+from keeperbook.session import materialize, run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources.instructions import flatten_feed
 
@@ -89,17 +90,20 @@ def backfill_daily_rewards(
 
     Dates with work but without exactly one rate are reported first, and left out.
     """
-    rate_rows = _rate_rows(rates)
+    if only is not None:
+        last = min(last, max(only, default=date.min))
+    rate_rows, credited = run_together(
+        store.spark,
+        lambda: _rate_rows(rates),
+        lambda: credited_time(transactions.through(history, last)),
+    )
+    if only is not None:
+        credited = credited.where(is_among("reward_date", only))
+    worked = credited.agg(F.collect_set("reward_date")).first()[0]
+    problems = _report_unrated(sorted(worked), rate_rows, strict)
     wanted = rate_rows if only is None else only
     rated = [day for day in wanted if day <= last and rate_rows.get(day) == 1]
-    work = transactions.through(history, last)
-    if only is not None:
-        work = transactions.on_dates(work, only)
-    unrated = transactions.active_dates(work.where(~is_among("activity_date", rated)))
-    problems = _report_unrated(unrated, rate_rows, strict)
-    if rated:
-        rewards = rewards_through(history, rates, max(rated))
-        store.daily_rewards.replace_dates(rewards.where(is_among("reward_date", rated)), rated)
+    store.daily_rewards.replace_dates(reward_rows(credited, rates), rated)
     return problems
 
 
@@ -114,7 +118,9 @@ def publish_totals(store: Store, as_of: date | None = None) -> None:
     _make_totals_current(store, as_of)
 
 
-def backfill_totals(store: Store, dates: Collection[date], rewards: DataFrame | None = None) -> None:
+def backfill_totals(
+    store: Store, dates: Collection[date], rewards: DataFrame | None = None
+) -> None:
     """Publish the totals as of each date in a single pass, and make the last one current.
 
     ``rewards`` defaults to the published daily rewards.
@@ -149,6 +155,22 @@ def close_day(
     return problems
 
 
+def close_history(
+    store: Store,
+    history: DataFrame,
+    rates: DataFrame,
+    last: date | None = None,
+    strict: bool = False,
+) -> list[RateProblem]:
+    """What closing every date through ``last`` in turn would publish, in one pass per table."""
+    last = last or utc_yesterday()
+    problems = backfill_daily_rewards(store, history, rates, last, strict=strict)
+    first = store.daily_rewards.read().agg(F.min("reward_date")).first()[0]
+    backfill_totals(store, dates_between(min(first or last, last), last))
+    publish_profiles(store, history, last)
+    return problems
+
+
 def reward_feed(
     store: Store, feed: DataFrame, rates: DataFrame, program: str = TRACKED_PROGRAM
 ) -> date | None:
@@ -177,12 +199,11 @@ def _changes(published: DataFrame, revised: DataFrame) -> DataFrame:
         )
         for side, rewards in (("old", published), ("new", revised))
     )
-    kind = F.when(F.col("old_seconds").isNull(), "inserted").otherwise("updated")
+    kind = F.when(F.isnull("old_seconds"), "inserted").otherwise("updated").alias("change_kind")
     return (
         new.join(old, list(REWARD_KEY), "left")
         .where("NOT (old_seconds <=> new_seconds AND old_total <=> new_total)")
-        .withColumn("change_kind", kind)
-        .select(*REWARD_KEY, "change_kind", "old_seconds", "new_seconds", "old_reward", "new_reward")
+        .select(*REWARD_KEY, kind, "old_seconds", "new_seconds", "old_reward", "new_reward")
     )
 
 
@@ -196,15 +217,15 @@ def restate_rewards(
     rerun compares with, so after a stop in between it still finds the changes and finishes them.
     """
     last = last or utc_yesterday()
-    affected = [day for day in dates_affected_by(added, history) if day <= last]
-    revised = materialize(rewards_on(history, rates, affected))
+    ends = materialize(day_ends(transactions.through(history, last)))
+    affected = dates_affected_by(added, ends)
+    revised = materialize(rewards_on(history, rates, affected, ends))
     changes = materialize(_changes(store.daily_rewards.read(affected), revised))
     changed = changes.agg(F.collect_set("reward_date")).first()[0]
     if changed:
         is_changed = is_among("reward_date", changed)
         corrected = revised.where(is_changed)
-        onwards = [last - timedelta(days=n) for n in range((last - min(changed)).days + 1)]
         unchanged = store.daily_rewards.read().where(~is_changed)
-        backfill_totals(store, onwards, unchanged.unionByName(corrected))
+        backfill_totals(store, dates_between(min(changed), last), unchanged.unionByName(corrected))
         store.daily_rewards.replace(corrected)
     return changes

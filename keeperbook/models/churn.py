@@ -25,9 +25,7 @@ def _keeper_weeks(history: DataFrame, origin: date) -> DataFrame:
         .agg(
             F.max("last_second").alias("last_second"),
             F.count("*").alias("active_hours"),
-            F.expr(f"bit_count(bit_or(shiftleft(1, int(pmod(last_second, {WEEK}) div {DAY}))))").alias(
-                "active_days"
-            ),
+            F.size(F.collect_set(F.floor(F.col("last_second") / DAY))).alias("active_days"),
         )
         .withColumns(
             {

@@ -52,7 +52,9 @@ def _wallet_records(transactions: DataFrame, origin: date) -> DataFrame:
     )
 
 
-def failure_risk(instructions: DataFrame, origin: date, program: str = TRACKED_PROGRAM) -> DataFrame:
+def failure_risk(
+    instructions: DataFrame, origin: date, program: str = TRACKED_PROGRAM
+) -> DataFrame:
     """The failure probability of each transaction from ``origin`` on, learned from earlier ones.
 
     It rests on the wallet's record, the instruction types, the account count and the time of day.
@@ -69,7 +71,8 @@ def failure_risk(instructions: DataFrame, origin: date, program: str = TRACKED_P
         *(wave(phase * turns) for turns in (1, 2) for wave in (F.sin, F.cos)),
         *(F.getbit("types", F.lit(position + 1)) for position in range(len(KNOWN_PREFIXES))),
     ]
-    described = splittable_join(transactions, _wallet_records(transactions, origin), ["wallet", "day"])
+    records = _wallet_records(transactions, origin)
+    described = splittable_join(transactions, records, ["wallet", "day"])
     probability = fit_probability(described.where(is_past), features, "failed")
     return described.where(~is_past).select(
         "transaction_id", probability.alias("failure_probability"), "failed"

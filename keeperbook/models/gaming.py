@@ -1,13 +1,17 @@
 """Scores that point to wallets which farm the reward rule, for a person to check before payout."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.analytics.activity import cadence
 from keeperbook.analytics.networks import lockstep_pairs
 from keeperbook.analytics.service import OUTAGE_SECONDS
-from keeperbook.plans.gaps import leader_gaps
+from keeperbook.plans.gaps import daily_entries
 from keeperbook.plans.profiles import TOTAL_COUNT, TYPE_COUNTS, transaction_counts
+from keeperbook.plans.rewards import reward_rows, sum_credits
+from keeperbook.plans.totals import totals_as_of
 from keeperbook.session import materialize, run_together
 
 # A wallet with this many transactions is believed by half.
@@ -26,13 +30,13 @@ _WEIGHTS = {
 }
 
 
-def _behaviour(history: DataFrame, totals: DataFrame) -> DataFrame:
+def _behaviour(history: DataFrame, rates: DataFrame) -> DataFrame:
     """What each keeper does by itself, and what it earns for it."""
     gap = F.col("gap")
-    harvest = (
-        leader_gaps(history)
-        .groupBy("keeper_address")
-        .agg(F.try_divide(F.sum(F.when(gap > OUTAGE_SECONDS, gap)), F.sum(gap)).alias("harvest"))
+    entries = materialize(daily_entries(history))
+    totals = totals_as_of(reward_rows(sum_credits(entries), rates), date.max)
+    harvest = entries.groupBy("keeper_address").agg(
+        F.try_divide(F.sum(F.when(gap > OUTAGE_SECONDS, gap)), F.sum(gap)).alias("harvest")
     )
     repeats = F.col("usual_share") - 1 / F.col("intervals")
     return (
@@ -54,7 +58,7 @@ def _behaviour(history: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def _strengths(wallets: DataFrame) -> dict[str, Column]:
-    """Each signal from 0 to 1. Habits count by how far they stand out and how well they are shown."""
+    """Each signal from 0 to 1. A habit counts by how far it stands out, and on what evidence."""
     habits = {
         "reward_per_fee": F.sqrt(F.greatest("reward_per_fee", F.lit(0))),
         "outage_harvest": F.col("outage_seconds_share"),
@@ -70,7 +74,7 @@ def _strengths(wallets: DataFrame) -> dict[str, Column]:
     return strengths
 
 
-def gaming_scores(history: DataFrame, totals: DataFrame, hold_from: float = 0.5) -> DataFrame:
+def gaming_scores(history: DataFrame, rates: DataFrame, hold_from: float = 0.5) -> DataFrame:
     """Each keeper's ``gaming_score`` from 0 to 1, with its ``main_signal`` and the facts behind it.
 
     The signals are firing in step with other wallets, a high reward per fee, living off the long
@@ -79,7 +83,7 @@ def gaming_scores(history: DataFrame, totals: DataFrame, hold_from: float = 0.5)
     """
     behaviour, pairs = run_together(
         history.sparkSession,
-        lambda: materialize(_behaviour(history, totals)),
+        lambda: materialize(_behaviour(history, rates)),
         lambda: materialize(lockstep_pairs(history)),
     )
     partners = (

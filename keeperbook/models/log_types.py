@@ -25,7 +25,9 @@ def _clues() -> Column:
     return F.concat(F.regexp_extract_all(logs, F.lit(r"\p{L}+"), 0), numbers)
 
 
-def suggest_types(instructions: DataFrame, origin: date, program: str = TRACKED_PROGRAM) -> DataFrame:
+def suggest_types(
+    instructions: DataFrame, origin: date, program: str = TRACKED_PROGRAM
+) -> DataFrame:
     """A known type for every call from ``origin`` on, by naive Bayes on the earlier, typed calls.
 
     The payload only supplies the training labels and the ``known_type`` to compare with.
@@ -49,4 +51,6 @@ def suggest_types(instructions: DataFrame, origin: date, program: str = TRACKED_
         predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
     else:
         predicted = F.lit(CONSUME_CLASS)
-    return scored.select("transaction_id", "prefix", "known_type", predicted.alias("predicted_type"))
+    return scored.select(
+        "transaction_id", "prefix", "known_type", predicted.alias("predicted_type")
+    )

@@ -42,7 +42,8 @@ def _centres(mixes: DataFrame, segments: int, unexplained: float, seed: int) ->
     points = mixes.select(array_to_vector(F.col("mix")).alias("features"))
 
     def start(number: int):
-        return lambda: KMeans(k=segments, seed=seed + number, tol=1e-3).fit(points)
+        # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
+        return lambda: KMeans(k=segments, seed=seed + number, tol=1e-3, solver="row").fit(points)
 
     fits = []
     while True:

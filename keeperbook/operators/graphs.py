@@ -1,12 +1,17 @@
 """Graph algorithms as joins and aggregations. Each pass is checkpointed in the shared folder."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.operators.joins import splittable_join
 from keeperbook.session import materialize
 
-_STEPS_PER_PASS = 4
+_STEPS_PER_PASS = 5
+
+# Scores are 16 bytes a node, and are broadcast for graphs of up to this many nodes.
+BROADCAST_NODES = 2_000_000
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
@@ -49,49 +54,74 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     return links.select(members, F.col("parent").alias("component")).distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of each ``id``'s score that goes to a ``target``, by number instead of name.
+
+    Every node also has a link to itself without a share, which keeps it in each step's result.
+    """
+    sources = nodes.selectExpr("node AS source", "id", "out_weight")
+    targets = nodes.selectExpr("node AS target", "id AS target_id")
+    weighted = splittable_join(edges.where("weight > 0"), sources, ["source"])
+    return (
+        splittable_join(weighted, targets, ["target"])
+        .selectExpr("id", "target_id AS target", "weight / out_weight AS share")
+        .union(nodes.selectExpr("id", "id", "NULL"))
+    )
+
+
+def _converge(
+    links: DataFrame, scores: DataFrame, damping: float, limit: float, broadcast: bool
+) -> DataFrame:
+    """Pass scores along the links until none changes by more than ``limit`` of itself in a step."""
+    score = F.expr(f"{1 - damping}D + {damping}D * coalesce(sum(share * score), 0)").alias("score")
+    before = F.expr("max(if(share IS NULL, score, NULL))").alias("before")
+    while True:
+        for _ in range(_STEPS_PER_PASS):
+            sent = splittable_join(links, F.broadcast(scores) if broadcast else scores, ["id"])
+            scores = sent.groupBy(F.col("target").alias("id")).agg(score, before)
+        scores = materialize(scores)
+        change, total = scores.selectExpr("max(abs(1 - before / score))", "sum(score)").first()
+        if change <= limit:
+            return scores.select("id", (F.col("score") / total).alias("score"))
+
+
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    broadcast_nodes: int = BROADCAST_NODES,
+) -> DataFrame:
     """Each ``node`` with its ``in_weight`` and its weighted PageRank ``score``.
 
     ``edges`` has ``source``, ``target`` and ``weight``; an edge of weight 0 only introduces its
-    nodes. Restarts, and the score of nodes without outgoing weight, spread evenly over all nodes.
-
-    The exact scores are those of which every node holds the same amount beyond what its edges bring
-    in. Once these surpluses agree within ``tolerance``, so does every score with its exact value.
+    nodes. Restarts, and the score of nodes without outgoing weight, spread evenly over all nodes,
+    which comes to the same as scaling the scores to a sum of 1 at the end. Each score is within
+    ``tolerance`` of its exact value, relatively.
     """
     edges = materialize(edges)
     nodes = materialize(
         edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
         .groupBy("node")
         .agg(F.sum("sent").alias("out_weight"), F.sum("got").alias("in_weight"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    # Every node also has an idle link to itself, which carries its own values into the next step.
-    outgoing = nodes.select(F.col("node").alias("source"), "out_weight")
-    links = materialize(
-        splittable_join(edges.where(F.col("weight") > 0), outgoing, ["source"])
-        .select("source", "target", (F.col("weight") / F.col("out_weight")).alias("share"))
-        .union(nodes.select("node", "node", F.lit(None)))
-    )
-    mean_weight = nodes.agg(F.avg("in_weight")).first()[0] or 1.0
-    restart = 1 - damping
-    scores = nodes.select(
-        F.col("node").alias("source"),
-        (restart + damping * F.col("in_weight") / mean_weight).alias("score"),
-    )
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            brought = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0.0))
-            scores = (
-                splittable_join(links, scores, ["source"])
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    (restart + damping * brought).alias("score"),
-                    F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("before"),
-                )
-            )
-        scores = materialize(scores)
-        surplus = restart + F.col("before") - F.col("score")
-        least, most, total = scores.agg(F.min(surplus), F.max(surplus), F.sum("score")).first()
-        if total is None or most <= least * (1 + tolerance):
-            break
-    shares = scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
-    return nodes.select("node", "in_weight").join(shares, "node")
+    count, mean_weight = nodes.agg(F.count("*"), F.avg("in_weight")).first()
+    if count == 0:
+        return nodes.selectExpr("node", "in_weight", "0D AS score")
+    links = materialize(_numbered_links(edges, nodes))
+    guess = 1 - damping + damping * F.col("in_weight") / (mean_weight or 1.0)
+    scores = nodes.select("id", guess.alias("score"))
+
+    # What a score still lacks is at most the last change times the mean length of the walks that
+    # end at its node, and damping keeps that length within the logarithm of the graph's size.
+    limit = tolerance / (2 * (math.log(count) + 1) / (1 - damping))
+    if count <= broadcast_nodes:
+        # With the links gathered by target, which has at most one per node, no step shuffles.
+        gathered = links.repartition("target").persist()
+        try:
+            scores = _converge(gathered, scores, damping, limit, broadcast=True)
+        finally:
+            gathered.unpersist()
+    else:
+        scores = _converge(links, scores, damping, limit, broadcast=False)
+    return nodes.join(scores, "id").select("node", "in_weight", "score")

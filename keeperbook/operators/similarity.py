@@ -27,8 +27,8 @@ class Likeness:
     min_similarity: float = 0.5
 
     def __post_init__(self) -> None:
-        if self.min_shared < 2 or not 0 < self.min_similarity <= 1:
-            raise ValueError(f"Needs at least 2 shared items and a similarity in (0, 1]: {self}")
+        if self.min_shared < 3 or not 0 < self.min_similarity <= 1:
+            raise ValueError(f"Needs at least 3 shared items and a similarity in (0, 1]: {self}")
 
     def least_shared(self, size: Column) -> Column:
         """How many items a set of that size shares with any partner, which is no smaller."""
@@ -96,13 +96,15 @@ def _signatures(items: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _candidates(signatures: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of a ``small`` and a ``large`` set with as many equal signatures as partners have."""
+    """The pairs of a ``small`` and a ``large`` set with enough equal signatures to be alike."""
     small, large = (
         signatures.withColumnsRenamed({"owner": side, "size": f"{side}_size"})
         for side in ("small", "large")
     )
     small_size, large_size = F.col("small_size"), F.col("large_size")
     shared = likeness.least_shared(large_size)
+    # Of the shared items that neither set withholds, all but one per bin complete a signature.
+    sure_signatures = shared - likeness.spare(large_size) - F.expr("shiftleft(1L, bits)")
     return (
         small.join(large, ["signature", "bits"])
         .where(
@@ -112,7 +114,7 @@ def _candidates(signatures: DataFrame, likeness: Likeness) -> DataFrame:
         )
         .groupBy("small", "large", "small_size", "large_size", "bits")
         .count()
-        .where(F.col("count") >= shared - likeness.spare(large_size) - F.expr("shiftleft(1L, bits)"))
+        .where(F.col("count") >= sure_signatures)
         .drop("count", "bits")
     )
 

@@ -25,7 +25,7 @@ def _with_previous(
     # Inner rows stay with their block. The two outer rows of every block meet in one group per
     # series, where the row before a block's first is the last of the block before.
     is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
-    across = Window.partitionBy(*keys, F.when(is_inner, F.col("_block"))).orderBy(order)
+    across = Window.partitionBy(*keys, F.when(is_inner, F.col("_block"))).orderBy("_block", order)
     previous = F.coalesce("previous", F.lag(carried).over(across))
     return blocks.withColumn("previous", previous).drop("_block", "_next")
 

@@ -10,18 +10,13 @@ series and day however large the table grows. Only they are ever sorted.
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeperbook.functions.times import date_of_second, is_among
 from keeperbook.operators.timeline import with_previous_second
-from keeperbook.plans.transactions import (
-    HISTORY_COLUMNS,
-    active_dates,
-    between,
-    on_dates,
-    through,
-)
+from keeperbook.plans.transactions import HISTORY_COLUMNS, on_dates, through
+from keeperbook.session import materialize
 
 BY_TYPE = ("instruction_type",)
 
@@ -36,31 +31,53 @@ def second_leaders(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> Dat
     return leaders.select("block_second", *gap_keys, "first.*")
 
 
-def leader_gaps(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFrame:
-    """The leaders with their ``activity_date`` and ``gap``, which is null for a series' first."""
-    leaders = with_previous_second(second_leaders(history, gap_keys), gap_keys, "block_second")
+def _with_gaps(leaders: DataFrame, gap_keys: Sequence[str]) -> DataFrame:
     second = F.col("block_second")
-    return leaders.withColumns(
-        {"activity_date": date_of_second(second), "gap": second - F.col("previous.block_second")}
-    ).drop("previous")
+    gap = second - F.col("previous.block_second")
+    return (
+        with_previous_second(leaders, gap_keys, "block_second")
+        .withColumns({"activity_date": date_of_second(second), "gap": gap})
+        .drop("previous")
+    )
 
 
-def credit_entries(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFrame:
+def leader_gaps(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFrame:
+    """The leaders with their ``activity_date`` and ``gap``, which is null for a series' first.
+
+    Functions that take ``leaders`` take this result: to share it, or to use other ``gap_keys``.
+    """
+    return _with_gaps(second_leaders(history, gap_keys), gap_keys)
+
+
+def credit_entries(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """Every row with a ``gap`` of 0, and every leader once more with its real gap.
 
     Summing ``gap`` over any group of these entries gives the group's credited seconds, without
     removing repeats or joining the leaders back first.
     """
-    leaders = leader_gaps(history, gap_keys)
+    leaders = leader_gaps(history) if leaders is None else leaders
     rows = history.withColumn("gap", F.lit(0).cast("bigint")).select(*leaders.columns)
-    return rows.unionByName(leaders)
+    return rows.union(leaders)
+
+
+def attendance(history: DataFrame) -> DataFrame:
+    """One entry with a ``gap`` of 0 for each date, keeper and type with work."""
+    present = history.select("activity_date", "keeper_address", "instruction_type").distinct()
+    return present.selectExpr("*", "0L AS gap")
+
 
+def daily_entries(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
+    """Like ``credit_entries``, but only detailed enough for sums by date, keeper and type."""
+    leaders = leader_gaps(history) if leaders is None else leaders
+    present = attendance(history)
+    return present.union(leaders.select(*present.columns))
 
-def time_lags(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFrame:
+
+def time_lags(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """Every distinct row with ``seconds_since_last_txn``, null for the first row of a series."""
     gap = F.when(F.count("gap") == F.count("*"), F.max("gap"))
     return (
-        credit_entries(history, gap_keys)
+        credit_entries(history, leaders)
         .groupBy("block_second", *TIE_ORDER)
         .agg(gap.alias("seconds_since_last_txn"))
         .select(
@@ -86,41 +103,52 @@ def decisive_rows(history: DataFrame) -> DataFrame:
     return leaders.select("row.*").unionByName(present.select("row.*"))
 
 
-def _type_days(history: DataFrame) -> DataFrame:
-    """Each type's active dates, with its ``previous_date`` and ``next_date``."""
+def day_ends(history: DataFrame) -> DataFrame:
+    """Each type's last ``block_second`` of each active date: all that later dates need of it."""
+    last = F.max("block_second").alias("block_second")
+    return history.groupBy("instruction_type", "activity_date").agg(last)
+
+
+def _neighbour_date(offset: int) -> Column:
     in_order = Window.partitionBy("instruction_type").orderBy("activity_date")
-    return (
-        history.select("instruction_type", "activity_date")
-        .distinct()
-        .withColumns(
-            {
-                "previous_date": F.lag("activity_date").over(in_order),
-                "next_date": F.lead("activity_date").over(in_order),
-            }
-        )
-    )
+    return F.lead("activity_date", offset).over(in_order)
 
 
-def history_behind(history: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The part of a history that settles the gaps on ``dates``.
+def day_ends_behind(history: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Enough ``day_ends`` to settle the gaps on ``dates``.
 
     Normally every type also ran the day before, and a nightly run reads two days. Only after a
     type was silent for a whole day does it have to look through all earlier history.
     """
     eves = {day - timedelta(days=1) for day in dates if day > date.min}
-    recent = on_dates(history, {*dates, *eves})
-    ran_the_day_before = F.col("previous_date").eqNullSafe(F.date_sub("activity_date", 1))
-    unsettled = _type_days(recent).where(is_among("activity_date", dates) & ~ran_the_day_before)
-    return through(history, max(dates)) if unsettled.count() else recent
+    recent = materialize(
+        day_ends(on_dates(history, {*dates, *eves})).withColumn("before", _neighbour_date(-1))
+    )
+    ran_the_day_before = F.col("before").eqNullSafe(F.date_sub("activity_date", 1))
+    if recent.where(is_among("activity_date", dates) & ~ran_the_day_before).isEmpty():
+        return recent.drop("before")
+    return day_ends(through(history, max(dates)))
+
 
+def leader_gaps_on(history: DataFrame, dates: Collection[date], ends: DataFrame) -> DataFrame:
+    """The ``leader_gaps`` of a few dates, from their rows and the ``day_ends`` of other dates."""
+    is_wanted = is_among("activity_date", dates)
+    leaders = second_leaders(on_dates(history, dates)).unionByName(
+        ends.where(~is_wanted), allowMissingColumns=True
+    )
+    return _with_gaps(leaders, BY_TYPE).where(is_wanted)
 
-def dates_affected_by(added: DataFrame, history: DataFrame) -> list[date]:
-    """The dates whose gaps can change through ``added``, which ``history`` already includes.
 
-    Those are its own dates and the next active date of each type, whose first gap may shrink.
+def dates_affected_by(added: DataFrame, ends: DataFrame) -> list[date]:
+    """The dates whose gaps can change through the rows ``added``, which ``ends`` already reflects.
+
+    Those are their own dates and the next active date of their types, whose first gap may shrink.
     """
-    own = active_dates(added)
-    if not own:
-        return []
-    days = _type_days(between(history, own[0], date.max)).where(is_among("activity_date", own))
-    return sorted({*own, *days.agg(F.collect_set("next_date")).first()[0]})
+    key = ["instruction_type", "activity_date"]
+    own, following = (
+        ends.withColumn("next_date", _neighbour_date(1))
+        .join(added.select(*key).distinct(), key, "left_semi")
+        .agg(F.collect_set("activity_date"), F.collect_set("next_date"))
+        .first()
+    )
+    return sorted({*own, *following})

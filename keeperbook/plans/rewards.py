@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from keeperbook.config import CONSUME_CLASS, OTHER_CLASS
 from keeperbook.functions.instructions import reward_class_of
-from keeperbook.functions.times import is_among
-from keeperbook.plans.gaps import BY_TYPE, credit_entries, history_behind
-from keeperbook.plans.transactions import through
+from keeperbook.plans.gaps import daily_entries, day_ends_behind, leader_gaps_on
+from keeperbook.plans.transactions import on_dates, through
+from keeperbook.session import materialize
 
 KEEPER_SECONDS = "total_time_by_address_instruction_type"
 CLASS_SECONDS = "total_time_overall"
@@ -32,18 +32,23 @@ REWARD_COLUMNS = (
 
 
 def sum_credits(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up ``gap`` per date, keeper and class, and separately for each value of ``by``."""
-    return entries.groupBy(
+    """Add up ``gap`` per date, keeper and class, and separately for each value of ``by``.
+
+    This is where the history shrinks to what all reward figures are made of. The sums are stored,
+    so that using them twice, as every share does, cannot scan the history twice.
+    """
+    sums = entries.groupBy(
         *by,
         F.col("activity_date").alias("reward_date"),
         "keeper_address",
         reward_class_of(F.col("instruction_type")).alias("instruction_type"),
     ).agg(F.coalesce(F.sum("gap"), F.lit(0)).alias(KEEPER_SECONDS))
+    return materialize(sums)
 
 
-def credited_time(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFrame:
+def credited_time(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """Each keeper's seconds per date and class. A gap belongs wholly to its own row's date."""
-    return sum_credits(credit_entries(history, gap_keys))
+    return sum_credits(daily_entries(history, leaders))
 
 
 def with_shares(credited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -58,9 +63,9 @@ def with_shares(credited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return credited.join(F.broadcast(totals), keys).select(*credited.columns, CLASS_SECONDS, share)
 
 
-def time_shares(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFrame:
+def time_shares(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """Each keeper's seconds and share of the time per date and class."""
-    return with_shares(credited_time(history, gap_keys))
+    return with_shares(credited_time(history, leaders))
 
 
 def _finite(value: Column) -> Column:
@@ -99,18 +104,20 @@ def with_rewards(shares: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def reward_rows(
-    history: DataFrame, rates: DataFrame, gap_keys: Sequence[str] = BY_TYPE
-) -> DataFrame:
-    """The daily rewards of every rated date: one row per date, keeper and class with work."""
-    return with_rewards(time_shares(history, gap_keys), rates).select(*REWARD_COLUMNS)
+def reward_rows(credited: DataFrame, rates: DataFrame) -> DataFrame:
+    """The daily rewards for ``credited_time``: one row per rated date, keeper and class."""
+    return with_rewards(with_shares(credited), rates).select(*REWARD_COLUMNS)
 
 
 def rewards_through(history: DataFrame, rates: DataFrame, last: date) -> DataFrame:
     """The daily rewards up to and including a date."""
-    return reward_rows(through(history, last), rates)
+    return reward_rows(credited_time(through(history, last)), rates)
 
 
-def rewards_on(history: DataFrame, rates: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The daily rewards of a few dates, from no more of the history than they need."""
-    return reward_rows(history_behind(history, dates), rates).where(is_among("reward_date", dates))
+def rewards_on(
+    history: DataFrame, rates: DataFrame, dates: Collection[date], ends: DataFrame | None = None
+) -> DataFrame:
+    """The daily rewards of a few dates. Pass the history's ``day_ends`` if they are at hand."""
+    ends = day_ends_behind(history, dates) if ends is None else ends
+    leaders = leader_gaps_on(history, dates, ends)
+    return reward_rows(credited_time(on_dates(history, dates), leaders), rates)

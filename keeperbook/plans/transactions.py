@@ -32,7 +32,7 @@ def defect() -> Column:
     return (
         F.when(F.col("block_height").isNull(), "no_height")
         .when(F.col(BLOCK_TIME).isNull(), "no_time")
-        .when(~times.is_time(F.col(BLOCK_TIME)), "bad_time")
+        .when(~times.is_time(BLOCK_TIME), "bad_time")
         .when(F.col("keeper_address").isNull(), "no_keeper")
         .when(F.col("transaction_id").isNull(), "no_transaction_id")
         .when(F.col("instruction_type").isNull(), "no_type")
@@ -41,9 +41,11 @@ def defect() -> Column:
 
 def with_block_time(rows: DataFrame) -> DataFrame:
     """Keep the rows with a valid block time, and add ``block_second`` and ``activity_date``."""
-    text = F.col(BLOCK_TIME)
-    return rows.where(times.is_time(text)).withColumns(
-        {"block_second": times.second_of_valid_time(text), "activity_date": text.try_cast("date")}
+    return rows.where(times.is_time(BLOCK_TIME)).withColumns(
+        {
+            "block_second": times.second_of_valid_time(BLOCK_TIME),
+            "activity_date": F.expr(f"try_cast({BLOCK_TIME} AS DATE)"),
+        }
     )
 
 
@@ -82,11 +84,6 @@ def on_dates(history: DataFrame, dates: Collection[date]) -> DataFrame:
     return between(rows, min(dates), max(dates)) if dates else rows
 
 
-def active_dates(history: DataFrame) -> list[date]:
-    """The dates that have rows, in order."""
-    return sorted(history.agg(F.collect_set("activity_date")).first()[0])
-
-
 def of_program(instructions: DataFrame, program: str = TRACKED_PROGRAM) -> DataFrame:
     """One program's instructions. Other programs use the same payload prefixes."""
     return instructions.where(F.col("program_id") == program)

@@ -4,8 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keeperbook.plans.gaps import time_lags
-
 KEEPER_SUMMARY_SQL = """
 WITH work AS (
     SELECT keeper_address,
@@ -28,9 +26,9 @@ FROM work LEFT JOIN earned USING (keeper_address)
 """
 
 
-def register_views(history: DataFrame, rewards: DataFrame) -> None:
+def register_views(time_lags: DataFrame, rewards: DataFrame) -> None:
     """Name the gaps ``txn_time_lag`` and the rewards ``daily_rewards`` in the session."""
-    time_lags(history).createOrReplaceTempView("txn_time_lag")
+    time_lags.createOrReplaceTempView("txn_time_lag")
     rewards.createOrReplaceTempView("daily_rewards")
 
 

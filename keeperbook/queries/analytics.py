@@ -16,6 +16,7 @@ from keeperbook.queries.common import (
     rewards_in,
     totals_in,
 )
+from keeperbook.session import run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources.inputs import Inputs
 
@@ -43,8 +44,7 @@ def keeper_efficiency(
     spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY
 ) -> DataFrame:
     """Each keeper's rewards against its fees and its wasted transactions."""
-    history = through(history_in(spark, data_dir), as_of)
-    return earnings.efficiency(history, totals_in(spark, data_dir, as_of))
+    return earnings.efficiency(history_in(spark, data_dir), rates_in(spark, data_dir), as_of)
 
 
 def balance_at_request(
@@ -148,7 +148,7 @@ def approx_active_keepers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the worst gaps of each date and type."""
-    return estimates.gap_quantiles(history_in(spark, data_dir))
+    return service.gap_quantiles(history_in(spark, data_dir))
 
 
 def approx_heavy_payers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,12 @@ def lockstep_wallet_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_fleets(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY) -> DataFrame:
     """The groups of wallets that one operator probably runs, and what each group earned."""
-    return networks.fleets(history_in(spark, data_dir), totals_in(spark, data_dir, as_of))
+    members, totals = run_together(
+        spark,
+        lambda: networks.fleet_members(history_in(spark, data_dir)),
+        lambda: totals_in(spark, data_dir, as_of),
+    )
+    return networks.with_fleet_totals(members, totals)
 
 
 def handover_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keeperbook.models import churn, failures, gaming, log_types, segments, volume
 from keeperbook.plans.transactions import through
-from keeperbook.queries.common import LAST_CLOSED_DAY, history_in, instructions_in, totals_in
+from keeperbook.queries.common import LAST_CLOSED_DAY, history_in, instructions_in, rates_in
 
 HISTORY_ORIGIN = date(2022, 6, 6)
 FEED_ORIGIN = date(2022, 6, 22)
@@ -46,4 +46,4 @@ def reward_gaming_scores(
 ) -> DataFrame:
     """How much each wallet looks as if it farmed the reward rule."""
     history = through(history_in(spark, data_dir), as_of)
-    return gaming.gaming_scores(history, totals_in(spark, data_dir, as_of))
+    return gaming.gaming_scores(history, rates_in(spark, data_dir))

@@ -50,7 +50,9 @@ def time_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewards.time_shares(history_in(spark, data_dir))
 
 
-def daily_rewards(spark: SparkSession, data_dir: str, run_date: date = LAST_CLOSED_DAY) -> DataFrame:
+def daily_rewards(
+    spark: SparkSession, data_dir: str, run_date: date = LAST_CLOSED_DAY
+) -> DataFrame:
     """Publish one date's rewards, and return them."""
     store = Store.scratch(spark)
     history, rates = history_in(spark, data_dir), rates_in(spark, data_dir)
@@ -161,7 +163,9 @@ def wallet_lookup(
 def sql_views(spark: SparkSession, data_dir: str, as_of: date = date(2022, 5, 31)) -> DataFrame:
     """Register the gap and reward views, and summarise each keeper in parameterised SQL."""
     history = history_in(spark, data_dir)
-    views.register_views(history, rewards.reward_rows(history, rates_in(spark, data_dir)))
+    leaders = materialize(gaps.leader_gaps(history))
+    earned = rewards.reward_rows(rewards.credited_time(history, leaders), rates_in(spark, data_dir))
+    views.register_views(gaps.time_lags(history, leaders), earned)
     return views.keeper_summary(spark, as_of)
 
 

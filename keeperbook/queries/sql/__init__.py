@@ -12,8 +12,8 @@ _USES = "-- uses:"
 
 def names() -> list[str]:
     """The runs that have a statement."""
-    entries = resources.files(__name__).iterdir()
-    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.name.endswith(".sql"))
+    found = (entry.name for entry in resources.files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql"))
 
 
 def _gather(name: str, texts: dict[str, str]) -> None:

@@ -1,6 +1,7 @@
 -- uses: clean_rows
 WITH active AS (
-    SELECT DISTINCT keeper_address, date_trunc('week', activity_date)::DATE AS monday FROM clean_rows
+    SELECT DISTINCT keeper_address, date_trunc('week', activity_date)::DATE AS monday
+    FROM clean_rows
 ), members AS (
     SELECT keeper_address, cohort_week, unnest(generate_series(
         0, ((SELECT max(monday) FROM active) - cohort_week) // 7

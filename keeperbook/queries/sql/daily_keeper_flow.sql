@@ -1,6 +1,7 @@
 -- uses: clean_rows
 WITH calendar AS (
-    SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE AS d
+    SELECT unnest(generate_series(min(activity_date), max(activity_date), INTERVAL 1 DAY))::DATE
+        AS d
     FROM clean_rows
 ), states AS (
     SELECT d, bool_or(activity_date = d) AS today, bool_or(activity_date = d - 1) AS eve,

@@ -1,5 +1,6 @@
 -- uses: clean_rows
-SELECT row_number() OVER (ORDER BY total_transactions_confirmed DESC, keeper_address) AS keeper_rank,
+SELECT row_number() OVER (ORDER BY total_transactions_confirmed DESC, keeper_address)
+           AS keeper_rank,
        *, total_transactions_confirmed * 0.000005::DOUBLE AS total_sol_burn
 FROM (
     SELECT keeper_address, count(DISTINCT id) AS total_transactions_confirmed,

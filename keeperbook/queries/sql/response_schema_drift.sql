@@ -11,7 +11,8 @@ WITH RECURSIVE nodes(response_id, window_start, path, node) AS (
 )
 SELECT array_to_string(path, '.') AS field_path,
        CASE WHEN kind = 'VARCHAR' THEN 'string'
-            WHEN kind IN ('BOOLEAN', 'ARRAY', 'NULL') THEN lower(kind) ELSE 'number' END AS json_type,
+            WHEN kind IN ('BOOLEAN', 'ARRAY', 'NULL') THEN lower(kind)
+            ELSE 'number' END AS json_type,
        count(*) AS occurrences, count(DISTINCT response_id) AS responses,
        min(window_start) AS first_window, max(window_start) AS last_window
 FROM (SELECT *, coalesce(json_type(node), 'NULL') AS kind FROM nodes)

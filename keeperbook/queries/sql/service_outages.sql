@@ -12,7 +12,8 @@ WITH silences AS (
 )
 SELECT * EXCLUDE (opens, object_name, size_bytes, updated_at),
        count(*) FILTER (
-           opens >= outage_start AND opens + INTERVAL 10 MINUTE <= outage_end AND object_name IS NULL
+           opens >= outage_start AND opens + INTERVAL 10 MINUTE <= outage_end
+           AND object_name IS NULL
        ) AS unloaded_windows
 FROM (
     SELECT *, unnest(generate_series(

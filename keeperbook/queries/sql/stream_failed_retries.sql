@@ -5,7 +5,8 @@ WITH attempts AS (
     WHERE is_keeper_type AND fee_payer IS NOT NULL AND transaction_id IS NOT NULL
       AND date_time IS NOT NULL
 )
-SELECT f.fee_payer AS keeper_address, f.instruction_type, f.transaction_id, f.date_time AS failed_at,
+SELECT f.fee_payer AS keeper_address, f.instruction_type, f.transaction_id,
+       f.date_time AS failed_at,
        first(s.transaction_id ORDER BY s.date_time, s.transaction_id) AS retry_transaction_id,
        min(date_diff('second', f.date_time, s.date_time)) AS retry_seconds
 FROM attempts AS f

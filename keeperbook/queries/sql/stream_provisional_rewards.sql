@@ -14,7 +14,8 @@ WITH gaps AS (
     GROUP BY ALL
 )
 SELECT keeper_address, instruction_type, credited AS total_time_by_address_instruction_type,
-       sum(credited) OVER (PARTITION BY reward_date, instruction_type)::BIGINT AS total_time_overall,
+       sum(credited) OVER (PARTITION BY reward_date, instruction_type)::BIGINT
+           AS total_time_overall,
        credited / nullif(total_time_overall, 0) AS pct_of_time, pool AS daily_total_reward,
        pct_of_time * pool AS daily_keeper_reward, reward_date
 FROM sums JOIN pools USING (reward_date, instruction_type)

@@ -44,6 +44,7 @@ def configure(spark: SparkSession) -> SparkSession:
         # Streams that remember every transaction must keep their state off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

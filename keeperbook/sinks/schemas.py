@@ -50,6 +50,8 @@ ACTIVITY_SKETCHES = """
     activity_date date, instruction_type string, keepers binary, transactions binary
 """
 
+DAY_ENDS = "instruction_type string, activity_date date, block_second bigint"
+
 LIVE_COUNTS = f"keeper_address string, {_TRANSACTION_COUNTS}, last_seen timestamp"
 
 WINDOW_COUNTS = """

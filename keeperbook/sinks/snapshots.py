@@ -65,7 +65,7 @@ class Snapshot:
             return False
         slot = self._slot(current.number + 1)
         columns = no_rows(self.spark, self.schema).columns
-        arranged = rows.select(*columns).hint("rebalance", *self.key)
+        arranged = rows.selectExpr(*columns).hint("rebalance", *self.key)
         arranged.sortWithinPartitions(*self.key).write.parquet(slot, mode="overwrite")
         files.create_empty(self.spark, f"{slot}/{_MARKER}{current.number + 1}-{stamp}")
         return True

@@ -68,6 +68,9 @@ class Store:
 
         # Streams.
         self.reward_basis = self._table("live/reward_basis", schemas.TRANSACTIONS, "activity_date")
+        self.day_ends = self._snapshot(
+            "live/day_ends", schemas.DAY_ENDS, "instruction_type", "activity_date"
+        )
         self.provisional_rewards = self._table(
             "live/provisional_rewards", schemas.DAILY_REWARDS, "reward_date"
         )

@@ -1,13 +1,14 @@
 """Parquet tables partitioned by date."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import date_array, month_of
+from keeperbook.functions.times import month_of
 from keeperbook.session import no_rows
 from keeperbook.sources import files
 
@@ -31,6 +32,10 @@ class DatedTable:
     part_column: str | None = None
     sort_column: str | None = None
 
+    @cached_property
+    def _columns(self) -> list[str]:
+        return self._empty().columns
+
     @property
     def _partition_columns(self) -> list[str]:
         return [name for name in (self.month_column, self.date_column, self.part_column) if name]
@@ -40,24 +45,26 @@ class DatedTable:
         months = f"{self.month_column}=*/" if self.month_column else ""
         return f"{self.path}/{months}{self.date_column}={chosen}"
 
+    def _folder(self, day: date, part: str | None = None) -> str:
+        values = {self.month_column: str(day)[:7], self.date_column: day, self.part_column: part}
+        levels = (f"{name}={values[name]}" for name in self._partition_columns)
+        return "/".join([self.path, *levels])
+
     def _empty(self) -> DataFrame:
         return no_rows(self.spark, self.schema)
 
     def _is_new(self) -> bool:
         return not files.exists(self.spark, self.path)
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        if self.month_column is None:
-            return rows
-        return rows.withColumn(self.month_column, month_of(F.col(self.date_column)))
-
     def _writer(self, rows: DataFrame, single_files: bool = False) -> DataFrameWriter:
         # Rebalancing gathers each folder's rows, but splits what is too much for one task.
         partitions = self._partition_columns
         order = [*partitions, self.sort_column] if self.sort_column else partitions
+        rows = rows.selectExpr(*self._columns)
+        if self.month_column:
+            rows = rows.withColumn(self.month_column, month_of(F.col(self.date_column)))
         return (
-            self._with_month(rows.select(*self._empty().columns))
-            .hint("repartition" if single_files else "rebalance", *partitions)
+            rows.hint("repartition" if single_files else "rebalance", *partitions)
             .sortWithinPartitions(*order)
             .write.partitionBy(*partitions)
         )
@@ -69,7 +76,7 @@ class DatedTable:
             return self._empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         stored = reader.parquet(self.path if dates is None else folders)
-        return stored.select(*self._empty().columns)
+        return stored.selectExpr(*self._columns)
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a date with ``rows`` and lie in their range of sort values."""
@@ -91,38 +98,26 @@ class DatedTable:
         A caller that has already called ``near`` passes the result as ``stored``.
         """
         stored = self.near(rows) if stored is None else stored
-        candidates = rows.select(*stored.columns).distinct()
+        candidates = rows.selectExpr(*self._columns).distinct()
         self.append(candidates.join(stored, list(self.key), "left_anti"))
 
     def replace(
-        self, rows: DataFrame, scope: DataFrame | None = None, single_files: bool = False
+        self, rows: DataFrame, scope: Iterable[tuple] = (), single_files: bool = False
     ) -> None:
         """Replace the folders for which ``rows`` has rows, and leave the others alone.
 
-        ``scope`` lists folders, by their partition values, that end up empty if they get no rows.
-        ``single_files`` gives each folder exactly one file; the caller vouches that it fits.
+        ``scope`` lists folders, as ``(date,)`` or ``(date, part)``, that end up empty if they get
+        no rows. ``single_files`` gives each folder one file; the caller vouches that it fits.
         """
-        before = [] if scope is None else self._files_in(scope)
-        self._writer(rows, single_files).option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, mode="overwrite"
-        )
-        for folder, old_file in before:
-            if files.exists(self.spark, old_file):
-                empty = self._empty().drop(*self._partition_columns)
-                empty.write.parquet(folder, mode="overwrite")
-
-    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+        folders = [] if self._is_new() else [self._folder(*values) for values in scope]
+        old_files = {folder: files.matching(self.spark, f"{folder}/part-*") for folder in folders}
+        writer = self._writer(rows, single_files).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+        # Spark passes over a folder that gets no rows, which shows in its old files surviving.
+        for folder, paths in old_files.items():
+            if paths and files.exists(self.spark, paths[0]):
+                self._empty().drop(*self._partition_columns).write.parquet(folder, mode="overwrite")
+
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``dates``, also of those it has no rows for."""
-        scope = self.spark.tvf.explode(date_array(dates)).toDF(self.date_column)
-        self.replace(rows, scope)
-
-    def _files_in(self, scope: DataFrame) -> list[tuple[str, str]]:
-        """Each existing folder of ``scope`` with one of its files, which a replacement removes."""
-        if self._is_new():
-            return []
-        partitions = self._partition_columns
-        found = []
-        for values in self._with_month(scope).select(*partitions).distinct().collect():
-            folder = "/".join([self.path, *(f"{name}={values[name]}" for name in partitions)])
-            found += [(folder, path) for path in files.matching(self.spark, f"{folder}/part-*")[:1]]
-        return found
+        self.replace(rows, [(day,) for day in dates])

@@ -29,9 +29,14 @@ class WindowRange:
         if self.seconds <= 0 or epoch_second(self.end) < epoch_second(self.start):
             raise ValueError(f"Not a range of windows: {self}")
 
+    @property
+    def starts(self) -> range:
+        """The epoch seconds at which the windows start."""
+        return range(epoch_second(self.start), epoch_second(self.end), self.seconds)
+
     def windows(self, spark: SparkSession) -> DataFrame:
         """One row per window, with ``window_start`` and ``window_end``."""
-        return spark.range(epoch_second(self.start), epoch_second(self.end), self.seconds).select(
+        return spark.range(self.starts.start, self.starts.stop, self.seconds).select(
             F.timestamp_seconds("id").alias("window_start"),
             F.timestamp_seconds(F.col("id") + self.seconds).alias("window_end"),
         )

@@ -23,6 +23,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each entry of a folder, by path. Unlike a glob, this copes with colons."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return {entry.getPath().toString(): entry.getLen() for entry in entries}
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create a file without content; readers see it either whole or not at all."""
     file_system, location = _locate(spark, path)

@@ -4,18 +4,23 @@ Those files have colons in their names and dots in two column names, and an empt
 by a file without any columns, which Spark's Parquet reader refuses.
 """
 
+import re
+from collections.abc import Iterable
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from keeperbook.functions.object_names import file_start, is_window_file
+from keeperbook.functions.object_names import file_start, raw_folder_date
+from keeperbook.functions.times import TIME_SHAPE
 from keeperbook.session import no_rows
 from keeperbook.sources import files
 from keeperbook.sources.schemas import TRANSACTION
 
+_WINDOW_FILE = re.compile(rf"/{TIME_SHAPE}-{TIME_SHAPE}\.parquet\Z")
+
 # A marker is only a footer, so larger files need not be inspected.
 _LARGEST_MARKER_BYTES = 16_384
 
@@ -30,15 +35,8 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
-def _object_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -3)
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    """A date's window files without the markers, which are told by their footers.
-
-    A file whose footer cannot be read is no marker: it stays in, and fails the scan by name.
-    """
+def _markers(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The files whose footers list no columns. One with an unreadable footer is no marker."""
 
     @F.udf("boolean", useArrow=True)
     def has_no_columns(content: bytes) -> bool:
@@ -48,43 +46,71 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
             return False
         return not set(names) - {"__index_level_0__"}
 
-    listed = _reader(spark).format("binaryFile").load(folder)
-    is_small = F.col("length") <= _LARGEST_MARKER_BYTES
-    markers = listed.where(is_small).where(has_no_columns("content")).select("path")
-    names = spark.createDataFrame(pa.table({"path": pa.array(listed.inputFiles(), pa.string())}))
-    kept = (
-        names.select(_object_name(F.col("path")).alias("name"))
-        .where(is_window_file(F.col("name")))
-        .join(markers.select(_object_name(F.col("path")).alias("name")), "name", "left_anti")
-    )
-    return [f"{folder}/{name.rpartition('/')[2]}" for (name,) in kept.collect()]
-
-
-def read_raw_date(
-    spark: SparkSession, root: str, day: date, keeper_column: str = "keeper_address"
+    if not paths:
+        return set()
+    found = _reader(spark).format("binaryFile").load(paths).where(has_no_columns("content"))
+    return {path for (path,) in found.select("path").collect()}
+
+
+def _data_files(spark: SparkSession, root: str, dates: Iterable[date]) -> list[str]:
+    """The dates' window files without the markers. Stray objects are passed over."""
+    sizes = {
+        path: size
+        for day in dates
+        for path, size in files.sizes(spark, f"{root}/raw/{day}").items()
+        if _WINDOW_FILE.search(path)
+    }
+    # Spark would skip these without a word.
+    truncated = sorted(path for path, size in sizes.items() if size == 0)
+    if truncated:
+        raise OSError(f"Window files without content: {', '.join(truncated)}")
+    small = [path for path, size in sizes.items() if size <= _LARGEST_MARKER_BYTES]
+    return sorted(set(sizes) - _markers(spark, small))
+
+
+def read_raw_dates(
+    spark: SparkSession, root: str, dates: Iterable[date], keeper_column: str = "keeper_address"
 ) -> DataFrame:
-    """The rows of ``root/raw/DAY``, unchanged, with the ``window_start`` in each file's name.
+    """The dates' rows, unchanged, with each file's ``window_start`` and folder as ``window_date``.
 
-    Markers and stray objects are skipped. A damaged window file fails the read.
+    Markers add no rows. A damaged window file fails the read, which names it.
     """
-    folder = f"{root}/raw/{day.isoformat()}"
-    paths = _data_files(spark, folder) if files.exists(spark, folder) else []
+    paths = _data_files(spark, root, dates)
     if not paths:
-        return no_rows(spark, f"window_start timestamp, {TRANSACTION}")
+        return no_rows(spark, f"window_start timestamp, {TRANSACTION}, window_date date")
     schema = f"""
         `block.height` bigint, `block.timestamp.iso8601` string, `{keeper_column}` string,
         instruction_type string, transaction_id string
     """
+    name = F.substring_index("_metadata.file_path", "/", -3)
     return (
         _reader(spark)
         .schema(schema)
         .parquet(*paths)
         .select(
-            file_start(_object_name(F.col("_metadata.file_path"))).alias("window_start"),
+            file_start(name).alias("window_start"),
             F.col("`block.height`").alias("block_height"),
             F.col("`block.timestamp.iso8601`").alias("block_timestamp_iso8601"),
             F.col(f"`{keeper_column}`").alias("keeper_address"),
             "instruction_type",
             "transaction_id",
+            raw_folder_date(name).alias("window_date"),
         )
     )
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The files under ``root`` as a table like ``stored_objects``. No content is read."""
+    listed = _reader(spark).format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    prefix = files.matching(spark, root)[0].rstrip("/") + "/"
+    return listed.select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("object_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("updated_at"),
+    )
+
+
+def raw_dates(spark: SparkSession, root: str) -> list[date]:
+    """The dates that have raw files under ``root``, in order."""
+    dates = list_objects(spark, root).agg(F.collect_set(raw_folder_date(F.col("object_name"))))
+    return sorted(dates.first()[0])

@@ -14,7 +14,8 @@ from keeperbook.plans.profiles import TOTAL_COUNT, TYPE_COUNTS, fees
 from keeperbook.plans.transactions import usable
 from keeperbook.session import materialize, run_together
 from keeperbook.sinks.store import Store
-from keeperbook.streaming import novelty, runner
+from keeperbook.streaming import runner
+from keeperbook.streaming.novelty import Novelty
 
 PAUSE_SECONDS = 1_800
 
@@ -22,37 +23,30 @@ PAUSE_SECONDS = 1_800
 def follow_keeper_counts(
     store: Store, transactions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every keeper's distinct transactions, overall and per type, its fees and its last time."""
-    keys = ["transaction_id", "keeper_address", "counter"]
-    counters = {"": TOTAL_COUNT, **TYPE_COUNTS}
-    marks = usable(transactions).select(
-        "transaction_id",
-        "keeper_address",
-        F.explode(F.array(F.lit(""), "instruction_type")).alias("counter"),
-        "block_second",
-    )
+    """Keep every keeper's distinct transactions, overall and per type, fees and last time."""
+    counters = {
+        TOTAL_COUNT: F.lit(True),
+        **{column: F.col("instruction_type") == name for name, column in TYPE_COUNTS.items()},
+    }
+    novelty = Novelty(["transaction_id", "keeper_address"], counters)
 
     def add(batch: DataFrame, stamp: str) -> None:
         if store.keeper_counts.stamp() == stamp:
             return
-        last_seen = F.timestamp_seconds(F.max("block_second")).alias("last_seen")
-        gains = novelty.settle(batch, keys, last_seen).selectExpr(
-            "keeper_address",
-            "last_seen",
-            *(f"bigint(is_new AND counter = '{name}') AS {column}" for name, column in counters.items()),
-        )
+        gains = novelty.settle(batch, F.timestamp_seconds(F.max("block_second")).alias("last_seen"))
         merged = (
-            gains.unionByName(store.keeper_counts.read().select(*gains.columns))
+            gains.unionByName(store.keeper_counts.read(), allowMissingColumns=True)
             .groupBy("keeper_address")
             .agg(
-                *(F.sum(column).alias(column) for column in counters.values()),
+                *(F.sum(column).alias(column) for column in counters),
                 fees(F.sum(TOTAL_COUNT)).alias("total_sol_burn"),
                 F.max("last_seen").alias("last_seen"),
             )
         )
         store.keeper_counts.publish(merged, stamp)
 
-    return runner.start(store, "keeper_counts", novelty.tally(marks, keys), add, every, "update")
+    stream = novelty.tally(usable(transactions), "block_second")
+    return runner.start(store, "keeper_counts", stream, add, every, "update")
 
 
 def _merge_sessions(stored: DataFrame, pieces: DataFrame, pause: int) -> DataFrame:
@@ -107,7 +101,7 @@ def follow_sessions(
     No old row is ever read again, even for a keeper whose session has lasted for months.
     """
     transaction = ["transaction_id", "keeper_address"]
-    keys = [*transaction, "slot", "row"]
+    novelty = Novelty([*transaction, "slot", "row"], {"is_new": F.lit(True)})
     rows = usable(transactions).withColumn("slot", F.floor(F.col("block_second") / pause))
     # Each row leaves one mark for itself, and one without a row for its transaction in the slot.
     row = F.struct("block_second", "block_height", "instruction_type")
@@ -122,8 +116,8 @@ def follow_sessions(
         if store.sessions.stamp() == stamp:
             return
         pieces = (
-            novelty.settle(batch, keys)
-            .where("is_new")
+            novelty.settle(batch)
+            .where("is_new = 1")
             .groupBy("keeper_address", "slot")
             .agg(
                 F.min("row.block_second").alias("first"),
@@ -141,5 +135,5 @@ def follow_sessions(
         counted = _count_transactions(sessions, store.spread_transactions.read(), pause)
         store.sessions.publish(counted, stamp)
 
-    stream = novelty.tally(marks, keys).unionByName(spread, allowMissingColumns=True)
+    stream = novelty.tally(marks).unionByName(spread, allowMissingColumns=True)
     return runner.start(store, "sessions", stream, extend, every, "update")

@@ -25,21 +25,20 @@ def watch(
 
 
 def replay(table: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about that many batches, in the order of its ``arrival`` column.
+    """A stored table as a stream of about that many batches, ordered by the column ``arrival``.
 
     All rows are landed, unchanged, in a new folder inside the shared one.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "landing")
     parts = max(spark.sparkContext.defaultParallelism, len(table.inputFiles()))
-    per_batch = math.ceil(parts / batches)
     # The row's place in the input breaks ties, so that one huge arrival still fills many files.
     placed = table.selectExpr("*", "monotonically_increasing_id() AS _place")
-    placed.repartitionByRange(per_batch * batches, arrival, "_place").drop("_place").write.parquet(
-        folder
-    )
+    in_order = placed.repartitionByRange(math.ceil(parts / batches) * batches, arrival, "_place")
+    in_order.drop("_place").write.parquet(folder)
     landed = files.matching(spark, f"{folder}/part-*")
     first_millis = int(time.time() * 1000) - len(landed)
     for index, path in enumerate(landed):
         files.set_modified(spark, path, first_millis + index)
-    return watch(spark, folder, table.schema, files_per_batch=max(math.ceil(len(landed) / batches), 1))
+    files_per_batch = max(math.ceil(len(landed) / batches), 1)
+    return watch(spark, folder, table.schema, files_per_batch=files_per_batch)

@@ -5,19 +5,32 @@ copies before the shuffle instead, and a key is new exactly when its count over
 equals its count in the current batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tally(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream side, for update mode: each key's count so far, and the batch's rows against it."""
-    so_far = stream.groupBy(*keys).agg(F.count("*").alias("_balance"))
-    return stream.withColumn("_balance", F.lit(-1)).unionByName(so_far, allowMissingColumns=True)
+@dataclass(frozen=True)
+class Novelty:
+    """Tracks, for each named condition, the batch in which a key first has a row that meets it."""
 
+    keys: Sequence[str]
+    conditions: Mapping[str, Column]
 
-def settle(batch: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """The batch side: one row per key in the batch, with ``is_new`` and ``measures`` of its rows."""
-    tallied = batch.where(F.col("_balance").isNotNull())
-    return tallied.groupBy(*keys).agg((F.sum("_balance") == 0).alias("is_new"), *measures)
+    def tally(self, stream: DataFrame, *carried: str) -> DataFrame:
+        """The stream side, for update mode: each key's counts so far, less the batch's own rows."""
+        named = self.conditions.items()
+        so_far = stream.groupBy(*self.keys).agg(*(F.count_if(met).alias(n) for n, met in named))
+        debits = (F.when(met, -1).otherwise(0).alias(name) for name, met in named)
+        rows = stream.select(*self.keys, *carried, *debits)
+        return rows.unionByName(so_far, allowMissingColumns=True)
+
+    def settle(self, batch: DataFrame, *measures: Column) -> DataFrame:
+        """The batch side: each key with 1 or 0 per condition, and ``measures`` of its rows."""
+        firsts = (
+            F.expr(f"bigint(max({name}) > 0 AND sum({name}) = 0)").alias(name)
+            for name in self.conditions
+        )
+        return batch.groupBy(*self.keys).agg(*firsts, *measures)

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keeperbook.config import TRACKED_PROGRAM
 from keeperbook.plans import replies
-from keeperbook.plans.gaps import dates_affected_by, decisive_rows
+from keeperbook.plans.gaps import dates_affected_by, day_ends, decisive_rows
 from keeperbook.plans.rewards import rewards_on
 from keeperbook.plans.transactions import keeper_history
+from keeperbook.session import run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources.instructions import flatten_feed
 from keeperbook.streaming import runner
@@ -24,14 +25,20 @@ def follow_provisional_rewards(
     """After each batch, publish the rewards of the dates it affects as if they were closed now.
 
     Only the rows that decide rewards are kept, and keeping one twice changes nothing. A late row
-    revises its own date and the next date on which its type ran.
+    revises its own date and the next date on which its type ran, and no other date is read.
     """
 
     def revise(rows: DataFrame, stamp: str) -> None:
-        store.reward_basis.append(decisive_rows(rows))
-        basis = store.reward_basis.read()
-        dates = dates_affected_by(rows, basis)
-        store.provisional_rewards.replace_dates(rewards_on(basis, rates, dates), dates)
+        ends = day_ends(store.day_ends.read().unionByName(rows, allowMissingColumns=True))
+        run_together(
+            store.spark,
+            lambda: store.reward_basis.append(decisive_rows(rows)),
+            lambda: store.day_ends.publish(ends, stamp),
+        )
+        ends = store.day_ends.read()
+        dates = dates_affected_by(rows, ends)
+        revised = rewards_on(store.reward_basis.read(dates), rates, dates, ends)
+        store.provisional_rewards.replace_dates(revised, dates)
 
     history = keeper_history(flatten_feed(feed), program)
     return runner.start(store, "provisional_rewards", history, revise, every)

@@ -22,8 +22,8 @@ def start(
 ) -> StreamingQuery:
     """Pass each batch to ``handle``, ``every`` interval, or without one until the input is used up.
 
-    Progress is kept in the store under ``name``, so starting again resumes. The batch that was under
-    way at a stop is passed again with the same stamp, and the handler must then finish it without
+    Progress is kept in the store under ``name``, so starting again resumes. A batch that a stop
+    interrupted is passed again with the same stamp, and the handler must then finish it without
     doubling anything.
     """
     schema = ", ".join(f"`{column}` {sql_type}" for column, sql_type in stream.dtypes)
