@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keeperbook.operators.grids import fill_with_zeros
 from keeperbook.operators.percentiles import percentile_of
 from keeperbook.operators.timeline import with_previous_second, with_run_start
-from keeperbook.plans.gaps import credit_entries
+from keeperbook.plans.gaps import leader_gaps
 from keeperbook.session import materialize
 
 
@@ -134,27 +134,20 @@ def cadence(history: DataFrame) -> DataFrame:
     )
 
 
-def bundled_transactions(history: DataFrame) -> DataFrame:
-    """One row per keeper and transaction, with its sorted ``types`` and its ``seconds``."""
-    return (
-        credit_entries(history)
-        .groupBy("transaction_id", "keeper_address")
-        .agg(
-            F.sort_array(F.collect_set("instruction_type")).alias("types"),
-            F.sum("gap").alias("seconds"),
-        )
-    )
-
-
 def bundles(history: DataFrame) -> DataFrame:
     """The combinations of types that are sent in one transaction, and what each earns per fee."""
+    transaction = ["transaction_id", "keeper_address"]
+    earned = leader_gaps(history).groupBy(*transaction).agg(F.sum("gap").alias("seconds"))
+    seconds = F.coalesce(F.sum("seconds"), F.lit(0))
     return (
-        bundled_transactions(history)
-        .groupBy(F.array_join("types", "+").alias("bundle"))
+        history.groupBy(*transaction)
+        .agg(F.array_join(F.sort_array(F.collect_set("instruction_type")), "+").alias("bundle"))
+        .join(earned, transaction, "left")
+        .groupBy("bundle")
         .agg(
             F.count("*").alias("transactions"),
             F.count_distinct("keeper_address").alias("keepers"),
-            F.sum("seconds").alias("credited_seconds"),
-            (F.sum("seconds") / F.count("*")).alias("seconds_per_transaction"),
+            seconds.alias("credited_seconds"),
+            (seconds / F.count("*")).alias("seconds_per_transaction"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keeperbook.functions.times import month_of
 from keeperbook.operators.joins import splittable_join
 from keeperbook.operators.ranking import number_rows
-from keeperbook.plans.gaps import credit_entries, leader_gaps
+from keeperbook.plans.gaps import leader_gaps
 from keeperbook.plans.profiles import fees
 from keeperbook.plans.replies import REWARDS_COMMAND
 from keeperbook.plans.rewards import (
@@ -20,7 +20,7 @@ from keeperbook.plans.rewards import (
 )
 from keeperbook.plans.totals import totals_as_of
 from keeperbook.plans.transactions import through
-from keeperbook.session import materialize
+from keeperbook.session import materialize, run_together
 
 
 def leaderboard(rewards: DataFrame, places: int = 10) -> DataFrame:
@@ -100,20 +100,22 @@ def trailing_rewards(rewards: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_transactions(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("keeper_address").agg(F.count_distinct("transaction_id").alias(name))
+
+
 def efficiency(history: DataFrame, rates: DataFrame, as_of: date) -> DataFrame:
     """Each keeper's rewards against its fees. A transaction that earned no second was wasted."""
     history = through(history, as_of)
-    leaders = materialize(leader_gaps(history).drop("block_second", "block_height"))
+    leaders, sent = run_together(
+        history.sparkSession,
+        lambda: materialize(leader_gaps(history).drop("block_second", "block_height")),
+        lambda: materialize(_distinct_transactions(history, "transactions")),
+    )
     totals = totals_as_of(reward_rows(credited_time(history, leaders), rates), as_of)
-    counts = (
-        credit_entries(history, leaders)
-        .groupBy("keeper_address", "transaction_id")
-        .agg(F.max("gap").alias("best_gap"))
-        .groupBy("keeper_address")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(F.col("best_gap") == 0).alias("wasted_transactions"),
-        )
+    earning = _distinct_transactions(leaders.where(F.col("gap") > 0), "earning")
+    counts = sent.join(earning, "keeper_address", "left").selectExpr(
+        *sent.columns, "transactions - coalesce(earning, 0) AS wasted_transactions"
     )
     return counts.join(totals, "keeper_address", "left").select(
         *counts.columns,

@@ -12,13 +12,14 @@ from keeperbook.functions.times import (
     parse_time,
 )
 
+_RAW_FOLDER = rf"\Araw/(?!0000)({DATE_SHAPE})/"
 _WINDOW_FILE = rf"\Araw/{DATE_SHAPE}/({TIME_SHAPE})-({TIME_SHAPE})\.parquet\z"
 _COMPACTED_DAY = rf"\Adaily/({DATE_SHAPE})/\1-daily-aggregation\.parquet\z"
 
 
 def raw_folder_date(name: Column) -> Column:
     """The DATE of a name that starts ``raw/DATE/``, otherwise null."""
-    return parse_date(F.regexp_extract(name, rf"\Araw/({DATE_SHAPE})/", 1))
+    return F.regexp_extract(F.substring(name, 1, 15), _RAW_FOLDER, 1).try_cast("date")
 
 
 def compacted_date(name: Column) -> Column:

@@ -18,8 +18,9 @@ WEEK = 7 * DAY
 DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_SHAPE = DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 
-# The separators of a time text by position, apart from the dash that these imply.
-_SEPARATORS = {5: "-", 11: "T", 14: ":", 17: ":"}
+# Once a text casts to a time, these separators and endings leave it only the one exact form.
+_SEPARATORS = {5: "-", 11: "T", 17: ":"}
+_ENDINGS = ", ".join(f"'{digit}Z'" for digit in range(10))
 
 
 def _wall_clock(column: str) -> str:
@@ -34,8 +35,8 @@ def is_time(column: str) -> Column:
     """
     checks = [
         *(f"substr({column}, {place}, 1) = '{mark}'" for place, mark in _SEPARATORS.items()),
-        f"substr({column}, 19, 1) >= '0' AND substr({column}, 19, 1) <= '9'",
-        f"substr({column}, 20) = 'Z' AND {column} >= '0001'",
+        f"substr({column}, 19) IN ({_ENDINGS})",
+        f"{column} >= '0001'",
         f"{_wall_clock(column)} IS NOT NULL",
     ]
     return F.expr(" AND ".join(checks))

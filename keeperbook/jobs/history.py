@@ -79,12 +79,12 @@ def compact_days(
     raw = store.raw_windows.read(dates) if raw is None else raw
     if dates is not None:
         raw = raw.where(is_among("window_date", dates))
-    sizes = raw.where(F.col("window_date").isNotNull()).groupBy("window_date").count().collect()
+    sizes = {day: rows for day, rows in raw.groupBy("window_date").count().collect() if day}
     for fits in (True, False):
-        chosen = [day for day, rows in sizes if (rows <= rows_per_file) == fits]
+        chosen = [day for day, rows in sizes.items() if (rows <= rows_per_file) == fits]
         if chosen:
-            rows = raw.where(is_among("window_date", chosen))
-            store.daily_transactions.replace(rows, single_files=fits)
-    emptied = set(dates or ()) - {day for day, _ in sizes}
+            part = raw.where(is_among("window_date", chosen))
+            store.daily_transactions.replace(part, single_files=fits)
+    emptied = set(dates or ()) - set(sizes)
     if emptied:
         store.daily_transactions.replace_dates(raw.limit(0), emptied)

@@ -16,7 +16,7 @@ from keeperbook.config import TRACKED_PROGRAM
 from keeperbook.functions.times import dates_between, is_among, utc_yesterday
 from keeperbook.plans import transactions
 from keeperbook.plans.gaps import dates_affected_by, day_ends
-from keeperbook.plans.profiles import profiles_as_of
+from keeperbook.plans.profiles import profiles_as_of, standings
 from keeperbook.plans.rewards import (
     CLASS_SECONDS,
     KEEPER_SECONDS,
@@ -132,12 +132,31 @@ def backfill_totals(
 
 
 def publish_profiles(
-    store: Store, history: DataFrame, as_of: date | None = None, rewards: DataFrame | None = None
+    store: Store, history: DataFrame, as_of: date | None = None, rates: DataFrame | None = None
 ) -> None:
-    """Replace the current keeper profiles. ``rewards`` defaults to the published daily rewards."""
+    """Replace the current keeper profiles.
+
+    They rest on the published daily rewards, unless ``rates`` are given to compute them afresh.
+    """
+    as_of = as_of or utc_yesterday()
+    if rates is None:
+        profiles = profiles_as_of(history, store.daily_rewards.read(), as_of)
+    else:
+        profiles = standings(history, rates, as_of).profiles
+    store.current_profiles.publish(profiles, as_of.isoformat())
+
+
+def publish_standings(
+    store: Store, history: DataFrame, rates: DataFrame, as_of: date | None = None
+) -> None:
+    """Replace both current snapshots straight from a history, for a store that only answers."""
     as_of = as_of or utc_yesterday()
-    rewards = store.daily_rewards.read() if rewards is None else rewards
-    store.current_profiles.publish(profiles_as_of(history, rewards, as_of), as_of.isoformat())
+    totals, profiles = standings(history, rates, as_of)
+    run_together(
+        store.spark,
+        lambda: store.current_totals.publish(totals, as_of.isoformat()),
+        lambda: store.current_profiles.publish(profiles, as_of.isoformat()),
+    )
 
 
 def close_day(

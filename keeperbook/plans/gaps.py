@@ -49,17 +49,6 @@ def leader_gaps(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFr
     return _with_gaps(second_leaders(history, gap_keys), gap_keys)
 
 
-def credit_entries(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
-    """Every row with a ``gap`` of 0, and every leader once more with its real gap.
-
-    Summing ``gap`` over any group of these entries gives the group's credited seconds, without
-    removing repeats or joining the leaders back first.
-    """
-    leaders = leader_gaps(history) if leaders is None else leaders
-    rows = history.withColumn("gap", F.lit(0).cast("bigint")).select(*leaders.columns)
-    return rows.union(leaders)
-
-
 def attendance(history: DataFrame) -> DataFrame:
     """One entry with a ``gap`` of 0 for each date, keeper and type with work."""
     present = history.select("activity_date", "keeper_address", "instruction_type").distinct()
@@ -67,7 +56,11 @@ def attendance(history: DataFrame) -> DataFrame:
 
 
 def daily_entries(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
-    """Like ``credit_entries``, but only detailed enough for sums by date, keeper and type."""
+    """The ``attendance``, and one more entry with the real ``gap`` for every leader.
+
+    Summing ``gap`` over these gives credited seconds, without removing the history's repeats or
+    joining the leaders back to it.
+    """
     leaders = leader_gaps(history) if leaders is None else leaders
     present = attendance(history)
     return present.union(leaders.select(*present.columns))
@@ -75,18 +68,21 @@ def daily_entries(history: DataFrame, leaders: DataFrame | None = None) -> DataF
 
 def time_lags(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """Every distinct row with ``seconds_since_last_txn``, null for the first row of a series."""
-    gap = F.when(F.count("gap") == F.count("*"), F.max("gap"))
+    leaders = leader_gaps(history) if leaders is None else leaders
+    # Joining on the whole row has no hot key, and reuses the shuffle that removed the repeats.
+    key = ["block_second", *TIE_ORDER]
+    leads = leaders.select(*key, F.struct("gap").alias("lead")).hint("shuffle_hash")
     return (
-        credit_entries(history, leaders)
-        .groupBy("block_second", *TIE_ORDER)
-        .agg(gap.alias("seconds_since_last_txn"))
-        .select(
+        history.select(*key)
+        .distinct()
+        .join(leads, key, "left")
+        .selectExpr(
             "keeper_address",
             "instruction_type",
             "transaction_id",
             "block_height",
-            F.timestamp_seconds("block_second").alias("date_time"),
-            "seconds_since_last_txn",
+            "timestamp_seconds(block_second) AS date_time",
+            "if(lead IS NULL, 0, lead.gap) AS seconds_since_last_txn",
         )
     )
 

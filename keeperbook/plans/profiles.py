@@ -1,13 +1,17 @@
 """Keeper profiles: transaction counts, fees, tenure, and statistics of rewards and shares."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.config import CONSUME_CLASS, OTHER_CLASS, TRANSACTION_FEE
 from keeperbook.operators.ranking import number_rows
+from keeperbook.plans.rewards import rewards_through
+from keeperbook.plans.totals import totals_as_of
 from keeperbook.plans.transactions import through
+from keeperbook.session import materialize, run_together
 
 TOTAL_COUNT = "total_transactions_confirmed"
 TYPE_COUNTS = {
@@ -25,6 +29,13 @@ CLASSES = {"consume_events": CONSUME_CLASS, "other_events": OTHER_CLASS}
 MEASURES = {"reward": "daily_keeper_reward", "pct_of_time": "pct_of_time"}
 
 
+class Standings(NamedTuple):
+    """The contents of the two snapshots that lookups are answered from."""
+
+    totals: DataFrame
+    profiles: DataFrame
+
+
 def fees(transactions: Column) -> Column:
     """What that many transactions cost."""
     return transactions * TRANSACTION_FEE
@@ -78,12 +89,27 @@ def reward_statistics(rewards: DataFrame) -> DataFrame:
     )
 
 
+def profiles_of(counts: DataFrame, rewards: DataFrame) -> DataFrame:
+    """The 23-column profile of every keeper in ``transaction_counts``, rewarded or not."""
+    statistics = reward_statistics(rewards)
+    profiles = counts.join(statistics, "keeper_address", "left")
+    return profiles.selectExpr(*statistics.columns, *counts.columns[1:])
+
+
 def profiles_as_of(history: DataFrame, rewards: DataFrame, as_of: date) -> DataFrame:
-    """The 23-column profile of every keeper that has worked by ``as_of``, rewarded or not."""
+    """The profiles from the work and the rewards up to and including a date."""
     counts = transaction_counts(through(history, as_of))
-    statistics = reward_statistics(rewards.where(F.col("reward_date") <= as_of))
-    profiles = counts.join(statistics, "keeper_address", "left")
-    return profiles.select(*statistics.columns, *counts.columns[1:])
+    return profiles_of(counts, rewards.where(F.col("reward_date") <= as_of))
+
+
+def standings(history: DataFrame, rates: DataFrame, as_of: date) -> Standings:
+    """Totals and profiles straight from a history, for when no daily rewards are published."""
+    counts, rewards = run_together(
+        history.sparkSession,
+        lambda: materialize(transaction_counts(through(history, as_of))),
+        lambda: rewards_through(history, rates, as_of),
+    )
+    return Standings(totals_as_of(rewards, as_of), profiles_of(counts, rewards))
 
 
 def rank_by_transactions(history: DataFrame) -> DataFrame:

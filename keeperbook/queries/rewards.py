@@ -10,7 +10,6 @@ from keeperbook.jobs import lookups
 from keeperbook.jobs import rewards as jobs
 from keeperbook.plans import gaps, listing, profiles, replies, rewards, views
 from keeperbook.plans.rewards import KEEPER_SECONDS
-from keeperbook.plans.totals import totals_as_of
 from keeperbook.plans.transactions import HISTORY_COLUMNS, through
 from keeperbook.plans.windows import parse_delivery
 from keeperbook.queries.common import LAST_CLOSED_DAY, history_in, rates_in, rewards_in, totals_in
@@ -31,12 +30,7 @@ def _store_with_rewards(spark: SparkSession, data_dir: str, last: date) -> Store
 def _store_with_snapshots(spark: SparkSession, data_dir: str, as_of: date) -> Store:
     """A new store with the current totals and profiles as of a date."""
     store = Store.scratch(spark)
-    earned = materialize(rewards_in(spark, data_dir, as_of))
-    run_together(
-        spark,
-        lambda: store.current_totals.publish(totals_as_of(earned, as_of), as_of.isoformat()),
-        lambda: jobs.publish_profiles(store, history_in(spark, data_dir), as_of, earned),
-    )
+    jobs.publish_standings(store, history_in(spark, data_dir), rates_in(spark, data_dir), as_of)
     return store
 
 
@@ -90,8 +84,7 @@ def total_rewards_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def keeper_stats(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY) -> DataFrame:
     """Publish the keeper profiles, and return the current snapshot."""
     store = Store.scratch(spark)
-    history, earned = history_in(spark, data_dir), rewards_in(spark, data_dir, as_of)
-    jobs.publish_profiles(store, history, as_of, earned)
+    jobs.publish_profiles(store, history_in(spark, data_dir), as_of, rates_in(spark, data_dir))
     return store.current_profiles.read()
 
 
@@ -141,8 +134,8 @@ def rewards_message(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSE
 
 def stats_report(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY) -> DataFrame:
     """The statistics report of every wallet with a profile."""
-    history, earned = history_in(spark, data_dir), rewards_in(spark, data_dir, as_of)
-    return replies.stats_reports(profiles.profiles_as_of(history, earned, as_of))
+    standings = profiles.standings(history_in(spark, data_dir), rates_in(spark, data_dir), as_of)
+    return replies.stats_reports(standings.profiles)
 
 
 def wallet_lookup_batch(
