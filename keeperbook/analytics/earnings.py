@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from keeperbook.functions.times import month_of
 from keeperbook.operators.joins import splittable_join
-from keeperbook.operators.ranking import number_rows
 from keeperbook.plans.gaps import leader_gaps
 from keeperbook.plans.profiles import fees
 from keeperbook.plans.replies import REWARDS_COMMAND
@@ -16,6 +15,7 @@ from keeperbook.plans.rewards import (
     POOL_KEY,
     REWARD_KEY,
     credited_time,
+    rank_in_pool,
     reward_rows,
 )
 from keeperbook.plans.totals import totals_as_of
@@ -28,13 +28,7 @@ def leaderboard(rewards: DataFrame, places: int = 10) -> DataFrame:
     entries = rewards.select(
         *REWARD_KEY, F.col(KEEPER_SECONDS).alias("credited_seconds"), "daily_keeper_reward"
     )
-    order = [*POOL_KEY, F.desc("credited_seconds"), "keeper_address"]
-    numbered = number_rows(entries, order, "row")
-    # Two rows per calendar date.
-    starts = numbered.groupBy(*POOL_KEY).agg(F.min("row").alias("first_row"))
-    ranked = numbered.join(F.broadcast(starts), list(POOL_KEY)).withColumn(
-        "keeper_rank", F.col("row") - F.col("first_row") + 1
-    )
+    ranked = rank_in_pool(entries, "credited_seconds", "keeper_rank")
     day_before = ranked.select(
         F.date_add("reward_date", 1).alias("reward_date"),
         "keeper_address",

@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 from keeperbook.config import KNOWN_PREFIXES, TRACKED_PROGRAM, WINDOW_SECONDS
 from keeperbook.functions.instructions import type_of
 from keeperbook.functions.object_names import file_start, window_file_name
-from keeperbook.functions.times import DAY, HOUR, WEEK, date_of_second, floor_to, plus_seconds
+from keeperbook.functions.times import (
+    DAY,
+    HOUR,
+    WEEK,
+    date_of_second,
+    floor_to,
+    midnights,
+    plus_seconds,
+)
 from keeperbook.operators.grids import fill_with_zeros
 from keeperbook.operators.joins import splittable_join
 from keeperbook.operators.percentiles import percentile_of
-from keeperbook.operators.timeline import spread_nearest, with_previous_second
+from keeperbook.operators.timeline import running_extremes, with_previous_second
 from keeperbook.plans.transactions import distinct_rows, of_program, with_block_time
 from keeperbook.session import materialize
 
@@ -111,9 +119,8 @@ def outages(history: DataFrame, objects: DataFrame, seconds: int = OUTAGE_SECOND
     )
     inside = F.filter("loaded", lambda window: window.between(start, end - WINDOW_SECONDS))
     windows = F.floor(end / WINDOW_SECONDS) - F.ceil(start / WINDOW_SECONDS)
-    days = F.sequence(floor_to(start, DAY), end, F.lit(DAY))
     return (
-        silences.withColumn("midnight", F.explode(days))
+        silences.withColumn("midnight", F.explode(midnights(start, end)))
         .join(loaded, "midnight", "left")
         .groupBy(*silences.columns)
         .agg(F.coalesce(F.sum(F.array_size(inside)), F.lit(0)).alias("loaded_windows"))
@@ -205,7 +212,7 @@ def order_waits(instructions: DataFrame, program: str = TRACKED_PROGRAM) -> Data
         F.min(F.when(call == "ConsumeEvents", F.struct(second, "fee_payer"))).alias("consumed"),
     )
     served = (
-        spread_nearest(timeline, "moment", latest="priced", upcoming="consumed")
+        running_extremes(timeline, "moment", max_so_far=["priced"], min_from_here=["consumed"])
         .where("has_orders")
         .withColumnRenamed("moment", "block_second")
     )

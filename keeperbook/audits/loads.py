@@ -8,6 +8,7 @@ from keeperbook.functions.object_names import is_window_file
 from keeperbook.functions.times import DAY, HOUR, date_of_second, floor_to
 from keeperbook.operators.joins import broadcast_if_small, splittable_join
 from keeperbook.operators.percentiles import summarize_values
+from keeperbook.operators.timeline import running_extremes
 from keeperbook.plans.transactions import TRANSACTION_COLUMNS, on_dates
 from keeperbook.plans.windows import WINDOW_COLUMNS, Delivery
 
@@ -72,6 +73,25 @@ def conflicting_signatures(history: DataFrame) -> DataFrame:
     )
 
 
+def lagging_blocks(history: DataFrame) -> DataFrame:
+    """The blocks with a time before one already recorded at their own or a lower height.
+
+    Gaps follow the recorded time, so such rows take their seconds from the wrong neighbours.
+    """
+    blocks = history.groupBy("block_height").agg(
+        F.min("block_second").alias("earliest"), F.max("block_second").alias("reached")
+    )
+    return (
+        running_extremes(blocks, "block_height", max_so_far=["reached"])
+        .where(F.col("earliest") < F.col("reached"))
+        .select(
+            "block_height",
+            F.timestamp_seconds("earliest").alias("block_time"),
+            (F.col("reached") - F.col("earliest")).alias("seconds_behind"),
+        )
+    )
+
+
 def arrival_delays(history: DataFrame) -> DataFrame:
     """Per date, the seconds from block time to the first load. ``history`` needs ``loaded_at``."""
     delays = history.groupBy(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeperbook.config import CONSUME_CLASS, OTHER_CLASS
-from keeperbook.functions.times import MINUTE, date_of_second
-from keeperbook.plans import gaps, rewards
+from keeperbook.functions.times import DAY, MINUTE, date_of_second, midnights
+from keeperbook.plans import gaps, listing, rewards
 from keeperbook.plans.rewards import KEEPER_SECONDS, POOL_KEY, REWARD_KEY
 from keeperbook.plans.transactions import TRANSACTION_COLUMNS, distinct_rows, through
+from keeperbook.session import materialize
 
 # How long after midnight the nightly close reads the table.
 CLOSE_DELAY_SECONDS = 30 * MINUTE
@@ -111,6 +112,34 @@ def nightly_drift(
     )
 
 
+def windfalls(history: DataFrame, rates: DataFrame, objects: DataFrame) -> DataFrame:
+    """The rewards paid for time that no stored file covers, which a backfill may take back.
+
+    Whoever comes first after a hole in the loads is credited with all of it.
+    """
+    leaders = materialize(gaps.leader_gaps(history).drop("block_height", "transaction_id"))
+    start, end = F.col("block_second") - F.col("gap"), F.col("block_second")
+    hole_start, hole_end = F.unix_seconds("hole_start"), F.unix_seconds("hole_end")
+    midnight = F.col("midnight")
+    overlap = F.least(end, hole_end, midnight + DAY) - F.greatest(start, hole_start, midnight)
+    hole_days = F.explode(midnights(hole_start, hole_end))
+    unloaded = (
+        leaders.withColumn("midnight", F.explode(midnights(start, end)))
+        .join(listing.holes(objects).withColumn("midnight", hole_days), "midnight")
+        .where(overlap > 0)
+        .withColumn("gap", overlap)
+    )
+    at_risk = rewards.sum_credits(unloaded).withColumnRenamed(KEEPER_SECONDS, "unloaded_seconds")
+    paid = rewards.reward_rows(rewards.credited_time(history, leaders), rates)
+    return paid.join(at_risk, list(REWARD_KEY)).selectExpr(
+        *REWARD_KEY,
+        f"{KEEPER_SECONDS} AS credited_seconds",
+        "unloaded_seconds",
+        "daily_keeper_reward",
+        f"daily_keeper_reward * unloaded_seconds / {KEEPER_SECONDS} AS reward_at_risk",
+    )
+
+
 def stratified_sample(history: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """``size`` distinct rows of every date and type, weighted to stand for all of them.
 

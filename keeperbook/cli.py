@@ -126,7 +126,9 @@ class _Run:
         added = parse_delivery(self._inputs.api_responses(), self.args.program).rows
         history.merge_transactions(self._store, added)
         merged, rates = self._history_and_rates()
-        return rewards.restate_rewards(self._store, merged, added, rates, self.args.date)
+        changes = rewards.restate_rewards(self._store, merged, added, rates, self.args.date)
+        self.profiles()
+        return changes
 
     def reward_feed(self) -> None:
         """Go from the raw feed to published totals."""

@@ -25,6 +25,9 @@ OTHER_CLASS = "OtherEvents"
 # The network fee of one transaction, in SOL.
 TRANSACTION_FEE = 0.000005
 
+# Payouts are made in whole units of this many decimals of the reward token.
+TOKEN_DECIMALS = 6
+
 # Instructions are fetched and filed in windows of this length.
 WINDOW_SECONDS = 600
 

@@ -62,6 +62,11 @@ def floor_to(second: Column, step: int) -> Column:
     return F.floor(second / step) * step
 
 
+def midnights(start: Column, end: Column) -> Column:
+    """The epoch seconds at which the days of ``[start, end)`` begin; null if it is empty."""
+    return F.when(end > start, F.sequence(floor_to(start, DAY), end - 1, F.lit(DAY)))
+
+
 def date_of_second(second: Column) -> Column:
     """The UTC date of an epoch second."""
     return F.date_from_unix_date(F.floor(second / DAY).cast("int"))

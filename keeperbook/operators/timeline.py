@@ -66,24 +66,25 @@ def with_run_start(rows: DataFrame, keys: Sequence[str], start: str, reach: Colu
     return marked.withColumn("run_start", F.max("run_start").over(ordered))
 
 
-def spread_nearest(rows: DataFrame, second: str, latest: str, upcoming: str) -> DataFrame:
-    """An as-of join in both directions, at any distance, for rows with distinct epoch seconds.
+def running_extremes(
+    rows: DataFrame, position: str, max_so_far: Sequence[str], min_from_here: Sequence[str] = ()
+) -> DataFrame:
+    """Replace columns by their maximum up to each row, or by their minimum from it on.
 
-    ``latest`` becomes its last non-null value at or before each row, and ``upcoming`` its first at
-    or after it. Both must grow with time. Values spread through their day, then between the outer
-    rows of all days, and from those through each day again.
+    ``position`` holds distinct whole numbers, such as epoch seconds. For sparse values that grow
+    with it, this is an as-of join in either direction and at any distance. Values spread through
+    their block, then between the outer rows of all blocks, and from those through each block again.
     """
 
-    def spread(timeline: DataFrame, group: Column) -> DataFrame:
+    def spread(series: DataFrame, group: Column) -> DataFrame:
         together = Window.partitionBy("_group")
-        return timeline.withColumn("_group", group).withColumns(
-            {
-                latest: F.max(latest).over(together.orderBy(second)),
-                upcoming: F.min(upcoming).over(together.orderBy(F.desc(second))),
-            }
+        forwards, backwards = together.orderBy(position), together.orderBy(F.desc(position))
+        return series.withColumn("_group", group).withColumns(
+            {name: F.max(name).over(forwards) for name in max_so_far}
+            | {name: F.min(name).over(backwards) for name in min_from_here}
         )
 
-    day = F.floor(F.col(second) / DAY)
-    in_day = Window.partitionBy("_group").orderBy(second)
-    is_inner = F.lag(second).over(in_day).isNotNull() & F.lead(second).over(in_day).isNotNull()
-    return spread(spread(spread(rows, day), F.when(is_inner, day)), day).drop("_group")
+    block = F.floor(F.col(position) / DAY)
+    inside = Window.partitionBy("_group").orderBy(position)
+    is_inner = F.lag(position).over(inside).isNotNull() & F.lead(position).over(inside).isNotNull()
+    return spread(spread(spread(rows, block), F.when(is_inner, block)), block).drop("_group")

@@ -94,10 +94,9 @@ def holes(objects: DataFrame) -> DataFrame:
     """
     start, end = F.unix_seconds("window_start"), F.unix_seconds("window_end")
     midnight = F.col("midnight")
-    days = F.sequence(times.floor_to(start, times.DAY), end - 1, F.lit(times.DAY))
     pieces = (
         window_files(objects)
-        .withColumn("midnight", F.explode(F.when(end > start, days)))
+        .withColumn("midnight", F.explode(times.midnights(start, end)))
         .select(
             midnight,
             F.greatest(start, midnight).alias("start"),

@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keeperbook.config import CONSUME_CLASS, OTHER_CLASS
+from keeperbook.config import CONSUME_CLASS, OTHER_CLASS, TOKEN_DECIMALS
 from keeperbook.functions.instructions import reward_class_of
+from keeperbook.operators.ranking import number_rows
 from keeperbook.plans.gaps import daily_entries, day_ends_behind, leader_gaps_on
 from keeperbook.plans.transactions import on_dates, through
 from keeperbook.session import materialize
@@ -121,3 +122,41 @@ def rewards_on(
     ends = day_ends_behind(history, dates) if ends is None else ends
     leaders = leader_gaps_on(history, dates, ends)
     return reward_rows(credited_time(on_dates(history, dates), leaders), rates)
+
+
+def rank_in_pool(rows: DataFrame, measure: str, name: str) -> DataFrame:
+    """Number each pool's rows from 1, by ``measure`` descending and then by address."""
+    numbered = number_rows(rows, [*POOL_KEY, F.desc(measure), "keeper_address"], name)
+    # Two rows per calendar date.
+    starts = numbered.groupBy(*POOL_KEY).agg((F.min(name) - 1).alias("_rows_before"))
+    return (
+        numbered.join(F.broadcast(starts), list(POOL_KEY))
+        .withColumn(name, F.col(name) - F.col("_rows_before"))
+        .drop("_rows_before")
+    )
+
+
+def whole_payouts(rewards: DataFrame, decimals: int = TOKEN_DECIMALS) -> DataFrame:
+    """The rewards in the token's smallest units, adding up to each pool exactly.
+
+    Every keeper gets the whole part of its share, and the units left over go to the largest
+    remainders. Pools without seconds, and those that are no payable amount, have no rows.
+    """
+    owed = f"CAST(pool_units AS DECIMAL(20)) * CAST({KEEPER_SECONDS} AS DECIMAL(17))"
+    shares = (
+        rewards.withColumn(
+            "pool_units", F.rint(F.col("daily_total_reward") * 10**decimals).try_cast("bigint")
+        )
+        .where(f"pool_units >= 0 AND {CLASS_SECONDS} > 0")
+        .selectExpr(
+            *REWARD_KEY,
+            "pool_units",
+            f"{owed} div {CLASS_SECONDS} AS whole",
+            f"{owed} % {CLASS_SECONDS} AS remainder",
+        )
+    )
+    ranked = rank_in_pool(shares, "remainder", "turn")
+    spare = ranked.groupBy(*POOL_KEY).agg((F.max("pool_units") - F.sum("whole")).alias("spare"))
+    return ranked.join(F.broadcast(spare), list(POOL_KEY)).selectExpr(
+        *REWARD_KEY, "pool_units", "whole + if(turn <= spare, 1, 0) AS payout_units"
+    )

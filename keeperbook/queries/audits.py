@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keeperbook.audits import drift, loads, payouts
+from keeperbook.plans.transactions import through
 from keeperbook.plans.windows import parse_delivery
 from keeperbook.queries.common import LAST_CLOSED_DAY, history_in, instructions_in, rates_in
 from keeperbook.sources.inputs import Inputs
@@ -20,6 +21,11 @@ def signature_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.conflicting_signatures(history_in(spark, data_dir))
 
 
+def clock_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks whose recorded time runs behind their height."""
+    return loads.lagging_blocks(history_in(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each date's transactions took to reach the table."""
     return loads.arrival_delays(history_in(spark, data_dir))
@@ -61,6 +67,12 @@ def late_row_reward_drift(
     return payouts.nightly_drift(history_in(spark, data_dir), rates_in(spark, data_dir), as_of)
 
 
+def hole_windfalls(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY) -> DataFrame:
+    """The rewards that were paid for stretches that were never loaded."""
+    inputs, history = Inputs(spark, data_dir), through(history_in(spark, data_dir), as_of)
+    return payouts.windfalls(history, inputs.reward_rates(), inputs.stored_objects())
+
+
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable sample of every date and type, to verify against the chain before paying."""
     return payouts.stratified_sample(history_in(spark, data_dir), seed=seed)

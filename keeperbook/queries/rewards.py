@@ -127,6 +127,11 @@ def rewards_restatement(
     return jobs.restate_rewards(store, merged, added, rates_in(spark, data_dir), as_of)
 
 
+def token_payouts(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY) -> DataFrame:
+    """The daily rewards as whole token units that add up to each pool exactly."""
+    return rewards.whole_payouts(rewards_in(spark, data_dir, as_of))
+
+
 def rewards_message(spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY) -> DataFrame:
     """The rewards sentence of every wallet with a total."""
     return replies.rewards_messages(totals_in(spark, data_dir, as_of))

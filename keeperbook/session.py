@@ -30,6 +30,10 @@ def build_session(
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Give a session the library's run-time defaults, leaving alone whatever its owner has set."""
     defaults = {
@@ -46,6 +50,9 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
+    if _is_local(spark):
+        # Streams cannot coalesce their state, and 200 stores are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -61,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="keeperbook-")
         context.setCheckpointDir(folder)

@@ -1,8 +1,8 @@
 """Exact live statistics per keeper.
 
 A repeat may come at any time and under any block time, so being exact means remembering every
-transaction. That memory is Spark's state store, and a batch costs only as much as its own rows.
-The published figures grow by what is new in a batch; their stamp keeps it from being added twice.
+transaction. That memory is Spark's state store, so no batch reads earlier rows. Each writes the
+snapshot anew, grown by what is new in the batch, under a stamp that keeps it from counting twice.
 """
 
 from pyspark.sql import DataFrame

@@ -57,7 +57,8 @@ def test_nearest_values_spread_in_both_directions(spark, rng):
     seconds = sorted({rng.randrange(900_000) for _ in range(300)})
     marked = rng.sample(seconds, 4)
     rows = [(s, *[s if s in marked else None] * 2) for s in seconds]
-    found = timeline.spread_nearest(frame(spark, rows, "s long, a long, b long"), "s", "a", "b")
+    series = frame(spark, rows, "s long, a long, b long")
+    found = timeline.running_extremes(series, "s", ["a"], ["b"])
     assert rows_of(found) == [
         (
             s,

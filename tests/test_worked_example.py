@@ -88,6 +88,18 @@ def test_a_pool_without_seconds_goes_unpaid(spark, history):
     assert rows_of(found) == [("E", OTHER, 0, 0, None, 7, None, THIRD)]
 
 
+def test_whole_payouts_use_up_the_pool(spark, history):
+    rates = frame(spark, [(FIRST, 7.0, 2.0)], schemas.REWARD_RATES)
+    found = rewards.whole_payouts(rewards.rewards_through(history, rates, FIRST), decimals=0)
+    assert rows_of(found, "instruction_type", "keeper_address", "payout_units") == [
+        (CONSUME, "A", 5),
+        (CONSUME, "B", 2),
+        (OTHER, "A", 2),
+        (OTHER, "B", 0),
+        (OTHER, "C", 0),
+    ]
+
+
 def test_totals_are_carried_through_idle_days(earned):
     second = [(SECOND, "A", 1050), (SECOND, "B", 1150), (SECOND, "C", 200)]
     first = [(FIRST, "A", 1050), (FIRST, "B", 350), (FIRST, "C", 0)]
