@@ -131,7 +131,7 @@ def failed_transaction_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compute_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compute units of each date and type."""
-    return feed.daily_compute(Inputs(spark, data_dir).chain_instructions())
+    return feed.daily_compute(Inputs(spark, data_dir).chain_instructions(spread=True))
 
 
 def wallet_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,9 @@ def rates_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).reward_rates()
 
 
-def instructions_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def instructions_in(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The folder's instruction feed as flat rows."""
-    return flatten_feed(Inputs(spark, data_dir).chain_instructions())
+    return flatten_feed(Inputs(spark, data_dir).chain_instructions(spread))
 
 
 def rewards_in(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

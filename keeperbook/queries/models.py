@@ -33,7 +33,7 @@ def type_from_logs_model(
     spark: SparkSession, data_dir: str, origin: date = FEED_ORIGIN
 ) -> DataFrame:
     """The type that each instruction's log and account count suggest."""
-    return log_types.suggest_types(instructions_in(spark, data_dir), origin)
+    return log_types.suggest_types(instructions_in(spark, data_dir, spread=True), origin)
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str, origin: date = FEED_ORIGIN) -> DataFrame:

@@ -1,5 +1,6 @@
 """Datasets that are replaced as a whole while others read them."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keeperbook.session import no_rows
 from keeperbook.sources import files
 
+log = logging.getLogger(__name__)
+
 _SLOTS = 3
 _MARKER = "_published-"
 
@@ -62,6 +65,7 @@ class Snapshot:
         """
         current = self.version() or Version(0, "")
         if stamp < current.stamp:
+            log.warning("%s stays at %s, which is newer than %s.", self.path, current.stamp, stamp)
             return False
         slot = self._slot(current.number + 1)
         columns = no_rows(self.spark, self.schema).columns

@@ -1,5 +1,6 @@
 """Parquet tables partitioned by date."""
 
+import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -90,7 +91,11 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows``, whether or not they are already there."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop commits all finished tasks it finds under the attempt's number, which is otherwise
+        # always 0. A number of its own keeps this write from adopting those of a killed one.
+        attempt = 1 + secrets.randbelow(2**30)
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path, mode="append")
 
     def insert_new(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
         """Add, once each, the rows whose key is not stored yet. Other dates get no new file.

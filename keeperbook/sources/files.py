@@ -23,6 +23,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The bytes of each entry of a folder, by path. Unlike a glob, this copes with colons."""
     file_system, location = _locate(spark, folder)

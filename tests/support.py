@@ -2,9 +2,11 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -174,17 +176,20 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping(monkeypatch, target, method, after=False):
+def stopping(target, method, after=False):
     """Make one table's or snapshot's ``method`` raise Stop, before or after doing its work."""
-    original = getattr(type(target), method)
+    original = getattr(target, method)
 
-    def interrupted(self, *args, **kwargs):
-        if self.path != target.path:
-            return original(self, *args, **kwargs)
+    def interrupted(*args, **kwargs):
         if after:
-            original(self, *args, **kwargs)
+            original(*args, **kwargs)
         raise Stop
 
-    with monkeypatch.context() as patch:
-        patch.setattr(type(target), method, interrupted)
+    with patch.dict(vars(target), {method: interrupted}):
         yield
+
+
+def side_by_side(run, names):
+    """Call ``run`` for every name in threads, to save time. Each outcome is kept in a future."""
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(run, name) for name in names}

@@ -67,7 +67,7 @@ def test_ingest_is_completed_by_later_loads_and_unchanged_by_reruns(spark, store
     assert states(store) == [(at(0), "complete", 2), *others]
 
 
-def test_catch_up_moves_its_cursor_only_over_stored_complete_windows(spark, store, monkeypatch):
+def test_catch_up_moves_its_cursor_only_over_stored_complete_windows(spark, store):
     objects = frame(spark, [(file_name(at(0)), 5_000, START)], schemas.STORED_OBJECTS)
     landed = [
         response(1, 0, body(element(5, "early"))),
@@ -76,7 +76,7 @@ def test_catch_up_moves_its_cursor_only_over_stored_complete_windows(spark, stor
         response(4, 3, "cut off"),
         response(5, 4, body(element(2_405, "B"))),
     ]
-    with stopping(monkeypatch, store.manifest, "upsert"), pytest.raises(Stop):
+    with stopping(store.manifest, "upsert"), pytest.raises(Stop):
         ingest.catch_up(store, objects, responses_of(spark, *landed))
     assert states(store) == []
 

@@ -12,7 +12,15 @@ from keeperbook.queries import models, sql
 from keeperbook.queries.common import history_in, instructions_in
 from keeperbook.queries.models import FEED_ORIGIN, HISTORY_ORIGIN
 from keeperbook.sources import schemas
-from tests.support import assert_same_rows, duck, frame, history_of, rows_of, transaction
+from tests.support import (
+    assert_same_rows,
+    duck,
+    frame,
+    history_of,
+    rows_of,
+    side_by_side,
+    transaction,
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +36,13 @@ def tables(data_dir):
     return connection
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    names = ["keeper_churn_model", "keeper_segments", "volume_forecast"]
+    names += ["type_from_logs_model", "failure_risk_model"]
+    return side_by_side(lambda name: rows_of(getattr(models, name)(spark, data_dir)), names)
+
+
 def area_under_curve(scores, outcomes):
     scores, outcomes = np.array(scores), np.array(outcomes)
     lead = scores[outcomes][:, None] - scores[~outcomes][None, :]
@@ -38,8 +53,8 @@ def squared_error(predicted, actual):
     return np.mean((np.array(predicted, dtype=float) - np.array(actual, dtype=float)) ** 2)
 
 
-def test_churn_risk_ranks_better_than_idle_time(spark, data_dir, tables):
-    keepers, risks, churned = zip(*rows_of(models.keeper_churn_model(spark, data_dir)))
+def test_churn_risk_ranks_better_than_idle_time(results, tables):
+    keepers, risks, churned = zip(*results["keeper_churn_model"].result())
     facts = tables.sql("""
         SELECT keeper_address, -epoch(max(date_time) FILTER (activity_date < '2022-06-06')),
                count(*) FILTER (activity_date BETWEEN '2022-06-06' AND '2022-06-12') = 0
@@ -52,21 +67,21 @@ def test_churn_risk_ranks_better_than_idle_time(spark, data_dir, tables):
     assert area_under_curve(risks, churned) > area_under_curve(idleness, churned)
 
 
-def test_the_forecast_beats_repeating_last_week(spark, data_dir, tables):
+def test_the_forecast_beats_repeating_last_week(results, tables):
     hourly = "SELECT instruction_type, epoch(date_trunc('hour', date_time)), count(*) FROM clean"
     counts = {row[:2]: row[2] for row in tables.sql(f"{hourly} GROUP BY ALL").fetchall()}
-    found = rows_of(models.volume_forecast(spark, data_dir))
+    found = results["volume_forecast"].result()
     actual = [counts.get((kind, hour.timestamp()), 0) for kind, hour, *_ in found]
     last_week = [counts.get((kind, hour.timestamp() - 604_800), 0) for kind, hour, *_ in found]
     assert len(found) == 6 * 168 and [row[3] for row in found] == actual
     assert squared_error([row[2] for row in found], actual) < squared_error(last_week, actual)
 
 
-def test_segments_explain_most_of_the_variance(spark, data_dir, tables):
+def test_segments_explain_most_of_the_variance(results, tables):
     counts = tables.sql("SELECT keeper_address, instruction_type, count(*) FROM clean GROUP BY ALL")
     counts = counts.df().set_index(["keeper_address", "instruction_type"]).unstack(fill_value=0)
     mixes = counts.div(counts.sum(axis=1), axis=0)
-    keepers, rows, main, segment = zip(*rows_of(models.keeper_segments(spark, data_dir)))
+    keepers, rows, main, segment = zip(*results["keeper_segments"].result())
     assert list(keepers) == list(counts.index) and list(rows) == list(counts.sum(axis=1))
     assert list(main) == [column[1] for column in counts.idxmax(axis=1)]
     assert set(segment) == set(range(5))
@@ -81,20 +96,20 @@ def test_fewer_mixes_than_segments_keep_equal_mixes_together(spark):
     assert found["A"] == found["B"] != found["C"]
 
 
-def test_logs_give_away_the_type(spark, data_dir):
-    found = rows_of(models.type_from_logs_model(spark, data_dir), "known_type", "predicted_type")
+def test_logs_give_away_the_type(results):
+    found = [row[2:] for row in results["type_from_logs_model"].result()]
     assert {predicted for _, predicted in found} == set(KNOWN_PREFIXES.values())
     assert np.mean([known == predicted for known, predicted in found if known]) > 0.8
 
 
-def test_failure_risk_beats_the_overall_rate(spark, data_dir, tables):
+def test_failure_risk_beats_the_overall_rate(results, tables):
     outcomes = tables.sql("""
         SELECT transaction_id, bool_or(NOT success), min(date_time) < '2022-06-22' FROM calls
         WHERE transaction_id IS NOT NULL AND fee_payer IS NOT NULL AND success IS NOT NULL
           AND date_time IS NOT NULL
         GROUP BY 1 ORDER BY 1
     """).fetchall()
-    signatures, risks, failed = zip(*rows_of(models.failure_risk_model(spark, data_dir)))
+    signatures, risks, failed = zip(*results["failure_risk_model"].result())
     assert list(zip(signatures, failed)) == [row[:2] for row in outcomes if not row[2]]
     rate = np.mean([row[1] for row in outcomes if row[2]])
     assert squared_error(risks, failed) < 0.95 * squared_error(rate, failed)

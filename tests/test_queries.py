@@ -1,12 +1,10 @@
 """Every ready-made run, on sample, awkward and empty tables, against its plain SQL statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from keeperbook.queries import sql
 from keeperbook.queries.catalog import all_queries
-from tests.support import assert_same_rows, duck, tuples
+from tests.support import assert_same_rows, duck, side_by_side, tuples
 
 QUERIES = all_queries()
 
@@ -21,11 +19,7 @@ def data_dir(request, data_root):
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     """All runs side by side, which also shows that they do not get in each other's way."""
-    with ThreadPoolExecutor(6) as pool:
-        yield {
-            name: pool.submit(lambda query=query: query(spark, data_dir).toArrow())
-            for name, query in sorted(QUERIES.items())
-        }
+    return side_by_side(lambda name: QUERIES[name](spark, data_dir).toArrow(), reversed(QUERIES))
 
 
 @pytest.mark.parametrize("name", sql.names())

@@ -43,12 +43,10 @@ def published(store):
     return [rows_of(part.read()) for part in parts]
 
 
-def test_nightly_closes_survive_stops_and_equal_one_backfill(
-    spark, store, history, rates, monkeypatch
-):
+def test_nightly_closes_survive_stops_and_equal_one_backfill(spark, store, history, rates):
     jobs.close_history(store, history, rates, DATES[2])
     earlier = data_files(store.daily_rewards.path)
-    with stopping(monkeypatch, store.current_totals, "publish"), pytest.raises(Stop):
+    with stopping(store.current_totals, "publish"), pytest.raises(Stop):
         jobs.close_day(store, history, rates, DATES[3])
     jobs.close_day(store, history, rates, DATES[3])
     assert earlier < data_files(store.daily_rewards.path)
@@ -85,15 +83,13 @@ def test_a_rerun_without_work_empties_its_date(store, history, rates):
     assert set(rows_of(store.daily_rewards.read(), "reward_date")) == {(DATES[0],)}
 
 
-def test_a_late_row_restates_its_date_and_the_next_active_one(
-    spark, store, history, rates, monkeypatch
-):
+def test_a_late_row_restates_its_date_and_the_next_active_one(spark, store, history, rates):
     jobs.close_history(store, history, rates, DATES[-1])
     before = data_files(store.daily_rewards.path)
     late = history_of(spark, [transaction(DAY + 50_000, "C")])
     merged = history.union(late)
 
-    with stopping(monkeypatch, store.daily_rewards, "replace"), pytest.raises(Stop):
+    with stopping(store.daily_rewards, "replace"), pytest.raises(Stop):
         jobs.restate_rewards(store, merged, late, rates, DATES[-1])
     changes = jobs.restate_rewards(store, merged, late, rates, DATES[-1])
     assert rows_of(changes, "reward_date", "keeper_address", "change_kind") == [

@@ -76,3 +76,15 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_what_a_killed_append_left_behind_is_never_committed(spark, table):
+    table.append(frame(spark, [(MAY, 1)], SCHEMA))
+    (written,) = data_files(table.path)
+    # Made up for this test: the output of a task whose job was killed before it could commit.
+    task_folder = Path(table.path, "_temporary/0/task_1_0000_m_000000")
+    leftover = task_folder / written.replace("part-", "part-9")
+    leftover.parent.mkdir(parents=True)
+    leftover.write_bytes(Path(table.path, written).read_bytes())
+    table.insert_new(frame(spark, [(MAY, 1), (MAY, 2)], SCHEMA))
+    assert rows_of(table.read()) == [(MAY, 1), (MAY, 2)]

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from keeperbook.queries import sql
 from keeperbook.queries.common import LAST_CLOSED_DAY, rates_in, totals_in
 from keeperbook.sinks import schemas as published
+from keeperbook.sinks.store import Store
 from keeperbook.streaming import ingest, keepers, monitoring, retries, rewards
 from keeperbook.streaming.landing import watch
 from tests.support import (
@@ -23,6 +24,7 @@ from tests.support import (
     feed_row,
     frame,
     rows_of,
+    side_by_side,
     stopping,
     transaction,
     tuples,
@@ -64,26 +66,37 @@ class Landing:
         self.job(self.store, stream, **self.arguments).awaitTermination()
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_order_stops_and_restarts_change_nothing(
-    name, spark, store, awkward_dir, tmp_path, monkeypatch
-):
-    job, table, output_name, last_write = STREAMS[name]
-    output, arguments = getattr(store, output_name), {}
-    if job is rewards.follow_provisional_rewards:
-        arguments["rates"] = rates_in(spark, awkward_dir)
-    if job is rewards.follow_rewards_commands:
-        store.current_totals.publish(totals_in(spark, awkward_dir, LAST_CLOSED_DAY))
-    rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
-    random.Random(3).shuffle(rows)
-
-    landing = Landing(store, tmp_path, table, job, **arguments)
-    landing.deliver(rows[0::3])
-    with stopping(monkeypatch, output, last_write, after=True):
-        with pytest.raises(StreamingQueryException, match="Stop"):
-            landing.deliver(rows[1::3])
-    landing.deliver(rows[2::3])
+@pytest.fixture(scope="module")
+def tried_stores(spark, awkward_dir, tmp_path_factory):
+    """Each stream's store after three shuffled deliveries, of which the second broke off."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
+
+    def run(name):
+        job, table, output, last_write = STREAMS[name]
+        store, arguments = Store.scratch(spark), {}
+        if job is rewards.follow_provisional_rewards:
+            arguments["rates"] = rates_in(spark, awkward_dir)
+        if job is rewards.follow_rewards_commands:
+            store.current_totals.publish(totals_in(spark, awkward_dir, LAST_CLOSED_DAY))
+        rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
+        random.Random(3).shuffle(rows)
+
+        landing = Landing(store, folders[name], table, job, **arguments)
+        landing.deliver(rows[0::3])
+        with stopping(getattr(store, output), last_write, after=True):
+            with pytest.raises(StreamingQueryException, match="Stop"):
+                landing.deliver(rows[1::3])
+        landing.deliver(rows[2::3])
+        return store
 
+    return side_by_side(run, STREAMS)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_order_stops_and_restarts_change_nothing(name, tried_stores, awkward_dir):
+    store = tried_stores[name].result()
+    job, _, output_name, _ = STREAMS[name]
+    output = getattr(store, output_name)
     expected = duck(awkward_dir).sql(sql.statement(name)).to_arrow_table()
     assert_same_rows(rows_of(output.read(), *expected.column_names), tuples(expected))
     if job is ingest.follow_responses:
