@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from keeperbook.plans.windows import parse_delivery
 from keeperbook.queries.catalog import all_queries
 from keeperbook.session import build_session
 from keeperbook.sinks.store import Store
-from keeperbook.sources import legacy, schemas
+from keeperbook.sources import api, legacy, schemas
 from keeperbook.sources.inputs import Inputs
 from keeperbook.streaming import ingest as live_ingest
 from keeperbook.streaming import keepers, monitoring, retries
@@ -42,6 +43,7 @@ _OPTIONS = {
     "--dates": {"type": date.fromisoformat, "nargs": "+", "help": "by default all"},
     "--strict": {"action": "store_true", "help": "fail if a date lacks exactly one rate"},
     "--first-window": {"type": datetime.fromisoformat, "help": "start, if no file is stored yet"},
+    "--call": {"type": resolve_name, "help": "MODULE:FUNCTION that asks the API for one window"},
     "--old-root": {"help": "read the raw files of the old layout under this folder"},
     "--keeper-column": {"default": "keeper_address", "help": "address column of the old files"},
     "--landing": {"required": True, "help": "folder in which the files of the stream land"},
@@ -73,6 +75,11 @@ class _Run:
     def _history_and_rates(self) -> tuple[DataFrame, DataFrame]:
         return self._store.transactions.read(), self._inputs.reward_rates()
 
+    def _response_source(self) -> DataFrame | api.Fetcher:
+        if self.args.call is None:
+            return self._inputs.api_responses()
+        return api.calling_fetcher(self.spark, self.args.call)
+
     def import_history(self) -> None:
         """Take over an append-only transaction history, and quarantine its unusable rows."""
         print(history.import_history(self._store, self._inputs.keeper_transactions()))
@@ -83,13 +90,13 @@ class _Run:
 
     def catch_up(self) -> None:
         """Continue the live load up to the first incomplete window."""
-        objects, responses = self._inputs.stored_objects(), self._inputs.api_responses()
-        ingest.catch_up(self._store, objects, responses, self.args.first_window, self.args.program)
+        objects, source = self._inputs.stored_objects(), self._response_source()
+        ingest.catch_up(self._store, objects, source, self.args.first_window, self.args.program)
 
     def backfill(self) -> None:
         """Load the windows of a past range anew."""
-        responses = self._inputs.api_responses()
-        ingest.backfill(self._store, responses, self.args.start, self.args.end, self.args.program)
+        source = self._response_source()
+        ingest.backfill(self._store, source, self.args.start, self.args.end, self.args.program)
 
     def compact(self) -> None:
         """Compact each date's window files."""
@@ -160,8 +167,8 @@ class _Run:
 _COMMANDS: dict[Callable[[_Run], DataFrame | None], str] = {
     _Run.import_history: "--data --store",
     _Run.ingest: "--data --store --program",
-    _Run.catch_up: "--data --store --program --first-window",
-    _Run.backfill: "--data --store --program start end",
+    _Run.catch_up: "--data --store --program --call --first-window",
+    _Run.backfill: "--data --store --program --call start end",
     _Run.compact: "--store --dates --old-root --keeper-column",
     _Run.daily_rewards: "--data --store --date --strict",
     _Run.totals: "--store --date",

@@ -18,7 +18,7 @@ from keeperbook.plans.transactions import TRANSACTION_COLUMNS
 from keeperbook.plans.windows import WINDOW_COLUMNS, Delivery
 from keeperbook.session import materialize, run_together
 from keeperbook.sinks.store import Store
-from keeperbook.sources.api import WindowRange
+from keeperbook.sources.api import Fetcher, WindowRange, fetch_range
 from keeperbook.sources.instructions import ACCEPTED, validate
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,10 @@ class CatchUp(NamedTuple):
     stopped_at: datetime
 
 
+def _responses(source: DataFrame | Fetcher, span: WindowRange) -> DataFrame:
+    return source if isinstance(source, DataFrame) else fetch_range(span, source)
+
+
 def screen_responses(store: Store, responses: DataFrame) -> DataFrame:
     """Quarantine the unusable responses without loading the others.
 
@@ -87,18 +91,13 @@ def ingested_rows(store: Store) -> DataFrame:
     return raw.groupBy(*TRANSACTION_COLUMNS).agg(F.min("window_date").alias("window_date"))
 
 
-def catch_up(
-    store: Store,
-    objects: DataFrame,
-    responses: DataFrame,
-    start: datetime | None = None,
-    program: str = TRACKED_PROGRAM,
-) -> CatchUp | None:
-    """Continue the live load, window by window, up to the first window that is incomplete.
+def resume_point(
+    store: Store, objects: DataFrame, start: datetime | None = None
+) -> datetime | None:
+    """The start of the next window of the live load, from stored state alone.
 
-    The cursor comes from stored state alone. It begins at the end of the last window file among
-    ``objects``, or at ``start`` if there is none, and moves over every complete window of the
-    manifest. Without a beginning nothing is loaded and the result is None.
+    The cursor begins at the end of the last window file among ``objects``, or at ``start`` if there
+    is none, and moves over every complete window of the manifest. Without a beginning it is None.
     """
     origin = listing.cursor(objects).select(F.unix_seconds("after_time")).first()[0]
     if origin is None:
@@ -106,19 +105,38 @@ def catch_up(
             log.warning("No window file to resume from, and no start was given.")
             return None
         origin = epoch_second(start)
-    resume = windows.first_incomplete(store.manifest.read(), origin)
+    return utc_time(windows.first_incomplete(store.manifest.read(), origin))
+
+
+def catch_up(
+    store: Store,
+    objects: DataFrame,
+    source: DataFrame | Fetcher,
+    start: datetime | None = None,
+    program: str = TRACKED_PROGRAM,
+) -> CatchUp | None:
+    """Continue the live load from its ``resume_point`` up to the first incomplete window.
+
+    ``source`` is a table of landed responses, or a fetcher, which is asked for all windows that
+    have ended by now.
+    """
+    resumed_at = resume_point(store, objects, start)
+    if resumed_at is None:
+        return None
+    resume = epoch_second(resumed_at)
+    responses = _responses(source, WindowRange.finished_since(resumed_at))
     delivery = windows.parse_delivery(responses.where(windows.is_step_from(resume)), program)
     states = windows.manifest_entries(delivery.requests(), delivery.rows.limit(0))
     stop = windows.first_incomplete(states, resume)
     if stop > resume:
         load_delivery(store, delivery.where(F.unix_seconds("window_start") < stop))
     log.warning("The live load stopped at the incomplete window of %s.", utc_time(stop))
-    return CatchUp(utc_time(resume), utc_time(stop))
+    return CatchUp(resumed_at, utc_time(stop))
 
 
 def backfill(
     store: Store,
-    responses: DataFrame,
+    source: DataFrame | Fetcher,
     start: datetime,
     end: datetime,
     program: str = TRACKED_PROGRAM,
@@ -131,7 +149,7 @@ def backfill(
     """
     span = WindowRange(start, end)
     in_range = span.contains(F.col("window_start"))
-    delivery = windows.parse_delivery(responses.where(in_range), program)
+    delivery = windows.parse_delivery(_responses(source, span).where(in_range), program)
     rows = materialize(delivery.latest_rows())
     entries = materialize(windows.manifest_entries(delivery.requests(), rows))
     states = entries.withColumn("second", F.unix_seconds("window_start")).drop(*WINDOW_COLUMNS)

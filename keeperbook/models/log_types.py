@@ -13,6 +13,9 @@ from keeperbook.plans.transactions import of_program, with_block_time
 
 _HASHED_CLUES = 1 << 13
 
+# Most hash buckets stay empty, so the usual count of 1 for each would drown a small training set.
+_SMOOTHING = 0.01
+
 
 def _clues() -> Column:
     """The words of the whole log, the account count, and the magnitude of the compute units."""
@@ -47,7 +50,8 @@ def suggest_types(
     types = sorted(training.agg(F.collect_set("known_type")).first()[0])
     if types:
         label = F.array_position(F.lit(types), F.col("known_type")) - 1
-        scored = NaiveBayes().fit(training.withColumn("label", label)).transform(scored)
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(training.withColumn("label", label))
+        scored = model.transform(scored)
         predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
     else:
         predicted = F.lit(CONSUME_CLASS)

@@ -41,14 +41,9 @@ class DatedTable:
     def _partition_columns(self) -> list[str]:
         return [name for name in (self.month_column, self.date_column, self.part_column) if name]
 
-    def _folders(self, dates: Collection[date] | None = None) -> str:
-        chosen = "*" if dates is None else "{" + ",".join(map(str, sorted(dates))) + "}"
-        months = f"{self.month_column}=*/" if self.month_column else ""
-        return f"{self.path}/{months}{self.date_column}={chosen}"
-
     def _folder(self, day: date, part: str | None = None) -> str:
         values = {self.month_column: str(day)[:7], self.date_column: day, self.part_column: part}
-        levels = (f"{name}={values[name]}" for name in self._partition_columns)
+        levels = (f"{name}={values[name]}" for name in self._partition_columns if values[name])
         return "/".join([self.path, *levels])
 
     def _empty(self) -> DataFrame:
@@ -72,12 +67,12 @@ class DatedTable:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of ``dates``; the folders of other dates are not even listed."""
-        folders = self._folders(dates)
-        if not files.exists(self.spark, folders):
+        wanted = [self.path] if dates is None else map(self._folder, sorted(set(dates)))
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        if not folders:
             return self._empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        stored = reader.parquet(self.path if dates is None else folders)
-        return stored.selectExpr(*self._columns)
+        return reader.parquet(*folders).selectExpr(*self._columns)
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a date with ``rows`` and lie in their range of sort values."""

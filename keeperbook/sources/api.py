@@ -3,7 +3,7 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 import pandas as pd
@@ -29,6 +29,12 @@ class WindowRange:
         if self.seconds <= 0 or epoch_second(self.end) < epoch_second(self.start):
             raise ValueError(f"Not a range of windows: {self}")
 
+    @classmethod
+    def finished_since(cls, start: datetime) -> "WindowRange":
+        """The standard windows from ``start`` on that are over, and so can be fetched whole."""
+        count = max(int(time.time()) - epoch_second(start), 0) // WINDOW_SECONDS
+        return cls(start, start + timedelta(seconds=count * WINDOW_SECONDS))
+
     @property
     def starts(self) -> range:
         """The epoch seconds at which the windows start."""

@@ -11,10 +11,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

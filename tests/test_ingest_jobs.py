@@ -1,13 +1,14 @@
 """Loads, reruns and restarts. The broken bodies and rows are made up for the tests."""
 
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from keeperbook.jobs import history, ingest
 from keeperbook.sources import schemas
+from keeperbook.sources.api import calling_fetcher
 from tests.support import (
     START,
     Stop,
@@ -96,6 +97,14 @@ def test_the_first_catch_up_needs_a_start(spark, store):
     assert ingest.catch_up(store, objects, landed, start=START) == (at(0), at(600))
 
 
+def test_a_live_catch_up_fetches_only_windows_that_are_over(spark, store):
+    objects, nothing = frame(spark, [], schemas.STORED_OBJECTS), body()
+    fetcher = calling_fetcher(spark, lambda start, end, share: (200, nothing))
+    first = at(-1_300, datetime.now(UTC).replace(microsecond=0))
+    assert ingest.catch_up(store, objects, fetcher, first) == (first, at(1_200, first))
+    assert ingest.catch_up(store, objects, fetcher, first) == (at(1_200, first),) * 2
+
+
 def test_a_backfill_replaces_the_windows_it_fetched_and_no_others(spark, store):
     rows = [response(n, n, body(*[element(600 * n, "old")] * 2)) for n in range(4)]
     assert ingest.backfill(store, responses_of(spark, *rows), at(0), at(3_000)) == [at(2_400)]
