@@ -19,7 +19,7 @@ from keeperbook.operators.grids import fill_with_zeros
 from keeperbook.operators.joins import splittable_join
 from keeperbook.operators.percentiles import percentile_of
 from keeperbook.operators.timeline import running_extremes, with_previous_second
-from keeperbook.plans.transactions import distinct_rows, of_program, with_block_time
+from keeperbook.plans.transactions import distinct_work, of_program, with_block_time
 from keeperbook.session import materialize
 
 OUTAGE_SECONDS = 600
@@ -29,7 +29,7 @@ FRESH_SECONDS = 60
 def window_activity(history: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Rows, transactions and keepers in every tumbling window, quiet ones included."""
     counts = (
-        distinct_rows(history)
+        distinct_work(history)
         .groupBy(floor_to(F.col("block_second"), seconds).alias("start"))
         .agg(
             F.count("*").alias("row_count"),
@@ -49,7 +49,7 @@ def window_activity(history: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFr
 def hourly_volume(history: DataFrame) -> DataFrame:
     """The distinct ``rows`` of each type in every ``hour``, an epoch second, that has any."""
     return (
-        distinct_rows(history)
+        distinct_work(history)
         .groupBy("instruction_type", floor_to(F.col("block_second"), HOUR).alias("hour"))
         .agg(F.count("*").alias("rows"))
     )
@@ -144,7 +144,7 @@ def gap_quantiles(history: DataFrame) -> DataFrame:
     be, and exact.
     """
     group = ["activity_date", "instruction_type"]
-    seconds = distinct_rows(history).groupBy("block_second", *group).count()
+    seconds = distinct_work(history).groupBy("block_second", *group).count()
     of_group = Window.partitionBy(*group)
     return (
         with_previous_second(seconds, ["instruction_type"], "block_second")

@@ -18,7 +18,7 @@ from keeperbook.sinks.store import Store
 from keeperbook.sources import api, legacy, schemas
 from keeperbook.sources.inputs import Inputs
 from keeperbook.streaming import ingest as live_ingest
-from keeperbook.streaming import keepers, monitoring, retries
+from keeperbook.streaming import keepers, monitoring, retries, sessions
 from keeperbook.streaming import rewards as live_rewards
 from keeperbook.streaming.landing import watch
 
@@ -32,7 +32,7 @@ _STREAMS = {
     "provisional-rewards": (live_rewards.follow_provisional_rewards, schemas.CHAIN_INSTRUCTIONS),
     "commands": (live_rewards.follow_rewards_commands, schemas.CHAT_MESSAGES),
     "keeper-counts": (keepers.follow_keeper_counts, schemas.KEEPER_TRANSACTIONS),
-    "sessions": (keepers.follow_sessions, schemas.KEEPER_TRANSACTIONS),
+    "sessions": (sessions.follow_sessions, schemas.KEEPER_TRANSACTIONS),
 }
 
 _OPTIONS = {

@@ -12,8 +12,8 @@ from keeperbook.plans.transactions import TRANSACTION_COLUMNS, defect, distinct_
 from keeperbook.session import materialize, run_together
 from keeperbook.sinks.store import Store
 
-# About half a gigabyte of Parquet.
-ROWS_PER_FILE = 5_000_000
+# About 128 MB of Parquet, most of it signatures.
+ROWS_PER_FILE = 1_000_000
 
 
 class ImportCounts(NamedTuple):

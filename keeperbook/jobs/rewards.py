@@ -184,8 +184,7 @@ def close_history(
     """What closing every date through ``last`` in turn would publish, in one pass per table."""
     last = last or utc_yesterday()
     problems = backfill_daily_rewards(store, history, rates, last, strict=strict)
-    first = store.daily_rewards.read().agg(F.min("reward_date")).first()[0]
-    backfill_totals(store, dates_between(min(first or last, last), last))
+    backfill_totals(store, dates_between(min([*store.daily_rewards.dates(), last]), last))
     publish_profiles(store, history, last)
     return problems
 
@@ -198,12 +197,11 @@ def reward_feed(
     The last date with work is still open, so everything through the day before is paid.
     """
     store.transactions.insert_new(transactions.keeper_history(flatten_feed(feed), program))
-    history = store.transactions.read()
-    open_date = history.agg(F.max("activity_date")).first()[0]
-    if open_date is None:
+    dates = store.transactions.dates()
+    if not dates:
         return None
-    as_of = open_date - timedelta(days=1)
-    backfill_daily_rewards(store, history, rates, as_of)
+    as_of = dates[-1] - timedelta(days=1)
+    backfill_daily_rewards(store, store.transactions.read(), rates, as_of)
     publish_totals(store, as_of)
     return as_of
 

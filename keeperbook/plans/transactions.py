@@ -60,6 +60,11 @@ def distinct_rows(history: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS).distinct()
 
 
+def distinct_work(history: DataFrame) -> DataFrame:
+    """``distinct_rows`` without the time text, which a report need not carry through a shuffle."""
+    return history.select(*(name for name in HISTORY_COLUMNS if name != BLOCK_TIME)).distinct()
+
+
 def between(history: DataFrame, first: date | None, last: date) -> DataFrame:
     """The rows from ``first`` (or the beginning) through ``last``.
 

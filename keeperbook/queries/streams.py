@@ -10,7 +10,7 @@ from keeperbook.queries.common import LAST_CLOSED_DAY, rates_in, totals_in
 from keeperbook.session import run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources.inputs import Inputs
-from keeperbook.streaming import ingest, keepers, monitoring, retries, rewards
+from keeperbook.streaming import ingest, keepers, monitoring, retries, rewards, sessions
 from keeperbook.streaming.landing import replay
 
 
@@ -96,5 +96,5 @@ def stream_keeper_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keeper_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keeper's working sessions."""
     store = Store.scratch(spark)
-    keepers.follow_sessions(store, _transactions(spark, data_dir)).awaitTermination()
-    return store.sessions.read().drop("slot_transactions")
+    sessions.follow_sessions(store, _transactions(spark, data_dir)).awaitTermination()
+    return store.sessions.read().drop("slot_transactions", "end_date")

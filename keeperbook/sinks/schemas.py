@@ -65,7 +65,7 @@ STALL_ALERTS = """
 
 SESSIONS = """
     keeper_address string, session_start timestamp, session_end timestamp, row_count bigint,
-    transactions bigint, slot_transactions bigint
+    transactions bigint, slot_transactions bigint, end_date date
 """
 
 SPREAD_TRANSACTIONS = "keeper_address string, transaction_id string, slot bigint"

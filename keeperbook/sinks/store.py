@@ -90,8 +90,9 @@ class Store:
         self.stall_alerts = self._snapshot(
             "live/stall_alerts", schemas.STALL_ALERTS, "instruction_type", "silent_since"
         )
-        self.sessions = self._snapshot(
-            "live/sessions", schemas.SESSIONS, "keeper_address", "session_start"
+        self.sessions = self._table("live/sessions", schemas.SESSIONS, "end_date")
+        self.session_revision = self._snapshot(
+            "live/session_revision", schemas.SESSIONS, "keeper_address", "session_start"
         )
         self.spread_transactions = self._snapshot(
             "live/spread_transactions",

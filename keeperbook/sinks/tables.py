@@ -41,7 +41,7 @@ class DatedTable:
     def _partition_columns(self) -> list[str]:
         return [name for name in (self.month_column, self.date_column, self.part_column) if name]
 
-    def _folder(self, day: date, part: str | None = None) -> str:
+    def _folder(self, day: date | str, part: str | None = None) -> str:
         values = {self.month_column: str(day)[:7], self.date_column: day, self.part_column: part}
         levels = (f"{name}={values[name]}" for name in self._partition_columns if values[name])
         return "/".join([self.path, *levels])
@@ -65,6 +65,11 @@ class DatedTable:
             .write.partitionBy(*partitions)
         )
 
+    def dates(self) -> list[date]:
+        """The dates that have a folder, in order."""
+        folders = files.matching(self.spark, self._folder("*"))
+        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of ``dates``; the folders of other dates are not even listed."""
         wanted = [self.path] if dates is None else map(self._folder, sorted(set(dates)))

@@ -1,4 +1,4 @@
-"""Exact live statistics per keeper.
+"""Exact live transaction counts per keeper.
 
 A repeat may come at any time and under any block time, so being exact means remembering every
 transaction. That memory is Spark's state store, so no batch reads earlier rows. Each writes the
@@ -9,24 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keeperbook.operators.timeline import with_run_start
 from keeperbook.plans.profiles import TOTAL_COUNT, TYPE_COUNTS, fees
 from keeperbook.plans.transactions import usable
-from keeperbook.session import materialize, run_together
 from keeperbook.sinks.store import Store
 from keeperbook.streaming import runner
 from keeperbook.streaming.novelty import Novelty
 
-PAUSE_SECONDS = 1_800
-
 
 def follow_keeper_counts(
     store: Store, transactions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep every keeper's distinct transactions, overall and per type, fees and last time."""
     counters = {
-        TOTAL_COUNT: F.lit(True),
-        **{column: F.col("instruction_type") == name for name, column in TYPE_COUNTS.items()},
+        TOTAL_COUNT: "true",
+        **{column: f"instruction_type = '{name}'" for name, column in TYPE_COUNTS.items()},
     }
     novelty = Novelty(["transaction_id", "keeper_address"], counters)
 
@@ -47,93 +43,3 @@ def follow_keeper_counts(
 
     stream = novelty.tally(usable(transactions), "block_second")
     return runner.start(store, "keeper_counts", stream, add, every, "update")
-
-
-def _merge_sessions(stored: DataFrame, pieces: DataFrame, pause: int) -> DataFrame:
-    """Join new pieces of work with the stored sessions they touch.
-
-    ``transactions`` stays known only for the sessions that no piece has touched.
-    """
-    timed = stored.withColumns(
-        {"first": F.unix_seconds("session_start"), "last": F.unix_seconds("session_end")}
-    )
-    parts = timed.unionByName(pieces, allowMissingColumns=True)
-    is_untouched = F.count("transactions") == F.count("*")
-    return (
-        with_run_start(parts, ["keeper_address"], "first", F.col("last") + pause)
-        .groupBy("keeper_address", F.col("run_start").alias("first"))
-        .agg(
-            F.max("last").alias("last"),
-            F.sum("row_count").alias("row_count"),
-            F.sum("slot_transactions").alias("slot_transactions"),
-            F.when(is_untouched, F.max("transactions")).alias("transactions"),
-        )
-    )
-
-
-def _count_transactions(sessions: DataFrame, spread: DataFrame, pause: int) -> DataFrame:
-    """Fill in ``transactions``: those of the slots, less the ones counted in several slots."""
-    slots = F.sequence(F.floor(F.col("first") / pause), F.floor(F.col("last") / pause))
-    surplus = (
-        sessions.where(F.col("transactions").isNull())
-        .select("keeper_address", "first", F.explode(slots).alias("slot"))
-        .join(spread, ["keeper_address", "slot"])
-        .groupBy("keeper_address", "first")
-        .agg((F.count("*") - F.count_distinct("transaction_id")).alias("surplus"))
-    )
-    recounted = F.col("slot_transactions") - F.coalesce("surplus", F.lit(0))
-    return sessions.join(surplus, ["keeper_address", "first"], "left").withColumns(
-        {
-            "session_start": F.timestamp_seconds("first"),
-            "session_end": F.timestamp_seconds("last"),
-            "transactions": F.coalesce("transactions", recounted),
-        }
-    )
-
-
-def follow_sessions(
-    store: Store, transactions: DataFrame, every: str | None = None, pause: int = PAUSE_SECONDS
-) -> StreamingQuery:
-    """Keep each keeper's sessions, which end with a pause of more than ``pause`` seconds.
-
-    Time is cut into slots of that length, so a keeper's rows in one slot share a session. A batch
-    contributes one piece per keeper and slot, and a late piece can extend a session or join two.
-    No old row is ever read again, even for a keeper whose session has lasted for months.
-    """
-    transaction = ["transaction_id", "keeper_address"]
-    novelty = Novelty([*transaction, "slot", "row"], {"is_new": F.lit(True)})
-    rows = usable(transactions).withColumn("slot", F.floor(F.col("block_second") / pause))
-    # Each row leaves one mark for itself, and one without a row for its transaction in the slot.
-    row = F.struct("block_second", "block_height", "instruction_type")
-    marks = rows.select(*transaction, "slot", F.explode(F.array(row, F.lit(None))).alias("row"))
-    spread = (
-        rows.groupBy(*transaction)
-        .agg(F.collect_set("slot").alias("slots"))
-        .where(F.size("slots") > 1)
-    )
-
-    def extend(batch: DataFrame, stamp: str) -> None:
-        if store.sessions.stamp() == stamp:
-            return
-        pieces = (
-            novelty.settle(batch)
-            .where("is_new = 1")
-            .groupBy("keeper_address", "slot")
-            .agg(
-                F.min("row.block_second").alias("first"),
-                F.max("row.block_second").alias("last"),
-                F.count("row").alias("row_count"),
-                F.count_if(F.col("row").isNull()).alias("slot_transactions"),
-            )
-        )
-        newly_spread = batch.select(*transaction, F.explode("slots").alias("slot"))
-        sessions, _ = run_together(
-            store.spark,
-            lambda: materialize(_merge_sessions(store.sessions.read(), pieces, pause)),
-            lambda: store.spread_transactions.upsert(newly_spread, stamp),
-        )
-        counted = _count_transactions(sessions, store.spread_transactions.read(), pause)
-        store.sessions.publish(counted, stamp)
-
-    stream = novelty.tally(marks).unionByName(spread, allowMissingColumns=True)
-    return runner.start(store, "sessions", stream, extend, every, "update")

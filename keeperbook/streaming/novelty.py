@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Novelty:
-    """Tracks, for each named condition, the batch in which a key first has a row that meets it."""
+    """Tracks, for each named SQL condition, the batch in which a key first has such a row."""
 
     keys: Sequence[str]
-    conditions: Mapping[str, Column]
+    conditions: Mapping[str, str]
 
     def tally(self, stream: DataFrame, *carried: str) -> DataFrame:
         """The stream side, for update mode: each key's counts so far, less the batch's own rows."""
         named = self.conditions.items()
-        so_far = stream.groupBy(*self.keys).agg(*(F.count_if(met).alias(n) for n, met in named))
-        debits = (F.when(met, -1).otherwise(0).alias(name) for name, met in named)
-        rows = stream.select(*self.keys, *carried, *debits)
+        counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in named)
+        debits = (f"if({condition}, -1, 0) AS {name}" for name, condition in named)
+        so_far = stream.groupBy(*self.keys).agg(*counts)
+        rows = stream.selectExpr(*self.keys, *carried, *debits)
         return rows.unionByName(so_far, allowMissingColumns=True)
 
     def settle(self, batch: DataFrame, *measures: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from keeperbook.queries import sql
 from keeperbook.queries.common import LAST_CLOSED_DAY, rates_in, totals_in
 from keeperbook.sinks import schemas as published
 from keeperbook.sinks.store import Store
-from keeperbook.streaming import ingest, keepers, monitoring, retries, rewards
+from keeperbook.streaming import ingest, keepers, monitoring, retries, rewards, sessions
 from keeperbook.streaming.landing import watch
 from tests.support import (
     INPUT_SCHEMAS,
@@ -47,7 +47,7 @@ STREAMS = {
     ),
     "stream_wallet_replies": (rewards.follow_rewards_commands, "chat_messages", "outbox", "append"),
     "stream_keeper_counts": (keepers.follow_keeper_counts, HISTORY, "keeper_counts", "publish"),
-    "stream_keeper_sessions": (keepers.follow_sessions, HISTORY, "sessions", "publish"),
+    "stream_keeper_sessions": (sessions.follow_sessions, HISTORY, "sessions", "replace"),
 }
 
 
@@ -115,7 +115,7 @@ def test_an_alert_opens_closes_and_is_withdrawn(store, tmp_path):
 
 
 def test_a_late_row_joins_two_sessions_that_share_a_signature(store, tmp_path):
-    landing = Landing(store, tmp_path, HISTORY, keepers.follow_sessions)
+    landing = Landing(store, tmp_path, HISTORY, sessions.follow_sessions)
     columns = ["session_start", "session_end", "row_count", "transactions"]
     landing.deliver([transaction(0, "A", signature="t"), transaction(3_600, "A", signature="t")])
     assert len(rows_of(store.sessions.read())) == 2
