@@ -53,6 +53,7 @@ _OPTIONS = {
     "start": {"type": datetime.fromisoformat},
     "end": {"type": datetime.fromisoformat},
     "address": {},
+    "statement": {},
     "stream": {"choices": list(_STREAMS)},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "%(choices)s"},
 }
@@ -150,6 +151,10 @@ class _Run:
         """Answer all chat commands from the current snapshots."""
         return lookups.answer_commands(self._store, self._inputs.chat_messages())
 
+    def sql(self) -> DataFrame:
+        """Query the store's tables by name; the run date is bound to :as_of_date."""
+        return lookups.run_sql(self._store, self.args.statement, self.args.date)
+
     def follow(self) -> None:
         """Run a streaming job on a landing folder."""
         job, schema = _STREAMS[self.args.stream]
@@ -179,6 +184,7 @@ _COMMANDS: dict[Callable[[_Run], DataFrame | None], str] = {
     _Run.reward_feed: "--data --store --program",
     _Run.lookup: "--store --output address",
     _Run.answer: "--data --store --output",
+    _Run.sql: "--store --date --output statement",
     _Run.follow: "--data --store --program --landing --format --every stream",
     _Run.report: "--data --output query",
 }

@@ -5,8 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keeperbook.functions.times import utc_yesterday
 from keeperbook.plans import replies
+from keeperbook.plans.gaps import time_lags
 from keeperbook.plans.profiles import TOTAL_COUNT
+from keeperbook.plans.views import register_views
 from keeperbook.sinks.store import Store
 
 _WALLET_FACTS = ("total_keeper_reward", "first_keeper_day", "number_of_days_keeping", TOTAL_COUNT)
@@ -61,3 +64,14 @@ def closing_statement(store: Store, as_of: date) -> DataFrame:
             TOTAL_COUNT,
         )
     )
+
+
+def run_sql(store: Store, statement: str, as_of: date | None = None) -> DataFrame:
+    """Run Spark SQL on the store, with ``:as_of_date`` bound to a date, by default yesterday.
+
+    Every table and snapshot is a view under its name in ``Store``, next to ``txn_time_lag``.
+    """
+    for name, dataset in store.datasets().items():
+        dataset.read().createOrReplaceTempView(name)
+    register_views(time_lags(store.transactions.read()), store.daily_rewards.read())
+    return store.spark.sql(statement, args={"as_of_date": as_of or utc_yesterday()})

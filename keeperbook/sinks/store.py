@@ -107,6 +107,11 @@ class Store:
         """An empty store in the cluster's shared folder, for a run that leaves others untouched."""
         return cls(spark, new_folder(spark, "store"))
 
+    def datasets(self) -> dict[str, DatedTable | Snapshot]:
+        """All tables and snapshots by name."""
+        members = vars(self).items()
+        return {name: part for name, part in members if isinstance(part, DatedTable | Snapshot)}
+
     def stream_checkpoint(self, name: str) -> str:
         """Where the named stream keeps its progress and state."""
         return f"{self.root}/checkpoints/{name}"

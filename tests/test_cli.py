@@ -23,6 +23,11 @@ def test_from_import_to_lookup(store, data_root, capsys):
     expected = duck(data_dir).sql(sql.statement("keeper_stats")).to_arrow_table()
     assert_same_rows(rows_of(store.current_profiles.read()), tuples(expected))
 
+    paid = "SELECT concat('paid ', count(*)) FROM daily_rewards WHERE reward_date = :as_of_date"
+    main(["sql", "--store", store.root, "--date", "2022-06-12", paid])
+    expected = duck(data_dir).sql(sql.statement("daily_rewards")).fetchall()
+    assert f"|paid {len(expected)} " in capsys.readouterr().out
+
     main(["restate", *folders, "--date", "2022-06-12"])
     main(["lookup", "--store", store.root, BUSIEST_WALLET])
     shown = capsys.readouterr().out
