@@ -77,11 +77,6 @@ def date_of(moment: Column) -> Column:
     return date_of_second(F.unix_seconds(moment))
 
 
-def day_after(day: Column) -> Column:
-    """The next date, or null after the last one that Python can hold."""
-    return F.when(day < F.expr(f"DATE '{date.max}'"), F.date_add(day, 1))
-
-
 def month_of(day: Column) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.substring(day.cast("string"), 1, 7)

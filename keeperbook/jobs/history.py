@@ -56,7 +56,7 @@ def merge_transactions(store: Store, source: DataFrame) -> DataFrame:
     Only the dates of the source are read for matching, and only those with new rows get a file.
     """
     key = list(TRANSACTION_COLUMNS)
-    stored = store.transactions.near(source).select(*key, F.lit("matched").alias("origin"))
+    stored = store.transactions.near(source, key).selectExpr(*key, "'matched' AS origin")
     outcome = materialize(distinct_rows(source).join(stored, key, "left"))
     store.transactions.append(outcome.where(F.col("origin").isNull()))
     origins = outcome.select(*key, "origin").fillna({"origin": "inserted"})

@@ -61,7 +61,7 @@ def stream_failed_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed keeper instruction with its retry, if it had one."""
     store = Store.scratch(spark)
     retries.follow_retries(store, _feed(spark, data_dir)).awaitTermination()
-    return store.retries.read().drop("activity_date")
+    return retries.current_retries(store)
 
 
 def stream_provisional_rewards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ SPREAD_TRANSACTIONS = "keeper_address string, transaction_id string, slot bigint
 
 ATTEMPTS = """
     keeper_address string, instruction_type string, transaction_id string, block_second bigint,
-    success boolean, activity_date date
+    minute bigint, success boolean, activity_date date
 """
 
 RETRIES = """

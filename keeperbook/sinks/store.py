@@ -75,9 +75,9 @@ class Store:
             "live/provisional_rewards", schemas.DAILY_REWARDS, "reward_date"
         )
         self.attempts = self._table(
-            "live/attempts", schemas.ATTEMPTS, "activity_date", sort_column="block_second"
+            "live/attempts", schemas.ATTEMPTS, "activity_date", sort_column="minute"
         )
-        self.retries = self._table("live/retries", schemas.RETRIES, "activity_date")
+        self.retry_log = self._table("live/retry_log", schemas.RETRIES, "activity_date")
         self.outbox = self._table(
             "live/outbox", schemas.OUTBOX, "sent_date", sort_column="message_id", key=["message_id"]
         )

@@ -13,6 +13,9 @@ from keeperbook.functions.times import month_of
 from keeperbook.session import no_rows
 from keeperbook.sources import files
 
+# The 8-byte hashes of up to this many rows are broadcast.
+SIEVE_ROWS = 8_000_000
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -79,15 +82,24 @@ class DatedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self._columns)
 
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a date with ``rows`` and lie in their range of sort values."""
+    def near(self, rows: DataFrame, same: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share a date with ``rows`` and lie in their range of sort values.
+
+        A caller that only needs those which also agree with one of ``rows`` in the ``same`` columns
+        may get fewer: if ``rows`` are few enough, their hashes sieve the table as it is scanned, so
+        that a small batch with one late row does not shuffle days of data.
+        """
         if self._is_new():
             return self._empty()
         bounded = self.part_column or self.sort_column or self.date_column
-        dates, low, high = rows.agg(
-            F.collect_set(self.date_column), F.min(bounded), F.max(bounded)
+        dates, low, high, count = rows.agg(
+            F.collect_set(self.date_column), F.min(bounded), F.max(bounded), F.count("*")
         ).first()
-        return self.read(dates).where(F.col(bounded).between(F.lit(low), F.lit(high)))
+        stored = self.read(dates).where(F.col(bounded).between(F.lit(low), F.lit(high)))
+        if not same or count > SIEVE_ROWS:
+            return stored
+        sieve = F.broadcast(rows.select(F.xxhash64(*same).alias("_hash")))
+        return stored.join(sieve, F.xxhash64(*same) == F.col("_hash"), "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows``, whether or not they are already there."""
@@ -102,7 +114,7 @@ class DatedTable:
 
         A caller that has already called ``near`` passes the result as ``stored``.
         """
-        stored = self.near(rows) if stored is None else stored
+        stored = self.near(rows, self.key) if stored is None else stored
         candidates = rows.selectExpr(*self._columns).distinct()
         self.append(candidates.join(stored, list(self.key), "left_anti"))
 

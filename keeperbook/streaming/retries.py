@@ -1,13 +1,17 @@
 """Matching failed keeper instructions with the retries that made up for them."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keeperbook.config import TRACKED_PROGRAM
-from keeperbook.functions.times import date_of_second, day_after, is_among
+from keeperbook.functions.times import date_of_second, floor_to
 from keeperbook.operators.joins import splittable_join
 from keeperbook.plans.transactions import keeper_calls, with_block_time
+from keeperbook.session import materialize
 from keeperbook.sinks.store import Store
 from keeperbook.sources.instructions import flatten_feed
 from keeperbook.streaming import runner
@@ -57,22 +61,40 @@ def match_retries(attempts: DataFrame) -> DataFrame:
 def follow_retries(
     store: Store, feed: DataFrame, every: str | None = None, program: str = TRACKED_PROGRAM
 ) -> StreamingQuery:
-    """Keep a table of failures and their retries, in whatever order the two arrive.
+    """Log every failure with its retry, in whatever order the two arrive.
 
-    Attempts are stored by date. After each batch the dates on which it can have changed a match
-    are matched anew; a batch that is stored twice changes nothing.
+    A batch is matched together with the stored attempts of the same keepers, types and neighbouring
+    minutes. A failure is logged at once, matched or not, and again when more is known. The
+    entry with the earliest retry counts, so a batch that is handled twice does no harm.
     """
-    calls = with_block_time(keeper_calls(flatten_feed(feed), program))
+    attempts = (
+        with_block_time(keeper_calls(flatten_feed(feed), program))
+        .select(*_ATTEMPT, floor_to(F.col("block_second"), RETRY_SECONDS).alias("minute"))
+        .dropna()
+    )
 
-    def update(attempts: DataFrame, stamp: str) -> None:
-        store.attempts.append(attempts)
-        reach = F.array("activity_date", date_of_second(F.col("block_second") - RETRY_SECONDS))
-        dates, following = (
-            attempts.select(F.explode(reach).alias("day"))
-            .agg(F.collect_set("day"), F.collect_set(day_after(F.col("day"))))
-            .first()
+    def update(batch: DataFrame, stamp: str) -> None:
+        store.attempts.append(batch)
+        minute = F.col("minute")
+        around = F.explode(F.array(minute - RETRY_SECONDS, minute, minute + RETRY_SECONDS))
+        minutes = (
+            batch.select(*_SERIES, around.alias("minute"))
+            .distinct()
+            .withColumn("activity_date", date_of_second(minute))
         )
-        matches = match_retries(store.attempts.read({*dates, *following}))
-        store.retries.replace(matches.where(is_among("activity_date", dates)))
+        nearby = store.attempts.near(minutes, same=[*_SERIES, "minute"])
+        store.retry_log.append(match_retries(materialize(nearby)))
+
+    return runner.start(store, "retries", attempts, update, every)
 
-    return runner.start(store, "retries", calls.select(*_ATTEMPT).dropna(), update, every)
+
+def current_retries(store: Store, dates: Collection[date] | None = None) -> DataFrame:
+    """Each failure in the log once, with the earliest retry that is known for it."""
+    retry = F.struct("retry_seconds", "retry_transaction_id")
+    failure = [*_SERIES, "transaction_id", "failed_at"]
+    return (
+        store.retry_log.read(dates)
+        .groupBy(*failure)
+        .agg(F.min(F.when(F.col("retry_seconds").isNotNull(), retry)).alias("retry"))
+        .select(*failure, "retry.retry_transaction_id", "retry.retry_seconds")
+    )

@@ -7,14 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from keeperbook.config import KNOWN_PREFIXES
+from keeperbook.functions.times import DAY, HOUR
 from keeperbook.models import churn, failures, gaming, log_types, segments, volume
 from keeperbook.queries import models, sql
 from keeperbook.queries.common import history_in, instructions_in
 from keeperbook.queries.models import FEED_ORIGIN, HISTORY_ORIGIN
 from keeperbook.sources import schemas
+from keeperbook.sources.instructions import flatten_feed
 from tests.support import (
     assert_same_rows,
+    at,
     duck,
+    element,
+    feed_row,
     frame,
     history_of,
     rows_of,
@@ -115,6 +120,62 @@ def test_failure_risk_beats_the_overall_rate(results, tables):
     assert squared_error(risks, failed) < 0.95 * squared_error(rate, failed)
 
 
+def with_odd_rows(rows):
+    """The rows, some of them again, and some that are damaged on purpose and must be ignored."""
+    damage = [{"keeper_address": None}, {"block_height": None}, {"block_timestamp_iso8601": "soon"}]
+    return rows + rows[::7] + [{**rows[-1], "keeper_address": "odd", **fault} for fault in damage]
+
+
+def instructions_of(spark, elements):
+    odd = [element("soon", "odd"), element(5 * DAY, "odd", program="another")]
+    return flatten_feed(frame(spark, map(feed_row, elements + odd), schemas.CHAIN_INSTRUCTIONS))
+
+
+def test_keepers_that_fade_are_told_from_those_that_stay(spark):
+    rows = [transaction(day * DAY, f"steady{n}") for n in range(8) for day in range(28)]
+    rows += [transaction(w * 7 * DAY + n, f"brief{w}-{n}") for n in range(8) for w in range(3)]
+    found = rows_of(churn.churn_risk(history_of(spark, with_odd_rows(rows)), at(21 * DAY).date()))
+    assert len(found) == 16
+    assert all((risk > 0.5) == gone == keeper.startswith("brief") for keeper, risk, gone in found)
+
+
+def test_a_daily_rhythm_is_forecast_through_a_hole_and_a_burst(spark):
+    counts = {(day, hour): hour for day in range(15) for hour in (2, 8) if day != 5} | {(6, 2): 200}
+    rows = [
+        transaction(day * DAY + hour * HOUR + n, "A")
+        for (day, hour), count in counts.items()
+        for n in range(count)
+    ]
+    history = history_of(spark, with_odd_rows(rows))
+    found = rows_of(volume.forecast_volume(history, at(14 * DAY).date(), hours=24))
+    assert [row[3] for row in found] == [hour if hour in (2, 8) else 0 for hour in range(24)]
+    assert [row[2] for row in found] == pytest.approx([row[3] for row in found], abs=0.5)
+
+
+def test_an_unknown_prefix_gets_the_type_that_its_log_suggests(spark):
+    logs = {"HRDyP": "queue drained", "BNuyR": "price cached"}
+    known = [element(n, "A", prefix, logs=text) for prefix, text in logs.items() for n in range(5)]
+    texts = ["queue", "é price\n", None]
+    unknown = [element(DAY + n, "A", "zzzzz", logs=text) for n, text in enumerate(texts)]
+    calls = instructions_of(spark, known + unknown)
+    found = rows_of(log_types.suggest_types(calls, at(DAY).date()))
+    assert [row[3] for row in found[:2]] == ["ConsumeEvents", "CachePrices"]
+    assert len(found) == 3 and found[2][3] in KNOWN_PREFIXES.values()
+
+
+def test_a_wallet_that_kept_failing_is_expected_to_fail_again(spark):
+    sent = [
+        element(day * DAY + n, wallet, success=(wallet == "sound") == (n > 0))
+        for wallet in ("flaky", "sound")
+        for day in range(4)
+        for n in range(10)
+    ]
+    calls = instructions_of(spark, [*sent, element(3 * DAY + 5, "newcomer")])
+    risks = dict(rows_of(failures.failure_risk(calls, at(3 * DAY).date()).drop("failed")))
+    flaky, newcomer, sound = (risks[f"{w}-{3 * DAY + 5}"] for w in ("flaky", "newcomer", "sound"))
+    assert len(risks) == 21 and flaky > 0.7 > newcomer > 0.3 > sound
+
+
 def test_the_future_does_not_influence_predictions(spark, awkward_dir):
     history = history_in(spark, awkward_dir)
     past = history.where(F.col("activity_date") < HISTORY_ORIGIN)

@@ -40,6 +40,14 @@ def test_append_repeats_rows_and_insert_new_does_not(spark, table):
     assert [Path(name).name for name in table.read([JUNE]).inputFiles()] == [Path(added).name]
 
 
+def test_only_a_small_batch_sieves_the_table(spark, table, monkeypatch):
+    table.append(frame(spark, [(MAY, n) for n in range(9)] + [(JUNE, 3)], SCHEMA))
+    batch = frame(spark, [(MAY, 2), (MAY, 5)], SCHEMA)
+    assert rows_of(table.near(batch, same=["id"])) == [(MAY, 2), (MAY, 5)]
+    monkeypatch.setattr("keeperbook.sinks.tables.SIEVE_ROWS", 1)
+    assert rows_of(table.near(batch, same=["id"])) == [(MAY, n) for n in range(2, 6)]
+
+
 def test_replace_touches_only_its_dates_and_can_empty_one(spark, table):
     other = date(2022, 6, 2)
     table.append(frame(spark, [(MAY, 1), (JUNE, 2), (other, 3)], SCHEMA))

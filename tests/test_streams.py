@@ -38,7 +38,7 @@ STREAMS = {
     "feed_transactions": (ingest.follow_feed, FEED, "transactions", "append"),
     "stream_window_counts": (monitoring.follow_window_counts, FEED, "window_counts", "publish"),
     "stream_stall_alerts": (monitoring.follow_stalls, FEED, "stall_alerts", "publish"),
-    "stream_failed_retries": (retries.follow_retries, FEED, "retries", "replace"),
+    "stream_failed_retries": (retries.follow_retries, FEED, "retry_log", "append"),
     "stream_provisional_rewards": (
         rewards.follow_provisional_rewards,
         FEED,
@@ -96,9 +96,10 @@ def tried_stores(spark, awkward_dir, tmp_path_factory):
 def test_order_stops_and_restarts_change_nothing(name, tried_stores, awkward_dir):
     store = tried_stores[name].result()
     job, _, output_name, _ = STREAMS[name]
-    output = getattr(store, output_name)
+    is_log = job is retries.follow_retries
+    output = retries.current_retries(store) if is_log else getattr(store, output_name).read()
     expected = duck(awkward_dir).sql(sql.statement(name)).to_arrow_table()
-    assert_same_rows(rows_of(output.read(), *expected.column_names), tuples(expected))
+    assert_same_rows(rows_of(output, *expected.column_names), tuples(expected))
     if job is ingest.follow_responses:
         manifest = duck(awkward_dir).sql(sql.statement("window_manifest")).to_arrow_table()
         assert rows_of(store.manifest.read()) == tuples(manifest)
@@ -114,6 +115,15 @@ def test_an_alert_opens_closes_and_is_withdrawn(store, tmp_path):
     assert rows_of(store.stall_alerts.read()) == []
 
 
+def test_a_failure_is_delivered_at_once_and_matched_later_across_midnight(store, tmp_path):
+    landing = Landing(store, tmp_path, FEED, retries.follow_retries)
+    failure, too_late = element(86_390, "A", success=False), element(86_451, "A")
+    landing.deliver([feed_row(failure), feed_row(too_late)])
+    assert rows_of(retries.current_retries(store), "retry_seconds") == [(None,)]
+    landing.deliver([feed_row(element(86_450, "A"))])
+    assert rows_of(retries.current_retries(store), "retry_seconds") == [(60,)]
+
+
 def test_a_late_row_joins_two_sessions_that_share_a_signature(store, tmp_path):
     landing = Landing(store, tmp_path, HISTORY, sessions.follow_sessions)
     columns = ["session_start", "session_end", "row_count", "transactions"]
