@@ -10,7 +10,7 @@ from keeperbook.functions.times import DAY, MINUTE, date_of_second, midnights
 from keeperbook.plans import gaps, listing, rewards
 from keeperbook.plans.rewards import KEEPER_SECONDS, POOL_KEY, REWARD_KEY
 from keeperbook.plans.transactions import TRANSACTION_COLUMNS, distinct_rows, through
-from keeperbook.session import materialize
+from keeperbook.session import materialize, run_together
 
 # How long after midnight the nightly close reads the table.
 CLOSE_DELAY_SECONDS = 30 * MINUTE
@@ -60,36 +60,50 @@ def reconcile_pools(history: DataFrame, rates: DataFrame, last: date) -> DataFra
     )
 
 
-def _nightly_entries(history: DataFrame, close_delay: int) -> DataFrame:
-    """The credit entries of each date, among the rows that were loaded when it was closed."""
-    day, second = F.col("activity_date"), F.col("block_second")
-    first_close = date_of_second(F.unix_seconds("loaded_at") - close_delay)
-    on_time = history.where(first_close <= day)
-
-    # A date's first gap reaches back to the latest earlier row that its close could see.
+def _openings(work: DataFrame) -> DataFrame:
+    """For each type and date, the ``block_second`` of the latest earlier row that its close saw."""
     by_date = Window.partitionBy("instruction_type").orderBy("activity_date")
-    openings = (
-        history.groupBy(
-            "instruction_type", day, F.greatest(F.date_add(day, 1), first_close).alias("seen_from")
-        )
-        .agg(F.max(second).alias("last_second"))
+    seen_from = F.greatest(F.date_add("activity_date", 1), "first_close").alias("seen_from")
+    return (
+        work.groupBy("instruction_type", "activity_date", seen_from)
+        .agg(F.max("block_second").alias("last_second"))
         .selectExpr(
             "instruction_type",
             "stack(2, seen_from, last_second, activity_date, NULL) AS (activity_date, last_second)",
         )
-        .select("instruction_type", day, F.max("last_second").over(by_date).alias("block_second"))
+        .withColumn("block_second", F.max("last_second").over(by_date))
+        .drop("last_second")
         .distinct()
     )
+
+
+def _entries_of_both_runs(history: DataFrame, close_delay: int) -> DataFrame:
+    """The daily entries of the ``final`` history, and of what each ``nightly`` close saw of it.
+
+    Two summaries serve both: each keeper's work by the first close that saw it, and the leaders
+    among the punctual and among the late rows.
+    """
+    second, is_on_time = F.col("block_second"), F.col("first_close") <= F.col("activity_date")
+    rows = history.withColumn(
+        "first_close", date_of_second(F.unix_seconds("loaded_at") - close_delay)
+    ).withColumn("is_on_time", is_on_time)
+    by_close = rows.groupBy("activity_date", "keeper_address", "instruction_type", "first_close")
+    work, leaders = run_together(
+        history.sparkSession,
+        lambda: materialize(by_close.agg(F.max(second).alias("block_second"))),
+        lambda: materialize(gaps.second_leaders(rows, ["instruction_type", "is_on_time"])),
+    )
     in_date = Window.partitionBy("instruction_type", "activity_date").orderBy(second)
-    leaders = (
-        gaps.second_leaders(on_time)
+    punctual_leaders = (
+        leaders.where("is_on_time")
         .withColumn("activity_date", date_of_second(second))
-        .unionByName(openings, allowMissingColumns=True)
+        .unionByName(_openings(work), allowMissingColumns=True)
         .withColumn("gap", second - F.lag(second).over(in_date))
         .where(F.col("keeper_address").isNotNull())
     )
-    present = gaps.attendance(on_time)
-    return present.union(leaders.select(*present.columns))
+    nightly = gaps.daily_entries(work.where(is_on_time), punctual_leaders)
+    final = gaps.daily_entries(work, gaps.leader_gaps(leaders))
+    return nightly.withColumn("run", F.lit("nightly")).union(final.select("*", F.lit("final")))
 
 
 def nightly_drift(
@@ -99,10 +113,8 @@ def nightly_drift(
 
     All nights are replayed in one pass. ``history`` needs ``loaded_at``.
     """
-    history = through(history, last)
-    nightly = _nightly_entries(history, close_delay).withColumn("run", F.lit("nightly"))
-    final = gaps.daily_entries(history).withColumn("run", F.lit("final"))
-    credited = rewards.sum_credits(nightly.union(final), ["run"])
+    entries = _entries_of_both_runs(through(history, last), close_delay)
+    credited = rewards.sum_credits(entries, ["run"])
     paid = rewards.with_rewards(rewards.with_shares(credited, ["run"]), rates)
     return paid.groupBy(*REWARD_KEY).agg(
         *(

@@ -44,7 +44,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail if a date lacks exactly one rate"},
     "--first-window": {"type": datetime.fromisoformat, "help": "start, if no file is stored yet"},
     "--call": {"type": resolve_name, "help": "MODULE:FUNCTION that asks the API for one window"},
-    "--old-root": {"help": "read the raw files of the old layout under this folder"},
+    "--old-root": {"help": "folder that holds raw/DATE/START-END.parquet in the old layout"},
     "--keeper-column": {"default": "keeper_address", "help": "address column of the old files"},
     "--landing": {"required": True, "help": "folder in which the files of the stream land"},
     "--format": {"default": "parquet", "choices": ["parquet", "json"]},
@@ -91,7 +91,8 @@ class _Run:
 
     def catch_up(self) -> None:
         """Continue the live load up to the first incomplete window."""
-        objects, source = self._inputs.stored_objects(), self._response_source()
+        root, source = self.args.old_root, self._response_source()
+        objects = legacy.list_objects(self.spark, root) if root else self._inputs.stored_objects()
         ingest.catch_up(self._store, objects, source, self.args.first_window, self.args.program)
 
     def backfill(self) -> None:
@@ -172,7 +173,7 @@ class _Run:
 _COMMANDS: dict[Callable[[_Run], DataFrame | None], str] = {
     _Run.import_history: "--data --store",
     _Run.ingest: "--data --store --program",
-    _Run.catch_up: "--data --store --program --call --first-window",
+    _Run.catch_up: "--data --store --program --call --old-root --first-window",
     _Run.backfill: "--data --store --program --call start end",
     _Run.compact: "--store --dates --old-root --keeper-column",
     _Run.daily_rewards: "--data --store --date --strict",
