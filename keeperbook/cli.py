@@ -132,11 +132,12 @@ class _Run:
 
     def restate(self) -> DataFrame:
         """Merge refetched responses, correct what was published, and list the changes."""
+        last = rewards.closed_through(self._store)
         added = parse_delivery(self._inputs.api_responses(), self.args.program).rows
         history.merge_transactions(self._store, added)
         merged, rates = self._history_and_rates()
-        changes = rewards.restate_rewards(self._store, merged, added, rates, self.args.date)
-        self.profiles()
+        changes = rewards.restate_rewards(self._store, merged, added, rates, last)
+        rewards.publish_profiles(self._store, merged, last)
         return changes
 
     def reward_feed(self) -> None:
@@ -181,7 +182,7 @@ _COMMANDS: dict[Callable[[_Run], DataFrame | None], str] = {
     _Run.profiles: "--store --date",
     _Run.close_day: "--data --store --date --strict",
     _Run.close_history: "--data --store --date --strict",
-    _Run.restate: "--data --store --program --date --output",
+    _Run.restate: "--data --store --program --output",
     _Run.reward_feed: "--data --store --program",
     _Run.lookup: "--store --output address",
     _Run.answer: "--data --store --output",

@@ -53,17 +53,20 @@ def screen_responses(store: Store, responses: DataFrame) -> DataFrame:
     return verdicts
 
 
-def load_delivery(store: Store, delivery: Delivery) -> None:
-    """Add what is new in parsed responses to the store, then update their windows' entries."""
+def load_delivery(store: Store, delivery: Delivery, whole_windows: bool = False) -> None:
+    """Add what is new in parsed responses to the store, then update their windows' entries.
+
+    A window's responses may come in several loads, so its entry also counts what was stored. If the
+    delivery holds ``whole_windows``, requests that failed in earlier loads no longer count.
+    """
     requests = delivery.requests()
     known_requests, known_rows = run_together(
         store.spark,
         lambda: store.requests.near(requests),
         lambda: store.raw_windows.near(delivery.responses),
     )
-    # A window's responses may come in several loads, so its entry also counts what was stored.
     entries = windows.manifest_entries(
-        known_requests.unionByName(requests),
+        requests if whole_windows else known_requests.unionByName(requests),
         known_rows.unionByName(delivery.rows.select(*known_rows.columns)),
     ).join(requests.select(*WINDOW_COLUMNS).distinct(), list(WINDOW_COLUMNS), "left_semi")
     *_, entries = run_together(
@@ -129,7 +132,8 @@ def catch_up(
     states = windows.manifest_entries(delivery.requests(), delivery.rows.limit(0))
     stop = windows.first_incomplete(states, resume)
     if stop > resume:
-        load_delivery(store, delivery.where(F.unix_seconds("window_start") < stop))
+        taken = delivery.where(F.unix_seconds("window_start") < stop)
+        load_delivery(store, taken, whole_windows=True)
     log.warning("The live load stopped at the incomplete window of %s.", utc_time(stop))
     return CatchUp(resumed_at, utc_time(stop))
 

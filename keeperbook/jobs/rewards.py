@@ -206,6 +206,14 @@ def reward_feed(
     return as_of
 
 
+def closed_through(store: Store) -> date:
+    """The date of the current totals."""
+    stamp = store.current_totals.stamp()
+    if not stamp:
+        raise LookupError(f"No totals have been published in {store.root}.")
+    return date.fromisoformat(stamp)
+
+
 def _changes(published: DataFrame, revised: DataFrame) -> DataFrame:
     old, new = (
         rewards.select(
@@ -227,13 +235,14 @@ def _changes(published: DataFrame, revised: DataFrame) -> DataFrame:
 def restate_rewards(
     store: Store, history: DataFrame, added: DataFrame, rates: DataFrame, last: date | None = None
 ) -> DataFrame:
-    """Correct what was published through ``last`` for late rows, and return the changed rows.
+    """Correct the published rewards and totals for late rows, and return the changed rows.
 
-    ``history`` already includes the rows ``added``. Only dates that they can affect are recomputed,
-    and only dates that differ are rewritten. The totals go first: the daily rewards are what a
-    rerun compares with, so after a stop in between it still finds the changes and finishes them.
+    ``history`` already includes the rows ``added``, and ``last`` defaults to ``closed_through``.
+    Only dates that the rows can affect are recomputed, and only dates that differ are rewritten.
+    The totals go first: the daily rewards are what a rerun compares with, so after a stop in
+    between it still finds the changes and finishes them.
     """
-    last = last or utc_yesterday()
+    last = last or closed_through(store)
     ends = materialize(day_ends(transactions.through(history, last)))
     affected = dates_affected_by(added, ends)
     revised = materialize(rewards_on(history, rates, affected, ends))

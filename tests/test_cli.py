@@ -28,7 +28,7 @@ def test_from_import_to_lookup(store, data_root, capsys):
     expected = duck(data_dir).sql(sql.statement("daily_rewards")).fetchall()
     assert f"|paid {len(expected)} " in capsys.readouterr().out
 
-    main(["restate", *folders, "--date", "2022-06-12"])
+    main(["restate", *folders])
     main(["lookup", "--store", store.root, BUSIEST_WALLET])
     shown = capsys.readouterr().out
     assert "inserted" in shown and f"|{BUSIEST_WALLET}|2022-06-12|true" in shown

@@ -97,6 +97,13 @@ def test_the_first_catch_up_needs_a_start(spark, store):
     assert ingest.catch_up(store, objects, landed, start=START) == (at(0), at(600))
 
 
+def test_a_request_that_failed_in_another_load_does_not_hold_the_cursor(spark, store):
+    objects = frame(spark, [], schemas.STORED_OBJECTS)
+    ingest.ingest_responses(store, responses_of(spark, response(1, 0, "", request=7)))
+    ingest.catch_up(store, objects, responses_of(spark, response(2, 0, body(), request=8)), START)
+    assert ingest.resume_point(store, objects, START) == at(600)
+
+
 def test_a_live_catch_up_fetches_only_windows_that_are_over(spark, store):
     objects, nothing = frame(spark, [], schemas.STORED_OBJECTS), body()
     fetcher = calling_fetcher(spark, lambda start, end, share: (200, nothing))
