@@ -8,6 +8,17 @@ from keeperbook.sinks.store import Store
 from tests import awkward_data
 from tests.support import write_tables
 
+# None of these changes a plan. They only cut the fixed cost of thousands of tiny jobs.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms3g"
+    ),
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +28,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Short queries on small data are quickest without the optimising JIT compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            **QUICK_ON_SMALL_DATA,
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Far from UTC and not a whole hour off, so that any reliance on the zone shows.
