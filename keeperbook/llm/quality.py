@@ -50,7 +50,7 @@ RULES = {
     "repetitive": "100 * n_repeat_words > 50 * n_words",
     "odd_word_length": "word_chars < 3 * n_words OR word_chars > 12 * n_words",
     "symbol_heavy": "100 * n_symbols > 10 * n_words",
-    "duplicate_lines": "100 * n_dup_lines > 30 * n_lines",
+    "duplicate_lines": "n_dup_lines >= 3 AND 100 * n_dup_lines > 30 * n_lines",
     "few_letters": "100 * n_letter_words < 80 * n_words",
     "bullet_list": "100 * n_bullet_lines > 90 * n_lines",
     "trailing_off": "100 * n_ellipsis_lines > 30 * n_lines",
