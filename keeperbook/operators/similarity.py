@@ -5,6 +5,10 @@ two shared ones. So each set announces the pairs of its own items that fall into
 item, and only sets that announce the same pair meet. Sharing one item is common; sharing two given
 items by chance is not. Each set also withholds its most widely held items, as many as the argument
 can spare, so that a few crowded items cannot bring all their holders together.
+
+A signature that many sets announce all the same is never joined. Its holders meet through their
+rarest items instead, and through a crowded one only if the items left after it would be enough for
+two sets of their sizes.
 """
 
 from dataclasses import dataclass
@@ -18,6 +22,14 @@ from keeperbook.session import materialize
 # Items with equally many holders are spread over this many grades of commonness.
 _TIE_GRADES = 64
 
+# A signature with more holders is crowded. This decides how pairs are found, but not which.
+CROWDED_HOLDERS = 32
+
+_SALTS = 32
+
+# Sets are compared in parts of about 2 to the power of this many items.
+_PART_BITS = 9
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -74,7 +86,7 @@ def _shareable_items(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
     shareable = splittable_join(graded.where(F.col("commonness").isNotNull()), owners, ["owner"])
     is_withheld = F.col("commonness") > F.col("limit")
-    return shareable.select("owner", "size", "item", is_withheld.alias("is_withheld"))
+    return shareable.select("owner", "size", "item", "commonness", is_withheld.alias("is_withheld"))
 
 
 def _signatures(items: DataFrame, likeness: Likeness) -> DataFrame:
@@ -95,7 +107,7 @@ def _signatures(items: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _candidates(signatures: DataFrame, likeness: Likeness) -> DataFrame:
+def _signature_candidates(signatures: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of a ``small`` and a ``large`` set with enough equal signatures to be alike."""
     small, large = (
         signatures.withColumnsRenamed({"owner": side, "size": f"{side}_size"})
@@ -119,24 +131,90 @@ def _candidates(signatures: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def similar_sets(members: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def _crowd_candidates(items: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs by positional prefix filtering (Xiao et al., 2008), on the order of commonness.
+
+    All that two sets share lies among the items ``left`` from their rarest shared one on, and that
+    bounds the size of a partner met through it. Holders are therefore joined by item and size.
+    """
+    size, left = F.col("size"), F.col("left")
+    so_far = F.sum("count").over(Window.partitionBy("owner").orderBy(F.desc("commonness")))
+    grades = items.groupBy("owner", "commonness").count().withColumn("left", so_far)
+    largest = F.floor(left * (1 + 1 / likeness.min_similarity) - size + 1e-6)
+    prefixes = materialize(
+        splittable_join(items, grades, ["owner", "commonness"])
+        .where(left >= likeness.least_shared(size))
+        .select("item", "owner", "size", largest.alias("largest"))
+    )
+    small = prefixes.where("largest >= size").toDF("item", "small", "small_size", "small_largest")
+    small = small.withColumn("salt", F.pmod(F.xxhash64("small"), F.lit(_SALTS)))
+    large = prefixes.toDF("item", "large", "large_size", "large_largest")
+    cell = ["item", "small_size", "salt"]
+    cells = small.groupBy(cell).agg(F.max("small_largest").alias("cell_largest"))
+    visits = splittable_join(large, cells, ["item"]).where(
+        "small_size <= least(large_size, large_largest) AND large_size <= cell_largest"
+    )
+    return (
+        splittable_join(visits, small, cell)
+        .where("large_size <= small_largest AND (small_size < large_size OR small < large)")
+        .select("small", "large", "small_size", "large_size")
+    )
+
+
+def _candidates(items: DataFrame, likeness: Likeness, crowded_holders: int) -> DataFrame:
+    """Distinct pairs that include all that are alike.
+
+    Such a pair has either all its signatures among the uncrowded ones, or both sets in the crowd.
+    """
+    signatures = materialize(_signatures(items, likeness))
+    holders = signatures.groupBy("signature").count()
+    crowded = materialize(holders.where(F.col("count") > crowded_holders).select("signature"))
+    if crowded.isEmpty():
+        return _signature_candidates(signatures, likeness)
+    quiet = splittable_join(signatures, crowded, ["signature"], "left_anti")
+    crowd = splittable_join(signatures, crowded, ["signature"]).select("owner").distinct()
+    in_crowd = _crowd_candidates(splittable_join(items, crowd, ["owner"]), likeness)
+    return _signature_candidates(quiet, likeness).union(in_crowd).distinct()
+
+
+def _count_shared(candidates: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add ``shared``, from arrays of bounded length, so that a huge set is many small tasks."""
+
+    def cuts(size: Column) -> Column:
+        return F.greatest(F.length(F.bin(size)) - _PART_BITS, F.lit(0))
+
+    size = F.col("size")
+    parts = (
+        items.withColumn("cuts", F.explode(F.sequence(cuts(likeness.least_shared(size)), cuts(size))))
+        .groupBy("owner", "cuts", F.expr("pmod(hash(item), shiftleft(1, cuts)) AS part"))
+        .agg(F.collect_list("item"))
+    )
+    paired = candidates.withColumn("cuts", cuts(F.col("small_size"))).selectExpr(
+        "*", "explode(sequence(0, shiftleft(1, cuts) - 1)) AS part"
+    )
+    for side in ("small", "large"):
+        keys = [side, "cuts", "part"]
+        paired = splittable_join(paired, parts.toDF(*keys, f"{side}_items"), keys)
+    shared = F.sum(F.size(F.array_intersect("small_items", "large_items"))).alias("shared")
+    return paired.groupBy(*candidates.columns).agg(shared)
+
+
+def similar_sets(
+    members: DataFrame, likeness: Likeness = Likeness(), crowded_holders: int = CROWDED_HOLDERS
+) -> DataFrame:
     """All pairs of owners with sets that are alike, from rows of ``owner`` and ``item``.
 
     The result has ``owner_a`` (the smaller name), ``owner_b``, ``shared`` and ``similarity``.
     """
     items = materialize(_shareable_items(members.select("owner", "item").distinct(), likeness))
-    candidates = _candidates(_signatures(items, likeness), likeness)
-    union = F.col("small_size") + F.col("large_size") - F.col("count")
+    union = F.col("small_size") + F.col("large_size") - F.col("shared")
     return (
-        candidates.join(items.select(F.col("owner").alias("small"), "item"), "small")
-        .join(items.select(F.col("owner").alias("large"), "item"), ["large", "item"])
-        .groupBy("small", "large", "small_size", "large_size")
-        .count()
+        _count_shared(_candidates(items, likeness, crowded_holders), items, likeness)
         .select(
             F.least("small", "large").alias("owner_a"),
             F.greatest("small", "large").alias("owner_b"),
-            F.col("count").alias("shared"),
-            (F.col("count") / union).alias("similarity"),
+            "shared",
+            (F.col("shared") / union).alias("similarity"),
         )
         .where(F.col("shared") >= likeness.min_shared)
         .where(F.col("similarity") >= likeness.min_similarity)

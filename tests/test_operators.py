@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keeperbook.operators import graphs, timeline
+from keeperbook.operators import graphs, similarity, timeline
 from keeperbook.operators.grids import fill_with_zeros
 from keeperbook.operators.percentiles import summarize_values
 from keeperbook.operators.ranking import number_rows
@@ -97,8 +97,9 @@ def test_missing_periods_get_zeros(spark):
     assert rows_of(found) == [(-10, 1), (0, 0), (10, 0), (20, 2)]
 
 
+@pytest.mark.parametrize("crowded_holders", [2, similarity.CROWDED_HOLDERS])
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(3, 0.2), Likeness(5, 0.8)])
-def test_similar_sets_finds_every_pair_and_no_other(spark, rng, likeness):
+def test_similar_sets_finds_every_pair_and_no_other(spark, rng, likeness, crowded_holders):
     sets = {}
     for family, size in enumerate([3, 3, 4, 5, 6, 7, 9, 12, 13, 24, 25, 50, 97, 200] * 2):
         core = rng.sample(range(10, 900), size)
@@ -108,7 +109,8 @@ def test_similar_sets_finds_every_pair_and_no_other(spark, rng, likeness):
             sets[f"{family}-{member}"] = {*kept, *extra, *range(rng.randrange(3))}
     sets |= {"half": set(range(1_000, 1_048)), "whole": set(range(1_000, 1_096))}
     rows = [(owner, item) for owner, items in sets.items() for item in items]
-    found = similar_sets(frame(spark, rows + rows[:50], "owner string, item long"), likeness)
+    members = frame(spark, rows + rows[:50], "owner string, item long")
+    found = similar_sets(members, likeness, crowded_holders)
     measured = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
@@ -129,6 +131,23 @@ def test_two_items_that_everyone_holds_do_not_pair_everyone(spark):
     assert similar_sets(members).count() == 0
 
 
+@pytest.mark.parametrize("crowded, rare", [(3, 5), (5, 4), (10, 8)])
+def test_crowded_items_give_candidates_in_proportion_to_the_owners(spark, monkeypatch, crowded, rare):
+    """Everybody holds the crowded items, and shares each rare one with at most one other."""
+    owners = 50_000
+    own = [f"{n // 2} * {owners} + (id + {n % 2 * (n + 1)}) % {owners}" for n in range(rare)]
+    items = ", ".join([*(str(-n - 1) for n in range(crowded)), *own])
+    members = spark.range(owners).selectExpr("string(id) AS owner", f"explode(array({items})) AS item")
+    counts, count_shared = [], similarity._count_shared
+
+    def counting(candidates, *rest):
+        counts.append(candidates.count())
+        return count_shared(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    assert similar_sets(members).count() == 0 and counts[0] <= 5 * owners
+
+
 def test_components_follow_long_chains(spark, rng):
     chain = rng.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), (400, 401), (401, 402), (402, 400), (500, 500)]
