@@ -5,7 +5,7 @@ by a file without any columns, which Spark's Parquet reader refuses.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 import pyarrow as pa
@@ -21,9 +21,6 @@ from keeperbook.sources.schemas import TRANSACTION
 
 _WINDOW_FILE = re.compile(rf"/{TIME_SHAPE}-{TIME_SHAPE}\.parquet\Z")
 
-# A marker is only a footer, so larger files need not be inspected.
-_LARGEST_MARKER_BYTES = 16_384
-
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     # Hadoop's checksummed local file system cannot open a name with a colon.
@@ -35,24 +32,45 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
-def _markers(spark: SparkSession, paths: list[str]) -> set[str]:
-    """The files whose footers list no columns. One with an unreadable footer is no marker."""
+def _footer_columns(spark: SparkSession, paths: list[str]) -> dict[str, set[str]]:
+    """The columns that each file's footer lists. A file with an unreadable footer is left out."""
 
-    @F.udf("boolean", useArrow=True)
-    def has_no_columns(content: bytes) -> bool:
-        try:
-            names = pq.read_schema(pa.BufferReader(content)).names
-        except (pa.ArrowException, OSError):
-            return False
-        return not set(names) - {"__index_level_0__"}
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    names = pq.read_schema(pa.BufferReader(content.as_buffer())).names
+                except (pa.ArrowException, OSError):
+                    continue
+                listed = pa.array([names], pa.list_(pa.string()))
+                yield pa.record_batch({"path": [path.as_py()], "names": listed})
 
     if not paths:
-        return set()
-    found = _reader(spark).format("binaryFile").load(paths).where(has_no_columns("content"))
-    return {path for (path,) in found.select("path").collect()}
+        return {}
+    contents = _reader(spark).format("binaryFile").load(paths).select("path", "content")
+    footers = contents.mapInArrow(read_footers, "path string, names array<string>").collect()
+    return {path: set(names) - {"__index_level_0__"} for path, names in footers}
 
 
-def _data_files(spark: SparkSession, root: str, dates: Iterable[date]) -> list[str]:
+def _markers(spark: SparkSession, paths: list[str], keeper_column: str) -> set[str]:
+    """The files without columns. Only files that yield no address need their footers read."""
+    if not paths:
+        return set()
+    lenient = _reader(spark).option("ignoreCorruptFiles", True).schema(f"`{keeper_column}` string")
+    name = F.substring_index("_metadata.file_path", "/", -2)
+    found = lenient.parquet(*paths).where(f"`{keeper_column}` IS NOT NULL").select(name).distinct()
+    with_address = {tuple(name.split("/")) for (name,) in found.collect()}
+    doubtful = [path for path in paths if tuple(path.split("/")[-2:]) not in with_address]
+    columns = _footer_columns(spark, doubtful)
+    for path, names in columns.items():
+        if names and keeper_column not in names:
+            raise ValueError(f"{path} has no column {keeper_column}, only {sorted(names)}.")
+    return {path for path, names in columns.items() if not names}
+
+
+def _data_files(
+    spark: SparkSession, root: str, dates: Iterable[date], keeper_column: str
+) -> list[str]:
     """The dates' window files without the markers. Stray objects are passed over."""
     sizes = {
         path: size
@@ -64,8 +82,7 @@ def _data_files(spark: SparkSession, root: str, dates: Iterable[date]) -> list[s
     truncated = sorted(path for path, size in sizes.items() if size == 0)
     if truncated:
         raise OSError(f"Window files without content: {', '.join(truncated)}")
-    small = [path for path, size in sizes.items() if size <= _LARGEST_MARKER_BYTES]
-    return sorted(set(sizes) - _markers(spark, small))
+    return sorted(set(sizes) - _markers(spark, list(sizes), keeper_column))
 
 
 def read_raw_dates(
@@ -73,9 +90,10 @@ def read_raw_dates(
 ) -> DataFrame:
     """The dates' rows, unchanged, with each file's ``window_start`` and folder as ``window_date``.
 
-    Markers add no rows. A damaged window file fails the read, which names it.
+    Markers add no rows. A window file that is damaged or lacks ``keeper_column`` fails the read,
+    which names it.
     """
-    paths = _data_files(spark, root, dates)
+    paths = _data_files(spark, root, dates, keeper_column)
     if not paths:
         return no_rows(spark, f"window_start timestamp, {TRANSACTION}, window_date date")
     schema = f"""
