@@ -1,6 +1,6 @@
 """Repeats, conflicts, delays and half-finished loads in the transaction history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeperbook.config import MARKER_BYTES, WINDOW_SECONDS
@@ -8,10 +8,12 @@ from keeperbook.functions.object_names import is_window_file
 from keeperbook.functions.times import DAY, HOUR, date_of_second, floor_to
 from keeperbook.operators.joins import broadcast_if_small, splittable_join
 from keeperbook.operators.percentiles import summarize_values
-from keeperbook.operators.timeline import running_extremes
+from keeperbook.operators.ranking import number_rows
 from keeperbook.plans.transactions import TRANSACTION_COLUMNS, on_dates
 from keeperbook.plans.windows import WINDOW_COLUMNS, Delivery
 
+_BLOCKS_PER_TASK = 5_000
+
 
 def repeats_by_file(transactions: DataFrame) -> DataFrame:
     """How each file's rows divide into records and repeats, and how many records other files share.
@@ -73,22 +75,37 @@ def conflicting_signatures(history: DataFrame) -> DataFrame:
     )
 
 
-def lagging_blocks(history: DataFrame) -> DataFrame:
-    """The blocks with a time before one already recorded at their own or a lower height.
+def _middle_of_three(column: str, step: int, order: Window) -> Column:
+    """The median over the three blocks before or after; of two, the one that accuses less."""
+    values = F.array_compact(F.array(*(F.lead(column, n * step).over(order) for n in (1, 2, 3))))
+    return F.get(F.sort_array(values, asc=step > 0), 1)
+
+
+def mistimed_blocks(history: DataFrame) -> DataFrame:
+    """The block times that do not fit their height, with the ``direction`` and ``seconds_off``.
 
-    Gaps follow the recorded time, so such rows take their seconds from the wrong neighbours.
+    A time is ``behind`` if it precedes the median of the three blocks below, and ``ahead`` if it
+    follows that of the three above. One wrong time moves no median, so it flags only itself. Gaps
+    follow the recorded time, and such rows take their seconds from the wrong neighbours.
     """
     blocks = history.groupBy("block_height").agg(
-        F.min("block_second").alias("earliest"), F.max("block_second").alias("reached")
+        F.min("block_second").alias("earliest"), F.max("block_second").alias("latest")
     )
+    place, order = F.col("place"), Window.partitionBy("stretch").orderBy("place")
+    # Blocks at the edge of a stretch are also shown to the next one.
+    stretches = F.array(*(F.floor((place + shift) / _BLOCKS_PER_TASK) for shift in (-3, 3)))
     return (
-        running_extremes(blocks, "block_height", max_so_far=["reached"])
-        .where(F.col("earliest") < F.col("reached"))
-        .select(
+        number_rows(blocks, ["block_height"], "place")
+        .withColumn("stretch", F.explode(F.array_distinct(stretches)))
+        .withColumn("behind", _middle_of_three("earliest", -1, order) - F.col("earliest"))
+        .withColumn("ahead", F.col("latest") - _middle_of_three("latest", 1, order))
+        .where(F.col("stretch") == F.floor(place / _BLOCKS_PER_TASK))
+        .selectExpr(
             "block_height",
-            F.timestamp_seconds("earliest").alias("block_time"),
-            (F.col("reached") - F.col("earliest")).alias("seconds_behind"),
+            "stack(2, timestamp_seconds(earliest), 'behind', behind,"
+            " timestamp_seconds(latest), 'ahead', ahead) AS (block_time, direction, seconds_off)",
         )
+        .where("seconds_off > 0")
     )
 
 

@@ -9,8 +9,10 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keeperbook.analytics.service import outages
+from keeperbook.audits.payouts import windfalls
 from keeperbook.config import TRACKED_PROGRAM
-from keeperbook.jobs import history, ingest, lookups, rewards
+from keeperbook.jobs import gaps, history, ingest, lookups, progress, rewards, treasury, upkeep
 from keeperbook.plans.windows import parse_delivery
 from keeperbook.queries.catalog import all_queries
 from keeperbook.session import build_session
@@ -31,10 +33,17 @@ _STREAMS = {
     "retries": (retries.follow_retries, schemas.CHAIN_INSTRUCTIONS),
     "provisional-rewards": (live_rewards.follow_provisional_rewards, schemas.CHAIN_INSTRUCTIONS),
     "commands": (live_rewards.follow_rewards_commands, schemas.CHAT_MESSAGES),
+    "stats-commands": (live_rewards.follow_stats_commands, schemas.CHAT_MESSAGES),
     "keeper-counts": (keepers.follow_keeper_counts, schemas.KEEPER_TRANSACTIONS),
     "sessions": (sessions.follow_sessions, schemas.KEEPER_TRANSACTIONS),
 }
 
+
+def _correction(text: str) -> upkeep.Correction:
+    day, consume_events, other_events = text.split(",")
+    return upkeep.Correction(date.fromisoformat(day), float(consume_events), float(other_events))
+
+
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--store": {"required": True, "help": "root folder of the published tables"},
@@ -49,9 +58,12 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder in which the files of the stream land"},
     "--format": {"default": "parquet", "choices": ["parquet", "json"]},
     "--every": {"help": "trigger interval, such as '1 minute'; by default stop when caught up"},
-    "--output": {"help": "new folder for the result as Parquet; by default show its first rows"},
+    "--output": {"help": "new folder for the result as Parquet; by default print all its rows"},
     "start": {"type": datetime.fromisoformat},
     "end": {"type": datetime.fromisoformat},
+    "since": {"type": date.fromisoformat},
+    "corrections": {"type": _correction, "nargs": "+", "metavar": "DATE,CONSUME,OTHER"},
+    "aspect": {"choices": ["dates", "holes", "outages", "windfalls"]},
     "address": {},
     "statement": {},
     "stream": {"choices": list(_STREAMS)},
@@ -73,8 +85,11 @@ class _Run:
     def _store(self) -> Store:
         return Store(self.spark, self.args.store)
 
+    def _rates(self) -> DataFrame:
+        return upkeep.corrected_rates(self._store, self._inputs.reward_rates())
+
     def _history_and_rates(self) -> tuple[DataFrame, DataFrame]:
-        return self._store.transactions.read(), self._inputs.reward_rates()
+        return self._store.transactions.read(), self._rates()
 
     def _response_source(self) -> DataFrame | api.Fetcher:
         if self.args.call is None:
@@ -82,8 +97,9 @@ class _Run:
         return api.calling_fetcher(self.spark, self.args.call)
 
     def import_history(self) -> None:
-        """Take over an append-only transaction history, and quarantine its unusable rows."""
+        """Take over a transaction history and its listing, and quarantine the unusable rows."""
         print(history.import_history(self._store, self._inputs.keeper_transactions()))
+        self._store.listing.publish(self._inputs.stored_objects())
 
     def ingest(self) -> None:
         """Load all landed API responses."""
@@ -100,6 +116,32 @@ class _Run:
         source = self._response_source()
         ingest.backfill(self._store, source, self.args.start, self.args.end, self.args.program)
 
+    def repair(self) -> DataFrame:
+        """Load what can be had of the holes, and list what is filled and what stays open."""
+        return ingest.repair_holes(self._store, self._response_source(), self.args.program)
+
+    def update(self) -> None:
+        """Load the backlog, close the dates that this ends, and refresh the gap table."""
+        source, args = self._response_source(), self.args
+        upkeep.catch_up_and_close(
+            self._store, source, self._rates(), args.first_window, args.program, args.strict
+        )
+        self.refresh_gaps()
+
+    def status(self) -> DataFrame:
+        """Report the store's loaded dates, its holes, or the outages and windfalls around them."""
+        reports = {"dates": progress.date_report, "holes": progress.hole_report}
+        if self.args.aspect in reports:
+            return reports[self.args.aspect](self._store)
+        (work, rates), loaded = self._history_and_rates(), progress.loaded_objects(self._store)
+        if self.args.aspect == "outages":
+            return outages(work, loaded)
+        return windfalls(work, rates, loaded)
+
+    def refresh_gaps(self) -> None:
+        """Bring the gap table up to date with the transactions."""
+        gaps.refresh_gaps(self._store)
+
     def compact(self) -> None:
         """Compact each date's window files."""
         raw, root = None, self.args.old_root
@@ -130,6 +172,21 @@ class _Run:
         inputs = self._history_and_rates()
         rewards.close_history(self._store, *inputs, self.args.date, self.args.strict)
 
+    def refresh_totals(self) -> None:
+        """Repair the totals from a date on, and both snapshots, after an older date was closed."""
+        rewards.refresh_totals(self._store, self._store.transactions.read(), self.args.since)
+
+    def correct_rates(self) -> DataFrame:
+        """Pay dates anew at corrected pools, and list the totals before and after."""
+        work = self._store.transactions.read()
+        return upkeep.correct_rates(self._store, work, self.args.corrections)
+
+    def reconcile(self) -> DataFrame:
+        """List what each wallet is owed or has to return, by default through the last close."""
+        last = self.args.date or rewards.closed_through(self._store)
+        inputs = (*self._history_and_rates(), self._inputs.token_transfers())
+        return treasury.reconcile_payouts(self._store, *inputs, last)
+
     def restate(self) -> DataFrame:
         """Merge refetched responses, correct what was published, and list the changes."""
         last = rewards.closed_through(self._store)
@@ -142,7 +199,7 @@ class _Run:
 
     def reward_feed(self) -> None:
         """Go from the raw feed to published totals."""
-        feed, rates = self._inputs.chain_instructions(), self._inputs.reward_rates()
+        feed, rates = self._inputs.chain_instructions(), self._rates()
         rewards.reward_feed(self._store, feed, rates, self.args.program)
 
     def lookup(self) -> DataFrame:
@@ -160,7 +217,7 @@ class _Run:
     def follow(self) -> None:
         """Run a streaming job on a landing folder."""
         job, schema = _STREAMS[self.args.stream]
-        optional = {"program": lambda: self.args.program, "rates": self._inputs.reward_rates}
+        optional = {"program": lambda: self.args.program, "rates": self._rates}
         taken = inspect.signature(job).parameters
         extra = {name: value() for name, value in optional.items() if name in taken}
         stream = watch(self.spark, self.args.landing, schema, self.args.format)
@@ -176,12 +233,19 @@ _COMMANDS: dict[Callable[[_Run], DataFrame | None], str] = {
     _Run.ingest: "--data --store --program",
     _Run.catch_up: "--data --store --program --call --old-root --first-window",
     _Run.backfill: "--data --store --program --call start end",
+    _Run.repair: "--data --store --program --call --output",
+    _Run.update: "--data --store --program --call --first-window --strict",
+    _Run.status: "--data --store --output aspect",
+    _Run.refresh_gaps: "--store",
     _Run.compact: "--store --dates --old-root --keeper-column",
     _Run.daily_rewards: "--data --store --date --strict",
     _Run.totals: "--store --date",
     _Run.profiles: "--store --date",
     _Run.close_day: "--data --store --date --strict",
     _Run.close_history: "--data --store --date --strict",
+    _Run.refresh_totals: "--store since",
+    _Run.correct_rates: "--store --output corrections",
+    _Run.reconcile: "--data --store --date --output",
     _Run.restate: "--data --store --program --output",
     _Run.reward_feed: "--data --store --program",
     _Run.lookup: "--store --output address",
@@ -204,6 +268,14 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _print(result: DataFrame) -> None:
+    """Every row, fetched one partition at a time."""
+    print("", *result.columns, "", sep="|")
+    shown = result.select(*(result[place].cast("string") for place in range(len(result.columns))))
+    for row in shown.toLocalIterator():
+        print("", *("NULL" if value is None else value for value in row), "", sep="|")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session or in a new one."""
     args = _parser().parse_args(argv)
@@ -215,4 +287,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        _print(result)

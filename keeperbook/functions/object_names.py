@@ -27,6 +27,11 @@ def compacted_date(name: Column) -> Column:
     return parse_date(F.regexp_extract(name, _COMPACTED_DAY, 1))
 
 
+def compacted_name(day: Column) -> Column:
+    """The name of a date's compacted file."""
+    return F.format_string("daily/%1$s/%1$s-daily-aggregation.parquet", day.cast("string"))
+
+
 def file_start(name: Column) -> Column:
     """The START of a window file's name."""
     return parse_time(F.regexp_extract(name, _WINDOW_FILE, 1))

@@ -125,6 +125,11 @@ def dates_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def dates_of_seconds(first: int, last: int) -> list[date]:
+    """Every date from that of one epoch second through that of another."""
+    return dates_between(utc_time(first).date(), utc_time(last).date())
+
+
 def utc_yesterday() -> date:
     """The latest finished UTC day, which is the default run date of the nightly jobs."""
     return datetime.now(UTC).date() - timedelta(days=1)

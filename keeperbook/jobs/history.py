@@ -1,4 +1,4 @@
-"""Upkeep of the transaction history: importing, merging and compacting."""
+"""Upkeep of the transaction history: importing, merging, withdrawing and compacting."""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import is_among
+from keeperbook.functions.times import dates_of_seconds, is_among
 from keeperbook.plans.transactions import TRANSACTION_COLUMNS, defect, distinct_rows, usable
 from keeperbook.session import materialize, run_together
 from keeperbook.sinks.store import Store
@@ -24,6 +24,45 @@ class ImportCounts(NamedTuple):
     quarantined: int
 
 
+def _confirm(store: Store, rows: DataFrame) -> None:
+    """Note the rows that a window supplied first, so that refetching it cannot withdraw them."""
+    if store.raw_windows.dates():
+        key = list(TRANSACTION_COLUMNS)
+        from_windows = store.transactions.near(rows, key).where("from_window")
+        store.confirmed_rows.insert_new(materialize(rows.join(from_windows, key, "left_semi")))
+
+
+def add_rows(store: Store, rows: DataFrame) -> None:
+    """Insert what the table lacks of a history that does not come from the store's raw windows."""
+    _confirm(store, rows)
+    store.transactions.insert_new(rows)
+
+
+def withdraw_unsupplied(store: Store, windows: DataFrame) -> list[date]:
+    """Remove the rows in some windows' period that only raw files supplied, and none has any more.
+
+    Returns the dates that lost rows. It goes by the stored state alone, so a rerun finishes it.
+    """
+    start, end = F.unix_seconds("window_start"), F.unix_seconds("window_end")
+    first, last = windows.agg(F.min(start), F.max(end)).first()
+    if first is None:
+        return []
+    known = windows.unionByName(store.manifest.read()).where((start <= last) & (end >= first))
+    raw = store.raw_windows.read(known.agg(F.collect_set("window_date")).first()[0])
+    key, dates = list(TRANSACTION_COLUMNS), dates_of_seconds(first, last)
+    withdrawn = materialize(
+        store.transactions.read(dates)
+        .where(F.col("from_window") & F.col("block_second").between(first, last))
+        .join(raw, key, "left_anti")
+        .join(store.confirmed_rows.read(dates), key, "left_anti")
+    )
+    losing = sorted(withdrawn.agg(F.collect_set("activity_date")).first()[0])
+    if losing:
+        kept = store.transactions.read(losing).join(withdrawn, key, "left_anti")
+        store.transactions.rewrite(kept, losing)
+    return losing
+
+
 def import_history(store: Store, transactions: DataFrame) -> ImportCounts:
     """Add the usable rows of an append-only history to the table, and quarantine the others.
 
@@ -38,7 +77,7 @@ def import_history(store: Store, transactions: DataFrame) -> ImportCounts:
 
     _, *counted = run_together(
         store.spark,
-        lambda: store.transactions.insert_new(history),
+        lambda: add_rows(store, history),
         transactions.count,
         history.count,
         quarantine,
@@ -55,6 +94,7 @@ def merge_transactions(store: Store, source: DataFrame) -> DataFrame:
     Returns the merged table with each row's ``origin``: ``stored``, ``matched`` or ``inserted``.
     Only the dates of the source are read for matching, and only those with new rows get a file.
     """
+    _confirm(store, source)
     key = list(TRANSACTION_COLUMNS)
     stored = store.transactions.near(source, key).selectExpr(*key, "'matched' AS origin")
     outcome = materialize(distinct_rows(source).join(stored, key, "left"))

@@ -5,24 +5,32 @@ once its rows are stored, and a load that stopped halfway is finished by running
 """
 
 import logging
+import math
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keeperbook.config import TRACKED_PROGRAM
-from keeperbook.functions.times import epoch_second, utc_time
+from keeperbook.config import TRACKED_PROGRAM, WINDOW_SECONDS
+from keeperbook.functions.times import DAY, epoch_second, floor_to, utc_time
+from keeperbook.jobs import history, progress
+from keeperbook.operators.joins import broadcast_if_small
 from keeperbook.plans import listing, windows
-from keeperbook.plans.transactions import TRANSACTION_COLUMNS
+from keeperbook.plans.transactions import TRANSACTION_COLUMNS, distinct_rows
 from keeperbook.plans.windows import WINDOW_COLUMNS, Delivery
-from keeperbook.session import materialize, run_together
+from keeperbook.session import materialize, no_rows, run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources.api import Fetcher, WindowRange, fetch_range
-from keeperbook.sources.instructions import ACCEPTED, validate
+from keeperbook.sources.instructions import ACCEPTED, CONTENT_COLUMNS, validate
+from keeperbook.sources.schemas import API_RESPONSES
 
 log = logging.getLogger(__name__)
 
+# The live load fetches and commits this many windows at a time.
+CHUNK_WINDOWS = DAY // WINDOW_SECONDS
+
 
 class CatchUp(NamedTuple):
     """Where a live load resumed, and the start of the incomplete window that stopped it."""
@@ -35,6 +43,10 @@ def _responses(source: DataFrame | Fetcher, span: WindowRange) -> DataFrame:
     return source if isinstance(source, DataFrame) else fetch_range(span, source)
 
 
+def _insert_from_windows(store: Store, rows: DataFrame) -> None:
+    store.transactions.insert_new(rows.withColumn("from_window", F.lit(True)))
+
+
 def screen_responses(store: Store, responses: DataFrame) -> DataFrame:
     """Quarantine the unusable responses without loading the others.
 
@@ -48,7 +60,7 @@ def screen_responses(store: Store, responses: DataFrame) -> DataFrame:
             "body": F.when(is_rejected, F.col("body")),
         }
     )
-    verdicts = materialize(described.drop("instructions"))
+    verdicts = materialize(described.drop(*CONTENT_COLUMNS))
     store.rejected_responses.insert_new(verdicts.where(is_rejected))
     return verdicts
 
@@ -72,7 +84,7 @@ def load_delivery(store: Store, delivery: Delivery, whole_windows: bool = False)
     *_, entries = run_together(
         store.spark,
         lambda: store.raw_windows.insert_new(delivery.rows, known_rows),
-        lambda: store.transactions.insert_new(delivery.rows),
+        lambda: _insert_from_windows(store, delivery.rows),
         lambda: store.rejected_responses.insert_new(delivery.rejected()),
         lambda: store.requests.insert_new(requests, known_requests),
         lambda: materialize(entries),
@@ -111,31 +123,55 @@ def resume_point(
     return utc_time(windows.first_incomplete(store.manifest.read(), origin))
 
 
+def _load_chunk(
+    store: Store, source: DataFrame | Fetcher, first: int, beyond: int, program: str
+) -> int:
+    """Load the windows of ``[first, beyond)`` up to the first incomplete one; return its start."""
+    second = F.unix_seconds("window_start")
+    held = store.held_windows.read()
+    in_hand = held.where((second >= first) & (second < beyond))
+    known = frozenset(in_hand.agg(F.collect_set(second)).first()[0])
+    span = WindowRange(utc_time(first), utc_time(beyond), in_hand=known)
+    wanted = span.contains(F.col("window_start")) & windows.is_step_from(first)
+    responses = _responses(source, span).where(wanted & ~second.isin(*known))
+    parsed = materialize(windows.parse_bodies(responses, program).unionByName(in_hand))
+    delivery = Delivery.of(parsed)
+    states = windows.manifest_entries(delivery.requests(), delivery.rows.limit(0))
+    stop = windows.first_incomplete(states, first)
+    if stop > first:
+        load_delivery(store, delivery.where(second < stop), whole_windows=True)
+    if stop < beyond and not isinstance(source, DataFrame):
+        waiting = states.where((F.col("status") == windows.COMPLETE) & (second > stop))
+        answers = parsed.join(waiting, list(WINDOW_COLUMNS), "left_semi")
+        store.held_windows.publish(answers.unionByName(held.where(second >= beyond)))
+    return stop
+
+
 def catch_up(
     store: Store,
     objects: DataFrame,
     source: DataFrame | Fetcher,
     start: datetime | None = None,
     program: str = TRACKED_PROGRAM,
+    chunk_windows: int = CHUNK_WINDOWS,
 ) -> CatchUp | None:
     """Continue the live load from its ``resume_point`` up to the first incomplete window.
 
-    ``source`` is a table of landed responses, or a fetcher, which is asked for all windows that
-    have ended by now.
+    ``source`` is a table of landed responses, or a fetcher, which is asked only for windows that
+    have ended by now. The backlog is committed chunk by chunk, and nothing is fetched beyond the
+    chunk that stops the run. Complete answers from that chunk are held for the next run.
     """
     resumed_at = resume_point(store, objects, start)
     if resumed_at is None:
         return None
-    resume = epoch_second(resumed_at)
-    responses = _responses(source, WindowRange.finished_since(resumed_at))
-    delivery = windows.parse_delivery(responses.where(windows.is_step_from(resume)), program)
-    states = windows.manifest_entries(delivery.requests(), delivery.rows.limit(0))
-    stop = windows.first_incomplete(states, resume)
-    if stop > resume:
-        taken = delivery.where(F.unix_seconds("window_start") < stop)
-        load_delivery(store, taken, whole_windows=True)
-    log.warning("The live load stopped at the incomplete window of %s.", utc_time(stop))
-    return CatchUp(resumed_at, utc_time(stop))
+    finished = epoch_second(WindowRange.finished_since(resumed_at).end)
+    end = math.inf if isinstance(source, DataFrame) else finished
+    cursor = beyond = epoch_second(resumed_at)
+    while cursor == beyond < end:
+        beyond = min(cursor + chunk_windows * WINDOW_SECONDS, end)
+        cursor = _load_chunk(store, source, cursor, beyond, program)
+    log.warning("The live load stopped at the incomplete window of %s.", utc_time(cursor))
+    return CatchUp(resumed_at, utc_time(cursor))
 
 
 def backfill(
@@ -148,10 +184,10 @@ def backfill(
     """Load the windows that start in ``[start, end)``; return the starts of the incomplete ones.
 
     Each request's latest accepted response replaces what the window's raw files held, repeated
-    instructions included. The transaction table gains every row it lacks, once. A window without
-    any accepted response keeps what it had.
+    instructions included. The transaction table gains every row it lacks, once, and loses those
+    that only the replaced files supplied. A window without any accepted response keeps what it had.
     """
-    span = WindowRange(start, end)
+    span, had_rows = WindowRange(start, end), bool(store.transactions.dates())
     in_range = span.contains(F.col("window_start"))
     delivery = windows.parse_delivery(_responses(source, span).where(in_range), program)
     rows = materialize(delivery.latest_rows())
@@ -161,11 +197,13 @@ def backfill(
     run_together(
         store.spark,
         lambda: store.raw_windows.replace(rows, [(e.window_date, e.window_id) for e in fetched]),
-        lambda: store.transactions.insert_new(rows),
+        lambda: _insert_from_windows(store, rows),
         lambda: store.rejected_responses.insert_new(delivery.rejected()),
         lambda: store.requests.insert_new(delivery.requests()),
     )
     has_failed = F.col("status") == windows.FAILED
+    for day in history.withdraw_unsupplied(store, entries.where(~has_failed)) if had_rows else ():
+        log.warning("Rows of %s were withdrawn; if it is closed, close it again.", day)
     unknown = entries.join(store.manifest.read(), list(WINDOW_COLUMNS), "left_anti")
     store.manifest.upsert(entries.where(~has_failed).unionByName(unknown.where(has_failed)))
 
@@ -174,3 +212,59 @@ def backfill(
     for moment in lacking:
         log.warning("The window of %s could not be fetched completely.", moment)
     return lacking
+
+
+def _responses_for(holes: DataFrame, source: DataFrame | Fetcher) -> DataFrame:
+    """The responses whose windows overlap a hole. A fetcher is asked for each hole in turn."""
+    if not isinstance(source, DataFrame):
+        bounds = holes.select(F.unix_seconds("hole_start"), F.unix_seconds("hole_end"))
+        spans = (WindowRange(*map(utc_time, hole)) for hole in bounds.toLocalIterator())
+        fetched = [fetch_range(span, source) for span in spans]
+        return reduce(DataFrame.union, fetched or [no_rows(holes.sparkSession, API_RESPONSES)])
+    overlapping = (
+        listing.by_day(source.select(*WINDOW_COLUMNS).distinct(), *WINDOW_COLUMNS)
+        .join(listing.by_day(holes, "hole_start", "hole_end"), "midnight")
+        .where("window_start < hole_end AND hole_start < window_end")
+        .select(*WINDOW_COLUMNS)
+    )
+    return source.join(broadcast_if_small(overlapping), list(WINDOW_COLUMNS), "left_semi")
+
+
+def _rows_by_stretch(stretches: DataFrame, per_second: DataFrame) -> DataFrame:
+    moment = F.timestamp_seconds("block_second")
+    inside = (moment >= F.col("stretch_start")) & (moment < F.col("stretch_end"))
+    same_day = F.col("midnight") == floor_to(F.col("block_second"), DAY)
+    return (
+        listing.by_day(stretches, "stretch_start", "stretch_end")
+        .join(per_second, same_day & inside, "left")
+        .groupBy(*stretches.columns)
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows_added"))
+    )
+
+
+def repair_holes(
+    store: Store, source: DataFrame | Fetcher, program: str = TRACKED_PROGRAM
+) -> DataFrame:
+    """Load every complete window that overlaps a hole in the store's record; warn of the others.
+
+    Returns the former holes cut into stretches that are now ``filled`` or still ``open``, each with
+    the number of rows that this run added in it.
+    """
+    before = materialize(progress.loaded_windows(store))
+    responses = _responses_for(listing.holes_between(before), source)
+    delivery = windows.parse_delivery(responses, program)
+    states = materialize(windows.manifest_entries(delivery.requests(), delivery.rows.limit(0)))
+    is_complete = F.col("status") == windows.COMPLETE
+    lacking = states.where(~is_complete).select(F.unix_seconds("window_start"))
+    for (second,) in lacking.toLocalIterator():
+        log.warning("The window of %s could not be completed.", utc_time(second))
+
+    taken, key = delivery.of_windows(states.where(is_complete)), list(TRANSACTION_COLUMNS)
+    new = distinct_rows(taken.rows).join(store.transactions.near(taken.rows, key), key, "left_anti")
+    per_second = materialize(new.groupBy("block_second").count())
+    load_delivery(store, taken, whole_windows=True)
+
+    still_open = materialize(progress.hole_report(store).select("hole_start", "hole_end"))
+    filled = listing.holes_between(before.union(still_open)).select(*still_open.columns)
+    stretches = filled.select("*", F.lit("filled")).union(still_open.select("*", F.lit("open")))
+    return _rows_by_stretch(stretches.toDF("stretch_start", "stretch_end", "status"), per_second)

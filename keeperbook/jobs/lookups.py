@@ -1,16 +1,20 @@
 """Answers from what has been published."""
 
+import logging
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.functions.times import utc_yesterday
+from keeperbook.jobs.gaps import unseen_dates
 from keeperbook.plans import replies
-from keeperbook.plans.gaps import time_lags
 from keeperbook.plans.profiles import TOTAL_COUNT
-from keeperbook.plans.views import register_views
 from keeperbook.sinks.store import Store
+from keeperbook.streaming.retries import current_retries
+
+log = logging.getLogger(__name__)
 
 _WALLET_FACTS = ("total_keeper_reward", "first_keeper_day", "number_of_days_keeping", TOTAL_COUNT)
 
@@ -18,14 +22,10 @@ _WALLET_FACTS = ("total_keeper_reward", "first_keeper_day", "number_of_days_keep
 def look_up_wallet(store: Store, address: str) -> DataFrame:
     """Exactly one row about an address, with nulls for what the snapshots do not know.
 
-    The address filter reaches both Parquet scans.
+    It opens one file of each snapshot.
     """
-    is_wallet = F.col("keeper_address") == address
-    known = (
-        store.current_totals.read()
-        .where(is_wallet)
-        .unionByName(store.current_profiles.read().where(is_wallet), allowMissingColumns=True)
-    )
+    totals, profile = store.current_totals.find(address), store.current_profiles.find(address)
+    known = totals.unionByName(profile, allowMissingColumns=True)
     return known.agg(
         F.lit(address).alias("keeper_address"),
         F.lit(store.current_totals.stamp()).cast("date").alias("as_of_date"),
@@ -40,26 +40,35 @@ def answer_commands(store: Store, messages: DataFrame) -> DataFrame:
     return replies.answer(asked, store.current_totals.read(), store.current_profiles.read())
 
 
-def closing_statement(store: Store, as_of: date) -> DataFrame:
-    """After closing a date: each keeper's total before it, its reward on it, and its new total."""
-    before = store.total_rewards.read([as_of - timedelta(days=1)]).select(
-        "keeper_address", F.col("total_keeper_reward").alias("previous_total")
-    )
+def statement_of(store: Store, dates: Collection[date]) -> DataFrame:
+    """Each keeper's current total and count, with its ``new_reward`` on some dates just closed."""
     earned = (
-        store.daily_rewards.read([as_of])
+        store.daily_rewards.read(dates)
         .groupBy("keeper_address")
-        .agg(F.sum("daily_keeper_reward").alias("day_reward"))
+        .agg(F.sum("daily_keeper_reward").alias("new_reward"))
     )
+    as_of = F.lit(store.current_profiles.stamp()).cast("date").alias("as_of_date")
     return (
         store.current_profiles.read()
-        .join(before, "keeper_address", "left")
         .join(earned, "keeper_address", "left")
         .join(store.current_totals.read(), "keeper_address", "left")
-        .select(
-            F.lit(as_of).alias("as_of_date"),
+        .select(as_of, "keeper_address", "new_reward", "total_keeper_reward", TOTAL_COUNT)
+    )
+
+
+def closing_statement(store: Store, as_of: date) -> DataFrame:
+    """After closing a date: each keeper's total before it, its reward on it, and its new total."""
+    before = store.total_rewards.read([as_of - timedelta(days=1)]).select(
+        "keeper_address", F.col("total_keeper_reward").alias("previous_total")
+    )
+    return (
+        statement_of(store, [as_of])
+        .join(before, "keeper_address", "left")
+        .selectExpr(
+            "as_of_date",
             "keeper_address",
             "previous_total",
-            "day_reward",
+            "new_reward AS day_reward",
             "total_keeper_reward",
             TOTAL_COUNT,
         )
@@ -69,9 +78,14 @@ def closing_statement(store: Store, as_of: date) -> DataFrame:
 def run_sql(store: Store, statement: str, as_of: date | None = None) -> DataFrame:
     """Run Spark SQL on the store, with ``:as_of_date`` bound to a date, by default yesterday.
 
-    Every table and snapshot is a view under its name in ``Store``, next to ``txn_time_lag``.
+    Every table and snapshot is a view under its name in ``Store``. ``txn_time_lag`` is the gap
+    table, of which a filter on ``gap_date`` reads only those dates, and ``retries`` has each failed
+    instruction once.
     """
-    for name, dataset in store.datasets().items():
-        dataset.read().createOrReplaceTempView(name)
-    register_views(time_lags(store.transactions.read()), store.daily_rewards.read())
+    datasets = store.datasets()
+    views = {**datasets, "txn_time_lag": datasets["gaps"], "retries": current_retries(store)}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    if unseen := unseen_dates(store):
+        log.warning("txn_time_lag is out of date from %s on; refresh the gaps.", min(unseen))
     return store.spark.sql(statement, args={"as_of_date": as_of or utc_yesterday()})

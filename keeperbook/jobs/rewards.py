@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from keeperbook.config import TRACKED_PROGRAM
 from keeperbook.functions.times import dates_between, is_among, utc_yesterday
+from keeperbook.jobs import progress
+from keeperbook.jobs.carry import Carry, Seals
+from keeperbook.jobs.history import add_rows
 from keeperbook.plans import transactions
 from keeperbook.plans.gaps import dates_affected_by, day_ends
 from keeperbook.plans.profiles import profiles_as_of, standings
@@ -43,6 +46,19 @@ class RateProblem(NamedTuple):
         return f"{self.reward_date}: rate {'repeated' if self.rate_rows else 'missing'}"
 
 
+class Closed(NamedTuple):
+    """What a close found amiss with its ``dates``.
+
+    ``uncovered`` dates were paid although their windows are not all loaded. ``stale_totals`` are the
+    later dates whose totals no longer follow from the daily rewards, until ``refresh_totals``.
+    """
+
+    dates: list[date]
+    unrated: list[RateProblem]
+    uncovered: list[date]
+    stale_totals: list[date]
+
+
 class RateError(ValueError):
     """Raised by a strict job, before it writes anything, if a date cannot be paid."""
 
@@ -63,6 +79,11 @@ def _report_unrated(
     return problems
 
 
+def report_unrated(dates: Iterable[date], rates: DataFrame, strict: bool) -> list[RateProblem]:
+    """Warn of the dates without exactly one rate and return them, or if ``strict``, fail."""
+    return _report_unrated(dates, _rate_rows(rates), strict)
+
+
 def publish_daily_rewards(
     store: Store,
     history: DataFrame,
@@ -72,7 +93,7 @@ def publish_daily_rewards(
 ) -> list[RateProblem]:
     """Share one date's pools among its keepers. Without exactly one rate, report it instead."""
     run_date = run_date or utc_yesterday()
-    problems = _report_unrated([run_date], _rate_rows(rates), strict)
+    problems = report_unrated([run_date], rates, strict)
     if not problems:
         store.daily_rewards.replace_dates(rewards_on(history, rates, [run_date]), [run_date])
     return problems
@@ -159,19 +180,84 @@ def publish_standings(
     )
 
 
+def _stale_totals(store: Store, as_of: date) -> list[date]:
+    """The later dates, if their first totals are not those of ``as_of`` plus the rewards since."""
+    if (store.current_totals.stamp() or "") <= as_of.isoformat():
+        return []
+    later = totalled_since(store, as_of + timedelta(days=1)) or [closed_through(store)]
+    between = store.daily_rewards.read(dates_between(as_of, later[0])[1:])
+    due = (
+        store.total_rewards.read([as_of])
+        .drop("as_of_date")
+        .union(between.select("keeper_address", "daily_keeper_reward"))
+        .groupBy("keeper_address")
+        .agg(F.sum("total_keeper_reward").alias("due"), F.lit(later[0]).alias("due_date"))
+    )
+    differing = due.join(store.total_rewards.read(later[:1]), "keeper_address", "full").where(
+        "NOT due_date <=> as_of_date OR isnull(due) != isnull(total_keeper_reward)"
+        " OR abs(due - total_keeper_reward) > 1e-9 * greatest(abs(due), 1)"
+    )
+    return [] if differing.isEmpty() else later
+
+
+def _publish_carried(store: Store, history: DataFrame, carry: Carry, dates: list[date]) -> None:
+    """The totals of ``dates``, then the profiles of the last one, and then its seal."""
+    backfill_totals(store, dates, carry.earnings())
+    store.current_profiles.publish(carry.advance(), dates[-1].isoformat())
+    Seals(store, history).seal(dates[-1])
+
+
+def close_dates(
+    store: Store,
+    history: DataFrame,
+    rates: DataFrame,
+    dates: Collection[date],
+    also_total: Collection[date] = (),
+    strict: bool = False,
+) -> Closed:
+    """Publish the rewards of ``dates``, then totals for them and ``also_total``, then profiles.
+
+    Only the history since the last sealed close before these dates is read.
+    """
+    dates, totalled = sorted(dates), sorted({*dates, *also_total})
+    unrated = report_unrated(dates, rates, strict)
+    uncovered = progress.uncovered_dates(store, dates)
+    for day in uncovered:
+        log.warning("%s is closed although its windows do not wholly cover it.", day)
+
+    carry = Carry(store, history, totalled[0], totalled[-1])
+    if rated := set(dates) - {problem.reward_date for problem in unrated}:
+        earned = rewards_on(carry.history, rates, rated, carry.day_ends)
+        store.daily_rewards.replace_dates(earned, rated)
+    _publish_carried(store, history, carry, totalled)
+    progress.record_paid(store, dates)
+
+    if stale := _stale_totals(store, totalled[-1]):
+        log.warning("The totals from %s to %s are stale; refresh them.", stale[0], stale[-1])
+    return Closed(dates, unrated, uncovered, stale)
+
+
 def close_day(
     store: Store,
     history: DataFrame,
     rates: DataFrame,
     run_date: date | None = None,
     strict: bool = False,
-) -> list[RateProblem]:
+) -> Closed:
     """The nightly close: the date's rewards, then totals and profiles on top of earlier dates."""
-    run_date = run_date or utc_yesterday()
-    problems = publish_daily_rewards(store, history, rates, run_date, strict)
-    publish_totals(store, run_date)
-    publish_profiles(store, history, run_date)
-    return problems
+    return close_dates(store, history, rates, [run_date or utc_yesterday()], strict=strict)
+
+
+def totalled_since(store: Store, first: date) -> list[date]:
+    """The dates from ``first`` on for which totals have been published."""
+    known = {*store.total_rewards.dates(), *progress.paid_dates(store)}
+    return sorted(day for day in known if day >= first)
+
+
+def refresh_totals(store: Store, history: DataFrame, first: date) -> None:
+    """Make the totals from a date on, and both current snapshots, follow the daily rewards again."""
+    if dates := totalled_since(store, first):
+        _publish_carried(store, history, Carry(store, history, dates[0], dates[-1]), dates)
 
 
 def close_history(
@@ -184,8 +270,10 @@ def close_history(
     """What closing every date through ``last`` in turn would publish, in one pass per table."""
     last = last or utc_yesterday()
     problems = backfill_daily_rewards(store, history, rates, last, strict=strict)
-    backfill_totals(store, dates_between(min([*store.daily_rewards.dates(), last]), last))
-    publish_profiles(store, history, last)
+    worked = [*store.daily_rewards.dates(), *(problem.reward_date for problem in problems)]
+    dates = dates_between(min([*worked, last]), last)
+    _publish_carried(store, history, Carry(store, history, dates[0], last), dates)
+    progress.record_paid(store, dates)
     return problems
 
 
@@ -196,7 +284,7 @@ def reward_feed(
 
     The last date with work is still open, so everything through the day before is paid.
     """
-    store.transactions.insert_new(transactions.keeper_history(flatten_feed(feed), program))
+    add_rows(store, transactions.keeper_history(flatten_feed(feed), program))
     dates = store.transactions.dates()
     if not dates:
         return None
@@ -224,9 +312,12 @@ def _changes(published: DataFrame, revised: DataFrame) -> DataFrame:
         )
         for side, rewards in (("old", published), ("new", revised))
     )
-    kind = F.when(F.isnull("old_seconds"), "inserted").otherwise("updated").alias("change_kind")
+    kind = F.expr(
+        "CASE WHEN old_seconds IS NULL THEN 'inserted' WHEN new_seconds IS NULL THEN 'deleted'"
+        " ELSE 'updated' END AS change_kind"
+    )
     return (
-        new.join(old, list(REWARD_KEY), "left")
+        new.join(old, list(REWARD_KEY), "full")
         .where("NOT (old_seconds <=> new_seconds AND old_total <=> new_total)")
         .select(*REWARD_KEY, kind, "old_seconds", "new_seconds", "old_reward", "new_reward")
     )
@@ -239,19 +330,21 @@ def restate_rewards(
 
     ``history`` already includes the rows ``added``, and ``last`` defaults to ``closed_through``.
     Only dates that the rows can affect are recomputed, and only dates that differ are rewritten.
-    The totals go first: the daily rewards are what a rerun compares with, so after a stop in
-    between it still finds the changes and finishes them.
+    The changes are kept in the store's ``restatements``. They and the totals go first: the daily
+    rewards are what a rerun compares with, so after a stop in between it still finishes the job.
     """
     last = last or closed_through(store)
     ends = materialize(day_ends(transactions.through(history, last)))
     affected = dates_affected_by(added, ends)
     revised = materialize(rewards_on(history, rates, affected, ends))
-    changes = materialize(_changes(store.daily_rewards.read(affected), revised))
+    rated = [day for day, rows in _rate_rows(rates).items() if rows == 1 and day in affected]
+    changes = materialize(_changes(store.daily_rewards.read(rated), revised))
     changed = changes.agg(F.collect_set("reward_date")).first()[0]
     if changed:
+        store.restatements.append(changes.subtract(store.restatements.read(changed)))
         is_changed = is_among("reward_date", changed)
         corrected = revised.where(is_changed)
         unchanged = store.daily_rewards.read().where(~is_changed)
         backfill_totals(store, dates_between(min(changed), last), unchanged.unionByName(corrected))
-        store.daily_rewards.replace(corrected)
+        store.daily_rewards.replace_dates(corrected, changed)
     return changes

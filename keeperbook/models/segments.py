@@ -1,5 +1,7 @@
 """Groups of keepers that do a similar mix of maintenance work."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from keeperbook.config import KEEPER_PREFIXES
 from keeperbook.plans.transactions import distinct_rows
 from keeperbook.session import materialize, run_together
 
+log = logging.getLogger(__name__)
+
 _TYPES = sorted(KEEPER_PREFIXES.values())
 
 # K-means is started this many times at once, and again while the fit is poor.
@@ -50,8 +54,13 @@ def _centres(mixes: DataFrame, segments: int, unexplained: float, seed: int) ->
         numbers = range(len(fits), len(fits) + _STARTS)
         fits += run_together(mixes.sparkSession, *map(start, numbers))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        if best.summary.trainingCost <= unexplained * spread or len(fits) >= _MOST_STARTS:
-            return sorted(centre.tolist() for centre in best.clusterCenters())
+        left = best.summary.trainingCost / spread
+        if left <= unexplained or len(fits) >= _MOST_STARTS:
+            break
+    if left > unexplained:
+        message = "The best of %d fits leaves %.3f of the variance, above the bound of %.3f."
+        log.warning(message, len(fits), left, unexplained)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def segment_keepers(
@@ -59,7 +68,8 @@ def segment_keepers(
 ) -> DataFrame:
     """Assign each keeper a ``segment`` by k-means on its mix, with every keeper weighing the same.
 
-    A fit is good enough once it leaves at most ``unexplained`` of the variance between mixes.
+    A fit is good enough once it leaves at most ``unexplained`` of the variance between mixes. If
+    none is, the best one is used and a warning says by how much it misses.
     """
     mixes = materialize(_mixes(history))
     distances = F.transform(

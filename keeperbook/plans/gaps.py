@@ -4,7 +4,8 @@ A row's gap is the time since the previous row of its series, over all history.
 default an instruction type, whoever the keepers are; ``gap_keys`` names other columns. Of the rows
 in one second only the first, the second's *leader*, can have a gap above zero. Leaders are found by
 an aggregation that shrinks the data before it is shuffled, and there are at most 86,400 of them per
-series and day however large the table grows. Only they are ever sorted.
+series and day however large the table grows. Each task sorts its own rows to find them, but only
+leaders are ever put in order across tasks.
 """
 
 from collections.abc import Collection, Sequence
@@ -13,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import date_of_second, is_among
+from keeperbook.functions.times import date_array, date_of_second, is_among
 from keeperbook.operators.timeline import with_previous_second
 from keeperbook.plans.transactions import HISTORY_COLUMNS, on_dates, through
 from keeperbook.session import materialize
@@ -148,3 +149,14 @@ def dates_affected_by(added: DataFrame, ends: DataFrame) -> list[date]:
         .first()
     )
     return sorted({*own, *following})
+
+
+def dates_leaning_on(changed: Collection[date], ends: DataFrame) -> list[date]:
+    """The ``changed`` dates, and those on which some type next runs after one of them.
+
+    No other date's gaps can differ, whether the changed ones gained rows or lost them.
+    """
+    day = F.col("activity_date")
+    spans = ends.select(day, _neighbour_date(-1).alias("before"))
+    leans = F.exists(date_array(changed), lambda one: one.between(F.coalesce("before", one), day))
+    return sorted({*changed, *spans.where(leans).agg(F.collect_set(day)).first()[0]})

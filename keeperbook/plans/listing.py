@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.config import MARKER_BYTES, WINDOW_SECONDS
@@ -88,29 +88,49 @@ def closed_dates(objects: DataFrame) -> list[date]:
 
 
 def holes(objects: DataFrame) -> DataFrame:
-    """The stretches between the first and the last window file that no file covers.
+    """The stretches between the first and the last window file that no file covers."""
+    return holes_between(window_files(objects))
 
-    Files are cut at midnight and merged day by day; the holes lie between the merged stretches.
+
+def _exact_second(moment: str) -> Column:
+    return F.unix_micros(moment).cast("decimal(19)") / 1_000_000
+
+
+def by_day(stretches: DataFrame, start: str, end: str) -> DataFrame:
+    """Each stretch once for every day that it touches, with the day's first second as ``midnight``.
+
+    Joining on it finds overlapping stretches without comparing all with all.
     """
-    start, end = F.unix_seconds("window_start"), F.unix_seconds("window_end")
+    days = times.midnights(F.unix_seconds(start), F.ceil(_exact_second(end)).cast("bigint"))
+    return stretches.where(F.col(start) < F.col(end)).withColumn("midnight", F.explode(days))
+
+
+def _covered_runs(windows: DataFrame) -> DataFrame:
+    """The windows cut at midnight and merged day by day."""
     midnight = F.col("midnight")
-    pieces = (
-        window_files(objects)
-        .withColumn("midnight", F.explode(times.midnights(start, end)))
-        .select(
-            midnight,
-            F.greatest(start, midnight).alias("start"),
-            F.least(end, midnight + times.DAY).alias("end"),
-        )
+    pieces = by_day(windows, "window_start", "window_end").select(
+        midnight,
+        F.greatest(_exact_second("window_start"), midnight).alias("start"),
+        F.least(_exact_second("window_end"), midnight + times.DAY).alias("end"),
     )
-    covered = (
+    return (
         with_run_start(pieces, ["midnight"], "start", F.col("end"))
         .groupBy("midnight", "run_start")
         .agg(F.max("end").alias("run_end"))
     )
+
+
+def covered_dates(windows: DataFrame) -> set[date]:
+    """The dates of which the windows cover every moment."""
+    whole = _covered_runs(windows).where(F.col("run_end") - F.col("run_start") == times.DAY)
+    return set(whole.agg(F.collect_set(times.date_of_second(F.col("midnight")))).first()[0])
+
+
+def holes_between(windows: DataFrame) -> DataFrame:
+    """The stretches between the first and the last of some windows that none of them covers."""
     length = F.col("run_start") - F.col("previous.run_end")
     return (
-        with_previous_second(covered, [], "run_start", ["run_end"])
+        with_previous_second(_covered_runs(windows), [], "run_start", ["run_end"])
         .where(length > 0)
         .select(
             F.timestamp_seconds("previous.run_end").alias("hole_start"),

@@ -23,6 +23,8 @@ TYPE_COUNTS = {
     "ConsumeEvents": "consume_events_txns",
 }
 
+_BITS = {column: 1 << place for place, column in enumerate([TOTAL_COUNT, *TYPE_COUNTS.values()])}
+
 # The parts from which the names of the twelve statistics are made, as in best_other_events_reward.
 STATISTICS = {"avg_daily": F.avg, "best": F.max, "worst": F.min}
 CLASSES = {"consume_events": CONSUME_CLASS, "other_events": OTHER_CLASS}
@@ -41,45 +43,51 @@ def fees(transactions: Column) -> Column:
     return transactions * TRANSACTION_FEE
 
 
-def transaction_counts(history: DataFrame) -> DataFrame:
-    """Each keeper's exact number of distinct transactions, overall and per type, and its fees.
+def transaction_types(history: DataFrame, *by: str | Column) -> DataFrame:
+    """Each keeper's distinct transactions, with a bit for each of their ``types``.
 
     Seven distinct counts would copy every row seven times. Folding each transaction into a bit
-    mask of its types shuffles it once, and spreads a busy keeper over all tasks.
+    mask shuffles it once, and spreads a busy keeper over all tasks.
     """
-    bits = {name: 1 << index for index, name in enumerate(TYPE_COUNTS)}
-    cases = " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in bits.items())
-    per_type = (
-        F.expr(f"count_if(types & {bits[name]} > 0)").alias(column)
-        for name, column in TYPE_COUNTS.items()
-    )
-    return (
-        history.groupBy("keeper_address", "transaction_id")
-        .agg(F.expr(f"bit_or(CASE instruction_type {cases} ELSE 0 END)").alias("types"))
-        .groupBy("keeper_address")
-        .agg(F.count("*").alias(TOTAL_COUNT), *per_type)
-        .withColumn("total_sol_burn", fees(F.col(TOTAL_COUNT)))
-    )
+    cases = " ".join(f"WHEN '{name}' THEN {_BITS[column]}" for name, column in TYPE_COUNTS.items())
+    types = f"bit_or({_BITS[TOTAL_COUNT]} | CASE instruction_type {cases} ELSE 0 END) AS types"
+    return history.groupBy("keeper_address", "transaction_id", *by).agg(F.expr(types))
 
 
-def reward_statistics(rewards: DataFrame) -> DataFrame:
-    """Each rewarded keeper's tenure, and its mean, best and worst reward and share per class."""
+def count_types(transactions: DataFrame) -> DataFrame:
+    """For each keeper, how many of its ``transaction_types`` have each bit, and the fees."""
+    counts = (F.expr(f"count_if(types & {bit} > 0) AS {column}") for column, bit in _BITS.items())
+    counted = transactions.groupBy("keeper_address").agg(*counts)
+    return counted.withColumn("total_sol_burn", fees(F.col(TOTAL_COUNT)))
+
+
+def transaction_counts(history: DataFrame) -> DataFrame:
+    """Each keeper's exact number of distinct transactions, overall and per type, and its fees."""
+    return count_types(transaction_types(history))
+
+
+def keeper_days(rewards: DataFrame) -> DataFrame:
+    """One row per keeper and date: what it ``earned``, and its reward and share in each class."""
     daily = (
         F.max(F.when(F.col("instruction_type") == name, F.col(column))).alias(f"{label}_{measure}")
         for measure, column in MEASURES.items()
         for label, name in CLASSES.items()
     )
+    # A keeper has at most two rows a day, so this shuffle can serve the next aggregation too.
+    by_day = rewards.repartition("keeper_address").groupBy("keeper_address", "reward_date")
+    return by_day.agg(F.sum("daily_keeper_reward").alias("earned"), *daily)
+
+
+def reward_statistics(rewards: DataFrame) -> DataFrame:
+    """Each rewarded keeper's tenure, and its mean, best and worst reward and share per class."""
     statistics = (
         aggregate(f"{label}_{measure}").alias(f"{statistic}_{label}_{measure}")
         for measure in MEASURES
         for statistic, aggregate in STATISTICS.items()
         for label in CLASSES
     )
-    # A keeper has at most two rows a day, so one shuffle by keeper can serve both aggregations.
     return (
-        rewards.repartition("keeper_address")
-        .groupBy("keeper_address", "reward_date")
-        .agg(*daily)
+        keeper_days(rewards)
         .groupBy("keeper_address")
         .agg(
             F.min("reward_date").alias("first_keeper_day"),

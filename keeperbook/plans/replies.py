@@ -106,3 +106,10 @@ def answer(asked: DataFrame, totals: DataFrame, profiles: DataFrame | None = Non
         )
     answered = splittable_join(asked, replies, ["keeper_address", "command"], "left")
     return answered.select(*asked.columns, F.col("reply").isNotNull().alias("found"), "reply")
+
+
+def answer_with_reports(asked: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``found``, ``report_values`` and the laid-out report as ``reply`` to stats commands."""
+    reports = stats_reports(profiles).withColumnRenamed("report", "reply")
+    answered = splittable_join(asked, reports, ["keeper_address"], "left")
+    return answered.withColumn("found", F.col("reply").isNotNull())

@@ -3,6 +3,7 @@
 In reward rows ``instruction_type`` holds the reward class, ``ConsumeEvents`` or ``OtherEvents``.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -16,6 +17,8 @@ from keeperbook.plans.gaps import daily_entries, day_ends_behind, leader_gaps_on
 from keeperbook.plans.transactions import on_dates, through
 from keeperbook.session import materialize
 
+log = logging.getLogger(__name__)
+
 KEEPER_SECONDS = "total_time_by_address_instruction_type"
 CLASS_SECONDS = "total_time_overall"
 POOL_KEY = ("reward_date", "instruction_type")
@@ -136,24 +139,44 @@ def rank_in_pool(rows: DataFrame, measure: str, name: str) -> DataFrame:
     )
 
 
+def pool_units(decimals: int = TOKEN_DECIMALS) -> Column:
+    """A reward row's pool to the nearest unit, or null if that takes more than 31 digits.
+
+    The point is moved in the pool's decimal text, since a product of doubles would be inexact.
+    """
+    text = F.col("daily_total_reward").cast("string")
+    exponent = F.coalesce(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
+    moved = F.concat_ws("E", F.substring_index(text, "E", 1), exponent + decimals)
+    return moved.try_cast("decimal(31)")
+
+
+def _payable(rewards: DataFrame, decimals: int) -> DataFrame:
+    """The rows of pools that can be split, with ``pool_units``. The other pools are reported."""
+    earned = rewards.where(f"daily_total_reward IS NOT NULL AND {CLASS_SECONDS} > 0")
+    earned = earned.withColumn("pool_units", pool_units(decimals))
+    is_payable = F.expr("daily_total_reward >= 0 AND pool_units IS NOT NULL")
+    unpayable = earned.where(~is_payable).select(*POOL_KEY, "daily_total_reward").distinct()
+    for pool in sorted(unpayable.collect()):
+        log.warning("On %s the pool of %s, %s tokens, cannot be paid in units.", *pool)
+    return earned.where(is_payable)
+
+
 def whole_payouts(rewards: DataFrame, decimals: int = TOKEN_DECIMALS) -> DataFrame:
-    """The rewards in the token's smallest units, adding up to each pool exactly.
+    """The rewards in the token's smallest units, as decimals that add up to each pool exactly.
 
     Every keeper gets the whole part of its share, and the units left over go to the largest
-    remainders. Pools without seconds, and those that are no payable amount, have no rows.
+    remainders. Pools without seconds or amount have no rows. Nor have those that are negative or
+    too large for ``pool_units``, each of which is named in a warning.
     """
-    owed = f"CAST(pool_units AS DECIMAL(20)) * CAST({KEEPER_SECONDS} AS DECIMAL(17))"
-    shares = (
-        rewards.withColumn(
-            "pool_units", F.rint(F.col("daily_total_reward") * 10**decimals).try_cast("bigint")
-        )
-        .where(f"pool_units >= 0 AND {CLASS_SECONDS} > 0")
-        .selectExpr(
-            *REWARD_KEY,
-            "pool_units",
-            f"{owed} div {CLASS_SECONDS} AS whole",
-            f"{owed} % {CLASS_SECONDS} AS remainder",
-        )
+    seconds, total = (F.col(name).cast("decimal(15)") for name in (KEEPER_SECONDS, CLASS_SECONDS))
+    # Whole units for each second first, so that no product outgrows 38 digits.
+    odd_units = F.col("pool_units") % total
+    per_second = ((F.col("pool_units") - odd_units) / total).cast("decimal(31)")
+    shares = _payable(rewards, decimals).select(
+        *REWARD_KEY,
+        "pool_units",
+        (per_second * seconds + F.call_function("div", odd_units * seconds, total)).alias("whole"),
+        (odd_units * seconds % total).alias("remainder"),
     )
     ranked = rank_in_pool(shares, "remainder", "turn")
     # Two rows per calendar date.

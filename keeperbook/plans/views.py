@@ -1,9 +1,6 @@
-"""The reward relations for SQL users."""
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+"""Statements on the relations that ``jobs.lookups.run_sql`` offers by name."""
 
+# Each keeper's work and reward through a date. Both filters name partition columns.
 KEEPER_SUMMARY_SQL = """
 WITH work AS (
     SELECT keeper_address,
@@ -11,7 +8,7 @@ WITH work AS (
            sum(coalesce(seconds_since_last_txn, 0)) AS credited_seconds,
            max(date_time) AS last_seen
     FROM txn_time_lag
-    WHERE unix_seconds(date_time) < (unix_date(:as_of_date) + 1) * 86400L
+    WHERE gap_date <= :as_of_date
     GROUP BY keeper_address
 ),
 earned AS (
@@ -24,14 +21,3 @@ SELECT :as_of_date AS as_of_date, keeper_address, transactions, credited_seconds
        total_keeper_reward
 FROM work LEFT JOIN earned USING (keeper_address)
 """
-
-
-def register_views(time_lags: DataFrame, rewards: DataFrame) -> None:
-    """Name the gaps ``txn_time_lag`` and the rewards ``daily_rewards`` in the session."""
-    time_lags.createOrReplaceTempView("txn_time_lag")
-    rewards.createOrReplaceTempView("daily_rewards")
-
-
-def keeper_summary(spark: SparkSession, as_of: date) -> DataFrame:
-    """Each keeper's work and reward through a date, from the registered views."""
-    return spark.sql(KEEPER_SUMMARY_SQL, args={"as_of_date": as_of})

@@ -60,6 +60,11 @@ class Delivery:
         """The part of the delivery whose windows meet a condition."""
         return Delivery(self.responses.where(condition), self.rows.where(condition))
 
+    def of_windows(self, windows: DataFrame) -> "Delivery":
+        """The part of the delivery that belongs to the listed windows."""
+        keys, parts = list(WINDOW_COLUMNS), (self.responses, self.rows)
+        return Delivery(*(splittable_join(part, windows, keys, "left_semi") for part in parts))
+
     def rejected(self) -> DataFrame:
         """The unusable responses, with body and verdict."""
         return self.responses.where(F.col("verdict") != ACCEPTED)
@@ -90,12 +95,13 @@ def parse_bodies(responses: DataFrame, program: str = TRACKED_PROGRAM) -> DataFr
     in_window = (moment >= F.col("window_start")) & (moment < F.col("window_end"))
     is_work = transactions.is_keeper_call(program) & F.col("success") & in_window
     is_first = F.coalesce("element_index", F.lit(0)) == 0
-    return transactions.as_keeper_work(unnest(with_filing(responses), _NEEDED_LEAVES)).select(
+    parsed = transactions.as_keeper_work(unnest(with_filing(responses), _NEEDED_LEAVES)).select(
         *_FILING_COLUMNS,
         *_RESPONSE_COLUMNS,
         is_first.alias("is_first"),
         F.when(is_work, F.struct(*TRANSACTION_COLUMNS)).alias("work"),
     )
+    return parsed.where("is_first OR work IS NOT NULL")
 
 
 def parse_delivery(responses: DataFrame, program: str = TRACKED_PROGRAM) -> Delivery:

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keeperbook.audits import drift, loads, payouts
-from keeperbook.plans.transactions import through
+from keeperbook.jobs.treasury import reconcile_payouts
+from keeperbook.plans.transactions import HISTORY_COLUMNS, through
 from keeperbook.plans.windows import parse_delivery
 from keeperbook.queries.common import LAST_CLOSED_DAY, history_in, instructions_in, rates_in
+from keeperbook.sinks.store import Store
 from keeperbook.sources.inputs import Inputs
 
 
@@ -22,8 +24,8 @@ def signature_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks whose recorded time runs behind their height."""
-    return loads.lagging_blocks(history_in(spark, data_dir))
+    """The blocks whose recorded time runs ahead of or behind their height."""
+    return loads.mistimed_blocks(history_in(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,17 @@ def pool_reconciliation(
     return payouts.reconcile_pools(history_in(spark, data_dir), rates_in(spark, data_dir), as_of)
 
 
+def payout_reconciliation(
+    spark: SparkSession, data_dir: str, last: date = LAST_CLOSED_DAY
+) -> DataFrame:
+    """What each wallet is owed or has to return, once the refetched rows are part of the history."""
+    inputs = Inputs(spark, data_dir)
+    refetched = parse_delivery(inputs.api_responses()).rows.select(*HISTORY_COLUMNS)
+    history = history_in(spark, data_dir).select(*HISTORY_COLUMNS).union(refetched)
+    rates, transfers = inputs.reward_rates(), inputs.token_transfers()
+    return reconcile_payouts(Store.scratch(spark), history, rates, transfers, last)
+
+
 def late_row_reward_drift(
     spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY
 ) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keeperbook.plans.rewards import rewards_through
 from keeperbook.plans.totals import totals_as_of
 from keeperbook.plans.transactions import usable
+from keeperbook.session import run_together
+from keeperbook.sinks.store import Store
 from keeperbook.sources.inputs import Inputs
 from keeperbook.sources.instructions import flatten_feed
 
@@ -27,9 +29,9 @@ def rates_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).reward_rates()
 
 
-def instructions_in(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def instructions_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's instruction feed as flat rows."""
-    return flatten_feed(Inputs(spark, data_dir).chain_instructions(spread))
+    return flatten_feed(Inputs(spark, data_dir).chain_instructions())
 
 
 def rewards_in(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -40,3 +42,14 @@ def rewards_in(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 def totals_in(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """The totals of those rewards."""
     return totals_as_of(rewards_in(spark, data_dir, as_of), as_of)
+
+
+def store_of(spark: SparkSession, data_dir: str) -> Store:
+    """A new store that has taken over the folder's usable transactions and its listing."""
+    store = Store.scratch(spark)
+    run_together(
+        spark,
+        lambda: store.transactions.insert_new(history_in(spark, data_dir)),
+        lambda: store.listing.publish(Inputs(spark, data_dir).stored_objects()),
+    )
+    return store

@@ -10,7 +10,7 @@ from keeperbook.functions.object_names import raw_folder_date, window_file_name
 from keeperbook.jobs import history, ingest
 from keeperbook.plans import listing, transactions, windows
 from keeperbook.plans.transactions import TRANSACTION_COLUMNS
-from keeperbook.queries.common import HOLE_END, HOLE_START, history_in, instructions_in
+from keeperbook.queries.common import HOLE_END, HOLE_START, history_in, instructions_in, store_of
 from keeperbook.session import run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources import api, instructions
@@ -41,6 +41,11 @@ def ingest_backfill(
     return store.raw_windows.read().select("window_start", *TRANSACTION_COLUMNS)
 
 
+def repair_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what can be had of the history's holes, and say which stretches are filled or open."""
+    return ingest.repair_holes(store_of(spark, data_dir), Inputs(spark, data_dir).api_responses())
+
+
 def transactions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the refetched rows into it, and say where each row came from."""
     store = Store.scratch(spark)

@@ -1,24 +1,39 @@
 """Gaps, shares, rewards, totals and profiles, and the lookups that are answered from them."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keeperbook.functions.times import is_among
-from keeperbook.jobs import lookups
+from keeperbook.jobs import lookups, progress, upkeep
 from keeperbook.jobs import rewards as jobs
+from keeperbook.jobs.gaps import GAP_KEY, refresh_gaps
 from keeperbook.plans import gaps, listing, profiles, replies, rewards, views
 from keeperbook.plans.rewards import KEEPER_SECONDS
 from keeperbook.plans.transactions import HISTORY_COLUMNS, through
 from keeperbook.plans.windows import parse_delivery
-from keeperbook.queries.common import LAST_CLOSED_DAY, history_in, rates_in, rewards_in, totals_in
-from keeperbook.session import materialize, run_together
+from keeperbook.queries.common import (
+    LAST_CLOSED_DAY,
+    history_in,
+    rates_in,
+    rewards_in,
+    store_of,
+    totals_in,
+)
+from keeperbook.session import run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources.inputs import Inputs
 
 BUSIEST_WALLET = "KeepR7uXw3nYb5QmZt8cVd2FgHs4JpLa6Ne9TyCo1Bxk"
 
+RATE_CORRECTIONS = (
+    upkeep.Correction(date(2022, 5, 11), 46_000.0, 20_000.0),
+    upkeep.Correction(date(2022, 5, 17), 49_000.0, 19_500.0),
+    upkeep.Correction(date(2022, 5, 26), 48_500.0, 19_000.0),
+)
+
 
 def _store_with_rewards(spark: SparkSession, data_dir: str, last: date) -> Store:
     """A new store with the daily rewards through a date."""
@@ -34,11 +49,31 @@ def _store_with_snapshots(spark: SparkSession, data_dir: str, as_of: date) -> St
     return store
 
 
+def _add_with_gaps(store: Store, rows: DataFrame) -> DataFrame:
+    """Add rows to the store's transactions and its gap table; return the changed gaps."""
+    store.transactions.insert_new(rows)
+    return refresh_gaps(store)
+
+
 def txn_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keeper transaction with the seconds since the previous one of its type."""
     return gaps.time_lags(history_in(spark, data_dir))
 
 
+def gap_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history's gaps, refresh them for the fetched rows, and mark what that changed."""
+    store = Store.scratch(spark)
+    delivery, _ = run_together(
+        spark,
+        lambda: parse_delivery(Inputs(spark, data_dir).api_responses()),
+        lambda: _add_with_gaps(store, history_in(spark, data_dir)),
+    )
+    changes = _add_with_gaps(store, delivery.rows)
+    table = store.gaps.read()
+    marked = table.join(changes, list(GAP_KEY), "left").fillna({"change_kind": "unchanged"})
+    return marked.select(*table.columns, "change_kind")
+
+
 def time_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keeper's credited seconds and share of time per date and class."""
     return rewards.time_shares(history_in(spark, data_dir))
@@ -92,11 +127,38 @@ def close_day(spark: SparkSession, data_dir: str, run_date: date = LAST_CLOSED_D
     """Close a date on top of the published days before it, and return each keeper's outcome."""
     eve = run_date - timedelta(days=1)
     store = _store_with_rewards(spark, data_dir, eve)
-    jobs.publish_totals(store, eve)
-    jobs.close_day(store, history_in(spark, data_dir), rates_in(spark, data_dir), run_date)
+    history, rates = history_in(spark, data_dir), rates_in(spark, data_dir)
+    jobs.close_dates(store, history, rates, [], also_total=[eve])
+    jobs.close_day(store, history, rates, run_date)
     return lookups.closing_statement(store, run_date)
 
 
+def _pay_closed_dates(store: Store, data_dir: str) -> list[date]:
+    """Publish the rewards of the dates that the folder's listing shows as closed; return those."""
+    inputs = Inputs(store.spark, data_dir)
+    closed, history = listing.closed_dates(inputs.stored_objects()), history_in(store.spark, data_dir)
+    jobs.backfill_daily_rewards(store, history, inputs.reward_rates(), only=closed)
+    progress.record_paid(store, closed)
+    return closed
+
+
+def catch_up_and_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog and close the dates that this ends; return each keeper's outcome."""
+    store, inputs = store_of(spark, data_dir), Inputs(spark, data_dir)
+    _pay_closed_dates(store, data_dir)
+    closed = upkeep.catch_up_and_close(store, inputs.api_responses(), inputs.reward_rates())
+    return lookups.statement_of(store, closed.dates)
+
+
+def rate_correction(
+    spark: SparkSession, data_dir: str, corrections: Sequence[upkeep.Correction] = RATE_CORRECTIONS
+) -> DataFrame:
+    """Publish rewards and totals, correct some dates' rates, and compare the totals since then."""
+    store = Store.scratch(spark)
+    jobs.backfill_totals(store, _pay_closed_dates(store, data_dir))
+    return upkeep.correct_rates(store, history_in(spark, data_dir), corrections)
+
+
 def rewards_from_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay the closed dates of the raw feed, and return each keeper's published total."""
     store, inputs = Store.scratch(spark), Inputs(spark, data_dir)
@@ -159,12 +221,14 @@ def wallet_lookup(
 
 
 def sql_views(spark: SparkSession, data_dir: str, as_of: date = date(2022, 5, 31)) -> DataFrame:
-    """Register the gap and reward views, and summarise each keeper in parameterised SQL."""
-    history = history_in(spark, data_dir)
-    leaders = materialize(gaps.leader_gaps(history))
-    earned = rewards.reward_rows(rewards.credited_time(history, leaders), rates_in(spark, data_dir))
-    views.register_views(gaps.time_lags(history, leaders), earned)
-    return views.keeper_summary(spark, as_of)
+    """Publish gaps and rewards by date, and summarise each keeper in parameterised SQL."""
+    store, history = Store.scratch(spark), history_in(spark, data_dir)
+    run_together(
+        spark,
+        lambda: _add_with_gaps(store, history),
+        lambda: jobs.backfill_daily_rewards(store, history, rates_in(spark, data_dir)),
+    )
+    return lookups.run_sql(store, views.KEEPER_SUMMARY_SQL, as_of)
 
 
 def keepers_by_transactions(

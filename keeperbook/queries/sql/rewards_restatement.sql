@@ -1,28 +1,9 @@
--- uses: transactions_merge, closed_rewards, pools
-WITH gaps AS (
-    SELECT keeper_address, date_time::DATE AS reward_date,
-           if(instruction_type = 'ConsumeEvents', 'ConsumeEvents', 'OtherEvents') AS class,
-           date_diff('second', lag(date_time) OVER (
-               PARTITION BY instruction_type
-               ORDER BY date_time, block_height, transaction_id, keeper_address
-           ), date_time) AS gap
-    FROM (
-        SELECT *, strptime(block_timestamp_iso8601, '%Y-%m-%dT%H:%M:%SZ') AS date_time
-        FROM transactions_merge
-    )
-), revised AS (
-    SELECT keeper_address, reward_date, class AS instruction_type,
-           sum(coalesce(gap, 0))::BIGINT AS new_seconds,
-           sum(sum(coalesce(gap, 0))) OVER (PARTITION BY reward_date, class) AS new_total
-    FROM gaps
-    WHERE reward_date <= DATE '2022-06-12'
-    GROUP BY keeper_address, reward_date, class
-)
+-- uses: merged_seconds, closed_rewards, pools
 SELECT reward_date, keeper_address, instruction_type,
        if(credited IS NULL, 'inserted', 'updated') AS change_kind, credited AS old_seconds,
        new_seconds, daily_keeper_reward AS old_reward,
        new_seconds / nullif(new_total, 0) * pool AS new_reward
-FROM revised
+FROM merged_seconds
 JOIN pools USING (reward_date, instruction_type)
 LEFT JOIN closed_rewards USING (reward_date, keeper_address, instruction_type)
 WHERE credited IS NULL OR credited <> new_seconds OR total_time_overall <> new_total

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keeperbook.jobs.rewards import publish_profiles
 from keeperbook.plans.transactions import TRANSACTION_COLUMNS
-from keeperbook.queries.common import LAST_CLOSED_DAY, rates_in, totals_in
+from keeperbook.queries.common import LAST_CLOSED_DAY, history_in, rates_in, totals_in
 from keeperbook.session import run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources.inputs import Inputs
@@ -25,7 +26,7 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after all responses have streamed in."""
     store = Store.scratch(spark)
-    responses = replay(Inputs(spark, data_dir).api_responses(spread=False), "fetched_at")
+    responses = replay(Inputs(spark, data_dir).api_responses(), "fetched_at")
     ingest.follow_responses(store, responses).awaitTermination()
     return store.transactions.read().select(*TRANSACTION_COLUMNS)
 
@@ -86,6 +87,20 @@ def stream_wallet_replies(
     return store.outbox.read().drop("sent_date")
 
 
+def stream_stats_replies(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_CLOSED_DAY
+) -> DataFrame:
+    """The outbox after all ``$stats`` commands have been answered from the published profiles."""
+    store, history = Store.scratch(spark), history_in(spark, data_dir)
+    messages, _ = run_together(
+        spark,
+        lambda: replay(Inputs(spark, data_dir).chat_messages(), "sent_at"),
+        lambda: publish_profiles(store, history, as_of, rates_in(spark, data_dir)),
+    )
+    rewards.follow_stats_commands(store, messages).awaitTermination()
+    return store.stats_outbox.read().drop("sent_date")
+
+
 def stream_keeper_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keeper's exact transaction counts and fees."""
     store = Store.scratch(spark)

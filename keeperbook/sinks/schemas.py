@@ -1,12 +1,26 @@
 """The declared schemas of everything that is published."""
 
-from keeperbook.sources.schemas import API_RESPONSES, TRANSACTION
+from keeperbook.plans.tallies import REWARD_MEASURES
+from keeperbook.sources.schemas import API_RESPONSES, TOKEN_TRANSFERS, TRANSACTION
 
 _WINDOW = "window_start timestamp, window_end timestamp"
 
 RAW_WINDOWS = f"{_WINDOW}, {TRANSACTION}, window_date date, window_id string"
 
-TRANSACTIONS = f"{TRANSACTION}, block_second bigint, activity_date date"
+HISTORY = f"{TRANSACTION}, block_second bigint, activity_date date"
+
+# from_window is true for a row that a raw window file supplied before any other load did.
+TRANSACTIONS = f"{HISTORY}, from_window boolean"
+
+HELD_WINDOWS = f"""
+    {API_RESPONSES}, verdict string, window_date date, window_id string, is_first boolean,
+    work struct<{TRANSACTION}>
+"""
+
+GAPS = """
+    gap_date date, keeper_address string, instruction_type string, transaction_id string,
+    block_height bigint, date_time timestamp, seconds_since_last_txn bigint
+"""
 
 DAILY_TRANSACTIONS = f"window_date date, {TRANSACTION}"
 
@@ -29,6 +43,15 @@ DAILY_REWARDS = """
 
 TOTAL_REWARDS = "as_of_date date, keeper_address string, total_keeper_reward double"
 
+CLOSED_DATES = "reward_date date"
+
+RESTATEMENTS = """
+    reward_date date, keeper_address string, instruction_type string, change_kind string,
+    old_seconds bigint, new_seconds bigint, old_reward double, new_reward double
+"""
+
+UNCOUNTED_TRANSFERS = f"{TOKEN_TRANSFERS}, reason string"
+
 _TRANSACTION_COUNTS = """
     total_transactions_confirmed bigint, cache_perp_markets_txns bigint, cache_prices_txns bigint,
     cache_root_banks_txns bigint, update_root_bank_txns bigint, update_funding_txns bigint,
@@ -46,12 +69,31 @@ PROFILES = f"""
     {_TRANSACTION_COUNTS}
 """
 
+_REWARD_TALLIES = ", ".join(
+    f"sum_{name} double, days_{name} bigint, best_{name} double, worst_{name} double"
+    for name in REWARD_MEASURES
+)
+
+TALLIES = f"""
+    as_of_date date, keeper_address string, first_keeper_day date, number_of_days_keeping bigint,
+    total_keeper_reward double, {_REWARD_TALLIES}, {_TRANSACTION_COUNTS}
+"""
+
+SEEN_TRANSACTIONS = "keeper_address string, transaction_id string, types int"
+
+SEEN_ROWS = """
+    keeper_address string, transaction_id string, block_second bigint, block_height bigint,
+    instruction_type string
+"""
+
 ACTIVITY_SKETCHES = """
     activity_date date, instruction_type string, keepers binary, transactions binary
 """
 
 DAY_ENDS = "instruction_type string, activity_date date, block_second bigint"
 
+GAP_SOURCES = f"{DAY_ENDS}, digest string"
+
 LIVE_COUNTS = f"keeper_address string, {_TRANSACTION_COUNTS}, last_seen timestamp"
 
 WINDOW_COUNTS = """
@@ -84,3 +126,8 @@ OUTBOX = """
     message_id bigint, channel_id bigint, keeper_address string, found boolean, reply string,
     sent_date date
 """
+
+STATS_OUTBOX = """
+    message_id bigint, channel_id bigint, keeper_address string, found boolean,
+    report_values string, reply string, sent_date date
+"""

@@ -1,11 +1,13 @@
 """Datasets that are replaced as a whole while others read them."""
 
 import logging
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keeperbook.session import no_rows
 from keeperbook.sources import files
@@ -14,6 +16,7 @@ log = logging.getLogger(__name__)
 
 _SLOTS = 3
 _MARKER = "_published-"
+_BUCKETS = "_buckets-"
 
 
 class Version(NamedTuple):
@@ -29,13 +32,15 @@ class Snapshot:
 
     Versions take turns in three folders and count only once their marker file exists. A failed
     publication therefore leaves the current version in place, and a reader of the version before
-    is not disturbed.
+    is not disturbed. An ``indexed`` snapshot has a folder for each hash bucket of its one text key,
+    as many as there are shuffle partitions, and ``find`` opens only one of them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    indexed: bool = False
 
     def _slot(self, number: int) -> str:
         return f"{self.path}/slot-{number % _SLOTS}"
@@ -51,26 +56,47 @@ class Snapshot:
         version = self.version()
         return version.stamp if version else None
 
+    def _rows(self, folder: str | None) -> DataFrame:
+        empty = no_rows(self.spark, self.schema)
+        if folder is None:
+            return empty
+        return self.spark.read.schema(self.schema).parquet(folder).select(*empty.columns)
+
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first publication."""
         version = self.version()
-        if version is None:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._slot(version.number))
+        return self._rows(version and self._slot(version.number))
+
+    def find(self, value: str) -> DataFrame:
+        """The current rows with that key, from the one folder of an indexed snapshot that has it."""
+        version, folder = self.version(), None
+        if version:
+            slot = self._slot(version.number)
+            (marker,) = files.matching(self.spark, f"{slot}/{_BUCKETS}*")
+            bucket = zlib.crc32(value.encode()) % int(marker.rpartition(_BUCKETS)[2])
+            folder = next(iter(files.matching(self.spark, f"{slot}/bucket={bucket}")), None)
+        return self._rows(folder).where(F.col(self.key[0]) == value)
+
+    def _write(self, rows: DataFrame, slot: str) -> None:
+        if not self.indexed:
+            arranged = rows.hint("rebalance", *self.key).sortWithinPartitions(*self.key)
+            arranged.write.parquet(slot, mode="overwrite")
+            return
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        placed = rows.withColumn("bucket", F.crc32(self.key[0]) % buckets).repartition("bucket")
+        arranged = placed.sortWithinPartitions("bucket", *self.key)
+        writer = arranged.write.option("partitionOverwriteMode", "static").partitionBy("bucket")
+        writer.parquet(slot, mode="overwrite")
+        files.create_empty(self.spark, f"{slot}/{_BUCKETS}{buckets}")
 
     def publish(self, rows: DataFrame, stamp: str = "") -> bool:
-        """Make ``rows`` current, unless the current stamp sorts after ``stamp``; say which it was.
-
-        Files are sorted by key, so a lookup of one key skips most row groups.
-        """
+        """Make ``rows`` current, unless the current stamp sorts after ``stamp``; say which."""
         current = self.version() or Version(0, "")
         if stamp < current.stamp:
             log.warning("%s stays at %s, which is newer than %s.", self.path, current.stamp, stamp)
             return False
         slot = self._slot(current.number + 1)
-        columns = no_rows(self.spark, self.schema).columns
-        arranged = rows.selectExpr(*columns).hint("rebalance", *self.key)
-        arranged.sortWithinPartitions(*self.key).write.parquet(slot, mode="overwrite")
+        self._write(rows.selectExpr(*no_rows(self.spark, self.schema).columns), slot)
         files.create_empty(self.spark, f"{slot}/{_MARKER}{current.number + 1}-{stamp}")
         return True
 
@@ -78,3 +104,49 @@ class Snapshot:
         """Publish a version in which ``rows`` take the place of the rows with their keys."""
         kept = self.read().join(rows, list(self.key), "left_anti")
         return self.publish(kept.unionByName(rows.select(*kept.columns)), stamp)
+
+
+@dataclass(frozen=True)
+class GrowingSnapshot:
+    """A snapshot that is updated by small stamped deltas, so that a write costs what it changes.
+
+    ``fold`` merges the rows of each key; readers see the base and the deltas folded together. After
+    ``most_deltas`` deltas, the next write compacts them into a new base.
+    """
+
+    base: Snapshot
+    fold: Callable[[DataFrame], DataFrame]
+    most_deltas: int = 16
+
+    def _bank(self) -> tuple[str, str]:
+        """The base's stamp, and the start of its deltas' paths, which take turns like its slots."""
+        version = self.base.version() or Version(0, "")
+        return version.stamp, f"{self.base.path}/delta-{version.number % _SLOTS}"
+
+    def _deltas(self) -> dict[str, str]:
+        """The folders of the deltas that the base does not hold yet, by stamp."""
+        folded, bank = self._bank()
+        markers = files.matching(self.base.spark, f"{bank}-*/{_MARKER}*")
+        parts = (marker.rpartition(f"/{_MARKER}") for marker in markers)
+        return {stamp: folder for folder, _, stamp in parts if stamp > folded}
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        rows = self.base.read()
+        if deltas := self._deltas():
+            reader = self.base.spark.read.schema(self.base.schema)
+            return self.fold(rows.union(reader.parquet(*deltas.values()))).select(*rows.columns)
+        return rows
+
+    def add(self, rows: DataFrame, stamp: str) -> None:
+        """Merge ``rows`` in, unless this stamp or a later one has been added already."""
+        (folded, bank), deltas = self._bank(), self._deltas()
+        if stamp <= max([folded, *deltas]):
+            return
+        rows = rows.select(*no_rows(self.base.spark, self.base.schema).columns)
+        if len(deltas) >= self.most_deltas:
+            self.base.publish(self.fold(self.read().union(rows)), stamp)
+        else:
+            folder = f"{bank}-{len(deltas)}"
+            rows.write.parquet(folder, mode="overwrite")
+            files.create_empty(self.base.spark, f"{folder}/{_MARKER}{stamp}")

@@ -1,13 +1,16 @@
 """The layout of everything that the jobs publish."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from keeperbook.plans.tallies import TRANSACTION_KEY, merge_tallies
 from keeperbook.plans.transactions import TRANSACTION_COLUMNS
 from keeperbook.plans.windows import WINDOW_COLUMNS
 from keeperbook.session import configure, new_folder
 from keeperbook.sinks import schemas
-from keeperbook.sinks.snapshots import Snapshot
+from keeperbook.sinks.ledgers import KeyLedger
+from keeperbook.sinks.snapshots import GrowingSnapshot, Snapshot
 from keeperbook.sinks.tables import DatedTable
+from keeperbook.sources.schemas import REWARD_RATES, STORED_OBJECTS
 
 
 class Store:
@@ -31,6 +34,10 @@ class Store:
             "activity_date",
             sort_column="block_second",
             key=TRANSACTION_COLUMNS,
+            optional=["from_window"],
+        )
+        self.confirmed_rows = self._table(
+            "confirmed_rows", schemas.HISTORY, "activity_date", key=TRANSACTION_COLUMNS
         )
         self.daily_transactions = self._table(
             "daily_transactions", schemas.DAILY_TRANSACTIONS, "window_date"
@@ -48,8 +55,12 @@ class Store:
             "quarantined_transactions", schemas.QUARANTINED_TRANSACTIONS, "source_file"
         )
         self.manifest = self._snapshot("manifest", schemas.MANIFEST, *WINDOW_COLUMNS)
+        self.held_windows = self._snapshot("held_windows", schemas.HELD_WINDOWS, "window_start")
+        self.listing = self._snapshot("listing", STORED_OBJECTS, "object_name")
 
         # Rewards.
+        self.gaps = self._table("gaps", schemas.GAPS, "gap_date")
+        self.gap_sources = self._snapshot("gap_sources", schemas.GAP_SOURCES, "activity_date")
         self.daily_rewards = self._table(
             "daily_rewards", schemas.DAILY_REWARDS, "reward_date", month_column="month"
         )
@@ -57,17 +68,30 @@ class Store:
             "total_rewards", schemas.TOTAL_REWARDS, "as_of_date", month_column="month"
         )
         self.current_totals = self._snapshot(
-            "current_totals", schemas.TOTAL_REWARDS, "keeper_address"
+            "current_totals", schemas.TOTAL_REWARDS, "keeper_address", indexed=True
         )
         self.current_profiles = self._snapshot(
-            "current_profiles", schemas.PROFILES, "keeper_address"
+            "current_profiles", schemas.PROFILES, "keeper_address", indexed=True
         )
         self.activity_sketches = self._table(
             "activity_sketches", schemas.ACTIVITY_SKETCHES, "activity_date"
         )
+        self.closed_dates = self._snapshot("closed_dates", schemas.CLOSED_DATES, "reward_date")
+        self.rate_corrections = self._snapshot("rate_corrections", REWARD_RATES, "reward_date")
+        self.restatements = self._table("restatements", schemas.RESTATEMENTS, "reward_date")
+        self.uncounted_transfers = self._snapshot(
+            "uncounted_transfers", schemas.UNCOUNTED_TRANSFERS, "transfer_id"
+        )
+
+        # What each close hands on to the next.
+        self.tallies = self._table("carried/tallies", schemas.TALLIES, "as_of_date")
+        self.last_runs = self._table(
+            "carried/last_runs", f"{schemas.DAY_ENDS}, as_of_date date", "as_of_date"
+        )
+        self.counted = self._ledger("carried/counted", schemas.SEEN_TRANSACTIONS)
 
         # Streams.
-        self.reward_basis = self._table("live/reward_basis", schemas.TRANSACTIONS, "activity_date")
+        self.reward_basis = self._table("live/reward_basis", schemas.HISTORY, "activity_date")
         self.day_ends = self._snapshot(
             "live/day_ends", schemas.DAY_ENDS, "instruction_type", "activity_date"
         )
@@ -75,14 +99,27 @@ class Store:
             "live/provisional_rewards", schemas.DAILY_REWARDS, "reward_date"
         )
         self.attempts = self._table(
-            "live/attempts", schemas.ATTEMPTS, "activity_date", sort_column="minute"
+            "live/attempts",
+            schemas.ATTEMPTS,
+            "activity_date",
+            sort_column="minute",
+            key=(*TRANSACTION_KEY, "instruction_type", "block_second", "success"),
         )
         self.retry_log = self._table("live/retry_log", schemas.RETRIES, "activity_date")
         self.outbox = self._table(
             "live/outbox", schemas.OUTBOX, "sent_date", sort_column="message_id", key=["message_id"]
         )
-        self.keeper_counts = self._snapshot(
-            "live/keeper_counts", schemas.LIVE_COUNTS, "keeper_address"
+        self.stats_outbox = self._table(
+            "live/stats_outbox",
+            schemas.STATS_OUTBOX,
+            "sent_date",
+            sort_column="message_id",
+            key=["message_id"],
+        )
+        self.live_counted = self._ledger("live/counted", schemas.SEEN_TRANSACTIONS)
+        self.keeper_counts = GrowingSnapshot(
+            self._snapshot("live/keeper_counts", schemas.LIVE_COUNTS, "keeper_address"),
+            merge_tallies,
         )
         self.window_counts = self._snapshot(
             "live/window_counts", schemas.WINDOW_COUNTS, "window_start", "instruction_type"
@@ -91,15 +128,10 @@ class Store:
             "live/stall_alerts", schemas.STALL_ALERTS, "instruction_type", "silent_since"
         )
         self.sessions = self._table("live/sessions", schemas.SESSIONS, "end_date")
-        self.session_revision = self._snapshot(
-            "live/session_revision", schemas.SESSIONS, "keeper_address", "session_start"
-        )
-        self.spread_transactions = self._snapshot(
-            "live/spread_transactions",
-            schemas.SPREAD_TRANSACTIONS,
-            "keeper_address",
-            "transaction_id",
-            "slot",
+        self.session_rows = self._ledger("live/session_rows", schemas.SEEN_ROWS)
+        self.spread_transactions = GrowingSnapshot(
+            self._snapshot("live/spread_transactions", schemas.SPREAD_TRANSACTIONS, "slot"),
+            lambda rows: rows.distinct(),
         )
 
     @classmethod
@@ -107,10 +139,10 @@ class Store:
         """An empty store in the cluster's shared folder, for a run that leaves others untouched."""
         return cls(spark, new_folder(spark, "store"))
 
-    def datasets(self) -> dict[str, DatedTable | Snapshot]:
-        """All tables and snapshots by name."""
-        members = vars(self).items()
-        return {name: part for name, part in members if isinstance(part, DatedTable | Snapshot)}
+    def datasets(self) -> dict[str, DataFrame]:
+        """The rows of all tables and snapshots by name."""
+        kinds = DatedTable | Snapshot | GrowingSnapshot
+        return {name: part.read() for name, part in vars(self).items() if isinstance(part, kinds)}
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the named stream keeps its progress and state."""
@@ -119,5 +151,8 @@ class Store:
     def _table(self, name: str, schema: str, date_column: str, **layout) -> DatedTable:
         return DatedTable(self.spark, f"{self.root}/{name}", schema, date_column, **layout)
 
-    def _snapshot(self, name: str, schema: str, *key: str) -> Snapshot:
-        return Snapshot(self.spark, f"{self.root}/{name}", schema, key)
+    def _snapshot(self, name: str, schema: str, *key: str, indexed: bool = False) -> Snapshot:
+        return Snapshot(self.spark, f"{self.root}/{name}", schema, key, indexed)
+
+    def _ledger(self, name: str, schema: str) -> KeyLedger:
+        return KeyLedger(self.spark, f"{self.root}/{name}", schema, TRANSACTION_KEY)

@@ -9,8 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import month_of
+from keeperbook.functions.times import date_array, month_of
 from keeperbook.session import no_rows
+from keeperbook.sinks.snapshots import Snapshot
 from keeperbook.sources import files
 
 # The 8-byte hashes of up to this many rows are broadcast.
@@ -23,8 +24,9 @@ class DatedTable:
 
     ``month_column`` groups the date folders by month and ``part_column`` divides them further.
     Files are sorted by ``sort_column``, which lets readers of a short period skip most of a date.
-    No operation rewrites a folder from its own content, so a failed run never costs stored rows
-    that running it again would not bring back.
+    ``optional`` columns are null where a writer lacks them. A folder is rewritten from its own
+    content only through a staged copy, so a failed run never costs stored rows that running it
+    again would not bring back.
     """
 
     spark: SparkSession
@@ -35,6 +37,7 @@ class DatedTable:
     month_column: str | None = None
     part_column: str | None = None
     sort_column: str | None = None
+    optional: Sequence[str] = ()
 
     @cached_property
     def _columns(self) -> list[str]:
@@ -55,11 +58,16 @@ class DatedTable:
     def _is_new(self) -> bool:
         return not files.exists(self.spark, self.path)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        lacking = [name for name in self.optional if name not in rows.columns]
+        nulls = {name: F.lit(None).cast(self._empty().schema[name].dataType) for name in lacking}
+        return rows.withColumns(nulls).selectExpr(*self._columns)
+
     def _writer(self, rows: DataFrame, single_files: bool = False) -> DataFrameWriter:
         # Rebalancing gathers each folder's rows, but splits what is too much for one task.
         partitions = self._partition_columns
         order = [*partitions, self.sort_column] if self.sort_column else partitions
-        rows = rows.selectExpr(*self._columns)
+        rows = self._conformed(rows)
         if self.month_column:
             rows = rows.withColumn(self.month_column, month_of(F.col(self.date_column)))
         return (
@@ -73,6 +81,14 @@ class DatedTable:
         folders = files.matching(self.spark, self._folder("*"))
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
+    def mark(self, day: date, name: str) -> None:
+        """Leave a mark on a date, which lasts until its rows are next replaced."""
+        files.create_empty(self.spark, f"{self._folder(day)}/_{name}")
+
+    def is_marked(self, day: date, name: str) -> bool:
+        """Whether the date bears that mark."""
+        return files.exists(self.spark, f"{self._folder(day)}/_{name}")
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of ``dates``; the folders of other dates are not even listed."""
         wanted = [self.path] if dates is None else map(self._folder, sorted(set(dates)))
@@ -89,6 +105,7 @@ class DatedTable:
         may get fewer: if ``rows`` are few enough, their hashes sieve the table as it is scanned, so
         that a small batch with one late row does not shuffle days of data.
         """
+        self.finish_rewrite()
         if self._is_new():
             return self._empty()
         bounded = self.part_column or self.sort_column or self.date_column
@@ -103,6 +120,7 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows``, whether or not they are already there."""
+        self.finish_rewrite()
         # Hadoop commits all finished tasks it finds under the attempt's number, which is otherwise
         # always 0. A number of its own keeps this write from adopting those of a killed one.
         attempt = 1 + secrets.randbelow(2**30)
@@ -115,7 +133,7 @@ class DatedTable:
         A caller that has already called ``near`` passes the result as ``stored``.
         """
         stored = self.near(rows, self.key) if stored is None else stored
-        candidates = rows.selectExpr(*self._columns).distinct()
+        candidates = self._conformed(rows).distinct()
         self.append(candidates.join(stored, list(self.key), "left_anti"))
 
     def replace(
@@ -126,15 +144,48 @@ class DatedTable:
         ``scope`` lists folders, as ``(date,)`` or ``(date, part)``, that end up empty if they get
         no rows. ``single_files`` gives each folder one file; the caller vouches that it fits.
         """
-        folders = [] if self._is_new() else [self._folder(*values) for values in scope]
-        old_files = {folder: files.matching(self.spark, f"{folder}/part-*") for folder in folders}
+        scope = [] if self._is_new() else list(scope)
+        wanted = {self._folder(*values).removeprefix(self.path) for values in scope}
+        old_files = {}
+        for path in self.read({values[0] for values in scope}).inputFiles():
+            *levels, name = path.split("/")[-len(self._partition_columns) - 1 :]
+            if (folder := "/".join(["", *levels])) in wanted:
+                old_files[self.path + folder] = name
         writer = self._writer(rows, single_files).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
         # Spark passes over a folder that gets no rows, which shows in its old files surviving.
-        for folder, paths in old_files.items():
-            if paths and files.exists(self.spark, paths[0]):
+        for folder, name in old_files.items():
+            if files.exists(self.spark, f"{folder}/{name}"):
                 self._empty().drop(*self._partition_columns).write.parquet(folder, mode="overwrite")
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``dates``, also of those it has no rows for."""
         self.replace(rows, [(day,) for day in dates])
+
+    @property
+    def _staged(self) -> Snapshot:
+        schema = f"{self.schema}, is_row boolean"
+        return Snapshot(self.spark, f"{self.path}-staged", schema, [self.date_column])
+
+    def rewrite(self, rows: DataFrame, dates: Collection[date], stamp: str = "") -> None:
+        """``replace_dates`` with rows that come from those very dates.
+
+        They are staged first. If the run stops after that, the next write finishes the job.
+        """
+        scope = self.spark.range(1).select(F.explode(date_array(dates)).alias(self.date_column))
+        content = self._conformed(rows).withColumn("is_row", F.lit(True))
+        self._staged.publish(content.unionByName(scope, allowMissingColumns=True), stamp)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> str | None:
+        """Apply the latest ``rewrite`` if that is still to do, and return its stamp."""
+        version = self._staged.version()
+        if version is None:
+            return None
+        done = f"{self._staged.path}/applied/{version.number}"
+        if not files.exists(self.spark, done):
+            staged = self._staged.read()
+            scope = staged.where("is_row IS NULL").select(self.date_column).collect()
+            self.replace(staged.where("is_row"), scope)
+            files.create_empty(self.spark, done)
+        return version.stamp

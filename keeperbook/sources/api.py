@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 from keeperbook.config import WINDOW_SECONDS
 from keeperbook.functions.times import epoch_second
 from keeperbook.session import materialize
-from keeperbook.sources.instructions import ACCEPTED, validate
+from keeperbook.sources.instructions import ACCEPTED, validate, without_accepted_bodies
 from keeperbook.sources.schemas import API_RESPONSES
 
 
 @dataclass(frozen=True)
 class WindowRange:
-    """The consecutive windows of ``seconds`` each that start in ``[start, end)``."""
+    """The consecutive windows of ``seconds`` each that start in ``[start, end)``.
+
+    ``in_hand`` has the starts, as epoch seconds, of those that need not be fetched.
+    """
 
     start: datetime
     end: datetime
     seconds: int = WINDOW_SECONDS
+    in_hand: frozenset[int] = frozenset()
 
     def __post_init__(self) -> None:
         if self.seconds <= 0 or epoch_second(self.end) < epoch_second(self.start):
@@ -41,8 +45,9 @@ class WindowRange:
         return range(epoch_second(self.start), epoch_second(self.end), self.seconds)
 
     def windows(self, spark: SparkSession) -> DataFrame:
-        """One row per window, with ``window_start`` and ``window_end``."""
-        return spark.range(self.starts.start, self.starts.stop, self.seconds).select(
+        """One row per window to fetch, with ``window_start`` and ``window_end``."""
+        starts = spark.range(self.starts.start, self.starts.stop, self.seconds)
+        return starts.where(~F.col("id").isin(*self.in_hand)).select(
             F.timestamp_seconds("id").alias("window_start"),
             F.timestamp_seconds(F.col("id") + self.seconds).alias("window_end"),
         )
@@ -69,13 +74,19 @@ class RetryPolicy:
         return self.pause_step_seconds * max(attempt - 2, 0)
 
 
-# A fetcher returns the answers to a range's requests, with the columns of landed responses.
+# A fetcher returns the answers to a range's requests, with the columns of landed responses. One
+# that follows the retry policy itself returns the columns of ``fetch_range``.
 Fetcher = Callable[[WindowRange, RetryPolicy], DataFrame]
 
 # One API call: (window start, window end, share of the window) to (HTTP status, body).
 ApiCall = Callable[[datetime, datetime, int], tuple[int | None, str | None]]
 
 
+def _judged(responses: DataFrame) -> DataFrame:
+    validated = without_accepted_bodies(validate(responses, "variant"))
+    return validated.withColumn("instruction_count", F.array_size("instructions"))
+
+
 def replaying_fetcher(landed: DataFrame) -> Fetcher:
     """A fetcher that answers from responses landed earlier, and so never has to wait."""
 
@@ -137,9 +148,10 @@ def calling_fetcher(
                 F.unix_seconds("window_start").alias("start_second"),
                 F.unix_seconds("window_end").alias("end_second"),
             ).repartition(spark.sparkContext.defaultParallelism, "request_id")
-            passes.append(materialize(validate(requests.mapInPandas(answer, API_RESPONSES))))
+            answers = _judged(requests.mapInPandas(answer, API_RESPONSES))
+            passes.append(materialize(answers.withColumn("attempt", F.lit(len(passes) + 1))))
             pending = passes[-1].where(F.col("verdict") != ACCEPTED)
-        return reduce(DataFrame.unionByName, passes).drop("verdict", "instructions")
+        return reduce(DataFrame.unionByName, passes)
 
     return fetch
 
@@ -151,18 +163,21 @@ def fetch_range(
 
     Each attempt is validated by itself. A request ends with its first accepted attempt or when
     the policy gives up, whatever happens to other requests. The responses gain ``attempt``
-    (from 1), ``verdict`` and ``instruction_count``.
+    (from 1), ``verdict`` and ``instruction_count``. An accepted one carries its parsed content in
+    place of its body, so that nothing is parsed twice.
     """
+    responses = fetcher(span, policy)
+    if "attempt" in responses.columns:
+        return responses
     in_turn = Window.partitionBy("window_start", "request_id").orderBy("fetched_at", "response_id")
     earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        validate(fetcher(span, policy))
-        .withColumn("instruction_count", F.array_size("instructions"))
+        _judged(responses)
         .withColumn("attempt", F.row_number().over(in_turn))
         .where(F.col("attempt") <= policy.attempts)
         .withColumn("accepted_before", F.count("instruction_count").over(earlier))
         .where(F.col("accepted_before") == 0)
-        .drop("instructions", "accepted_before")
+        .drop("accepted_before")
     )
 
 

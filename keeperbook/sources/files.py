@@ -3,7 +3,13 @@
 They go through Hadoop, so they work on every path that Spark can read.
 """
 
-from pyspark.sql import SparkSession
+import hashlib
+import re
+from collections import defaultdict
+from datetime import date
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,10 +29,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def digests_by_date(table: DataFrame, date_column: str) -> dict[date, str]:
+    """For each date folder behind ``table``, a digest that changes with its files. None is opened.
+
+    Every write gives its files new names. Files outside such folders could be of any date and be
+    replaced in place, so they count for ``date.min``, with their size and time.
+    """
+    names = defaultdict(list)
+    for path in sorted(table.inputFiles()):
+        if dated := re.search(rf"/{date_column}=([0-9-]+)/(.*)", path):
+            names[date.fromisoformat(dated[1])].append(dated[2])
+        else:
+            file_system, location = _locate(table.sparkSession, unquote(path))
+            status = file_system.getFileStatus(location)
+            names[date.min].append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return {day: hashlib.sha256("\n".join(own).encode()).hexdigest() for day, own in names.items()}
 
 
 def sizes(spark: SparkSession, folder: str) -> dict[str, int]:

@@ -1,14 +1,9 @@
 """The input tables of one data folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from keeperbook.session import configure
-from keeperbook.sources import files, schemas
-
-# Spark does not cut files into smaller pieces than this by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+from keeperbook.sources import schemas
 
 
 class Inputs:
@@ -18,31 +13,20 @@ class Inputs:
         self.spark = configure(spark)
         self.folder = folder
 
-    def _read(self, name: str, schema: str, spread: bool = False) -> DataFrame:
-        """A table; with ``spread``, shared out over the cores if it is too small to be split.
-
-        Text compresses so well that a small file can be a lot of parsing. A larger input is always
-        processed where it is read.
-        """
-        table = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        if spread and len(paths := table.inputFiles()) < cores:
-            size = sum(files.size(self.spark, unquote(path)) for path in paths)
-            if size < cores * _SMALLEST_SPLIT_BYTES:
-                return table.repartition(cores)
-        return table
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def keeper_transactions(self) -> DataFrame:
         """The append-only history left by earlier loads, with its repeats and damaged rows."""
         return self._read("keeper_transactions", schemas.KEEPER_TRANSACTIONS)
 
-    def chain_instructions(self, spread: bool = False) -> DataFrame:
-        """The unfiltered instruction feed. Readers that parse its logs ask for ``spread``."""
-        return self._read("chain_instructions", schemas.CHAIN_INSTRUCTIONS, spread)
+    def chain_instructions(self) -> DataFrame:
+        """The unfiltered instruction feed."""
+        return self._read("chain_instructions", schemas.CHAIN_INSTRUCTIONS)
 
-    def api_responses(self, spread: bool = True) -> DataFrame:
+    def api_responses(self) -> DataFrame:
         """Landed answers of the instruction API, one per attempt."""
-        return self._read("api_responses", schemas.API_RESPONSES, spread)
+        return self._read("api_responses", schemas.API_RESPONSES)
 
     def chat_messages(self) -> DataFrame:
         """Everything the lookup bot has heard."""
@@ -55,3 +39,7 @@ class Inputs:
     def stored_objects(self) -> DataFrame:
         """A listing of the object store."""
         return self._read("stored_objects", schemas.STORED_OBJECTS)
+
+    def token_transfers(self) -> DataFrame:
+        """What the treasury has sent to wallets, and what they have sent back."""
+        return self._read("token_transfers", schemas.TOKEN_TRANSFERS)

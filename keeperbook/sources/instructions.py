@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.functions import json_values
+from keeperbook.sources.outsized import second_opinion
 
 ACCEPTED = "accepted"
 
+# What ``validate`` has read from an accepted body.
+CONTENT_COLUMNS = ("instructions", "long_texts")
+
 
 class Leaf(NamedTuple):
     """One field of an instruction: its type, and its path in a response and in the feed."""
@@ -46,20 +50,33 @@ def flatten_feed(feed: DataFrame, keep: Sequence[str] = ("received_at",)) -> Dat
     return feed.selectExpr(*leaves, *keep)
 
 
+def _reread(element: Column, schema: str) -> Column:
+    problem = F.format_string("Response %s has an instruction too large to read.", "response_id")
+    parsed = F.coalesce(F.try_parse_json(element), F.raise_error(problem))
+    return F.try_variant_get(parsed, "$", schema)
+
+
 def validate(responses: DataFrame, element_schema: str = "struct<>") -> DataFrame:
     """Add each response's ``verdict`` and, if it is accepted, its array of ``instructions``.
 
     The verdict is the first that applies of ``bad_status``, ``not_json`` (not exactly one JSON
     object), ``errors`` (a top-level key of that name, whatever its value), ``no_instructions`` and
-    ``accepted``. Elements are read as ``element_schema``; the default only counts them.
+    ``accepted``. Elements are read as ``element_schema``; the default only counts them. Size never
+    decides a verdict; the strings of an outsized body may come in ``long_texts``. Responses that
+    were already validated with the schema ``variant`` are not parsed again.
     """
     body, document, found = F.col("body"), F.col("_document"), F.col("instructions")
+    if "instructions" in responses.columns:
+        reshaped = F.transform(found, lambda one: F.try_variant_get(one, "$", element_schema))
+        return responses.withColumn("instructions", reshaped)
+
     is_ok = F.col("status_code").eqNullSafe(200)
     parsed = responses.withColumn("_document", F.when(is_ok, json_values.parse_document(body)))
     opened = parsed.withColumns(
         {
             "_is_whole": json_values.is_whole(document, body),
             "_root": json_values.value_at(document, "", "struct<errors: variant>"),
+            "_second": second_opinion(F.when(is_ok & document.isNull(), body)),
             "instructions": json_values.value_at(
                 document, ".data.solana.instructions", f"array<{element_schema} >"
             ),
@@ -72,9 +89,19 @@ def validate(responses: DataFrame, element_schema: str = "struct<>") -> DataFram
         .when(found.isNull(), "no_instructions")
         .otherwise(ACCEPTED)
     )
+    reread = F.transform("_second.elements", lambda one: _reread(one, element_schema))
     return opened.withColumns(
-        {"verdict": verdict, "instructions": F.when(verdict == ACCEPTED, found)}
-    ).drop("_document", "_is_whole", "_root")
+        {
+            "verdict": F.coalesce("_second.verdict", verdict),
+            "instructions": F.when(verdict == ACCEPTED, found).otherwise(reread),
+            "long_texts": F.col("_second.long_texts"),
+        }
+    ).drop("_document", "_is_whole", "_root", "_second")
+
+
+def without_accepted_bodies(validated: DataFrame) -> DataFrame:
+    """Only a rejected body is still needed, for the quarantine."""
+    return validated.withColumn("body", F.when(F.col("verdict") != ACCEPTED, F.col("body")))
 
 
 def _struct_of_variants(paths: Sequence[str]) -> str:
@@ -98,17 +125,18 @@ def unnest(responses: DataFrame, leaves: Sequence[str] = tuple(LEAVES)) -> DataF
     are typed one by one: a mistyped leaf becomes null and harms nothing else.
     """
     schema = _struct_of_variants([LEAVES[name].in_response for name in leaves])
-    validated = validate(responses, schema).withColumn(
-        "body", F.when(F.col("verdict") != ACCEPTED, F.col("body"))
-    )
-    elements = validated.select(
-        "*", F.posexplode_outer("instructions").alias("element_index", "element")
-    )
-    values = {
-        name: json_values.typed(F.col(f"element.{LEAVES[name].in_response}"), LEAVES[name].sql_type)
-        for name in leaves
-    }
-    return elements.withColumns(values).drop("instructions", "element")
+    validated = without_accepted_bodies(validate(responses, schema))
+    paired = F.arrays_zip("instructions", F.coalesce("long_texts", F.array()).alias("long_texts"))
+    elements = validated.select("*", F.posexplode_outer(paired).alias("element_index", "element"))
+
+    def value(leaf: Leaf) -> Column:
+        typed = json_values.typed(F.col(f"element.instructions.{leaf.in_response}"), leaf.sql_type)
+        if leaf.sql_type != "string":
+            return typed
+        return F.coalesce(F.try_element_at("element.long_texts", F.lit(leaf.in_response)), typed)
+
+    values = {name: value(LEAVES[name]) for name in leaves}
+    return elements.withColumns(values).drop(*CONTENT_COLUMNS, "element")
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:

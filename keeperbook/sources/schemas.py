@@ -32,3 +32,8 @@ CHAT_MESSAGES = """
 REWARD_RATES = "reward_date date, consume_events_reward double, other_events_reward double"
 
 STORED_OBJECTS = "object_name string, size_bytes bigint, updated_at timestamp"
+
+TOKEN_TRANSFERS = """
+    transfer_id bigint, signature string, sent_at timestamp, reward_date date,
+    keeper_address string, units bigint, success boolean
+"""

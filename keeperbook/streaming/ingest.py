@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keeperbook.config import TRACKED_PROGRAM
+from keeperbook.jobs.history import add_rows
 from keeperbook.jobs.ingest import load_delivery
 from keeperbook.plans.transactions import keeper_history
 from keeperbook.plans.windows import Delivery, parse_bodies
@@ -33,6 +34,6 @@ def follow_feed(
     """Append each keeper transaction of the feed once, however often and late it is delivered."""
 
     def append(rows: DataFrame, stamp: str) -> None:
-        store.transactions.insert_new(rows)
+        add_rows(store, rows)
 
     return runner.start(store, "feed", keeper_history(flatten_feed(feed), program), append, every)

@@ -1,45 +1,33 @@
 """Exact live transaction counts per keeper.
 
 A repeat may come at any time and under any block time, so being exact means remembering every
-transaction. That memory is Spark's state store, so no batch reads earlier rows. Each writes the
-snapshot anew, grown by what is new in the batch, under a stamp that keeps it from counting twice.
+transaction. That memory is a bucketed table, and the stream itself has no state. A batch writes only
+what its own keepers gained, as a delta under a stamp that keeps it from counting twice.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keeperbook.plans.profiles import TOTAL_COUNT, TYPE_COUNTS, fees
+from keeperbook.plans.profiles import transaction_types
+from keeperbook.plans.tallies import count_new
 from keeperbook.plans.transactions import usable
 from keeperbook.sinks.store import Store
 from keeperbook.streaming import runner
-from keeperbook.streaming.novelty import Novelty
 
 
 def follow_keeper_counts(
     store: Store, transactions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep every keeper's distinct transactions, overall and per type, fees and last time."""
-    counters = {
-        TOTAL_COUNT: "true",
-        **{column: f"instruction_type = '{name}'" for name, column in TYPE_COUNTS.items()},
-    }
-    novelty = Novelty(["transaction_id", "keeper_address"], counters)
 
     def add(batch: DataFrame, stamp: str) -> None:
-        if store.keeper_counts.stamp() == stamp:
-            return
-        gains = novelty.settle(batch, F.timestamp_seconds(F.max("block_second")).alias("last_seen"))
-        merged = (
-            gains.unionByName(store.keeper_counts.read(), allowMissingColumns=True)
-            .groupBy("keeper_address")
-            .agg(
-                *(F.sum(column).alias(column) for column in counters),
-                fees(F.sum(TOTAL_COUNT)).alias("total_sol_burn"),
-                F.max("last_seen").alias("last_seen"),
-            )
-        )
-        store.keeper_counts.publish(merged, stamp)
+        arrived = transaction_types(batch)
+        store.live_counted.record(arrived.withColumn("stamp", F.lit(stamp)))
+        gains = count_new(arrived, store.live_counted.before(stamp, batch))
+        last_seen = F.timestamp_seconds(F.max("block_second")).alias("last_seen")
+        seen = batch.groupBy("keeper_address").agg(last_seen)
+        store.keeper_counts.add(seen.join(gains, "keeper_address", "left").fillna(0), stamp)
 
-    stream = novelty.tally(usable(transactions), "block_second")
-    return runner.start(store, "keeper_counts", stream, add, every, "update")
+    needed = ("keeper_address", "transaction_id", "instruction_type", "block_second")
+    return runner.start(store, "keeper_counts", usable(transactions).select(*needed), add, every)

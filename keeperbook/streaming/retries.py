@@ -65,7 +65,8 @@ def follow_retries(
 
     A batch is matched together with the stored attempts of the same keepers, types and neighbouring
     minutes. A failure is logged at once, matched or not, and again when more is known. The
-    entry with the earliest retry counts, so a batch that is handled twice does no harm.
+    entry with the earliest retry counts. Neither table takes a row that it already has, so a batch
+    that is handled twice adds nothing.
     """
     attempts = (
         with_block_time(keeper_calls(flatten_feed(feed), program))
@@ -74,7 +75,7 @@ def follow_retries(
     )
 
     def update(batch: DataFrame, stamp: str) -> None:
-        store.attempts.append(batch)
+        store.attempts.insert_new(batch)
         minute = F.col("minute")
         around = F.explode(F.array(minute - RETRY_SECONDS, minute, minute + RETRY_SECONDS))
         minutes = (
@@ -83,7 +84,9 @@ def follow_retries(
             .withColumn("activity_date", date_of_second(minute))
         )
         nearby = store.attempts.near(minutes, same=[*_SERIES, "minute"])
-        store.retry_log.append(match_retries(materialize(nearby)))
+        matched = materialize(match_retries(materialize(nearby)))
+        logged = store.retry_log.near(matched, same=["transaction_id"])
+        store.retry_log.append(matched.select(*logged.columns).subtract(logged))
 
     return runner.start(store, "retries", attempts, update, every)
 

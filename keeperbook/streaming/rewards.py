@@ -1,4 +1,4 @@
-"""Provisional rewards during the day, and live answers to rewards commands."""
+"""Provisional rewards during the day, and live answers to chat commands."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,3 +58,19 @@ def follow_rewards_commands(
 
     asked = replies.parse_commands(messages).where(F.col("command") == replies.REWARDS_COMMAND)
     return runner.start(store, "rewards_commands", asked, reply, every)
+
+
+def follow_stats_commands(
+    store: Store, messages: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Put one report per ``$stats`` command in its outbox, from the profiles current at the time.
+
+    A redelivered message keeps the reply it already has.
+    """
+
+    def reply(batch: DataFrame, stamp: str) -> None:
+        answers = replies.answer_with_reports(batch.distinct(), store.current_profiles.read())
+        store.stats_outbox.insert_new(answers, store.stats_outbox.near(batch))
+
+    asked = replies.parse_commands(messages).where(F.col("command") == replies.STATS_COMMAND)
+    return runner.start(store, "stats_commands", asked, reply, every)

@@ -1,66 +1,85 @@
 """Each keeper's working sessions, which end with a long pause.
 
-Time is cut into slots as long as that pause, so a keeper's rows in one slot share a session.
-Spark's state store tells which rows and transactions of a batch are new, and they become one small
-piece per keeper and slot. A piece can open a session, extend one or join two. No old row is read
-again, even for a keeper whose session has lasted for months.
+Time is cut into slots as long as that pause, so a keeper's rows in one slot share a session. A
+bucketed table of the rows seen so far tells what is new in a batch, and that becomes one small piece
+per keeper and slot. A piece can open a session, extend one or join two. No session is counted again
+from its rows, even if it has lasted for months, and the stream itself has no state.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keeperbook.functions.times import date_of_second
+from keeperbook.functions.times import date_of_second, utc_time
 from keeperbook.operators.timeline import with_run_start
+from keeperbook.plans.tallies import TRANSACTION_KEY
 from keeperbook.plans.transactions import usable
 from keeperbook.session import materialize, run_together
 from keeperbook.sinks.store import Store
 from keeperbook.streaming import runner
-from keeperbook.streaming.novelty import Novelty
 
 PAUSE_SECONDS = 1_800
 
-_TRANSACTION = ("transaction_id", "keeper_address")
+_ROW = (*TRANSACTION_KEY, "block_second", "block_height", "instruction_type")
 
-# Each row leaves one mark for itself, and one without a row for its transaction in the slot.
-_MARKS = Novelty([*_TRANSACTION, "slot", "row"], {"is_new": "true"})
 
+def _slot(second: str, pause: int) -> Column:
+    return F.floor(F.col(second) / pause)
 
-def _observe(transactions: DataFrame, pause: int) -> DataFrame:
-    """The stream of tallied marks, and of the ``slots`` of transactions that span several."""
-    rows = usable(transactions).withColumn("slot", F.floor(F.col("block_second") / pause))
-    row = F.struct("block_second", "block_height", "instruction_type")
-    marks = rows.select(*_TRANSACTION, "slot", F.explode(F.array(row, F.lit(None))).alias("row"))
-    slots = rows.groupBy(*_TRANSACTION).agg(F.collect_set("slot").alias("slots"))
-    spread = slots.where(F.size("slots") > 1)
-    return _MARKS.tally(marks).unionByName(spread, allowMissingColumns=True)
+
+def _visits(batch: DataFrame, known: DataFrame, pause: int) -> DataFrame:
+    """Each slot of each of the batch's transactions: its new rows, and whether it had none before."""
+    new_second = F.when(F.col("is_new"), F.col("block_second"))
+    return (
+        batch.select(*_ROW, F.lit(True).alias("is_new"))
+        .union(known.select(*_ROW, F.lit(False)))
+        .groupBy(*_ROW)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .groupBy(*TRANSACTION_KEY, _slot("block_second", pause).alias("slot"))
+        .agg(
+            F.min(new_second).alias("first"),
+            F.max(new_second).alias("last"),
+            F.count(new_second).alias("row_count"),
+            F.bool_and("is_new").alias("is_new"),
+        )
+    )
 
 
-def _pieces(batch: DataFrame) -> DataFrame:
+def _pieces(visits: DataFrame) -> DataFrame:
     """What is new in a batch, per keeper and slot."""
     return (
-        _MARKS.settle(batch)
-        .where("is_new = 1")
+        visits.where("row_count > 0")
         .groupBy("keeper_address", "slot")
         .agg(
-            F.min("row.block_second").alias("first"),
-            F.max("row.block_second").alias("last"),
-            F.count("row").alias("row_count"),
-            F.count_if(F.col("row").isNull()).alias("slot_transactions"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("row_count").alias("row_count"),
+            F.count_if("is_new").alias("slot_transactions"),
         )
     )
 
 
-def _merge_sessions(stored: DataFrame, pieces: DataFrame, pause: int) -> DataFrame:
-    """Join new pieces of work with the stored sessions they touch.
+def _spread(visits: DataFrame) -> DataFrame:
+    """The slots of the rare transactions that have rows in several."""
+    slots = visits.groupBy(*TRANSACTION_KEY).count().where("count > 1")
+    return visits.join(slots, list(TRANSACTION_KEY), "left_semi")
 
-    ``transactions`` stays known only for the sessions that no piece has touched.
-    """
-    timed = stored.withColumns(
-        {"first": F.unix_seconds("session_start"), "last": F.unix_seconds("session_end")}
-    )
-    parts = timed.unionByName(pieces, allowMissingColumns=True)
-    is_untouched = F.count("transactions") == F.count("*")
+
+def _neighbours(store: Store, pieces: DataFrame, pause: int) -> DataFrame:
+    """The stored sessions within a pause of the period in which their keeper has new work."""
+    low, high = F.min("first") - pause, F.max("last") + pause
+    reach = pieces.groupBy("keeper_address").agg(low.alias("low"), high.alias("high"))
+    since = utc_time(pieces.agg(low).first()[0]).date()
+    stored = store.sessions.read([day for day in store.sessions.dates() if day >= since])
+    bounds = {"first": F.unix_seconds("session_start"), "last": F.unix_seconds("session_end")}
+    near = stored.withColumns(bounds).join(reach, "keeper_address")
+    return near.where("last >= low AND first <= high")
+
+
+def _merge_sessions(stored: DataFrame, pieces: DataFrame, pause: int) -> DataFrame:
+    """The sessions with a new piece, each with the stored ones that it ``replaces``."""
+    parts = stored.unionByName(pieces, allowMissingColumns=True)
+    replaced = F.when(F.col("end_date").isNotNull(), F.struct("session_start", "end_date"))
     return (
         with_run_start(parts, ["keeper_address"], "first", F.col("last") + pause)
         .groupBy("keeper_address", F.col("run_start").alias("first"))
@@ -68,57 +87,63 @@ def _merge_sessions(stored: DataFrame, pieces: DataFrame, pause: int) -> DataFra
             F.max("last").alias("last"),
             F.sum("row_count").alias("row_count"),
             F.sum("slot_transactions").alias("slot_transactions"),
-            F.when(is_untouched, F.max("transactions")).alias("transactions"),
+            F.count("slot").alias("pieces"),
+            F.collect_list(replaced).alias("replaces"),
         )
+        .where("pieces > 0")
+        .withColumn("end_date", date_of_second(F.col("last")))
     )
 
 
 def _count_transactions(sessions: DataFrame, spread: DataFrame, pause: int) -> DataFrame:
-    """Fill in ``transactions``: those of the slots, less the ones counted in several slots."""
-    slots = F.sequence(F.floor(F.col("first") / pause), F.floor(F.col("last") / pause))
+    """Add ``transactions``: those of the slots, less the ones counted in several slots."""
+    slots = F.explode(F.sequence(_slot("first", pause), _slot("last", pause))).alias("slot")
     surplus = (
-        sessions.where(F.col("transactions").isNull())
-        .select("keeper_address", "first", F.explode(slots).alias("slot"))
+        sessions.select("keeper_address", "first", slots)
         .join(spread, ["keeper_address", "slot"])
         .groupBy("keeper_address", "first")
         .agg((F.count("*") - F.count_distinct("transaction_id")).alias("surplus"))
     )
-    recounted = F.col("slot_transactions") - F.coalesce("surplus", F.lit(0))
     return sessions.join(surplus, ["keeper_address", "first"], "left").withColumns(
         {
             "session_start": F.timestamp_seconds("first"),
             "session_end": F.timestamp_seconds("last"),
-            "end_date": date_of_second(F.col("last")),
-            "transactions": F.coalesce("transactions", recounted),
+            "transactions": F.col("slot_transactions") - F.coalesce("surplus", F.lit(0)),
         }
     )
 
 
+def _store_sessions(store: Store, merged: DataFrame, pause: int, stamp: str) -> None:
+    """Rewrite the dates on which a changed session ends now, or ended before."""
+    ends = F.explode(F.array_append("replaces.end_date", F.col("end_date"))).alias("day")
+    dates = merged.select(ends).agg(F.collect_set("day")).first()[0]
+    obsolete = merged.select("keeper_address", F.inline("replaces"))
+    kept = store.sessions.read(dates).join(obsolete, obsolete.columns, "left_anti")
+    counted = _count_transactions(merged, store.spread_transactions.read(), pause)
+    store.sessions.rewrite(kept.union(counted.select(*kept.columns)), dates, stamp)
+
+
 def follow_sessions(
     store: Store, transactions: DataFrame, every: str | None = None, pause: int = PAUSE_SECONDS
 ) -> StreamingQuery:
     """Keep the table of sessions, open ones included, where more than ``pause`` seconds part two.
 
-    Sessions are filed by the date on which they end, so a batch revises only the dates from its
-    earliest row on. The revision is published under the batch's stamp before the table is touched;
-    a batch that is passed again applies the same revision instead of adding its pieces twice.
+    Sessions are filed by the date on which they end. A batch's rewrite is staged under its stamp,
+    so a batch that is passed again finishes that rewrite instead of adding its pieces twice.
     """
 
     def extend(batch: DataFrame, stamp: str) -> None:
-        since = batch.agg(date_of_second(F.min("row.block_second") - pause)).first()[0]
-        if since is None:
+        if store.sessions.finish_rewrite() == stamp:
             return
-        dates = [day for day in store.sessions.dates() if day >= since]
-        if store.session_revision.stamp() != stamp:
-            merged = _merge_sessions(store.sessions.read(dates), _pieces(batch), pause)
-            spread = batch.select(*_TRANSACTION, F.explode("slots").alias("slot"))
-            sessions, _ = run_together(
-                store.spark,
-                lambda: materialize(merged),
-                lambda: store.spread_transactions.upsert(spread, stamp),
-            )
-            counted = _count_transactions(sessions, store.spread_transactions.read(), pause)
-            store.session_revision.publish(counted, stamp)
-        store.sessions.replace_dates(store.session_revision.read(), dates)
-
-    return runner.start(store, "sessions", _observe(transactions, pause), extend, every, "update")
+        store.session_rows.record(batch.distinct().withColumn("stamp", F.lit(stamp)))
+        visits = materialize(_visits(batch, store.session_rows.before(stamp, batch), pause))
+        pieces, _ = run_together(
+            store.spark,
+            lambda: materialize(_pieces(visits)),
+            lambda: store.spread_transactions.add(_spread(visits), stamp),
+        )
+        if not pieces.isEmpty():
+            merged = _merge_sessions(_neighbours(store, pieces, pause), pieces, pause)
+            _store_sessions(store, materialize(merged), pause, stamp)
+
+    return runner.start(store, "sessions", usable(transactions).select(*_ROW), extend, every)

@@ -189,6 +189,23 @@ def _objects(rng, stored):
     return [(name, rng.choice([0, 999, 1_000, 50_000]), START) for name in sorted(names)]
 
 
+def _transfers(rng):
+    days = [None, date(2022, 5, 4), date(2022, 6, 12), date(2022, 6, 13)]
+    rows = [
+        (
+            number,
+            rng.choice([None, "sig"]),
+            START,
+            rng.choice(days),
+            rng.choice([*WALLETS, None, "stranger"]),
+            rng.choice([None, 0, -5, 1_000_000, 10**11]),
+            rng.choice([True, True, True, False, None]),
+        )
+        for number in range(200)
+    ]
+    return rows + rows[:30]
+
+
 def tables(seed):
     rng = random.Random(seed)
     stored = _transactions(rng)
@@ -199,4 +216,5 @@ def tables(seed):
         "chat_messages": _messages(rng),
         "reward_rates": _rates(rng),
         "stored_objects": _objects(rng, stored),
+        "token_transfers": _transfers(rng),
     }

@@ -25,6 +25,7 @@ INPUT_SCHEMAS = {
     "chat_messages": schemas.CHAT_MESSAGES,
     "reward_rates": schemas.REWARD_RATES,
     "stored_objects": schemas.STORED_OBJECTS,
+    "token_transfers": schemas.TOKEN_TRANSFERS,
 }
 
 START = datetime(2022, 5, 4, tzinfo=UTC)

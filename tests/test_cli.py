@@ -26,12 +26,17 @@ def test_from_import_to_lookup(store, data_root, capsys):
     paid = "SELECT concat('paid ', count(*)) FROM daily_rewards WHERE reward_date = :as_of_date"
     main(["sql", "--store", store.root, "--date", "2022-06-12", paid])
     expected = duck(data_dir).sql(sql.statement("daily_rewards")).fetchall()
-    assert f"|paid {len(expected)} " in capsys.readouterr().out
+    assert f"|paid {len(expected)}|" in capsys.readouterr().out
 
     main(["restate", *folders])
     main(["lookup", "--store", store.root, BUSIEST_WALLET])
     shown = capsys.readouterr().out
     assert "inserted" in shown and f"|{BUSIEST_WALLET}|2022-06-12|true" in shown
+    assert shown.count("|inserted|") + shown.count("|updated|") == store.restatements.read().count()
+
+    main(["status", *folders, "dates"])
+    dates = duck(data_dir).sql(sql.statement("ingested_dates")).fetchall()
+    assert len(capsys.readouterr().out.splitlines()) == len(dates) + 1 > 21
 
 
 def test_following_landed_json_and_compacting_it(store, empty_dir, tmp_path):

@@ -6,9 +6,12 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from keeperbook.jobs import history, ingest
+from keeperbook.analytics.service import outages
+from keeperbook.functions import json_values
+from keeperbook.jobs import history, ingest, progress
+from keeperbook.plans.rewards import rewards_through
 from keeperbook.sources import schemas
-from keeperbook.sources.api import calling_fetcher
+from keeperbook.sources.api import RetryPolicy, calling_fetcher
 from tests.support import (
     START,
     Stop,
@@ -19,6 +22,7 @@ from tests.support import (
     file_name,
     frame,
     history_of,
+    iso,
     response,
     rows_of,
     settings,
@@ -112,6 +116,86 @@ def test_a_live_catch_up_fetches_only_windows_that_are_over(spark, store):
     assert ingest.catch_up(store, objects, fetcher, first) == (at(1_200, first),) * 2
 
 
+def test_a_bad_window_does_not_make_the_backlog_be_fetched_again(spark, store, tmp_path, monkeypatch):
+    objects, calls, outage = frame(spark, [], schemas.STORED_OBJECTS), tmp_path / "calls", tmp_path / "x"
+    first = at(-200 * 600 - 5, datetime.now(UTC).replace(microsecond=0))
+    bad, template = at(600, first), body(element("?", "A"))
+
+    def call(start, end, share):
+        with open(calls, "a") as log:
+            log.write("bad\n" if start == bad else "good\n")
+        failing = start == bad and outage.exists()
+        return 503 if failing else 200, template.replace("?", f"{start:%Y-%m-%dT%H:%M:%SZ}")
+
+    def once(span, policy):
+        return calling_fetcher(spark, call)(span, RetryPolicy(retries=0))
+
+    parses, parse = [], json_values.parse_document
+    monkeypatch.setattr(json_values, "parse_document", lambda text: parses.append(1) or parse(text))
+    outage.touch()
+    assert ingest.catch_up(store, objects, once, first, chunk_windows=100) == (first, bad)
+    assert ingest.catch_up(store, objects, once, first, chunk_windows=100) == (bad, bad)
+    assert Counter(calls.read_text().split()) == {"good": 100, "bad": 2}
+    assert signatures(store.transactions) == [f"A-{iso(first)}"]
+
+    outage.unlink()
+    end = at(200 * 600, first)
+    assert ingest.catch_up(store, objects, once, first, chunk_windows=100) == (bad, end)
+    assert Counter(calls.read_text().split()) == {"good": 199, "bad": 3}
+    assert store.transactions.read().count() == 200
+    assert len(parses) == 4, "one parse for each of the four chunks"
+
+
+def test_a_backfill_withdraws_what_only_its_old_files_supplied(spark, store):
+    def imported(second, keeper):
+        history.add_rows(store, history_of(spark, [transaction(second, keeper, height=1)]))
+
+    imported(1, "before")
+    old = body(element(1, "before"), element(2, "after"), element(50, "old"))
+    ingest.backfill(store, responses_of(spark, response(1, 0, old)), at(0), at(600))
+    imported(2, "after")
+
+    new = responses_of(spark, response(2, 0, body(element(11, "new"))))
+    with stopping(store.transactions, "replace"), pytest.raises(Stop):
+        ingest.backfill(store, new, at(0), at(600))
+    imported(21, "meanwhile")
+    ingest.backfill(store, new, at(0), at(600))
+    rates = frame(spark, [(START.date(), 20.0, 0.0)], schemas.REWARD_RATES)
+    earned = rewards_through(store.transactions.read(), rates, START.date())
+    paid = dict(rows_of(earned, "keeper_address", "daily_keeper_reward"))
+    assert paid == {"before": 0, "after": 1, "new": 9, "meanwhile": 10}
+
+
+def test_repaired_holes_leave_the_reports_of_the_store(spark, store, caplog):
+    names = [(file_name(at(second)), 5_000, START) for second in (0, 2_400)]
+    store.listing.publish(frame(spark, names, schemas.STORED_OBJECTS))
+    store.transactions.append(history_of(spark, [transaction(1, "A"), transaction(2_400, "A")]))
+    landed = responses_of(
+        spark,
+        response(1, 0, body(element(2, "no hole here"))),
+        response(2, 1, body(element(600, "B"), element(600, "B"))),
+        response(3, 2, body(element(1_200, "half"))),
+        response(4, 2, "cut off", request=9),
+        response(5, 3, body()),
+    )
+    still_open = (at(1_200), at(1_800), "open", 0)
+    assert rows_of(ingest.repair_holes(store, landed)) == [
+        (at(600), at(1_200), "filled", 1),
+        still_open,
+        (at(1_800), at(2_400), "filled", 0),
+    ]
+    assert "00:20:00+00:00 could not be completed" in caplog.text
+    assert rows_of(progress.date_report(store)) == [(START.date(), 4, 1, False, False)]
+    silences = outages(store.transactions.read(), progress.loaded_objects(store))
+    assert rows_of(silences, "outage_start", "unloaded_windows") == [(at(600), 1)]
+    assert rows_of(ingest.repair_holes(store, landed)) == [still_open]
+
+    nothing = body()
+    ingest.repair_holes(store, calling_fetcher(spark, lambda start, end, share: (200, nothing)))
+    assert progress.hole_report(store).isEmpty()
+    assert signatures(store.transactions) == ["A-1", "A-2400", "B-600"]
+
+
 def test_a_backfill_replaces_the_windows_it_fetched_and_no_others(spark, store):
     rows = [response(n, n, body(*[element(600 * n, "old")] * 2)) for n in range(4)]
     assert ingest.backfill(store, responses_of(spark, *rows), at(0), at(3_000)) == [at(2_400)]
@@ -127,7 +211,7 @@ def test_a_backfill_replaces_the_windows_it_fetched_and_no_others(spark, store):
     assert ingest.backfill(store, again, at(0), at(1_800)) == [at(1_200)]
     assert Counter(signatures(store.raw_windows)) == {"new-2": 1, "old-1200": 2, "old-1800": 2}
     assert [state[1:] for state in states(store)] == [("complete", n) for n in (1, 0, 1, 1)]
-    assert max(Counter(signatures(store.transactions)).values()) == 1
+    assert signatures(store.transactions) == ["new-2", "old-1200", "old-1800"]
 
 
 def test_import_accounts_for_every_row(spark, store):

@@ -212,3 +212,33 @@ def test_wallets_in_lockstep_score_above_ordinary_keepers(spark):
     assert [(row[0], row[2]) for row in found if row[1]] == [
         (f"farm{n}", "lockstep") for n in range(3)
     ]
+
+
+def test_each_habit_is_the_main_signal_of_the_wallet_planted_with_it(spark):
+    rng = np.random.default_rng(6)
+
+    def seconds(count=40):
+        return [int(second) for second in rng.integers(0, DAY, count)]
+
+    rows = [transaction(second, f"keeper{n}") for n in range(40) for second in seconds()]
+    rows += [transaction(second, "clockwork") for second in range(11, DAY, 2_000)]
+    rows += [transaction(second, "reward_per_fee", "UpdateFunding") for second in seconds(2_000)]
+    # Work on later dates, which have no rate and so earn nothing.
+    rows += [transaction(DAY + 30 * second, "outage_harvest") for second in seconds()]
+    rows += [
+        transaction(DAY + second // 20, "bundling", kind)
+        for second in seconds(100)
+        for kind in ("CachePrices", "CacheRootBanks", "UpdateRootBank")
+    ]
+    rates = frame(spark, [(date(2022, 5, 4), 100.0, 100_000.0)], schemas.REWARD_RATES)
+    scored = gaming.gaming_scores(history_of(spark, rows), rates)
+    top = rows_of(scored.orderBy(F.desc("gaming_score")).limit(4), "keeper_address", "main_signal")
+    assert top == [(name, name) for name in ("bundling", "clockwork", "outage_harvest", "reward_per_fee")]
+
+
+def test_a_fit_that_misses_its_bound_says_so(spark, caplog, monkeypatch):
+    monkeypatch.setattr(segments, "_MOST_STARTS", 3)
+    kinds = ["CachePrices", "ConsumeEvents", "UpdateFunding"]
+    history = history_of(spark, [transaction(1, kind, kind) for kind in kinds])
+    assert segments.segment_keepers(history, segments=2).count() == 3
+    assert "leaves 0.500 of the variance, above the bound of 0.400" in caplog.text

@@ -36,6 +36,13 @@ def test_run_without_statement_has_rows_exactly_when_there_is_data(name, results
     assert (results[name].result().num_rows > 0) == (stored > 0)
 
 
+def test_streamed_stats_replies_are_the_wallets_reports(results, data_dir):
+    expected = duck(data_dir).sql(sql.statement("stats_answers")).to_arrow_table()
+    answers = tuples(results["stream_stats_replies"].result())
+    reports = {address: report for address, _, report in tuples(results["stats_report"].result())}
+    assert answers == [(*row, reports.get(row[2])) for row in tuples(expected)]
+
+
 def test_report_shows_the_formatted_values_in_order(results, data_dir):
     expected = duck(data_dir).sql(sql.statement("report_values")).to_arrow_table()
     reports = tuples(results["stats_report"].result())

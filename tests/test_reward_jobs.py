@@ -1,19 +1,30 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from keeperbook.functions.times import DAY, utc_yesterday
-from keeperbook.jobs import lookups
+from keeperbook.jobs import lookups, progress, upkeep
 from keeperbook.jobs import rewards as jobs
+from keeperbook.jobs.gaps import refresh_gaps
+from keeperbook.plans.gaps import time_lags
+from keeperbook.plans.profiles import standings
+from keeperbook.plans.rewards import rewards_through, whole_payouts
 from keeperbook.sinks.store import Store
 from keeperbook.sources import schemas
 from tests.support import (
     Stop,
     assert_same_rows,
+    at,
+    body,
     data_files,
+    element,
+    file_name,
     frame,
     history_of,
+    response,
     rows_of,
+    settings,
     stopping,
     transaction,
 )
@@ -51,7 +62,7 @@ def test_nightly_closes_survive_stops_and_equal_one_backfill(spark, store, histo
     jobs.close_day(store, history, rates, DATES[3])
     assert earlier < data_files(store.daily_rewards.path)
 
-    jobs.close_day(store, history, rates, DATES[1])
+    assert jobs.close_day(store, history, rates, DATES[1]).stale_totals == []
     at_once = Store.scratch(spark)
     jobs.close_history(at_once, history, rates, DATES[3])
     for nightly, backfilled in zip(published(store), published(at_once)):
@@ -110,3 +121,118 @@ def test_a_late_row_restates_its_date_and_the_next_active_one(spark, store, hist
     settled = data_files(store.root)
     assert jobs.restate_rewards(store, merged, late, rates, DATES[-1]).isEmpty()
     assert data_files(store.root) == settled
+    assert rows_of(store.restatements.read()) == rows_of(changes)
+
+
+def damage(table, dates):
+    """Spoil the dates' files for this test, so that reading any of them fails."""
+    for day in dates:
+        for path in Path(table.path).glob(f"**/*={day}/part-*"):
+            path.write_bytes(b"damaged")
+
+
+def assert_standings(store, history, rates, as_of):
+    snapshots = store.current_totals, store.current_profiles
+    for snapshot, expected in zip(snapshots, standings(history, rates, as_of)):
+        assert_same_rows(rows_of(snapshot.read()), rows_of(expected))
+
+
+def test_a_nightly_close_reads_no_older_date_even_after_a_silent_one(spark, store, rates):
+    seen_before = transaction(3 * DAY + 900, "A", "CachePrices", signature="A-100")
+    history = history_of(spark, [*WORK, seen_before])
+    store.transactions.append(history)
+    jobs.close_history(store, store.transactions.read(), rates, DATES[1])
+    damage(store.transactions, DATES[:2])
+    damage(store.daily_rewards, DATES[:2])
+    for day in DATES[2:4]:
+        jobs.close_day(store, store.transactions.read(), rates, day)
+    assert_standings(store, history, rates, DATES[3])
+
+
+def test_a_close_goes_back_for_rows_that_reached_a_closed_date(spark, store, history, rates):
+    store.transactions.append(history)
+    jobs.close_history(store, store.transactions.read(), rates, DATES[2])
+    store.transactions.append(history_of(spark, [transaction(100, "Z")]))
+    jobs.close_day(store, store.transactions.read(), rates, DATES[3])
+    counts = rows_of(store.current_profiles.read(), "keeper_address", "total_transactions_confirmed")
+    assert counts == [("A", 3), ("B", 3), ("Z", 1)]
+
+
+def test_closing_an_older_date_reports_the_totals_that_it_makes_stale(store, history, rates):
+    jobs.close_history(store, history, rates.where(f"reward_date > '{DATES[0]}'"), DATES[2])
+    assert jobs.close_day(store, history, rates, DATES[0]).stale_totals == DATES[1:3]
+    jobs.refresh_totals(store, history, DATES[1])
+    assert_standings(store, history, rates, DATES[2])
+
+
+def test_rate_corrections_in_any_order_equal_the_corrected_schedule(spark, store, history, rates):
+    faulty = frame(spark, [(DATES[1], 1.0, 1.0), (DATES[3], 864.0, 1.0)], schemas.REWARD_RATES)
+    jobs.close_history(store, history, faulty, DATES[3])
+    first, second, still_open = ((DATES[n], 864.0, 1.0) for n in (0, 1, 4))
+    changes = upkeep.correct_rates(store, history, [first, still_open])
+    assert rows_of(changes.where("is_new"), "keeper_address", "new_total") == [("A", 0), ("B", 864)]
+
+    before = data_files(store.total_rewards.path)
+    with stopping(store.total_rewards, "replace"), pytest.raises(Stop):
+        upkeep.correct_rates(store, history, [second])
+    upkeep.correct_rates(store, history, [second])
+    untouched = {name.split("/")[1] for name in before & data_files(store.total_rewards.path)}
+    assert untouched == {f"as_of_date={DATES[0]}"}
+    assert_standings(store, history, rates, DATES[3])
+    assert {row[1] for row in rows_of(upkeep.corrected_rates(store, faulty))} == {864}
+
+
+def test_catching_up_closes_the_dates_that_it_ends_exactly_once(spark, store, rates):
+    listed = [(file_name(at(DAY - 1_200)), 5_000, at(0))]
+    store.listing.publish(frame(spark, listed, schemas.STORED_OBJECTS))
+    store.transactions.append(history_of(spark, WORK[:1]))
+    rows = [response(1, 143, body(element(DAY - 1, "B"))), response(2, 144, body())]
+    landed = frame(spark, rows, schemas.API_RESPONSES)
+    with stopping(store.current_profiles, "publish"), pytest.raises(Stop):
+        upkeep.catch_up_and_close(store, landed, rates)
+    assert upkeep.catch_up_and_close(store, landed, rates) == ([DATES[0]], [], [DATES[0]], [])
+    assert rows_of(lookups.statement_of(store, DATES[:1])) == [
+        (DATES[0], "A", 0, 0, 1),
+        (DATES[0], "B", 864, 864, 1),
+    ]
+    report = rows_of(progress.date_report(store), "window_date", "is_closed")
+    assert report == [(DATES[0], True), (DATES[1], False)]
+
+    settled = data_files(store.root)
+    assert upkeep.catch_up_and_close(store, landed, rates).dates == []
+    assert data_files(store.root) == settled
+
+
+def test_the_gap_table_is_refreshed_and_read_by_date(spark, store, history, capsys):
+    store.transactions.append(history)
+    refresh_gaps(store)
+    before = data_files(store.gaps.path)
+    added = history_of(spark, [transaction(DAY + 500, "late"), transaction(20 * DAY, "new")])
+    store.transactions.append(added)
+    damage(store.transactions, [DATES[0], DATES[4]])
+    with stopping(store.gap_sources, "publish"), pytest.raises(Stop):
+        refresh_gaps(store)
+    assert refresh_gaps(store).isEmpty()
+    assert rows_of(store.gaps.read().drop("gap_date")) == rows_of(time_lags(history.union(added)))
+    untouched = {name.split("/")[0] for name in before & data_files(store.gaps.path)}
+    assert untouched == {f"gap_date={DATES[0]}", f"gap_date={DATES[4]}"}
+
+    one_day = "SELECT * FROM txn_time_lag WHERE gap_date = :as_of_date"
+    damage(store.gaps, DATES[:3])
+    found = lookups.run_sql(store, one_day, DATES[3])
+    assert rows_of(found, "seconds_since_last_txn") == [(300,), (2 * DAY - 400,)]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        found.explain()
+    assert f"= {DATES[3]})]" in capsys.readouterr().out.partition("PartitionFilters")[2]
+
+
+def test_payouts_add_up_at_eighteen_decimals_and_unpayable_pools_are_named(spark, caplog):
+    seconds = (0, 1, 3, 7, DAY, 2 * DAY)
+    history = history_of(spark, [transaction(second, f"k{second}") for second in seconds])
+    schedule = [(DATES[0], 1_000_000_000.1, 0.0), (DATES[1], 1e20, 0.0), (DATES[2], -1.0, 0.0)]
+    earned = rewards_through(history, frame(spark, schedule, schemas.REWARD_RATES), DATES[2])
+    units = [int(row[1]) for row in rows_of(whole_payouts(earned, 18), "keeper_address", "payout_units")]
+    pool = 10_000_000_001 * 10**17
+    assert sum(units) == pool
+    assert all(0 <= paid - pool * share // 7 <= 1 for paid, share in zip(units, (0, 1, 2, 4)))
+    assert f"On {DATES[1]}" in caplog.text and f"On {DATES[2]}" in caplog.text

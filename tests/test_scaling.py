@@ -52,7 +52,7 @@ def test_time_ranges_and_nested_columns_reach_the_scan(spark, data_dir, plan_of)
 
 
 def test_each_body_is_parsed_once(spark, data_dir, plan_of):
-    assert plan_of(ingest.flatten_instructions(spark, data_dir)).count("parseJson") == 1
+    assert plan_of(ingest.flatten_instructions(spark, data_dir)).count("parseJson(concat([, body") == 1
 
 
 def test_a_nightly_run_reads_only_two_days(spark, store):
@@ -68,10 +68,13 @@ def test_a_nightly_run_reads_only_two_days(spark, store):
     assert rows_of(earned, "total_time_overall") == [(DAY,)]
 
 
-def test_a_wallet_lookup_is_pushed_to_the_snapshot(spark, store, plan_of):
-    totals = frame(spark, [(date(2022, 5, 4), "A", 1.0)], published.TOTAL_REWARDS)
-    store.current_totals.publish(totals, "2022-05-04")
-    assert "EqualTo(keeper_address,A)" in plan_of(look_up_wallet(store, "A"))
+def test_a_wallet_lookup_reads_one_file_of_many(spark, store, plan_of):
+    rows = [(date(2022, 5, 4), f"é{number}", float(number)) for number in range(200)]
+    store.current_totals.publish(frame(spark, rows, published.TOTAL_REWARDS), "2022-05-04")
+    found = look_up_wallet(store, "é7")
+    assert len(store.current_totals.read().inputFiles()) == 8 and len(found.inputFiles()) == 1
+    assert "EqualTo(keeper_address,é7)" in plan_of(found)
+    assert rows_of(found, "total_keeper_reward") == [(7,)]
 
 
 def test_a_hot_key_is_split_even_against_its_own_aggregate(spark, plan_of):

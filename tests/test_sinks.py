@@ -3,11 +3,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from keeperbook.session import materialize, new_folder, shared_folder
-from keeperbook.sinks.snapshots import Snapshot
+from keeperbook.sinks.ledgers import KeyLedger
+from keeperbook.sinks.snapshots import GrowingSnapshot, Snapshot
 from keeperbook.sinks.tables import DatedTable
-from tests.support import data_files, frame, rows_of
+from tests.support import data_files, frame, rows_of, settings
 
 MAY, JUNE = date(2022, 5, 31), date(2022, 6, 1)
 SCHEMA = "day date, id int"
@@ -71,6 +73,28 @@ def test_readers_and_failures_do_not_disturb_a_snapshot(spark, snapshot):
     assert rows_of(snapshot.read()) == [(MAY, 3), (JUNE, -1), (JUNE, 0), (JUNE, 1), (JUNE, 2)]
 
 
+def test_deltas_count_once_and_are_compacted(spark, snapshot):
+    total = F.expr("int(sum(id)) AS id")
+    growing = GrowingSnapshot(snapshot, lambda rows: rows.groupBy("day").agg(total), most_deltas=2)
+    for number in [1, 2, 2, 3, 3, 1, 4]:
+        growing.add(frame(spark, [(MAY, number)], SCHEMA), str(number))
+    assert rows_of(snapshot.read()) == [(MAY, 6)] and rows_of(growing.read()) == [(MAY, 10)]
+
+
+def test_a_ledger_finds_earlier_keys_without_shuffling_them(spark, tmp_path, capsys):
+    ledger = KeyLedger(spark, str(tmp_path / "it's here"), "id int, note string", ["id"])
+    stamped = "id int, note string, stamp string"
+    ledger.record(frame(spark, [(1, "a", "1"), (2, "b", "2"), (1, "c", "3"), (3, "d", "3")], stamped))
+    ledger.record(frame(spark, [(1, "e", "3"), (1, "f", "4")], stamped), scope=["2"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = ledger.before("4", frame(spark, [(1,), (2,), (3,)], "id int"))
+        found.explain()
+        assert rows_of(found) == [(1, "a"), (1, "e")]
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert configured in new_folder(spark, "test")

@@ -3,6 +3,8 @@
 from datetime import date
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,33 @@ def test_a_mistyped_leaf_harms_only_itself(spark):
     ]
 
 
+def test_no_limit_of_the_parser_decides_a_verdict(spark):
+    def with_extra(value):
+        return body({**element(1, "A"), "extra": "?"}, element(2, "B", height="7")).replace('"?"', value)
+
+    long_text = "é" * 21_000_000
+    bodies = [
+        with_extra("9" * 5_001),
+        with_extra('{"a":' * 1_000 + "1" + "}" * 1_000),
+        with_extra("[" * 50_000 + '"]"' + "]" * 50_000),
+        body(element(1, "A", logs=long_text), element(2, "B", height="7")),
+        with_extra("[" + ",".join([f'"{"x" * 1_000_000}"'] * 140) + "]"),
+    ]
+    broken = [with_extra("[" * 50_000 + "1,,2" + "]" * 50_000), bodies[0] + "}", bodies[2][:-1]]
+    refused = [*broken, '{"errors": ' + "9" * 2_000 + "}", '{"data": ' + "9" * 2_000 + "}"]
+    rows = [response(number, 0, text) for number, text in enumerate(refused)]
+    verdicts = rows_of(validate(frame(spark, rows, schemas.API_RESPONSES)), "response_id", "verdict")
+    assert [verdict for _, verdict in verdicts] == ["not_json"] * 3 + ["errors", "no_instructions"]
+
+    rows = [response(number, 0, text) for number, text in enumerate(bodies)]
+    found = flatten_responses(frame(spark, rows, schemas.API_RESPONSES))
+    assert rows_of(found, "response_id", "fee_payer", "block_height", F.length("log_logs")) == [
+        row
+        for number in range(len(bodies))
+        for row in ((number, "A", 1, 21_000_000 if number == 3 else None), (number, "B", None, None))
+    ]
+
+
 def test_replayed_requests_stop_at_success_or_after_eleven_attempts(spark):
     good = body(element(0, "A"))
     attempts = {0: ["", "", "", good, good], 1: [""] * 11 + [good], 2: [""]}
@@ -139,3 +168,14 @@ def test_a_damaged_old_file_is_not_taken_for_a_marker(spark, old_root, kept_byte
     (old_root / file_name(at(1_200))).write_bytes(whole[:kept_bytes])
     with pytest.raises(Exception, match="00:20:00Z-"):
         legacy.read_raw_dates(spark, str(old_root), [DAY], "wallet").collect()
+
+
+def test_a_marker_of_any_size_is_known_by_its_footer(spark, old_root):
+    padded = pa.table({}).replace_schema_metadata({"note": "x" * 100_000})
+    pq.write_table(padded, old_root / file_name(at(1_200)))
+    assert legacy.read_raw_dates(spark, str(old_root), [DAY], "wallet").count() == 2
+
+
+def test_a_wrong_keeper_column_fails_the_read(spark, old_root):
+    with pytest.raises(ValueError, match="has no column keeper_address"):
+        legacy.read_raw_dates(spark, str(old_root), [DAY])

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keeperbook.functions.times import DAY
+from keeperbook.jobs.rewards import publish_profiles
 from keeperbook.queries import sql
-from keeperbook.queries.common import LAST_CLOSED_DAY, rates_in, totals_in
+from keeperbook.queries.common import LAST_CLOSED_DAY, history_in, rates_in, totals_in
 from keeperbook.sinks import schemas as published
 from keeperbook.sinks.store import Store
 from keeperbook.streaming import ingest, keepers, monitoring, retries, rewards, sessions
@@ -19,6 +21,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     at,
+    data_files,
     duck,
     element,
     feed_row,
@@ -46,7 +49,8 @@ STREAMS = {
         "replace",
     ),
     "stream_wallet_replies": (rewards.follow_rewards_commands, "chat_messages", "outbox", "append"),
-    "stream_keeper_counts": (keepers.follow_keeper_counts, HISTORY, "keeper_counts", "publish"),
+    "stats_answers": (rewards.follow_stats_commands, "chat_messages", "stats_outbox", "append"),
+    "stream_keeper_counts": (keepers.follow_keeper_counts, HISTORY, "keeper_counts", "add"),
     "stream_keeper_sessions": (sessions.follow_sessions, HISTORY, "sessions", "replace"),
 }
 
@@ -78,6 +82,9 @@ def tried_stores(spark, awkward_dir, tmp_path_factory):
             arguments["rates"] = rates_in(spark, awkward_dir)
         if job is rewards.follow_rewards_commands:
             store.current_totals.publish(totals_in(spark, awkward_dir, LAST_CLOSED_DAY))
+        if job is rewards.follow_stats_commands:
+            history, rates = history_in(spark, awkward_dir), rates_in(spark, awkward_dir)
+            publish_profiles(store, history, LAST_CLOSED_DAY, rates)
         rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
         random.Random(3).shuffle(rows)
 
@@ -105,6 +112,33 @@ def test_order_stops_and_restarts_change_nothing(name, tried_stores, awkward_dir
         assert rows_of(store.manifest.read()) == tuples(manifest)
 
 
+def test_a_repeated_batch_stores_no_attempt_or_retry_twice(tried_stores):
+    store = tried_stores["stream_failed_retries"].result()
+    for table in (store.attempts, store.retry_log):
+        assert table.read().count() == table.read().distinct().count() > 0
+
+
+def test_a_one_row_batch_writes_only_its_own_keepers_counts(store, tmp_path):
+    landing = Landing(store, tmp_path, HISTORY, keepers.follow_keeper_counts)
+    landing.deliver([transaction(second, f"k{second}") for second in range(20)])
+    folder = store.keeper_counts.base.path
+    before = data_files(folder)
+    landing.deliver([transaction(9 * DAY, "k3", "CachePrices", signature="k3-3")])
+    written = [f"{folder}/{name}" for name in data_files(folder) - before]
+    assert pq.read_table(written)["keeper_address"].to_pylist() == ["k3"]
+    counts = store.keeper_counts.read().where("keeper_address = 'k3'")
+    assert rows_of(counts) == [("k3", 1, 0, 1, 0, 0, 0, 1, 5e-6, at(9 * DAY))]
+
+
+def test_a_late_row_leaves_the_sessions_of_other_dates_alone(store, tmp_path):
+    landing = Landing(store, tmp_path, HISTORY, sessions.follow_sessions)
+    landing.deliver([transaction(day * DAY + 9_000, keeper) for day in range(4) for keeper in "AB"])
+    before = data_files(store.sessions.path)
+    landing.deliver([transaction(DAY + 9_001, "A")])
+    changed = {name.split("/")[0] for name in before ^ data_files(store.sessions.path)}
+    assert changed == {"end_date=2022-05-05"} and store.sessions.read().count() == 8
+
+
 def test_an_alert_opens_closes_and_is_withdrawn(store, tmp_path):
     landing = Landing(store, tmp_path, FEED, monitoring.follow_stalls)
     landing.deliver([feed_row(element(0, "A")), feed_row(element(700, "A", "BNuyRa"))])
