@@ -3,6 +3,7 @@
 import html
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # Elements whose content is not markup, and never text of the page.
 _RAW = "script|style|title|textarea|noscript|iframe|noembed|noframes"
@@ -16,6 +17,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q
@@ -41,6 +44,7 @@ class Element:
     tag: str
     parent: "Element | None"
     depth: int
+    classes: str = ""
     names: frozenset[str] = frozenset()
     hidden: bool = False
 
@@ -54,15 +58,23 @@ class Block:
     link_share: float
 
 
+class Page(NamedTuple):
+    """The visible blocks in page order, all elements with parents first, and the page's title."""
+
+    blocks: list[Block]
+    elements: list[Element]
+    title: str
+
+
 def _open(tag: str, attributes: str, parent: Element) -> Element:
-    names, hidden = [], parent.hidden or tag in _UNSEEN
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role", "itemprop"):
-            names += [part.lower() for part in _NAME_PART.findall(value)]
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            hidden = hidden or tag not in ("html", "body")
-    return Element(tag, parent, parent.depth + 1, frozenset(names), hidden)
+    values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attributes)}
+    # The id of a heading repeats its words, and says nothing about its role.
+    naming = ("class", "role", "itemprop", *(() if tag in HEADINGS else ("id",)))
+    names = _NAME_PART.findall(" ".join(values.get(name, "") for name in naming))
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    hidden = parent.hidden or tag in _UNSEEN or (is_hidden and tag not in ("html", "body"))
+    classes = values.get("class") or values.get("id", "")
+    return Element(tag, parent, parent.depth + 1, classes, frozenset(map(str.lower, names)), hidden)
 
 
 def _decode(text: str) -> str:
@@ -100,10 +112,18 @@ class _Reader:
             self.link_parent = None
         return left.tag
 
+    def enter(self, element: Element) -> None:
+        self.current = element
+        self.elements.append(element)
+        self.open_tags[element.tag] = self.open_tags.get(element.tag, 0) + 1
+
     def start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _INLINE:
-            if tag == "a":
-                self.link_parent = self.current if "href" in attributes.lower() else None
+        if tag == "a":
+            self.link_parent = self.current if "href" in attributes.lower() else None
+        elif tag in _INLINE:
+            may_hide = self.current.hidden or "hidden" in attributes or "none" in attributes
+            if may_hide and (element := _open(tag, attributes, self.current)).hidden:
+                self.enter(element)
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 self.pieces.append(" ")
@@ -112,9 +132,7 @@ class _Reader:
                 self.end_block()
             while tag not in _UNSEEN and self.current.tag in ("p", *_ENDS.get(tag, ())):
                 self.leave()
-            self.current = _open(tag, attributes, self.current)
-            self.elements.append(self.current)
-            self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
+            self.enter(_open(tag, attributes, self.current))
 
     def end_tag(self, tag: str) -> None:
         if tag == "a":
@@ -129,18 +147,20 @@ class _Reader:
             self.pieces.append(" ")
 
 
-def read_blocks(page: str) -> tuple[list[Block], list[Element]]:
-    """The visible blocks in page order, and all elements with parents before their children."""
-    reader, done = _Reader(), 0
+def read_page(page: str) -> Page:
+    """Read any text as HTML, in time linear in its length."""
+    reader, done, title = _Reader(), 0, ""
     for markup in _MARKUP.finditer(page):
         if markup.start() > done:
             reader.text(page[done : markup.start()])
         done = markup.end()
-        _, closing, tag, attributes = markup.groups()
+        raw, closing, tag, attributes = markup.groups()
         if closing:
             reader.end_tag(tag.lower())
         elif tag:
             reader.start_tag(tag.lower(), attributes)
+        elif raw and raw.lower() == "title" and not title:
+            title = _decode(markup[0].partition(">")[2].rpartition("<")[0])
     reader.text(page[done:])
     reader.end_block()
-    return reader.blocks, reader.elements
+    return Page(reader.blocks, reader.elements, " ".join(title.split()))

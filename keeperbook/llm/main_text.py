@@ -8,7 +8,6 @@ short line inside an article and drops a long one inside a menu, where a thresho
 
 import math
 import re
-from collections import Counter
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keeperbook.llm.html_blocks import Block, Element, read_blocks
+from keeperbook.llm.html_blocks import Block, Element, read_page
 from keeperbook.llm.min_cut import best_labels
+from keeperbook.llm.page_layout import PROSE_TAGS, Layout
 from keeperbook.llm.texts import carrying, examine
 
 # The log-odds of content that each feature adds, at its full value of 1.
@@ -30,24 +30,11 @@ WEIGHTS = {
     "headline": 3.0,
     "in_article": 3.0,
     "beside_article": -3.0,
+    "inset": -7.0,
     "furniture": -14.0,
     "stock_phrase": -4.0,
 }
 
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
-    widget""".split()
-)
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
-_PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
-# Elements that group blocks inside an article without being a region of the page themselves.
-_GROUPING_TAGS = _PROSE_TAGS | frozenset("dl figure hgroup ol table tbody thead tr ul".split())
 _STOCK_PHRASE = re.compile(
     r"^(?:©|copyright\b|advertisement|sponsored|share (?:this|on)|posted (?:by|in)|read more)"
     r"|all rights reserved|(?:we|site) uses? cookies|subscribe to our|sign up for|leave a comment"
@@ -57,124 +44,26 @@ _LONGEST_STOCK_PHRASE = 300
 _UNITS_PER_LOG_ODDS = 1_000
 
 
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main")
-
-
-def _totals(own: Counter, elements: list[Element]) -> Counter:
-    """Each element's own amount plus that of everything below it."""
-    totals = Counter(own)
-    for element in reversed(elements):
-        if element.parent and element in totals:
-            totals[element.parent] += totals[element]
-    return totals
-
-
-def _prose(blocks: list[Block], skipped: set[Element]) -> Counter:
-    """The characters outside links that each element holds directly."""
-    chars = Counter()
-    for block in blocks:
-        if block.element not in skipped and block.link_share < 1:
-            chars[block.element] += len(block.text) * (1 - block.link_share)
-    return chars
-
-
-def _below(tops: set[Element], elements: list[Element]) -> set[Element]:
-    found = set(tops)
-    for element in elements:
-        if element.parent in found:
-            found.add(element)
-    return found
-
-
-def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements in menus, footers, adverts and the like.
-
-    An article's own header is not among them. Nor is a wrapper that is merely named like one, such
-    as ``<div class="with-sidebar">``; it shows by holding the headline or all articles, and most
-    of the prose.
-    """
-    articles = _below({element for element in elements if element.tag == "article"}, elements)
-    landmarks = _totals(Counter(e for e in elements if _is_landmark(e) or e.tag == "h1"), elements)
-    prose, root = _totals(_prose(blocks, set()), elements), elements[0]
-
-    def is_furniture(element: Element) -> bool:
-        marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        if not marks or element.tag in ("html", "body", "main"):
-            return False
-        if marks == {"header"} and element in articles and landmarks[element]:
-            return False
-        wraps = element.tag in ("div", "form", "section", "article")
-        holds_article = 2 * landmarks[element] > landmarks[root]
-        is_thread = marks & {"comment", "comments", "replies"} and element.tag != "article"
-        return bool(is_thread) or not (wraps and holds_article and 2 * prose[element] > prose[root])
-
-    return _below(set(filter(is_furniture, elements)), elements)
-
-
-def _article(prose: Counter, elements: list[Element]) -> Element | None:
-    """The element that holds the article: the best landmark, else the densest region of prose."""
-    totals = _totals(prose, elements)
-    headlines = _totals(Counter(element for element in prose if element.tag == "h1"), elements)
-
-    def merit(element: Element, chars: float) -> float:
-        named = _is_landmark(element) or not element.names.isdisjoint(_ARTICLE_NAMES)
-        return chars * (3 if named else 1) * (3 if element in headlines else 1)
-
-    articles = [element for element in totals if element.tag == "article"]
-    best = max(articles, key=lambda element: merit(element, totals[element]), default=None)
-    if best and (best in headlines or 5 * totals[best] >= totals[elements[0]]):
-        return best
-
-    in_main = _below({element for element in totals if element.tag == "main"}, elements)
-    homes, regions = {}, Counter()
-    for element in elements:
-        groups = element.tag in _GROUPING_TAGS or totals[element] == prose[element]
-        homes[element] = homes[element.parent] if groups and element.parent else element
-        if element in prose and (element in in_main or not in_main):
-            regions[homes[element]] += prose[element]
-    best = max(regions, key=lambda element: merit(element, regions[element]), default=None)
-
-    # An article in several sections: climb while the parent adds nothing, or more of the same kind.
-    kinds = Counter((element.parent, element.tag, element.names) for element in totals)
-    while best and best not in headlines and best.tag != "main" and best.parent:
-        has_twin = kinds[best.parent, best.tag, best.names] > 1
-        is_part = has_twin and (best.names or best.tag == "section")
-        if not (is_part or totals[best.parent] == totals[best] or best.parent.tag == "main"):
-            break
-        best = best.parent
-    return best
-
-
-def block_features(blocks: list[Block], elements: list[Element]) -> list[dict[str, float]]:
-    """The value, from 0 to 1, of every feature in ``WEIGHTS`` for each block."""
-    furniture = _furniture(blocks, elements)
-    article = _article(_prose(blocks, furniture), elements)
-    inside = _below({article}, elements) if article else set()
-    is_marked = article is not None and _is_landmark(article)
-    has_headline = any(block.element.tag == "h1" for block in blocks if block.element in inside)
-
-    def features(block: Block) -> dict[str, float]:
-        text, element = block.text, block.element
-        in_article, is_prose = element in inside, element.tag in _PROSE_TAGS
-        # What the author marked as a paragraph or heading of the article is taken at its word.
-        trusted = is_marked and in_article and is_prose and element.tag != "li"
-        is_headline = element.tag == "h1" and (in_article or not has_headline)
-        doubtful = not trusted and len(text) <= _LONGEST_STOCK_PHRASE
-        return {
-            "bias": 1.0,
-            "length": min(math.log1p(len(text)) / math.log(400), 1.0),
-            "links": block.link_share * (0.5 if trusted else 1.0),
-            "sentence": text[-1] in ".!?。！？”\"",
-            "prose_tag": is_prose,
-            "headline": is_headline,
-            "in_article": in_article,
-            "beside_article": not (in_article or is_headline),
-            "furniture": element in furniture,
-            "stock_phrase": doubtful and _STOCK_PHRASE.search(text.lower()) is not None,
-        }
-
-    return [features(block) for block in blocks]
+def block_features(block: Block, layout: Layout) -> dict[str, float]:
+    """The value, from 0 to 1, of every feature in ``WEIGHTS``."""
+    text, element = block.text, block.element
+    in_article, is_prose = element in layout.inside, element.tag in PROSE_TAGS
+    # What the author marked as a paragraph or heading of an article is taken at its word.
+    trusted = in_article and layout.article.tag == "article" and is_prose and element.tag != "li"
+    doubtful = not trusted and len(text) <= _LONGEST_STOCK_PHRASE
+    return {
+        "bias": 1.0,
+        "length": min(math.log1p(len(text)) / math.log(400), 1.0),
+        "links": block.link_share * (0.5 if trusted else 1.0),
+        "sentence": text[-1] in '.!?。！？”"',
+        "prose_tag": is_prose,
+        "headline": block is layout.headline,
+        "in_article": in_article,
+        "beside_article": not (in_article or block is layout.headline),
+        "inset": element in layout.boxes and block is not layout.headline,
+        "furniture": element in layout.furniture,
+        "stock_phrase": doubtful and _STOCK_PHRASE.search(text.lower()) is not None,
+    }
 
 
 def _distance(one: Element, other: Element, limit: int = 12) -> int:
@@ -185,17 +74,29 @@ def _distance(one: Element, other: Element, limit: int = 12) -> int:
     return steps
 
 
-def _smoothness_links(blocks: list[Block], strength: float) -> list[tuple[int, int, int]]:
-    """Siblings next to each other get the full strength, and each further step halves it."""
+def _smoothness_links(
+    blocks: list[Block], layout: Layout, strength: float
+) -> list[tuple[int, int, int]]:
+    """Siblings next to each other get the full strength, and each further step halves it.
+
+    Across a border that the markup itself draws, three more halvings make a cut cheap.
+    """
+    elements = [block.element for block in blocks]
+    zones = [(element in layout.inside, element in layout.furniture) for element in elements]
+
+    def link(before: int, place: int, halvings: int) -> tuple[int, int, int]:
+        halvings += 3 * (zones[before] != zones[place])
+        return before, place, round(strength / 2**halvings)
+
     links, last_child = [], {}
-    for place, block in enumerate(blocks):
+    for place, element in enumerate(elements):
         if place:
-            steps = _distance(blocks[place - 1].element, block.element)
-            links.append((place - 1, place, round(strength / 2 ** max(steps - 2, 0))))
-        sibling = last_child.get(block.element.parent, place)
+            steps = _distance(elements[place - 1], element)
+            links.append(link(place - 1, place, max(steps - 2, 0)))
+        sibling = last_child.get(element.parent, place)
         if sibling < place - 1:
-            links.append((sibling, place, round(strength / 2)))
-        last_child[block.element.parent] = place
+            links.append(link(sibling, place, 1))
+        last_child[element.parent] = place
     return links
 
 
@@ -203,12 +104,13 @@ def content_blocks(
     page: str, weights: Mapping[str, float] = WEIGHTS, smoothness: float = 1.5
 ) -> list[tuple[str, bool]]:
     """Every visible block of one page, and whether the minimum cut labels it as content."""
-    blocks, elements = read_blocks(page)
+    parsed = read_page(page)
+    blocks, layout = parsed.blocks, Layout(parsed)
     gains = [
         round(_UNITS_PER_LOG_ODDS * sum(weights[name] * value for name, value in found.items()))
-        for found in block_features(blocks, elements)
+        for found in (block_features(block, layout) for block in blocks)
     ]
-    labels = best_labels(gains, _smoothness_links(blocks, smoothness * _UNITS_PER_LOG_ODDS))
+    labels = best_labels(gains, _smoothness_links(blocks, layout, smoothness * _UNITS_PER_LOG_ODDS))
     return [(block.text, label) for block, label in zip(blocks, labels)]
 
 

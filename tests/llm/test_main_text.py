@@ -32,6 +32,14 @@ LAYOUTS = {
     "interrupted": """<article>{article}<div class="ad">{short}</div><aside>{long}</aside>
         <form><label>{short}</label><button>Send</button></form><p hidden>{short}</p>
         <footer>{short}</footer></article>""",
+    "inset": """<div class="k1">{menu}</div><div class="k2">{article}<div class="k3">{short}</div>
+        </div><div class="k4"><p>{long}</p><p>{long}</p><p>{long}</p></div>""",
+    "flat": """<div id="a">{menu}</div><div id="b">{short}</div>{article}
+        <div id="c">{short}</div>""",
+    "teasers": """<div class="x">{article}</div><div class="y"><article><p>{long}</p></article>
+        <article><p>{long}</p></article></div>""",
+    "tagged": """<article class="post tag-social">{article}</article>
+        <ol class="comment-list"><li>{long}<li>{long}<li>{long}<li>{long}</ol>""",
 }
 
 
@@ -66,13 +74,34 @@ def test_the_article_is_recovered_exactly_from_each_layout(layout):
         assert main_text(f"<html><body>{body}</body></html>") == " ".join(blocks), seed
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<article><header><h1>{0}</h1><p>By Kim</p></header><p>{1}<p>{2}</article>",
+        "<div><h2>{0}</h2><div class=a><p>{1}<p>{2}</div><div class=b><p>{3}</div></div>",
+        "<div><h1>{0}</h1><div class=a><p>{1}</div><div class=b>Buy it.</div><div class=a><p>{2}",
+        "<main><h1>{0}</h1><section><p>{1}</section><section><p>{2}</section></main><p>{3}",
+        "<div id=a>Welcome.</div><div id=b><b>{0}</b><br>{1}<br><br>{2}</div><div id=c>Bye.</div>",
+        "<div class=a><div>{0}</div><div>{1}</div><div>{2}</div></div><div class=b><p>{3}</div>",
+        "<article><h1 class=header>{0}</h1><p>{1}<span hidden>no</span><h2 id=related>{2}</h2>",
+    ],
+)
+def test_articles_in_several_parts_are_put_together(body):
+    parts = [prose(1, 6), prose(2, 50), prose(3, 30), prose(4, 120)]
+    page = f"<title>{parts[0]} | Site</title><body><ul>{MENU}</ul>{body.format(*parts)}"
+    assert main_text(page) == " ".join(parts[:3])
+
+
 def test_markup_references_and_white_space():
     page = """<!DOCTYPE html><head><title>No</title><style>p{}</style><script>x="</p>";</script>
-        <body><!-- <p>no</p> --><ARTICLE><h1>A &amp;amp; B&#33;</h1><p title="a > b">un<b>break</b>able
-        &lt;p&gt; 1 < 2<br>next&#x1F600;<svg><text>no</text></svg> line<p><i>open<ul><li>one<li>two</ul>
+        <body><!-- <p>no</p> --><ARTICLE><h1>A &amp;amp; B&#33;</h1>
+        <p title="a > b">un<b>break</b>able
+        &lt;p&gt; 1 < 2<br>next&#x1F600;<svg><text>no</text></svg> line
+        <p><i>open<ul><li>one<li>two</ul>
         <p>See <a href=x>this link</a> for more &copy &unknown;"""
     assert main_text(page) == (
-        "A &amp; B! unbreakable <p> 1 < 2 next😀 line open one two See this link for more © &unknown;"
+        "A &amp; B! unbreakable <p> 1 < 2 next😀 line open one two "
+        "See this link for more © &unknown;"
     )
 
 
@@ -82,8 +111,8 @@ def test_neighbours_decide_a_doubtful_block():
 
 
 def test_pages_without_an_article_are_empty():
-    for page in ("", "<", f"<nav>{MENU}</nav><footer>{prose(1, 80)}</footer>", f"<ul>{MENU}</ul>"):
-        assert main_text(page) == ("<" if page == "<" else "")
+    for page in ("", f"<nav>{MENU}</nav><footer>{prose(1, 80)}</footer>", f"<ul>{MENU}</ul>"):
+        assert main_text(page) == ""
 
 
 @given(strategies.lists(strategies.sampled_from([*"<>/='\"&#; a1", "p", "div", "script", "!--"])))
