@@ -255,7 +255,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     with Scratch(documents.sparkSession) as scratch:
 
         def components(links: DataFrame) -> DataFrame:
-            return scratch.store(connected_components(links, "one", "other"), "groups")
+            groups = connected_components(scratch.store(links, "links"), "one", "other")
+            return scratch.store(groups, "groups")
 
         everything = scratch.store(sketches(documents, similarity.shingle_words), "sketches")
         linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)

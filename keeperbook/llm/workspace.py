@@ -1,7 +1,10 @@
 """Intermediate tables in the shared folder, which outlive the loss of any executor."""
 
 import json
-from collections.abc import Iterable
+import threading
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +13,18 @@ from pyspark.sql.types import ArrayType, StructType
 
 from keeperbook.session import configure, new_folder
 
-_DEFAULTS = {
-    # Every step ends in a written table, so its shuffle files are of no use to the next one.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Batches of whole texts are bounded by their bytes, not only by their rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# For each session, the writes in progress for which the cleanup was switched on.
+_cleaning_writes: Counter[SparkSession] = Counter()
+_cleaning_lock = threading.Lock()
 
 
 def configure_for_texts(spark: SparkSession) -> SparkSession:
-    """Add the defaults for corpus work, leaving alone whatever the session's owner has set."""
-    for key, value in _DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Bound Arrow batches by bytes, as whole texts need, unless the session's owner has."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     return configure(spark)
 
 
@@ -33,8 +35,26 @@ def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> D
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(layout))))
 
 
+@contextmanager
+def _shuffles_discarded(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends, and leave the setting as it was."""
+    with _cleaning_lock:
+        switched = _cleaning_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if switched:
+            _cleaning_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            _cleaning_writes[spark] -= switched
+            if switched and not _cleaning_writes[spark]:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with _shuffles_discarded(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

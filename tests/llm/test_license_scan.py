@@ -17,15 +17,17 @@ def rewrapped(text, width, margin=""):
 
 def test_licences_are_found_through_any_formatting_but_no_change_of_terms(spark):
     british = MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS")
+    bulleted = BSD_2.upper().replace("1. ", "* ").replace("2. ", "* ")
+    notice = "This work is licensed under the GNU General Public License, version 3."
     cases = [
         (f"Copyright (c) 2020 Some One\n\n{MIT}", ["MIT"], True),
         (rewrapped(f"© Some One\n\n{british}", 41, " * ").replace("\n", "\r\n"), ["MIT"], True),
-        (rewrapped(BSD_2.upper().replace("1. ", "* ").replace("2. ", "* "), 24), ["BSD-2-Clause"], True),
+        (rewrapped(bulleted, 24), ["BSD-2-Clause"], True),
         (f"Notes\n\n{BSD_3}\n\n{prose(1, 40)}", ["BSD-3-Clause"], False),
         (f"{rewrapped(APACHE, 70, '# ')}\n\nimport os", ["Apache-2.0"], False),
         (f"{prose(2, 9)}\nLICENCED under the Apache licence v2", ["Apache-2.0"], False),
         ("x\nCopyright 2021 Some One. Released under the MIT License.", ["MIT"], False),
-        ("x\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], False),
+        (f"x\n{notice}", ["GPL-3.0"], False),
         (MIT.replace("free of charge", "for a fee"), [], False),
         ("This is not released under the MIT License.", [], False),
         ("Licensed under the Apache License, Version 1.1", [], False),
@@ -43,7 +45,8 @@ def test_the_strictest_licence_decides_and_the_catalogue_can_grow(spark):
     own = [("House", "internal", "For staff only."), ("Blank", "permissive", "...")]
     licenses = built_in_licenses(spark).union(frame(spark, own, "a string, b string, c string"))
     both = "// SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0."
-    rows = by_id(scan_licenses(documents_of(spark, [both, both + "\nfor STAFF only", ""]), licenses))
+    documents = documents_of(spark, [both, both + "\nfor STAFF only", ""])
+    rows = by_id(scan_licenses(documents, licenses))
     assert rows[0]["licenses"] == ["CC-BY-NC-4.0", "MIT"]
     assert [(rows[n]["license"], rows[n]["category"]) for n in range(3)] == [
         ("CC-BY-NC-4.0", "non_commercial"),

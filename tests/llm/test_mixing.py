@@ -49,7 +49,8 @@ def test_the_sample_meets_the_targets_whatever_the_partitions(spark):
     drawn = sample.toPandas()
     total = drawn.n_tokens.sum()
     assert total == pytest.approx(0.3 * 13 * 60_000, rel=0.02)
-    assert list(drawn.groupby("source").n_tokens.sum() / total) == pytest.approx([0.2] * 5, abs=0.01)
+    by_source = drawn.groupby("source").n_tokens.sum()
+    assert list(by_source / total) == pytest.approx([0.2] * 5, abs=0.01)
     assert drawn[drawn.lang == "en"].n_tokens.sum() / total == pytest.approx(0.6, abs=0.01)
     assert sample.columns == documents.columns
     assert rows_of(mixture.sample(documents.repartition(5))) == rows_of(sample)
@@ -69,7 +70,7 @@ def test_a_scarce_source_is_capped_and_reported_or_else_repeated(spark):
 
 def test_tokens_and_topics(spark):
     texts = [None, " ", "The COURT read\tthe contract code", "law code", "nothing\xa0here"]
-    described = documents_of(spark, texts).select("doc_id", tokens_and_topic(F.col("text")).alias("d"))
+    described = documents_of(spark, texts).withColumn("d", tokens_and_topic(F.col("text")))
     assert [row[1:] for row in rows_of(described, "doc_id", "d.*")] == [
         (0, "general"),
         (0, "general"),

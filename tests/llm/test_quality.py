@@ -1,4 +1,4 @@
-"""The rule ledger, its policies and ablations. The junk and the insults are made up for the tests."""
+"""The rule ledger, its policies and ablations. Junk and insults are made up for the tests."""
 
 import random
 from collections import Counter

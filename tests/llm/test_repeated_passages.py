@@ -29,7 +29,8 @@ PLANTED = {
 
 
 def surrounded(number, middle):
-    return f"{prose(100 + number, 9 * number)} é{number} {middle} z{number} {prose(-number - 9, 30)}"
+    before, after = prose(100 + number, 9 * number), prose(200 + number, 30)
+    return f"{before} é{number} {middle} z{number} {after}"
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +90,8 @@ def test_only_the_first_holder_keeps_a_passage(spark, passages, texts):
 def test_overlapping_passages_are_cut_once(spark):
     spans = [(0, 1, 1, 5), (0, 2, 2, 3), (0, 3, 4, 7)]
     overlapping = frame(spark, spans, "doc_id long, source_doc_id long, start long, end long")
-    assert by_id(remove_passages(documents_of(spark, ["é12345678"]), overlapping))[0]["text"] == "é78"
+    cut = remove_passages(documents_of(spark, ["é12345678"]), overlapping)
+    assert rows_of(cut, "text") == [("é78",)]
 
 
 def test_every_verbatim_repeat_that_brute_force_sees_is_removed(spark):

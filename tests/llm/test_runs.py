@@ -11,6 +11,8 @@ import pytest
 import corpus_pipeline
 from keeperbook.llm import queries, sql
 from keeperbook.llm.corpus import Corpus
+from keeperbook.llm.workspace import Scratch, stored
+from keeperbook.sources import files
 from tests.llm.support import TABLES, edited, made_up_words, prose, write_corpus
 from tests.support import side_by_side, tuples
 
@@ -144,8 +146,8 @@ def test_a_very_long_text_is_read_to_its_end(on_odd):
 
 
 def test_url_verdicts_match_their_statement(on_odd, odd_folder):
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW pages AS SELECT page_id, url FROM '{odd_folder}/pages.parquet'")
+    connection, pages = duckdb.connect(), f"{odd_folder}/pages.parquet"
+    connection.execute(f"CREATE VIEW pages AS SELECT page_id, url FROM '{pages}'")
     expected = connection.sql(sql.URL_VERDICTS).to_arrow_table()
     assert tuples(on_odd[queries.url_verdicts].result()) == tuples(expected)
 
@@ -174,3 +176,12 @@ def test_the_pipeline_applies_every_decision(on_odd):
     final = column(on_odd[corpus_pipeline.run], "text")
     assert not {1, 2, 3, 4, 6, 7, 9} & set(final) and 20 < len(final) < 45
     assert not any(SECRET in text for text in final.values())
+
+
+def test_scratch_tables_go_and_the_session_is_left_as_it_was(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(3), "passing")
+        lasting = stored(passing, "lasting")
+    assert not files.exists(spark, passing.inputFiles()[0]) and lasting.count() == 3
+    assert spark.conf.get("spark.checkpoint.dir") in lasting.inputFiles()[0]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) is None

@@ -32,7 +32,8 @@ def test_verdicts_match_every_rule_tried_even_when_hash_prefixes_collide(spark,
     def path(most):
         return "".join(rng.choices(["/", "/en", "/EN/", "x", "é"], k=rng.randint(0, most)))
 
-    rules = [(host(3), f"/{path(2)}"[: rng.randint(0, 9)], rng.choice(["allow", "block"])) for _ in range(150)]
+    verdicts = rng.choices(["allow", "block"], k=150)
+    rules = [(host(3), f"/{path(2)}"[: rng.randint(0, 9)], verdict) for verdict in verdicts]
     endings = ["", "?q=/en/", "#/en", "?u=http://b.com/"]
     urls = [f"https://{host(5).upper()}/{path(4)}{rng.choice(endings)}" for _ in range(500)]
     urls += [None, "", "a.com/en", "://", "http://a.com", "http://a.com:80/", "x://a.com?/en"]
@@ -44,8 +45,11 @@ def test_verdicts_match_every_rule_tried_even_when_hash_prefixes_collide(spark,
 
 def test_odd_rules(spark):
     pages = frame(spark, [(1, "http://a.com/x"), (2, None)], "page_id long, url string")
-    rules = frame(spark, [("A.com", None, "block"), (None, "/", "block"), ("", "", "block")], RULE_SCHEMA)
-    assert rows_of(judge_urls(pages, rules), "rule", "verdict") == [("a.com", "block"), (None, "allow")]
-    assert rows_of(judge_urls(pages, rules.limit(0), default="block"), "verdict") == [("block",)] * 2
+    odd = [("A.com", None, "block"), (None, "/", "block"), ("", "", "block")]
+    rules = frame(spark, odd, RULE_SCHEMA)
+    found = rows_of(judge_urls(pages, rules), "rule", "verdict")
+    assert found == [("a.com", "block"), (None, "allow")]
+    without_rules = judge_urls(pages, rules.limit(0), default="block")
+    assert rows_of(without_rules, "verdict") == [("block",)] * 2
     with pytest.raises(Exception, match="allow or block"):
         judge_urls(pages, frame(spark, [("com", "/", "maybe")], RULE_SCHEMA))
