@@ -1,9 +1,9 @@
 """From raw documents to a training mixture: filter, deduplicate, decontaminate, redact and mix.
 
-Every stage takes ``(spark, docs, sf_dir)``, works on all the rows it is given, and returns rows with
-the same columns, extra ones included. No rows give none. The quality rules reject null and empty
-texts, and near-deduplication keeps one of any repeated rows. Texts of any length are read whole,
-and nulls in other columns pass through. The operators' docstrings have the details.
+Every stage takes ``(spark, docs, sf_dir)``, works on all the rows it is given, and returns rows
+with the same columns, extra ones included. No rows give none. The quality rules reject null and
+empty texts, and near-deduplication keeps one of any repeated rows. Texts of any length are read
+whole, and nulls in other columns pass through. The operators' docstrings have the details.
 """
 
 from pyspark.sql import DataFrame, SparkSession
