@@ -67,7 +67,7 @@ class Carry:
         return table.read([day for day in table.dates() if self._since <= day <= self._as_of])
 
     def earnings(self) -> DataFrame:
-        """The rewards published since the sealed date, after one row for each total on that date."""
+        """The rewards published since the sealed date, and one row for each total on it."""
         opening = self._tallies().where("number_of_days_keeping > 0")
         rewards = self._rewards().select("keeper_address", "reward_date", "daily_keeper_reward")
         return rewards.union(opening.select("keeper_address", "as_of_date", "total_keeper_reward"))

@@ -54,7 +54,8 @@ def refresh_gaps(store: Store) -> DataFrame:
         " WHEN old != new THEN 'updated' END AS change_kind"
     )
     day = date_of(F.col("date_time")).alias("gap_date")
-    compared = materialize(new.join(old, list(GAP_KEY), "full").select(day, *GAP_KEY, "new.*", kind))
+    both = new.join(old, list(GAP_KEY), "full")
+    compared = materialize(both.select(day, *GAP_KEY, "new.*", kind))
     changes = compared.where("change_kind IS NOT NULL")
     if differing := changes.agg(F.collect_set("gap_date")).first()[0]:
         current = compared.where("change_kind IS DISTINCT FROM 'deleted'")

@@ -49,8 +49,8 @@ class RateProblem(NamedTuple):
 class Closed(NamedTuple):
     """What a close found amiss with its ``dates``.
 
-    ``uncovered`` dates were paid although their windows are not all loaded. ``stale_totals`` are the
-    later dates whose totals no longer follow from the daily rewards, until ``refresh_totals``.
+    ``uncovered`` dates were paid although their windows are not all loaded. ``stale_totals`` are
+    the later dates whose totals no longer follow from the daily rewards, until ``refresh_totals``.
     """
 
     dates: list[date]
@@ -255,7 +255,7 @@ def totalled_since(store: Store, first: date) -> list[date]:
 
 
 def refresh_totals(store: Store, history: DataFrame, first: date) -> None:
-    """Make the totals from a date on, and both current snapshots, follow the daily rewards again."""
+    """Make the totals from a date on, and both snapshots, follow the daily rewards again."""
     if dates := totalled_since(store, first):
         _publish_carried(store, history, Carry(store, history, dates[0], dates[-1]), dates)
 

@@ -58,9 +58,9 @@ def reconcile_payouts(
         lambda: _due(through(history, last), rates),
         lambda: _set_aside(store, judged.where("reason IS NOT NULL")),
     )
-    paid = judged.where("reason IS NULL").select("transfer_id", "keeper_address", "units").distinct()
+    paid = judged.where("reason IS NULL").select("transfer_id", "keeper_address", "units")
     return (
-        due.unionByName(paid, allowMissingColumns=True)
+        due.unionByName(paid.distinct(), allowMissingColumns=True)
         .groupBy("keeper_address")
         .agg(
             F.expr("CAST(coalesce(sum(due), 0) AS bigint) AS due_units"),

@@ -57,9 +57,9 @@ def corrected_rates(store: Store, rates: DataFrame) -> DataFrame:
 def correct_rates(store: Store, history: DataFrame, corrections: Sequence[Correction]) -> DataFrame:
     """Pay closed dates anew at corrected rates, and repair all later totals and both snapshots.
 
-    The corrections are kept for ``corrected_rates``, also those of dates that are still open; of two
-    for one date the later counts. Returns each total from the earliest corrected date on, with what
-    it was before this run and whether it ``is_new``.
+    The corrections are kept for ``corrected_rates``, also those of dates that are still open; of
+    two for one date the later counts. Returns each total from the earliest corrected date on, with
+    what it was before this run and whether it ``is_new``.
     """
     by_date = {correction[0]: correction for correction in corrections}
     store.rate_corrections.upsert(store.spark.createDataFrame(list(by_date.values()), REWARD_RATES))

@@ -184,8 +184,9 @@ def _count_shared(candidates: DataFrame, items: DataFrame, likeness: Likeness) -
         return F.greatest(F.length(F.bin(size)) - _PART_BITS, F.lit(0))
 
     size = F.col("size")
+    choices = F.sequence(cuts(likeness.least_shared(size)), cuts(size))
     parts = (
-        items.withColumn("cuts", F.explode(F.sequence(cuts(likeness.least_shared(size)), cuts(size))))
+        items.withColumn("cuts", F.explode(choices))
         .groupBy("owner", "cuts", F.expr("pmod(hash(item), shiftleft(1, cuts)) AS part"))
         .agg(F.collect_list("item"))
     )

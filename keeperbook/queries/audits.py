@@ -65,7 +65,7 @@ def pool_reconciliation(
 def payout_reconciliation(
     spark: SparkSession, data_dir: str, last: date = LAST_CLOSED_DAY
 ) -> DataFrame:
-    """What each wallet is owed or has to return, once the refetched rows are part of the history."""
+    """What each wallet is owed or has to return, with the refetched rows counted in."""
     inputs = Inputs(spark, data_dir)
     refetched = parse_delivery(inputs.api_responses()).rows.select(*HISTORY_COLUMNS)
     history = history_in(spark, data_dir).select(*HISTORY_COLUMNS).union(refetched)

@@ -135,8 +135,8 @@ def close_day(spark: SparkSession, data_dir: str, run_date: date = LAST_CLOSED_D
 
 def _pay_closed_dates(store: Store, data_dir: str) -> list[date]:
     """Publish the rewards of the dates that the folder's listing shows as closed; return those."""
-    inputs = Inputs(store.spark, data_dir)
-    closed, history = listing.closed_dates(inputs.stored_objects()), history_in(store.spark, data_dir)
+    inputs, history = Inputs(store.spark, data_dir), history_in(store.spark, data_dir)
+    closed = listing.closed_dates(inputs.stored_objects())
     jobs.backfill_daily_rewards(store, history, inputs.reward_rates(), only=closed)
     progress.record_paid(store, closed)
     return closed

@@ -55,7 +55,7 @@ class KeyLedger:
         return [folder.rpartition("=")[2] for folder in folders]
 
     def record(self, rows: DataFrame, scope: Collection[str] = ()) -> None:
-        """Replace the part of each ``stamp`` in ``rows``, and empty the other parts in ``scope``."""
+        """Replace the part of each ``stamp`` in ``rows``, and empty the others in ``scope``."""
         if scope:
             blanks = self.spark.range(1).select(F.explode(F.lit(list(scope))).alias("stamp"))
             rows = rows.unionByName(blanks, allowMissingColumns=True)

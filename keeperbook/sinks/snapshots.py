@@ -68,7 +68,7 @@ class Snapshot:
         return self._rows(version and self._slot(version.number))
 
     def find(self, value: str) -> DataFrame:
-        """The current rows with that key, from the one folder of an indexed snapshot that has it."""
+        """The current rows with that key, from one folder of an indexed snapshot."""
         version, folder = self.version(), None
         if version:
             slot = self._slot(version.number)

@@ -145,18 +145,22 @@ class DatedTable:
         no rows. ``single_files`` gives each folder one file; the caller vouches that it fits.
         """
         scope = [] if self._is_new() else list(scope)
-        wanted = {self._folder(*values).removeprefix(self.path) for values in scope}
-        old_files = {}
-        for path in self.read({values[0] for values in scope}).inputFiles():
-            *levels, name = path.split("/")[-len(self._partition_columns) - 1 :]
-            if (folder := "/".join(["", *levels])) in wanted:
-                old_files[self.path + folder] = name
+        old_files = self._files_in(scope)
         writer = self._writer(rows, single_files).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
         # Spark passes over a folder that gets no rows, which shows in its old files surviving.
-        for folder, name in old_files.items():
-            if files.exists(self.spark, f"{folder}/{name}"):
-                self._empty().drop(*self._partition_columns).write.parquet(folder, mode="overwrite")
+        survivors = old_files and old_files & self._files_in(scope)
+        for folder in {folder for folder, _ in survivors}:
+            self._empty().drop(*self._partition_columns).write.parquet(folder, mode="overwrite")
+
+    def _files_in(self, scope: list[tuple]) -> set[tuple[str, str]]:
+        """The (folder, name) of the data files in some folders, from one listing by Spark."""
+        if not scope:
+            return set()
+        depth, wanted = len(self._partition_columns), {self._folder(*values) for values in scope}
+        paths = (path.split("/") for path in self.read({day for day, *_ in scope}).inputFiles())
+        found = (("/".join([self.path, *parts[-depth - 1 : -1]]), parts[-1]) for parts in paths)
+        return {(folder, name) for folder, name in found if folder in wanted}
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``dates``, also of those it has no rows for."""

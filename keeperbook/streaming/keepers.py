@@ -1,8 +1,8 @@
 """Exact live transaction counts per keeper.
 
 A repeat may come at any time and under any block time, so being exact means remembering every
-transaction. That memory is a bucketed table, and the stream itself has no state. A batch writes only
-what its own keepers gained, as a delta under a stamp that keeps it from counting twice.
+transaction. That memory is a bucketed table, and the stream itself has no state. A batch writes
+only what its own keepers gained, as a delta under a stamp that keeps it from counting twice.
 """
 
 from pyspark.sql import DataFrame

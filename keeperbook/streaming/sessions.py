@@ -1,9 +1,9 @@
 """Each keeper's working sessions, which end with a long pause.
 
 Time is cut into slots as long as that pause, so a keeper's rows in one slot share a session. A
-bucketed table of the rows seen so far tells what is new in a batch, and that becomes one small piece
-per keeper and slot. A piece can open a session, extend one or join two. No session is counted again
-from its rows, even if it has lasted for months, and the stream itself has no state.
+bucketed table of the rows seen so far tells what is new in a batch, and that becomes one small
+piece per keeper and slot. A piece can open a session, extend one or join two. No session is counted
+again from its rows, even if it has lasted for months, and the stream itself has no state.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ def _slot(second: str, pause: int) -> Column:
 
 
 def _visits(batch: DataFrame, known: DataFrame, pause: int) -> DataFrame:
-    """Each slot of each of the batch's transactions: its new rows, and whether it had none before."""
+    """Each slot of the batch's transactions: its new rows, and whether it had none before."""
     new_second = F.when(F.col("is_new"), F.col("block_second"))
     return (
         batch.select(*_ROW, F.lit(True).alias("is_new"))

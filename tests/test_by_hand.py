@@ -117,7 +117,10 @@ IN_THE_STORY = {
         (D3, CONSUME, "no_rate", None, 1, 0),
         (D3, OTHER, "no_rate", None, 0, 0),
     ],
-    "hole_windfalls": [(D0, "B", OTHER, 700, 100, 70, 10), (D1, "B", CONSUME, DAY, 85_800, 864, 858)],
+    "hole_windfalls": [
+        (D0, "B", OTHER, 700, 100, 70, 10),
+        (D1, "B", CONSUME, DAY, 85_800, 864, 858),
+    ],
     "daily_leaderboard": [
         (D0, CONSUME, 1, "A", 300, 300, None),
         (D0, CONSUME, 2, "B", 100, 100, None),
@@ -181,6 +184,10 @@ IN_THE_STORY = {
 }
 
 JUNE_16 = 43 * DAY
+PAYLOADS = ["HRDyP", "SCnnsx", "BcYfWx", "hrdypx", "HRD", "", None]
+
+# A type, its rows in the first hour of seven days, and those on the eighth.
+VOLUMES = [(CONSUME, 5, 15), (PRICES, 10, 0), ("UpdateFunding", 4, 13)]
 
 # The tables and the result of every other case.
 ON_THEIR_OWN = {
@@ -199,7 +206,7 @@ ON_THEIR_OWN = {
         feed(
             *(
                 element(n, "A", payload, success=False)
-                for n, payload in enumerate(["HRDyP", "SCnnsx", "BcYfWx", "hrdypx", "HRD", "", None])
+                for n, payload in enumerate(PAYLOADS)
             )
         ),
         [
@@ -212,6 +219,20 @@ ON_THEIR_OWN = {
             ("A-6", None, "other", None),
         ],
     ),
+    "rewards_from_chain": (
+        {
+            **feed(
+                element(0, "A"),
+                element(10, "failed", success=False),
+                *[element(30, "B")] * 2,
+                element(35, "foreign", program="another"),
+                element(40, "A"),
+                element(DAY, "open"),
+            ),
+            "reward_rates": [(D0, 8.0, 1.0), (D1, 8.0, 1.0)],
+        },
+        [(D0, "A", 1, 10, 2), (D0, "B", 1, 30, 6)],
+    ),
     "window_paths": (
         {"stored_objects": listed(FILE_0, file_name(at(0), 900), "raw/2022-02-30/note")},
         [
@@ -384,7 +405,7 @@ ON_THEIR_OWN = {
         work(
             *(
                 transaction(day * DAY + n, "A", kind)
-                for kind, usual, last in ((CONSUME, 5, 15), (PRICES, 10, 0), ("UpdateFunding", 4, 13))
+                for kind, usual, last in VOLUMES
                 for day in range(8)
                 for n in range(last if day == 7 else usual)
             )
@@ -473,7 +494,10 @@ CASES = {name: (STORY, rows) for name, rows in IN_THE_STORY.items()} | ON_THEIR_
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
-    folders = {name: write_tables(tmp_path_factory.mktemp(name), **CASES[name][0]) for name in CASES}
+    folders = {
+        name: write_tables(tmp_path_factory.mktemp(name), **tables)
+        for name, (tables, _) in CASES.items()
+    }
     return side_by_side(lambda name: all_queries()[name](spark, folders[name]).toArrow(), CASES)
 
 

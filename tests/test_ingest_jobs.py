@@ -116,8 +116,9 @@ def test_a_live_catch_up_fetches_only_windows_that_are_over(spark, store):
     assert ingest.catch_up(store, objects, fetcher, first) == (at(1_200, first),) * 2
 
 
-def test_a_bad_window_does_not_make_the_backlog_be_fetched_again(spark, store, tmp_path, monkeypatch):
-    objects, calls, outage = frame(spark, [], schemas.STORED_OBJECTS), tmp_path / "calls", tmp_path / "x"
+def test_a_bad_window_does_not_get_the_backlog_fetched_again(spark, store, tmp_path, monkeypatch):
+    objects = frame(spark, [], schemas.STORED_OBJECTS)
+    calls, outage = tmp_path / "calls", tmp_path / "outage"
     first = at(-200 * 600 - 5, datetime.now(UTC).replace(microsecond=0))
     bad, template = at(600, first), body(element("?", "A"))
 

@@ -233,7 +233,8 @@ def test_each_habit_is_the_main_signal_of_the_wallet_planted_with_it(spark):
     rates = frame(spark, [(date(2022, 5, 4), 100.0, 100_000.0)], schemas.REWARD_RATES)
     scored = gaming.gaming_scores(history_of(spark, rows), rates)
     top = rows_of(scored.orderBy(F.desc("gaming_score")).limit(4), "keeper_address", "main_signal")
-    assert top == [(name, name) for name in ("bundling", "clockwork", "outage_harvest", "reward_per_fee")]
+    habits = ("bundling", "clockwork", "outage_harvest", "reward_per_fee")
+    assert top == [(habit, habit) for habit in habits]
 
 
 def test_a_fit_that_misses_its_bound_says_so(spark, caplog, monkeypatch):

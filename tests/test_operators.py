@@ -132,12 +132,12 @@ def test_two_items_that_everyone_holds_do_not_pair_everyone(spark):
 
 
 @pytest.mark.parametrize("crowded, rare", [(3, 5), (5, 4), (10, 8)])
-def test_crowded_items_give_candidates_in_proportion_to_the_owners(spark, monkeypatch, crowded, rare):
+def test_crowded_items_give_few_candidates_for_each_owner(spark, monkeypatch, crowded, rare):
     """Everybody holds the crowded items, and shares each rare one with at most one other."""
     owners = 50_000
     own = [f"{n // 2} * {owners} + (id + {n % 2 * (n + 1)}) % {owners}" for n in range(rare)]
     items = ", ".join([*(str(-n - 1) for n in range(crowded)), *own])
-    members = spark.range(owners).selectExpr("string(id) AS owner", f"explode(array({items})) AS item")
+    members = spark.range(owners).selectExpr("id AS owner", f"explode(array({items})) AS item")
     counts, count_shared = [], similarity._count_shared
 
     def counting(candidates, *rest):

@@ -8,7 +8,7 @@ from keeperbook.jobs import lookups, progress, upkeep
 from keeperbook.jobs import rewards as jobs
 from keeperbook.jobs.gaps import refresh_gaps
 from keeperbook.plans.gaps import time_lags
-from keeperbook.plans.profiles import standings
+from keeperbook.plans.profiles import TOTAL_COUNT, standings
 from keeperbook.plans.rewards import rewards_through, whole_payouts
 from keeperbook.sinks.store import Store
 from keeperbook.sources import schemas
@@ -154,7 +154,7 @@ def test_a_close_goes_back_for_rows_that_reached_a_closed_date(spark, store, his
     jobs.close_history(store, store.transactions.read(), rates, DATES[2])
     store.transactions.append(history_of(spark, [transaction(100, "Z")]))
     jobs.close_day(store, store.transactions.read(), rates, DATES[3])
-    counts = rows_of(store.current_profiles.read(), "keeper_address", "total_transactions_confirmed")
+    counts = rows_of(store.current_profiles.read(), "keeper_address", TOTAL_COUNT)
     assert counts == [("A", 3), ("B", 3), ("Z", 1)]
 
 
@@ -231,7 +231,7 @@ def test_payouts_add_up_at_eighteen_decimals_and_unpayable_pools_are_named(spark
     history = history_of(spark, [transaction(second, f"k{second}") for second in seconds])
     schedule = [(DATES[0], 1_000_000_000.1, 0.0), (DATES[1], 1e20, 0.0), (DATES[2], -1.0, 0.0)]
     earned = rewards_through(history, frame(spark, schedule, schemas.REWARD_RATES), DATES[2])
-    units = [int(row[1]) for row in rows_of(whole_payouts(earned, 18), "keeper_address", "payout_units")]
+    units = [int(row[-1]) for row in rows_of(whole_payouts(earned, 18))]
     pool = 10_000_000_001 * 10**17
     assert sum(units) == pool
     assert all(0 <= paid - pool * share // 7 <= 1 for paid, share in zip(units, (0, 1, 2, 4)))

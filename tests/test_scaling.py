@@ -52,7 +52,8 @@ def test_time_ranges_and_nested_columns_reach_the_scan(spark, data_dir, plan_of)
 
 
 def test_each_body_is_parsed_once(spark, data_dir, plan_of):
-    assert plan_of(ingest.flatten_instructions(spark, data_dir)).count("parseJson(concat([, body") == 1
+    plan = plan_of(ingest.flatten_instructions(spark, data_dir))
+    assert plan.count("parseJson(concat([, body") == 1
 
 
 def test_a_nightly_run_reads_only_two_days(spark, store):

@@ -84,7 +84,8 @@ def test_deltas_count_once_and_are_compacted(spark, snapshot):
 def test_a_ledger_finds_earlier_keys_without_shuffling_them(spark, tmp_path, capsys):
     ledger = KeyLedger(spark, str(tmp_path / "it's here"), "id int, note string", ["id"])
     stamped = "id int, note string, stamp string"
-    ledger.record(frame(spark, [(1, "a", "1"), (2, "b", "2"), (1, "c", "3"), (3, "d", "3")], stamped))
+    entries = [(1, "a", "1"), (2, "b", "2"), (1, "c", "3"), (3, "d", "3")]
+    ledger.record(frame(spark, entries, stamped))
     ledger.record(frame(spark, [(1, "e", "3"), (1, "f", "4")], stamped), scope=["2"])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = ledger.before("4", frame(spark, [(1,), (2,), (3,)], "id int"))

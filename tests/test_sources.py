@@ -64,7 +64,8 @@ def test_a_mistyped_leaf_harms_only_itself(spark):
 
 def test_no_limit_of_the_parser_decides_a_verdict(spark):
     def with_extra(value):
-        return body({**element(1, "A"), "extra": "?"}, element(2, "B", height="7")).replace('"?"', value)
+        text = body({**element(1, "A"), "extra": "?"}, element(2, "B", height="7"))
+        return text.replace('"?"', value)
 
     long_text = "é" * 21_000_000
     bodies = [
@@ -77,15 +78,15 @@ def test_no_limit_of_the_parser_decides_a_verdict(spark):
     broken = [with_extra("[" * 50_000 + "1,,2" + "]" * 50_000), bodies[0] + "}", bodies[2][:-1]]
     refused = [*broken, '{"errors": ' + "9" * 2_000 + "}", '{"data": ' + "9" * 2_000 + "}"]
     rows = [response(number, 0, text) for number, text in enumerate(refused)]
-    verdicts = rows_of(validate(frame(spark, rows, schemas.API_RESPONSES)), "response_id", "verdict")
-    assert [verdict for _, verdict in verdicts] == ["not_json"] * 3 + ["errors", "no_instructions"]
+    found = rows_of(validate(frame(spark, rows, schemas.API_RESPONSES)), "response_id", "verdict")
+    assert [verdict for _, verdict in found] == ["not_json"] * 3 + ["errors", "no_instructions"]
 
     rows = [response(number, 0, text) for number, text in enumerate(bodies)]
     found = flatten_responses(frame(spark, rows, schemas.API_RESPONSES))
     assert rows_of(found, "response_id", "fee_payer", "block_height", F.length("log_logs")) == [
         row
-        for number in range(len(bodies))
-        for row in ((number, "A", 1, 21_000_000 if number == 3 else None), (number, "B", None, None))
+        for number, length in enumerate([None, None, None, len(long_text), None])
+        for row in ((number, "A", 1, length), (number, "B", None, None))
     ]
 
 
