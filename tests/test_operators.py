@@ -131,7 +131,7 @@ def test_two_items_that_everyone_holds_do_not_pair_everyone(spark):
     assert similar_sets(members).count() == 0
 
 
-@pytest.mark.parametrize("crowded, rare", [(3, 5), (5, 4), (10, 8)])
+@pytest.mark.parametrize("crowded, rare", [(3, 5), (5, 5), (10, 8)])
 def test_crowded_items_give_few_candidates_for_each_owner(spark, monkeypatch, crowded, rare):
     """Everybody holds the crowded items, and shares each rare one with at most one other."""
     owners = 50_000
