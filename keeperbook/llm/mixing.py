@@ -76,12 +76,24 @@ def _target_shares(cells: DataFrame, place: int, margin: Margin) -> DataFrame:
     return values.select(f"key_{place}", scaled.alias(f"share_{place}"))
 
 
+def _factor(wanted: Column, rate: Column) -> Column:
+    """By how much the weights of one value must be scaled for it to supply ``wanted`` tokens.
+
+    That is wanted over supplied, unless some cells are at the highest rate. Those cannot follow, so
+    the others make up the whole difference, which saves most of the sweeps.
+    """
+    supplied = F.sum(rate * F.col("tokens"))
+    movable = F.sum(F.when(rate == F.col("weight"), rate * F.col("tokens")))
+    plain, exact = F.try_divide(wanted, supplied), 1 + F.try_divide(wanted - supplied, movable)
+    return F.when(exact.isNull(), plain).otherwise(F.greatest(exact, plain / 2))
+
+
 def _sweep(cells: DataFrame, places: int, budget: float, rate: Column, small: bool) -> DataFrame:
     """Scale the weights to each margin in turn; ``before`` keeps the rate that they had."""
     cells = cells.withColumn("before", rate)
     for place in range(places):
         key, wanted = f"key_{place}", budget * F.max(f"share_{place}")
-        factor = F.try_divide(wanted, F.sum(rate * F.col("tokens"))).alias("factor")
+        factor = _factor(wanted, rate).alias("factor")
         weight = F.least(F.col("weight") * F.coalesce("factor", F.lit(0.0)), F.lit(_LARGEST_WEIGHT))
         scaled = _attach(cells, cells.groupBy(key).agg(factor), key, small)
         cells = scaled.withColumn("weight", weight).drop("factor")

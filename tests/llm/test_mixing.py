@@ -78,3 +78,12 @@ def test_tokens_and_topics(spark):
         (2, "computing"),
         (1, "general"),
     ]
+
+
+def test_targets_that_fill_most_cells_are_met_in_a_few_sweeps(spark):
+    rows = [(1, "big", "en", "t", 600), (2, "big", "es", "t", 60)]
+    rows += [(3, "small", "en", "t", 300), (4, "small", "es", "t", 140)]
+    margins = [Margin("lang", {"es": 0.32}), Margin("source", {"small": 0.7})]
+    mixture = rake(frame(spark, rows, LABELLED), margins, 0.5)
+    assert mixture.converged and mixture.sweeps <= 8 and (1.0,) in rows_of(mixture.cells, "rate")
+    assert all(got == pytest.approx(target, abs=1e-4) for target, got in shares(mixture).values())
