@@ -77,9 +77,10 @@ class Carry:
         store, since, as_of = self._store, str(self._since), self._as_of
         stamp = F.col("activity_date").cast("string").alias("stamp")
         transactions = transaction_types(self.history, stamp)
-        stale = [known for known in store.counted.stamps() if since <= known <= str(as_of)]
+        stale = [part for part in store.counted.parts() if since <= part <= str(as_of)]
         store.counted.record(transactions, stale)
-        counts = tallies.count_new(transactions, store.counted.before(since, self.history))
+        known = store.counted.before(since, self.history) if self._base else transactions.limit(0)
+        counts = tallies.count_new(transactions, known)
         merged = tallies.merge_tallies(
             self._tallies()
             .drop("as_of_date")

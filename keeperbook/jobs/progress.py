@@ -24,7 +24,10 @@ def _complete_windows(store: Store) -> DataFrame:
 
 
 def loaded_objects(store: Store) -> DataFrame:
-    """The listing taken over, with an object for each window and day that the store added since."""
+    """The listing taken over, with an object for each window and day that the store added since.
+
+    The sizes of those only tell an empty window from one with rows.
+    """
     own = _complete_windows(store).select(
         window_file_name(F.col("window_start"), F.col("window_end")),
         F.col("row_count") * MARKER_BYTES,

@@ -61,7 +61,10 @@ def correct_rates(store: Store, history: DataFrame, corrections: Sequence[Correc
     two for one date the later counts. Returns each total from the earliest corrected date on, with
     what it was before this run and whether it ``is_new``.
     """
-    by_date = {correction[0]: correction for correction in corrections}
+    by_date = {
+        day: (day, *(None if pool is None else float(pool) for pool in pools))
+        for day, *pools in corrections
+    }
     store.rate_corrections.upsert(store.spark.createDataFrame(list(by_date.values()), REWARD_RATES))
     dates = rewards.totalled_since(store, min(by_date, default=date.max))
     key = ["as_of_date", "keeper_address"]

@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keeperbook.session import no_rows
@@ -16,7 +16,7 @@ _BUCKETS = "_buckets-"
 
 @dataclass(frozen=True)
 class KeyLedger:
-    """Rows in one part for each stamp, bucketed by a hash of their key; one writer at a time.
+    """Stamped rows in parts that are bucketed by a hash of their key; one writer at a time.
 
     Because of the buckets, only the new rows are shuffled to meet the old ones. Of those, just the
     8-byte hashes are scanned, except in the parts where one matches. The number of buckets is that
@@ -27,6 +27,7 @@ class KeyLedger:
     path: str
     schema: str
     key: Sequence[str]
+    fan_in: int = 16
 
     def _buckets(self) -> int:
         for marker in files.matching(self.spark, f"{self.path}/{_BUCKETS}*"):
@@ -49,33 +50,53 @@ class KeyLedger:
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
-    def stamps(self) -> list[str]:
-        """The stamps that have a part, in order."""
+    def parts(self) -> list[str]:
+        """The names of the parts, in order."""
         folders = files.matching(self.spark, f"{self.path}/part=*")
         return [folder.rpartition("=")[2] for folder in folders]
 
-    def record(self, rows: DataFrame, scope: Collection[str] = ()) -> None:
-        """Replace the part of each ``stamp`` in ``rows``, and empty the others in ``scope``."""
-        if scope:
-            blanks = self.spark.range(1).select(F.explode(F.lit(list(scope))).alias("stamp"))
-            rows = rows.unionByName(blanks, allowMissingColumns=True)
+    def _entries(self) -> DataFrame:
+        with self._declared("OPTIONS (recursiveFileLookup 'true')") as table:
+            return self.spark.table(table)
+
+    def _replace(self, rows: DataFrame, part: Column) -> None:
         columns = no_rows(self.spark, self.schema).columns
-        key_hash, part = F.xxhash64(*self.key).alias("key_hash"), F.col("stamp").alias("part")
-        entries = rows.select(*columns, key_hash, "stamp", part)
+        entries = rows.select(*columns, F.xxhash64(*self.key).alias("key_hash"), "stamp", part)
         layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (part string)"
         with self._declared(layout) as table:
             entries.repartition(self._buckets(), "key_hash").write.insertInto(table, overwrite=True)
 
+    def record(self, rows: DataFrame, scope: Collection[str] = ()) -> None:
+        """Replace the part named by each ``stamp`` in ``rows``; empty the others in ``scope``."""
+        if scope:
+            blanks = self.spark.range(1).select(F.explode(F.lit(list(scope))).alias("stamp"))
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
+        self._replace(rows, F.col("stamp").alias("part"))
+
+    def record_batch(self, rows: DataFrame, stamp: str) -> None:
+        """Record one of a stream's batches, whose stamps count up from 0, in a few reused parts.
+
+        Every ``fan_in`` parts of one level are copied into a part of the next before they are used
+        again. So the files grow only with the logarithm of the number of batches.
+        """
+        number, level = int(stamp), 0
+        self._replace(rows.withColumn("stamp", F.lit(stamp)), F.lit(f"0-{number % self.fan_in}"))
+        while number % self.fan_in == self.fan_in - 1:
+            below = self._entries().where(F.col("_metadata.file_path").contains(f"/part={level}-"))
+            number, level = number // self.fan_in, level + 1
+            own = below.where(F.col("stamp").cast("bigint") >= number * self.fan_in**level)
+            self._replace(own, F.lit(f"{level}-{number % self.fan_in}"))
+
     def before(self, stamp: str, rows: DataFrame) -> DataFrame:
         """The entries of earlier stamps that have the key of one of ``rows``, and maybe a few more.
 
-        Call it after ``record``, since that may replace files which the result would list.
+        An entry can come more than once. Call it after recording, since that may replace files
+        which the result would list.
         """
         empty = no_rows(self.spark, self.schema)
-        if not any(known < stamp for known in self.stamps()):
+        if not self.parts():
             return empty
-        with self._declared("OPTIONS (recursiveFileLookup 'true')") as table:
-            earlier = self.spark.table(table).where(F.col("stamp") < stamp)
+        earlier = self._entries().where(F.col("stamp") < stamp)
         hashes = rows.select(F.xxhash64(*self.key).alias("key_hash")).distinct()
         matches = earlier.join(hashes.hint("shuffle_hash"), "key_hash", "left_semi")
         stamps = matches.agg(F.collect_set("stamp")).first()[0]

@@ -23,7 +23,7 @@ def follow_keeper_counts(
 
     def add(batch: DataFrame, stamp: str) -> None:
         arrived = transaction_types(batch)
-        store.live_counted.record(arrived.withColumn("stamp", F.lit(stamp)))
+        store.live_counted.record_batch(arrived, stamp)
         gains = count_new(arrived, store.live_counted.before(stamp, batch))
         last_seen = F.timestamp_seconds(F.max("block_second")).alias("last_seen")
         seen = batch.groupBy("keeper_address").agg(last_seen)

@@ -135,7 +135,7 @@ def follow_sessions(
     def extend(batch: DataFrame, stamp: str) -> None:
         if store.sessions.finish_rewrite() == stamp:
             return
-        store.session_rows.record(batch.distinct().withColumn("stamp", F.lit(stamp)))
+        store.session_rows.record_batch(batch.distinct(), stamp)
         visits = materialize(_visits(batch, store.session_rows.before(stamp, batch), pause))
         pieces, _ = run_together(
             store.spark,

@@ -96,6 +96,15 @@ def test_a_ledger_finds_earlier_keys_without_shuffling_them(spark, tmp_path, cap
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_a_ledger_keeps_many_batches_in_few_parts(spark, tmp_path):
+    ledger = KeyLedger(spark, str(tmp_path / "ledger"), "id bigint", ["id"], fan_in=2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for number in [0, 1, 2, 3, 3, 4, 5, 6]:
+            ledger.record_batch(spark.range(number, number + 1, 1, 1), str(number))
+    assert ledger.parts() == ["0-0", "0-1", "1-0", "1-1", "2-0"]
+    assert set(rows_of(ledger.before("6", spark.range(9)))) == {(number,) for number in range(6)}
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert configured in new_folder(spark, "test")
