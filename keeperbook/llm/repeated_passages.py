@@ -5,17 +5,21 @@
    documents costs a million matches and not their square.
 3. The matches between a document and one source are chained, without reading either text.
 4. Chains that could be long enough are aligned against an excerpt of their source.
+5. A passage can hide behind earlier documents that each hold only a piece of it. Long stretches of
+   shared seeds that led to no passage are therefore searched again, with every window of a
+   passage's length as a seed, whose first holder cannot be such a document. The few words beyond
+   the last seed of a partly found passage can be left over.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,10 +28,14 @@ from keeperbook.llm import chaining
 from keeperbook.llm.texts import WORD, Words, ids_and_texts, run_starts, slices, window_hashes
 from keeperbook.llm.workspace import Scratch, stored
 from keeperbook.operators.joins import splittable_join
+from keeperbook.operators.timeline import with_run_start
 
 _SEEDS = "seed long, doc_id long, position int, from_byte int, to_byte int"
 _CHAINS = "doc_id long, source_doc_id long, matches array<array<int>>, from_byte int, to_byte int"
-_PASSAGES = "doc_id long, source_doc_id long, start long, end long, n_words long, identity double"
+_PASSAGES = (
+    "doc_id long, source_doc_id long, start long, end long, first_word long, n_words long, "
+    "identity double"
+)
 
 
 @dataclass(frozen=True)
@@ -45,10 +53,15 @@ class Repeats:
     window: int = 12
     gap_cost: float = 0.05
 
+    @property
+    def sure_span(self) -> int:
+        """The words from first to last seed that every unedited passage has."""
+        return self.min_words - 2 * (self.window - 1)
+
     @property
     def shortest_chain(self) -> int:
-        """The span that the seeds of a shortest passage are sure to have, less one lost seed."""
-        return self.min_words - 2 * (self.window - 1) - self.seed_words
+        """The span of a chain that is worth aligning; an edit may have cost it a seed."""
+        return self.sure_span - self.seed_words
 
 
 def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -92,8 +105,18 @@ def _word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return borders[::2] - own, borders[1::2] - own
 
 
+def _holds_a_mark(starts: np.ndarray, marks: pa.ListArray, words: Words, width: int) -> np.ndarray:
+    """Whether each window holds one of the positions that are listed for its text."""
+    offsets = np.repeat(words.starts(), marks.value_lengths().to_numpy())
+    places = np.sort(marks.flatten().to_numpy() + offsets)
+    return np.searchsorted(places, starts + width) > np.searchsorted(places, starts)
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.RecordBatch]:
-    """Each seed with the bytes that an alignment may need: ``min_words`` more on either side."""
+    """Each seed with the bytes that an alignment may need: ``min_words`` more on either side.
+
+    If the texts come with ``marks``, only seeds that cover one of these positions are given.
+    """
     for batch in slices(batches):
         words = Words.of(pc.ascii_lower(batch["text"]))
         starts, hashes = window_hashes(words.hashes(), words.owners, repeats.seed_words)
@@ -101,6 +124,9 @@ def _seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.R
         seeds, starts = _number_tandem_repeats(
             hashes[chosen], starts[chosen], words.owners, repeats
         )
+        if "marks" in batch.column_names:
+            wanted = _holds_a_mark(starts, batch["marks"], words, repeats.seed_words)
+            seeds, starts = seeds[wanted], starts[wanted]
         owners = words.owners[starts]
         first = words.starts()[owners]
         lowest = np.maximum(starts - repeats.min_words, first)
@@ -119,21 +145,25 @@ def _seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.R
         )
 
 
-def _anchors(seeds: DataFrame, repeats: Repeats) -> DataFrame:
-    """For each document and source, the seeds that the source had first; at most one for a word."""
+def _anchors(texts: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
+    """Each ``position`` of a document with a seed that another had first, at ``origin``."""
     origin = F.min(F.struct("doc_id", "position", "from_byte", "to_byte")).alias("origin")
-    origins = (
-        seeds.groupBy("seed")
-        .agg(origin, F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
+    with Scratch(texts.sparkSession) as short_lived:
+        seeds = texts.mapInArrow(partial(_seeds, repeats=repeats), _SEEDS)
+        seeds = short_lived.store(seeds, "seeds")
+        origins = seeds.groupBy("seed").agg(origin, F.count("*").alias("occurrences"))
+        shared = splittable_join(seeds, origins.where("occurrences > 1"), ["seed"])
+        foreign = shared.where("doc_id != origin.doc_id").select("doc_id", "position", "origin")
+        return scratch.store(foreign, "anchors")
+
+
+def _by_source(anchors: DataFrame, repeats: Repeats) -> DataFrame:
+    """The anchors of each document and source, which are at most one for a word of the document."""
     anchor = F.array("position", "origin.position", "origin.from_byte", "origin.to_byte")
     span = F.max("position") - F.min("position") + repeats.seed_words
     return (
-        splittable_join(seeds, origins, ["seed"])
-        .where("doc_id != origin.doc_id")
-        .groupBy("doc_id", F.col("origin.doc_id").alias("source_doc_id"))
-        .agg(F.sort_array(F.collect_list(anchor)).alias("anchors"), span.alias("span"))
+        anchors.groupBy("doc_id", F.col("origin.doc_id").alias("source_doc_id"))
+        .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"), span.alias("span"))
         .where(F.col("span") >= repeats.shortest_chain)
     )
 
@@ -165,7 +195,7 @@ def _passages(document: dict, repeats: Repeats) -> Iterator[tuple]:
     places = list(re.finditer(WORD, document["text"])) if found else []
     for source_id, start, end, edits in sorted(found):
         extent = places[start].start(), places[end - 1].end()
-        yield document["doc_id"], source_id, *extent, end - start, 1 - edits / (end - start)
+        yield document["doc_id"], source_id, *extent, start, end - start, 1 - edits / (end - start)
 
 
 def _flat_map(rows: DataFrame, function, schema: str) -> DataFrame:
@@ -180,39 +210,66 @@ def _flat_map(rows: DataFrame, function, schema: str) -> DataFrame:
     return rows.mapInArrow(apply, schema)
 
 
+def _aligned(anchors: DataFrame, texts: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
+    """The passages along the anchors' chains."""
+    chains = _flat_map(_by_source(anchors, repeats), partial(_chains, repeats=repeats), _CHAINS)
+    sources = texts.selectExpr("doc_id AS source_doc_id", "CAST(text AS binary) AS source")
+    excerpts = splittable_join(chains, sources, ["source_doc_id"]).selectExpr(
+        "doc_id",
+        "source_doc_id",
+        "matches",
+        "substring(source, from_byte + 1, to_byte - from_byte) AS excerpt",
+    )
+    gathered = (
+        scratch.store(excerpts, "excerpts")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("source_doc_id", "matches", "excerpt")).alias("chains"))
+    )
+    together = texts.select("doc_id", "text").join(gathered, "doc_id")
+    return _flat_map(together, partial(_passages, repeats=repeats), _PASSAGES)
+
+
+def _unexplained(anchors: DataFrame, passages: DataFrame, repeats: Repeats) -> DataFrame:
+    """For each document, the ``marks`` at which a passage may still hide.
+
+    They are the anchors of long unbroken stretches that no passage covers, and their origins.
+    """
+    position = F.col("position")
+    covered = passages.selectExpr("doc_id", "first_word AS position", "first_word + n_words AS end")
+    reached = F.max("end").over(Window.partitionBy("doc_id").orderBy(position))
+    last = F.max(position).over(Window.partitionBy("doc_id", "run_start"))
+    events = anchors.unionByName(covered, allowMissingColumns=True)
+    return (
+        with_run_start(events, ["doc_id"], "position", position + repeats.window)
+        .withColumn("reached", F.coalesce(reached, F.lit(0)))
+        .withColumn("span", last - F.col("run_start") + repeats.seed_words)
+        .where(F.col("origin").isNotNull() & (F.col("span") >= repeats.sure_span))
+        .where(F.col("reached") < position + repeats.seed_words)
+        .selectExpr("stack(2, doc_id, position, origin.doc_id, bigint(origin.position))")
+        .toDF("doc_id", "position")
+        .groupBy("doc_id")
+        .agg(F.collect_set("position").alias("marks"))
+    )
+
+
 def find_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """One row for each passage of a document that one with a smaller id has as well.
 
     The columns are ``doc_id``, ``source_doc_id``, ``start`` and ``end`` (code points, the end
-    exclusive), ``n_words`` and ``identity``. Passages from different sources may overlap. Words are
+    exclusive), ``first_word``, ``n_words`` and ``identity``. Passages may overlap. Words are
     split at ASCII white space with A-Z in lower case, and texts of any length are read whole. Null
     and empty texts and rows without an id take no part. Rows that share an id are one document,
     which never repeats itself. Other columns are ignored, and no rows give none.
     """
-    spark, texts = documents.sparkSession, ids_and_texts(documents).where("doc_id IS NOT NULL")
-    with Scratch(spark) as scratch:
-        with Scratch(spark) as short_lived:
-            seeds = texts.mapInArrow(partial(_seeds, repeats=repeats), _SEEDS)
-            anchors = _anchors(short_lived.store(seeds, "seeds"), repeats)
-            chains = _flat_map(anchors, partial(_chains, repeats=repeats), _CHAINS)
-            chains = scratch.store(chains, "chains")
-
-        sources = texts.selectExpr("doc_id AS source_doc_id", "CAST(text AS binary) AS source")
-        excerpts = splittable_join(chains, sources, ["source_doc_id"]).selectExpr(
-            "doc_id",
-            "source_doc_id",
-            "matches",
-            "substring(source, from_byte + 1, to_byte - from_byte) AS excerpt",
-        )
-        gathered = (
-            scratch.store(excerpts, "excerpts")
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("source_doc_id", "matches", "excerpt")).alias("chains"))
-        )
-        aligned = _flat_map(
-            texts.join(gathered, "doc_id"), partial(_passages, repeats=repeats), _PASSAGES
-        )
-        return stored(aligned.distinct(), "passages")
+    texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
+    with Scratch(documents.sparkSession) as scratch:
+        anchors = _anchors(texts, repeats, scratch)
+        found = scratch.store(_aligned(anchors, texts, repeats, scratch), "passages")
+        marked = texts.join(_unexplained(anchors, found, repeats), "doc_id")
+        marked = scratch.store(marked, "marked")
+        whole = replace(repeats, seed_words=repeats.min_words, window=1)
+        hidden = _aligned(_anchors(marked, whole, scratch), marked, whole, scratch)
+        return stored(found.union(hidden).distinct(), "passages")
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from keeperbook.llm import chaining
-from keeperbook.llm.repeated_passages import find_passages, remove_passages
+from keeperbook.llm.repeated_passages import Repeats, find_passages, remove_passages
 from tests.llm.support import by_id, documents_of, edited, made_up_words, prose, words_of
 from tests.support import frame, rows_of
 
@@ -71,7 +71,7 @@ def test_an_alignment_counts_edits_and_stops_at_unrelated_text():
 
 
 def test_planted_passages_are_found_with_their_exact_bounds(passages, texts):
-    found = [(n, source, texts[n][a:b]) for n, source, a, b, _, _ in rows_of(passages)]
+    found = [(n, source, texts[n][a:b]) for n, source, a, b, *_ in rows_of(passages)]
     sources = {1: 0, 2: 0, 3: 0, 4: 0, 8: 7, 10: 9}
     expected = [(n, source, PLANTED[n]) for n, source in sources.items()]
     assert found == expected + [(11, 0, PLANTED[0])] * 2
@@ -94,22 +94,47 @@ def test_overlapping_passages_are_cut_once(spark):
     assert rows_of(cut, "text") == [("é78",)]
 
 
-def test_every_verbatim_repeat_that_brute_force_sees_is_removed(spark):
+def mixed_corpus():
+    """25 passages, and 150 texts that are put together from them and words of their own."""
     rng = random.Random(5)
     shared = [prose(1_000 + n, rng.randint(50, 90)) for n in range(25)]
     corpus = [
         " ".join(rng.choice([prose(rng.random(), 40), *rng.sample(shared, 2)]) for _ in range(4))
         for _ in range(150)
     ]
-    found = find_passages(documents_of(spark, corpus))
-    covered = {
+    return shared, corpus
+
+
+def covered_words(spark, corpus):
+    found = rows_of(find_passages(documents_of(spark, corpus)), "doc_id", "start", "end")
+    return {
         (n, place)
-        for n, start, end in rows_of(found, "doc_id", "start", "end")
+        for n, start, end in found
         for place in range(len(words_of(corpus[n][:start])), len(words_of(corpus[n][:end])))
     }
-    first_holder, expected = {}, set()
-    for n, words in enumerate(map(words_of, corpus)):
-        for start in range(len(words) - 49):
-            if first_holder.setdefault(tuple(words[start : start + 50]), n) < n:
-                expected.update((n, place) for place in range(start, start + 50))
-    assert covered == expected
+
+
+def repeated_windows(corpus):
+    """By brute force, the (text, place) sets of all 50 words in a row that an earlier text has."""
+    first_holder = {}
+    return [
+        {(n, place) for place in range(start, start + 50)}
+        for n, words in enumerate(map(words_of, corpus))
+        for start in range(len(words) - 49)
+        if first_holder.setdefault(tuple(words[start : start + 50]), n) < n
+    ]
+
+
+def test_every_verbatim_repeat_that_brute_force_sees_is_removed(spark):
+    _, corpus = mixed_corpus()
+    assert covered_words(spark, corpus) == set().union(*repeated_windows(corpus))
+
+
+def test_no_passage_hides_behind_earlier_texts_that_hold_its_pieces(spark):
+    shared, later = mixed_corpus()
+    pieces = [words_of(text)[start:][:40] for text in shared[:12] for start in (0, 10, 30, 50)]
+    corpus = [*map(" ".join, pieces), *later]
+    covered, windows = covered_words(spark, corpus), repeated_windows(corpus)
+    repeated = set().union(*windows)
+    assert covered <= repeated and len(covered) > 0.99 * len(repeated)
+    assert max(len(window - covered) for window in windows) < Repeats().window
