@@ -8,19 +8,23 @@ short line inside an article and drops a long one inside a menu, where a thresho
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.llm.html_blocks import Block, Element, read_page
 from keeperbook.llm.min_cut import best_labels
 from keeperbook.llm.page_layout import PROSE_TAGS, Layout
-from keeperbook.llm.texts import carrying, examine
+from keeperbook.llm.texts import carrying, examine, whole_text
+from keeperbook.session import materialize
 
-# The log-odds of content that each feature adds, at its full value of 1.
+# The log-odds of content that each feature adds, at its full value of 1. They are set by hand;
+# ``fit_weights`` learns others from pages whose main text is known.
 WEIGHTS = {
     "bias": -2.0,
     "length": 2.0,
@@ -142,3 +146,31 @@ def extract_main_text(
     )
     n_chars = F.length("found.text").cast("long").alias("n_chars")
     return found.select("row.*", "found.text", n_chars, "found.n_blocks", "found.n_content_blocks")
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            page, truth = read_page(row["html"]), f" {' '.join(row['text'].split())} "
+            layout = Layout(page)
+            values = [block_features(block, layout) for block in page.blocks]
+            features = [[float(found[name]) for name in WEIGHTS] for found in values]
+            labels = [float(f" {block.text} " in truth) for block in page.blocks]
+            if labels:
+                yield pa.record_batch({"features": features, "label": labels})
+
+
+def fit_weights(labelled: DataFrame, max_pages: int = 10_000) -> dict[str, float]:
+    """Weights by logistic regression, from pages with their ``html`` and true main ``text``.
+
+    They are fitted on a repeatable sample of at most ``max_pages``. Unless that has both content
+    and boilerplate, there is nothing to learn and the result is ``WEIGHTS``.
+    """
+    pages = labelled.select(*(whole_text(column).alias(column) for column in ("html", "text")))
+    sample = pages.orderBy(F.xxhash64("html", "text")).limit(max_pages).hint("rebalance")
+    examples = materialize(sample.mapInArrow(_examples, "features array<double>, label double"))
+    if examples.select("label").distinct().count() < 2:
+        return dict(WEIGHTS)
+    learner = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-4)
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    return dict(zip(WEIGHTS, map(float, model.coefficients)))

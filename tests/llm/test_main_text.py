@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from hypothesis import given, strategies
 
-from keeperbook.llm.main_text import content_blocks, extract_main_text
+from keeperbook.llm.main_text import WEIGHTS, content_blocks, extract_main_text, fit_weights
 from keeperbook.llm.min_cut import best_labels
 from tests.llm.support import prose
 from tests.support import frame, rows_of
@@ -61,17 +61,32 @@ def test_the_cut_is_the_best_of_all_labellings():
         assert tuple(best_labels(gains, links)) == max(labellings, key=merit)
 
 
+def page_and_truth(layout, seed):
+    rng = random.Random(seed)
+    lengths = [rng.choice([1, 3, 25, 60, 120]) for _ in range(rng.randint(1, 8))]
+    blocks = [prose(rng.random(), count) + "." for count in (6, 40, *lengths)]
+    tags = ["h1", "p", *rng.choices(["p", "p", "h2", "blockquote"], k=len(lengths))]
+    article = "\n".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, blocks))
+    around = {"menu": MENU, "short": prose(-seed - 1, 12) + ".", "long": prose(seed, 70) + "."}
+    body = LAYOUTS[layout].format(article=article, **around)
+    return f"<html><body>{body}</body></html>", " ".join(blocks)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_recovered_exactly_from_each_layout(layout):
     for seed in range(40):
-        rng = random.Random(seed)
-        lengths = [rng.choice([1, 3, 25, 60, 120]) for _ in range(rng.randint(1, 8))]
-        blocks = [prose(rng.random(), count) + "." for count in (6, 40, *lengths)]
-        tags = ["h1", "p", *rng.choices(["p", "p", "h2", "blockquote"], k=len(lengths))]
-        article = "\n".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, blocks))
-        around = {"menu": MENU, "short": prose(-seed - 1, 12) + ".", "long": prose(seed, 70) + "."}
-        body = LAYOUTS[layout].format(article=article, **around)
-        assert main_text(f"<html><body>{body}</body></html>") == " ".join(blocks), seed
+        page, truth = page_and_truth(layout, seed)
+        assert main_text(page) == truth, seed
+
+
+def test_fitted_weights_carry_over_to_layouts_that_they_have_not_seen(spark):
+    seen, unseen = list(LAYOUTS)[:7], list(LAYOUTS)[7:]
+    rows = [page_and_truth(layout, seed) for layout in seen for seed in range(5)]
+    labelled = frame(spark, [*rows, (None, None)], "html string, text string")
+    weights = fit_weights(labelled)
+    held_out = [page_and_truth(layout, seed) for layout in unseen for seed in range(9, 29)]
+    assert sum(main_text(page, weights=weights) == truth for page, truth in held_out) >= 57
+    assert weights != fit_weights(labelled.limit(0)) == WEIGHTS
 
 
 @pytest.mark.parametrize(
