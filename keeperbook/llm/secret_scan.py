@@ -12,6 +12,7 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -81,6 +82,16 @@ class Novelty:
     identifiers: Sequence[str] = IDENTIFIERS
 
 
+class Span(NamedTuple):
+    """A finding. It includes an assignment's name; the secret itself begins at ``secret_start``."""
+
+    kind: str
+    start: int
+    end: int
+    secret_start: int
+    novelty: float | None = None
+
+
 def _candidates(text: str, settings: Novelty) -> Iterator[tuple[int, int]]:
     """The long strings that begin in a sensitive stretch, or hold the cue themselves."""
     stretches = [block.span(1) for block in re.finditer(_KEY_BLOCK, text)]
@@ -135,22 +146,22 @@ def novelty(text: str, start: int, end: int, settings: Novelty = Novelty()) -> f
     return _marginal_bytes(candidate, primer) / _marginal_bytes(_random_like(candidate), primer)
 
 
-def find_spans(text: str, settings: Novelty = Novelty()) -> list[tuple[str, int, int, float]]:
-    """(kind, start, end, novelty) of every secret in one text, by start and then by kind."""
+def find_spans(text: str, settings: Novelty = Novelty()) -> list[Span]:
+    """Every secret in one text, by start and then by kind."""
     spans = [
-        (kind, *found.span(group), None)
+        Span(kind, *found.span(), found.start(group))
         for kind, pattern, group, least in _PATTERNS
         for found in re.finditer(pattern, text, re.ASCII)
         if len(found[group]) >= least
     ]
     covered = bytearray(len(text))
-    for _, start, end, _ in spans:
-        covered[start:end] = b"\1" * (end - start)
+    for span in spans:
+        covered[span.start : span.end] = b"\1" * (span.end - span.start)
     for start, end in _candidates(text, settings):
         if 0 in covered[start:end]:
             if (score := novelty(text, start, end, settings)) >= settings.threshold:
-                spans.append(("novel", start, end, score))
-    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+                spans.append(Span("novel", start, end, start, score))
+    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
 def _spans(texts: pa.Array, settings: Novelty) -> dict[str, list]:
@@ -162,9 +173,9 @@ def _spans(texts: pa.Array, settings: Novelty) -> dict[str, list]:
     return {"spans": spans}
 
 
-def _without(text: str, spans: list[tuple]) -> str:
+def _without(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for _, start, end, _ in spans:
+    for start, end in sorted((span.secret_start, span.end) for span in spans):
         if start >= done:
             parts += [text[done:start], REDACTED]
         done = max(done, end)
@@ -177,23 +188,23 @@ def _redactions(texts: pa.Array, settings: Novelty) -> dict[str, list]:
 
 
 def scan(documents: DataFrame, settings: Novelty = Novelty()) -> DataFrame:
-    """One row for each row: ``doc_id`` and its ``spans`` of (kind, start, end, novelty).
+    """One row for each row: ``doc_id`` and its ``spans``, with the fields of ``Span``.
 
-    Positions are code points, the end exclusive. The span of an assignment is its value. Spans of
-    different kinds may overlap, and those with the same start come in the order of ``KINDS``. Only
-    ``novel`` spans have a novelty. Texts of any length are read whole, and a null or empty one has
-    no spans. Repeated rows and null ids each get their own row, other columns are ignored, and no
-    rows give none.
+    Positions are code points, the end exclusive. Spans of different kinds may overlap, and those
+    with the same start come in the order of ``KINDS``. Only ``novel`` spans have a novelty. Texts
+    of any length are read whole, and a null or empty one has no spans. Repeated rows and null ids
+    each get their own row, other columns are ignored, and no rows give none.
     """
-    schema = "spans array<struct<kind: string, start: long, end: long, novelty: double>>"
+    fields = "kind: string, start: long, end: long, secret_start: long, novelty: double"
+    schema = f"spans array<struct<{fields}>>"
     found = examine(carrying(documents, "doc_id"), partial(_spans, settings=settings), schema)
     return found.select("row.doc_id", "found.spans")
 
 
 def redact(documents: DataFrame, settings: Novelty = Novelty()) -> DataFrame:
-    """All rows and columns, with ``REDACTED`` for each span that ``scan`` finds.
+    """All rows and columns, with ``REDACTED`` for each secret that ``scan`` finds.
 
-    Overlapping spans share one mark. Where a text changes, so does ``n_chars`` if there is such a
+    Overlapping ones share one mark. Where a text changes, so does ``n_chars`` if there is such a
     column. All other rows, those with a null text included, stay exactly as they are.
     """
     redactions = partial(_redactions, settings=settings)

@@ -19,10 +19,11 @@ def random_key(seed, length=32, alphabet=string.ascii_letters + string.digits):
 
 
 def pattern_spans(text):
-    found = [(m.start(2), 0, "assign", m.end(2), 8) for m in re.finditer(ASSIGN, text, re.I | re.A)]
-    found += [(m.start(), 1, "access", m.end(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text)]
-    found += [(m.start(), 2, "hex", m.end(), 32) for m in re.finditer("[0-9a-f]+", text)]
-    return [f"{kind}:{a}:{b}" for a, _, kind, b, least in sorted(found) if b - a >= least]
+    found = [("assign", m) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 8]
+    found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    found.sort(key=lambda finding: finding[1].start())
+    return [f"{kind}:{m.start()}:{m.end()}" for kind, m in found]
 
 
 def novel(text):
@@ -43,7 +44,7 @@ def test_the_fixed_patterns_match_their_plain_definition(spark, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row["spans"]) == expected
         for kind in ("assign", "access", "hex"):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
-    assert rows[3]["spans"] == "assign:9:41,hex:9:41"
+    assert rows[3]["spans"] == "assign:0:41,hex:9:41"
 
 
 @pytest.mark.parametrize(
