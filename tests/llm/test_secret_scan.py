@@ -27,7 +27,7 @@ def pattern_spans(text):
 
 
 def novel(text):
-    return [text[a:b] for kind, a, b, _ in secret_scan.find_spans(text) if kind == "novel"]
+    return [text[a:b] for kind, a, b, *_ in secret_scan.find_spans(text) if kind == "novel"]
 
 
 def test_the_fixed_patterns_match_their_plain_definition(spark, tmp_path):
