@@ -1,6 +1,6 @@
 """What the markup of a page suggests about its parts: the evidence for classifying its blocks."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from keeperbook.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -26,7 +26,7 @@ _ARTICLE_NAMES = frozenset(
 _GROUPING_TAGS = PROSE_TAGS | frozenset("dl figure hgroup ol table tbody thead tr ul".split())
 
 _SHORTEST_TITLE = 10
-_SHORTEST_LEAD = 60
+_SHORTEST_PARAGRAPH = 60
 
 
 class Layout:
@@ -36,10 +36,14 @@ class Layout:
         self._elements = page.elements
         self.furniture = self._find_furniture(page.blocks)
         free = [block for block in page.blocks if block.element not in self.furniture]
+        self.headline = self._find_headline(free, page.title)
+        self._opening = self._find_opening(free)
+        self.furniture |= self._find_threads(free)
+        free = [block for block in free if block.element not in self.furniture]
         self._prose = self._chars(free)
         self._prose_below = self._totals(self._prose)
-        self.headline = self._find_headline(free, page.title)
-        self.article = self._find_article(free)
+        self._links_below = self._totals(block.element for block in free if block.link_share > 0.1)
+        self.article = self._find_article()
         self.inside = self.below([self.article] if self.article else [])
         self.boxes = self._find_boxes()
 
@@ -115,15 +119,43 @@ class Layout:
         unlinked = (block for block in blocks if block.link_share < 1 or block.element.tag == "h1")
         return max((block for block in unlinked if any(merit(block))), key=merit, default=None)
 
-    def _find_article(self, blocks: list[Block]) -> Element | None:
+    def _find_opening(self, blocks: list[Block]) -> Counter:
+        """How many each element holds of the headline and the first paragraph after it."""
+        following = blocks[blocks.index(self.headline) :] if self.headline else []
+        leads = [block for block in following[1:] if len(block.text) >= _SHORTEST_PARAGRAPH]
+        return self._totals(block.element for block in following[:1] + leads[:1])
+
+    def _find_threads(self, blocks: list[Block]) -> set[Element]:
+        """Comments that only their shape gives away: like siblings that each open with a byline."""
+        entries = defaultdict(list)
+        for previous, block, following in zip([None, *blocks], blocks, blocks[1:]):
+            own, next_one = block.element, following.element
+            entry = own if next_one.parent is own else own.parent
+            is_byline = len(block.text) < _SHORTEST_PARAGRAPH and not (
+                own.tag in HEADINGS or own.names & {"title", "heading"}
+            )
+            is_first = previous is None or entry not in (previous.element, previous.element.parent)
+            stands_out = next_one.parent is entry and self._kind(own) != self._kind(next_one)
+            if is_byline and is_first and stands_out and entry and entry.tag in ("div", "li"):
+                entries[self._kind(entry)].append(entry)
+
+        prose, threads = self._totals(self._chars(blocks)), []
+        in_article = self.below(element for element in prose if element.tag == "article")
+        for (parent, *_), alike in entries.items():
+            chars = sum(prose[entry] for entry in alike)
+            is_article = parent in in_article or any(self._opening[entry] for entry in alike)
+            if len(alike) > 1 and not is_article and chars < 0.9 * prose[self._elements[0]]:
+                while prose[parent] < chars + _SHORTEST_PARAGRAPH and parent.parent:
+                    alike, parent = [parent], parent.parent
+                threads += alike
+        return self.below(threads)
+
+    def _find_article(self) -> Element | None:
         """The best ``<article>``, else the densest region of prose.
 
         Holding the headline or the first paragraph after it, and a telling name, each count triple.
         """
-        totals = self._prose_below
-        following = blocks[blocks.index(self.headline) :] if self.headline else []
-        leads = [block for block in following[1:] if len(block.text) >= _SHORTEST_LEAD]
-        opening = self._totals(block.element for block in following[:1] + leads[:1])
+        totals, opening = self._prose_below, self._opening
 
         def best_of(chars: dict[Element, float]) -> Element | None:
             def merit(element: Element) -> float:
@@ -143,7 +175,7 @@ class Layout:
             if element in self._prose and (element in in_main or not in_main):
                 regions[homes[element]] += self._prose[element]
         best = best_of(regions)
-        return best and self._with_other_sections(self._narrowed(best), opening)
+        return best and self._with_other_sections(self._narrowed(best))
 
     def _narrowed(self, region: Element) -> Element:
         """A cell that holds most of its region as bare text is the article by itself."""
@@ -160,31 +192,39 @@ class Layout:
     def _kind(element: Element) -> tuple:
         return element.parent, element.tag, element.classes
 
-    def _with_other_sections(self, region: Element, opening: Counter) -> Element:
-        """Climb for as long as the parent adds nothing, or more sections of the same kind."""
-        totals, kinds = self._prose_below, Counter(map(self._kind, self._prose_below))
+    def _with_other_sections(self, region: Element) -> Element:
+        """Climb for as long as the parent adds nothing, or more sections of the same kind.
+
+        Without a class to tell by, a sibling full of links is no section, and a region that has the
+        headline needs none.
+        """
+        totals, links = self._prose_below, self._links_below
+        kinds = Counter(self._kind(part) for part in totals if part.classes or links[part] < 3)
         while region.tag != "main" and region.parent:
-            is_section = region.tag == "section" and opening[region] < opening[region.parent]
-            has_twin = kinds[self._kind(region)] > 1 and (region.classes or is_section)
-            may_join = has_twin and region.parent.tag != "body"
-            if not (may_join or totals[region.parent] == totals[region]):
+            is_section = region.classes or (region.tag != "td" and self._opening[region] < 2)
+            has_twin = kinds[self._kind(region)] > 1 and region.parent.tag != "body"
+            if not ((is_section and has_twin) or totals[region.parent] == totals[region]):
                 break
             region = region.parent
         return region
 
     def _find_boxes(self) -> set[Element]:
-        """Insets in the article: bare text under a class of its own, with little of the prose."""
-        cells = [
+        """Insets in the article: a class of their own, bare text or links, and little prose."""
+        totals = self._prose_below
+        named = [
             element
-            for element in self._prose
+            for element in totals
             if element in self.inside
             and element.tag == "div"
             and element.classes
             and element.names.isdisjoint(_ARTICLE_NAMES)
-            and element is not self.article
         ]
         shares = Counter()
-        for element in cells:
-            shares[element.classes] += self._prose[element] / self._prose_below[self.article]
-        has_paragraphs = any(element.tag == "p" for element in self.inside)
-        return {element for element in cells if has_paragraphs and shares[element.classes] < 0.3}
+        for element in named:
+            shares[element.classes] += totals[element] / totals[self.article]
+        return self.below(
+            element
+            for element in named
+            if shares[element.classes] < 0.3
+            and (self._prose[element] or self._links_below[element])
+        )

@@ -98,6 +98,8 @@ def test_fitted_weights_carry_over_to_layouts_that_they_have_not_seen(spark):
         "<main><h1>{0}</h1><section><p>{1}</section><section><p>{2}</section></main><p>{3}",
         "<div id=a>Welcome.</div><div id=b><b>{0}</b><br>{1}<br><br>{2}</div><div id=c>Bye.</div>",
         "<div class=a><div>{0}</div><div>{1}</div><div>{2}</div></div><div class=b><p>{3}</div>",
+        "<div><h1>{0}</h1><div><p>{1}</div><div><p>{2}</div></div><div><p>{3}</div>",
+        "<div><h1>{0}</h1><p>{1}<p>{2}<div><h3>Two</h3><div>Kim<p>{3}</div><div>Sam<p>Yes.</div>",
         "<article><h1 class=header>{0}</h1><p>{1}<span hidden>no</span><h2 id=related>{2}</h2>",
     ],
 )
