@@ -83,7 +83,7 @@ class Layout:
             self._totals(element for element in self._elements if element.tag == tag)
             for tag in ("main", "h1", "article", "p")
         )
-        in_article = self.below(element for element in articles if element.tag == "article")
+        in_article = self.below(part for part in self._elements if part.tag in ("article", "main"))
 
         def is_wrapper(element: Element, marks: frozenset[str]) -> bool:
             if element.tag in ("html", "body") or mains[element]:
