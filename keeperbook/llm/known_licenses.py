@@ -1,4 +1,4 @@
-"""The built-in catalogue: short licences in full, and the usual one-line notices of many more."""
+"""The built-in catalogue: short licences in full, long ones by digest, and one-line notices."""
 
 # SPDX identifier, category, and the names that notices use.
 _LICENSES = (
@@ -92,6 +92,17 @@ _GNU_HEADER = """This {subject} is free software: you can redistribute it and/or
 the terms of the GNU {name} as published by the Free Software Foundation, either version {version}
 of the License, or (at your option) any later version."""
 
+# The digests of the canonical form of the long licences, as their publishers give them.
+_FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "2792d6ee5769fc973164eb8f40f095a02a6926df7ef6d32918bccab7bfc8621a",
+    "CC0-1.0": "8ce56f4e920ad64762b08c170dab01f6c68e9f87667c8613848c2d380baada11",
+    "GPL-2.0": "ac28acdcd8f57d405406e5c5834b8c3abada91f0fb12cff6450ab77f1bf25b18",
+    "GPL-3.0": "c42fa6561a787908b5fd0b7667b3040c70a88c1a4aca1efe60213d6b9d0cdd25",
+    "LGPL-2.1": "59a434c10ddb4f0eca0ba191c90f3a6435b8ebb075de5234dc57e032ecbf1e15",
+    "LGPL-3.0": "ebb63d5fca7117242aff1ec1284bcda473f55653809b742dab3088466f6b2a20",
+    "MPL-2.0": "55133a0204bc11c8ea7803f5dc741bc5b4829edb995197408143550d5383b838",
+}
+
 
 def _named_licenses() -> list[tuple[str, str, tuple[str, ...]]]:
     gnu = [
@@ -142,3 +153,9 @@ def license_texts() -> list[tuple[str, str, str]]:
         for identifier, category, names in _named_licenses()
         for text in _notices(identifier, names)
     ]
+
+
+def full_text_digests() -> list[tuple[str, str, str]]:
+    """(digest, license, category) of the licences that are too long to state here."""
+    categories = {identifier: category for identifier, category, _ in _named_licenses()}
+    return [(digest, name, categories[name]) for name, digest in _FULL_TEXT_DIGESTS.items()]

@@ -8,7 +8,7 @@ mentions a licence, and a licence with a changed term, match nothing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keeperbook.llm.known_licenses import license_texts
+from keeperbook.llm.known_licenses import full_text_digests, license_texts
 from keeperbook.llm.texts import whole_text
 from keeperbook.llm.workspace import constant_table
 from keeperbook.operators.joins import broadcast_if_small, splittable_join
@@ -77,18 +77,20 @@ def _digest(lines: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def built_in_licenses(spark: SparkSession) -> DataFrame:
-    """The wordings of ``known_licenses`` as a table; add rows to it for further licences."""
-    return constant_table(spark, license_texts(), "license string, category string, text string")
-
-
 def license_digests(licenses: DataFrame) -> DataFrame:
-    """The distinct (digest, license, category) of known texts. Those without a word are ignored."""
+    """The distinct (digest, license, category) for rows with a ``text`` that has a word."""
     lines = licenses.select("license", "category", canonical_lines(whole_text()).alias("lines"))
     worded = lines.where(F.col("license").isNotNull() & F.col("lines").rlike(r"[^\n]"))
     return worded.select(_digest(F.col("lines")).alias("digest"), "license", "category").distinct()
 
 
+def built_in_digests(spark: SparkSession) -> DataFrame:
+    """The catalogue of ``known_licenses``. For further licences, add their ``license_digests``."""
+    texts = constant_table(spark, license_texts(), "license string, category string, text string")
+    schema = "digest string, license string, category string"
+    return license_digests(texts).union(constant_table(spark, full_text_digests(), schema))
+
+
 def _units(documents: DataFrame, max_paragraphs: int) -> DataFrame:
     """The canonical units of each document; the one with ``place`` 0 is its entire text."""
     paragraphs = F.col("paragraphs")
@@ -109,10 +111,10 @@ def _units(documents: DataFrame, max_paragraphs: int) -> DataFrame:
     )
 
 
-def scan_licenses(documents: DataFrame, licenses: DataFrame, max_paragraphs: int = 6) -> DataFrame:
+def scan_licenses(documents: DataFrame, known: DataFrame, max_paragraphs: int = 6) -> DataFrame:
     """One row for each ``doc_id``: its sorted ``licenses``, the strictest of them, and how found.
 
-    ``licenses`` has ``license``, ``category`` and ``text``. A licence is found if it is the entire
+    ``known`` has ``digest``, ``license`` and ``category``. A licence is found if it is the entire
     text, of whatever length (``is_license_text``), or a line or up to ``max_paragraphs`` paragraphs
     of it. ``license`` and ``category`` are those of the most restrictive match (ties: the greatest
     name), and null without one, as for a null or empty text. Rows that share an id, null included,
@@ -121,13 +123,12 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame, max_paragraphs: int
     digests = _units(documents, max_paragraphs).select(
         "doc_id", "place", _digest(F.col("unit")).alias("digest")
     )
-    known = broadcast_if_small(license_digests(licenses))
     matched = F.col("license").isNotNull()
     rank = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
     finding = F.struct(F.coalesce(rank, F.lit(len(CATEGORIES) + 1)), "license", "category")
     strictest = F.array_max("findings")
     return (
-        splittable_join(digests, known, ["digest"], "left")
+        splittable_join(digests, broadcast_if_small(known), ["digest"], "left")
         .where(matched | (F.col("place") == 0))
         .groupBy("doc_id")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keeperbook.llm import quality, secret_scan, settings
 from keeperbook.llm.corpus import Corpus
 from keeperbook.llm.decontamination import find_leaks, items_from_texts
-from keeperbook.llm.license_scan import built_in_licenses, scan_licenses
+from keeperbook.llm.license_scan import built_in_digests, scan_licenses
 from keeperbook.llm.lm_scoring import score_texts
 from keeperbook.llm.main_text import extract_main_text
 from keeperbook.llm.mixing import rake
@@ -107,7 +107,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences of every document."""
-    return scan_licenses(Corpus(spark, data_dir).documents(), built_in_licenses(spark))
+    return scan_licenses(Corpus(spark, data_dir).documents(), built_in_digests(spark))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Licence lookup. The copyright holders and the in-house licence are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from keeperbook.llm.known_licenses import license_texts
-from keeperbook.llm.license_scan import built_in_licenses, license_digests, scan_licenses
+from keeperbook.llm.license_scan import built_in_digests, license_digests, scan_licenses
 from tests.llm.support import by_id, documents_of, prose
 from tests.support import frame
 
 MIT, _, BSD_2, BSD_3, APACHE = (text for _, _, text in license_texts()[:5])
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def rewrapped(text, width, margin=""):
@@ -36,14 +40,15 @@ def test_licences_are_found_through_any_formatting_but_no_change_of_terms(spark)
         ("", [], False),
     ]
     documents = documents_of(spark, [text for text, _, _ in cases])
-    rows = by_id(scan_licenses(documents, built_in_licenses(spark)))
+    rows = by_id(scan_licenses(documents, built_in_digests(spark)))
     found = [(rows[n]["licenses"], rows[n]["is_license_text"]) for n in range(len(cases))]
     assert found == [case[1:] for case in cases]
 
 
 def test_the_strictest_licence_decides_and_the_catalogue_can_grow(spark):
     own = [("House", "internal", "For staff only."), ("Blank", "permissive", "...")]
-    licenses = built_in_licenses(spark).union(frame(spark, own, "a string, b string, c string"))
+    added = license_digests(frame(spark, own, "license string, category string, text string"))
+    licenses = built_in_digests(spark).union(added)
     both = "// SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0."
     documents = documents_of(spark, [both, both + "\nfor STAFF only", ""])
     rows = by_id(scan_licenses(documents, licenses))
@@ -56,5 +61,14 @@ def test_the_strictest_licence_decides_and_the_catalogue_can_grow(spark):
 
 
 def test_no_two_licences_share_a_digest(spark):
-    digests = license_digests(built_in_licenses(spark))
+    digests = built_in_digests(spark)
     assert digests.groupBy("digest").count().where("count > 1").isEmpty()
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence files")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = [textwrap.indent((SYSTEM_LICENSES / name).read_text().upper(), "// ") for name in names]
+    rows = by_id(scan_licenses(documents_of(spark, texts), built_in_digests(spark)))
+    for number, identifier in enumerate(names.values()):
+        assert rows[number]["license"] == identifier and rows[number]["is_license_text"]
