@@ -101,7 +101,9 @@ def parse_bodies(responses: DataFrame, program: str = TRACKED_PROGRAM) -> DataFr
         is_first.alias("is_first"),
         F.when(is_work, F.struct(*TRANSACTION_COLUMNS)).alias("work"),
     )
-    return parsed.where("is_first OR work IS NOT NULL")
+    # Unlike a filter, this is not pushed below the projection, where it would type each leaf again.
+    is_needed = F.col("is_first") | F.col("work").isNotNull()
+    return parsed.withColumn("work", F.explode(F.when(is_needed, F.array("work"))))
 
 
 def parse_delivery(responses: DataFrame, program: str = TRACKED_PROGRAM) -> Delivery:

@@ -9,8 +9,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(
     master: str | None = None, settings: dict[str, Any] | None = None
@@ -45,10 +43,6 @@ def configure(spark: SparkSession) -> SparkSession:
         ),
         # A few rows can belong to many folders, and those should be written side by side.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-        # Streams that remember every transaction must keep their state off the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if _is_local(spark):
         # Streams cannot coalesce their state, and 200 stores are far too many for one machine.

@@ -69,10 +69,9 @@ class Snapshot:
 
     def find(self, value: str) -> DataFrame:
         """The current rows with that key, from one folder of an indexed snapshot."""
-        version, folder = self.version(), None
-        if version:
-            slot = self._slot(version.number)
-            (marker,) = files.matching(self.spark, f"{slot}/{_BUCKETS}*")
+        version = self.version()
+        folder = slot = version and self._slot(version.number)
+        for marker in files.matching(self.spark, f"{slot}/{_BUCKETS}*") if slot else ():
             bucket = zlib.crc32(value.encode()) % int(marker.rpartition(_BUCKETS)[2])
             folder = next(iter(files.matching(self.spark, f"{slot}/bucket={bucket}")), None)
         return self._rows(folder).where(F.col(self.key[0]) == value)
