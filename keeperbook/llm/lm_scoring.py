@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.llm.context_trees import code_lengths
-from keeperbook.llm.texts import SLICE_BYTES, Words, hash_strings, slices, whole_text
+from keeperbook.llm.texts import Words, hash_strings, slices, whole_text
 from keeperbook.llm.workspace import Scratch, stored
 from keeperbook.operators.joins import splittable_join
 
@@ -25,6 +25,10 @@ BLOCK_BYTES = 16 << 20
 # UTF-8 never has this byte. It ends a text, and fills the context before its start.
 BOUNDARY = b"\xff"
 
+_SPREADER = 0x2545F4914F6CDD1D
+_SLOT_BITS = 21
+_GRAMS_AT_ONCE = 1 << 19
+
 _REQUESTS = "block long, is_word boolean, key long, count long"
 _SCORES = (
     "doc_id long, held_out boolean, n_bytes long, bits double, "
@@ -35,17 +39,15 @@ _SCORES = (
 def _grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(grams, owners) for every byte and every end of a text, in pieces of bounded size."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    padding = BOUNDARY * max(depth, 1)
-    data = np.frombuffer(padding.join([b"", *encoded, b""]), np.uint8)[len(padding) - depth :]
-    lengths = np.array([(len(text) + 1, len(padding) - 1) for text in encoded]).ravel()
+    joined = (BOUNDARY * 7).join([b"", *encoded, b""])
+    # The eight bytes that end at each position, read as one number without being copied.
+    windows = np.ndarray(len(joined) - 7, ">i8", joined, strides=1)
     labels = np.array([(owner, -1) for owner in range(len(encoded))], np.int32).ravel()
-    owners = np.repeat(labels, lengths)
-    for start in range(0, len(owners), SLICE_BYTES):
-        own = owners[start : start + SLICE_BYTES]
-        grams = np.zeros((len(own), 8), np.uint8)
-        for back in range(depth + 1):
-            grams[:, back] = data[start + depth - back :][: len(own)]
-        yield grams.view("<i8").ravel()[own >= 0], own[own >= 0]
+    owners = np.repeat(labels, np.ravel([(len(text) + 1, 6) for text in encoded]))
+    for start in range(0, len(owners), _GRAMS_AT_ONCE):
+        piece = slice(start, start + _GRAMS_AT_ONCE)
+        is_scored = owners[piece] >= 0
+        yield (windows[piece] & (1 << 8 * (depth + 1)) - 1)[is_scored], owners[piece][is_scored]
 
 
 def _token_keys(words: Words) -> np.ndarray:
@@ -70,8 +72,8 @@ def _requests(block: pa.Table, depth: int) -> pa.Table:
         for batch in slices(part.to_batches()):
             texts = pc.ascii_lower(batch["text"])
             for grams, _ in _grams(texts, depth):
-                keys, counts = pc.value_counts(grams).flatten()
-                gram_counts.append((keys, counts.to_numpy() * weight))
+                keys, counts = np.unique(grams, return_counts=True)
+                gram_counts.append((keys, counts * weight))
             words = Words.of(texts)
             counts = np.append(np.bincount(words.codes, None, len(words.vocabulary)), len(texts))
             token_counts.append((_token_keys(words), counts * weight))
@@ -86,10 +88,20 @@ class _Answers:
         own = answers.filter(pc.equal(answers["is_word"], is_word)).sort_by("key")
         self._keys = np.append(own["key"].to_numpy(), np.iinfo(np.int64).max)
         self._values = np.append(own["value"].to_numpy(), 0.0)
+        # Most keys are found in their hash slot; those that lost it are searched for.
+        self._places = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self._places[self._slot(self._keys)] = np.arange(len(self._keys))
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return keys * _SPREADER >> 64 - _SLOT_BITS
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, self._values[places], 0.0)
+        places = self._places.take(self._slot(keys))
+        missed = np.flatnonzero(self._keys.take(places) != keys)
+        nearest = np.searchsorted(self._keys, keys[missed])
+        places[missed] = np.where(self._keys[nearest] == keys[missed], nearest, -1)
+        return self._values.take(places)
 
 
 def _scores(block: pa.Table, answers: pa.Table, depth: int) -> pa.Table:
@@ -97,11 +109,8 @@ def _scores(block: pa.Table, answers: pa.Table, depth: int) -> pa.Table:
     results = []
     for batch in slices(block.to_batches()):
         texts = pc.ascii_lower(batch["text"])
-        bits = np.zeros(len(texts))
-        for grams, owners in _grams(texts, depth):
-            encoded = pc.dictionary_encode(grams)
-            costs = bits_of[encoded.dictionary.to_numpy()][encoded.indices.to_numpy()]
-            bits += np.bincount(owners, costs, len(texts))
+        pieces = _grams(texts, depth)
+        bits = sum(np.bincount(owners, bits_of[grams], len(texts)) for grams, owners in pieces)
         words = Words.of(texts)
         counts = count_of[_token_keys(words)]
         logs = np.log10(counts + 1)
