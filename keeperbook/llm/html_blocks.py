@@ -16,9 +16,19 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]*[a-z]|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in a class, id or role that mark an advert.
+ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
 
+_BLOCK_LEVEL = HEADINGS | frozenset(
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form head header hgroup html legend li main menu nav ol p pre section
+    summary table tbody td tfoot th thead tr ul""".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q
@@ -66,15 +76,30 @@ class Page(NamedTuple):
     title: str
 
 
+def _names(tag: str, values: dict[str, str]) -> frozenset[str]:
+    """The words with which an element's attributes describe its role."""
+    said = [values.get(name, "") for name in ("class", "role", "itemprop")]
+    # The id of a heading repeats its words, and a long label is a title rather than a role.
+    if tag not in HEADINGS:
+        said.append(values.get("id", ""))
+    if (label := values.get("aria-label", "")).count(" ") < 2:
+        said.append(label)
+    if any(f"{name}-".startswith("data-ad-") for name in values):
+        said.append("ad")
+    if values.get("aria-hidden") == "true":
+        said.append("decoration")
+    return frozenset(map(str.lower, _NAME_PART.findall(" ".join(said))))
+
+
 def _open(tag: str, attributes: str, parent: Element) -> Element:
+    hidden = parent.hidden or tag in _UNSEEN
+    if not attributes:
+        return Element(tag, parent, parent.depth + 1, hidden=hidden)
     values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading repeats its words, and says nothing about its role.
-    naming = ("class", "role", "itemprop", *(() if tag in HEADINGS else ("id",)))
-    names = _NAME_PART.findall(" ".join(values.get(name, "") for name in naming))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    hidden = parent.hidden or tag in _UNSEEN or (is_hidden and tag not in ("html", "body"))
+    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+        hidden = hidden or tag not in ("html", "body")
     classes = values.get("class") or values.get("id", "")
-    return Element(tag, parent, parent.depth + 1, classes, frozenset(map(str.lower, names)), hidden)
+    return Element(tag, parent, parent.depth + 1, classes, _names(tag, values), hidden)
 
 
 def _decode(text: str) -> str:
@@ -91,19 +116,21 @@ class _Reader:
         self.blocks: list[Block] = []
         self.open_tags: dict[str, int] = {}
         self.pieces: list[str] = []
+        self.has_text = False
         self.linked = 0
         self.link_parent: Element | None = None
 
     def text(self, raw: str) -> None:
         if not self.current.hidden:
             self.pieces.append(piece := _decode(raw))
+            self.has_text |= not piece.isspace() and piece != ""
             if self.link_parent:
                 self.linked += len(piece.strip())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             self.blocks.append(Block(text, self.current, min(self.linked / len(text), 1.0)))
-        self.pieces, self.linked = [], 0
+        self.pieces, self.has_text, self.linked = [], False, 0
 
     def leave(self) -> str:
         left, self.current = self.current, self.current.parent
@@ -117,16 +144,24 @@ class _Reader:
         self.elements.append(element)
         self.open_tags[element.tag] = self.open_tags.get(element.tag, 0) + 1
 
+    def is_inline(self, tag: str) -> bool:
+        """An unknown tag is part of the running text that it stands in, and otherwise a block."""
+        if tag in _BLOCK_LEVEL or tag in _UNSEEN:
+            return False
+        return tag in _INLINE or self.current.tag in ("p", *HEADINGS) or self.has_text
+
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self.link_parent = self.current if "href" in attributes.lower() else None
-        elif tag in _INLINE:
-            may_hide = self.current.hidden or "hidden" in attributes or "none" in attributes
-            if may_hide and (element := _open(tag, attributes, self.current)).hidden:
-                self.enter(element)
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 self.pieces.append(" ")
+        elif self.is_inline(tag):
+            # An inline advert cannot be cut out as a block without tearing the text around it.
+            element = _open(tag, attributes, self.current)
+            element.hidden |= not element.names.isdisjoint(ADVERT_NAMES)
+            if element.hidden and not attributes.endswith("/"):
+                self.enter(element)
         elif not (tag in _UNSEEN and attributes.endswith("/")):
             if not (tag in _UNSEEN or self.current.hidden):
                 self.end_block()

@@ -7,7 +7,6 @@ short line inside an article and drops a long one inside a menu, where a thresho
 """
 
 import math
-import re
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 from keeperbook.llm.html_blocks import Block, Element, read_page
 from keeperbook.llm.min_cut import best_labels
-from keeperbook.llm.page_layout import PROSE_TAGS, Layout
+from keeperbook.llm.page_cues import PROSE_TAGS, has_stock_phrase
+from keeperbook.llm.page_layout import Layout
 from keeperbook.llm.texts import carrying, examine, whole_text
 from keeperbook.session import materialize
 
@@ -39,12 +39,6 @@ WEIGHTS = {
     "stock_phrase": -4.0,
 }
 
-_STOCK_PHRASE = re.compile(
-    r"^(?:©|copyright\b|advertisement|sponsored|share (?:this|on)|posted (?:by|in)|read more)"
-    r"|all rights reserved|(?:we|site) uses? cookies|subscribe to our|sign up for|leave a comment"
-)
-_LONGEST_STOCK_PHRASE = 300
-
 _UNITS_PER_LOG_ODDS = 1_000
 
 
@@ -54,7 +48,6 @@ def block_features(block: Block, layout: Layout) -> dict[str, float]:
     in_article, is_prose = element in layout.inside, element.tag in PROSE_TAGS
     # What the author marked as a paragraph or heading of an article is taken at its word.
     trusted = in_article and layout.article.tag == "article" and is_prose and element.tag != "li"
-    doubtful = not trusted and len(text) <= _LONGEST_STOCK_PHRASE
     return {
         "bias": 1.0,
         "length": min(math.log1p(len(text)) / math.log(400), 1.0),
@@ -66,7 +59,7 @@ def block_features(block: Block, layout: Layout) -> dict[str, float]:
         "beside_article": not (in_article or block is layout.headline),
         "inset": element in layout.boxes and block is not layout.headline,
         "furniture": element in layout.furniture,
-        "stock_phrase": doubtful and _STOCK_PHRASE.search(text.lower()) is not None,
+        "stock_phrase": not trusted and has_stock_phrase(text),
     }
 
 

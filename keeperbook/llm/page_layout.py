@@ -4,29 +4,21 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from keeperbook.llm.html_blocks import HEADINGS, Block, Element, Page
-
-PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre".split())
-
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright crumbs
-    dialog disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond responses search share sharing side sidebar signup social sponsor sponsored subscribe
-    tags teaser toolbar topbar widget""".split()
-)
-# Words that mark an article, or a part of one.
-_ARTICLE_NAMES = frozenset(
-    """article body caption content entry intro lead main para paragraph post quote story
-    text""".split()
+from keeperbook.llm.page_cues import (
+    ARTICLE_NAMES,
+    PROSE_TAGS,
+    furniture_marks,
+    is_advert_label,
+    is_closing_heading,
+    is_notice,
 )
+
 # Elements that group blocks inside an article without being a region of the page themselves.
 _GROUPING_TAGS = PROSE_TAGS | frozenset("dl figure hgroup ol table tbody thead tr ul".split())
 
 _SHORTEST_TITLE = 10
 _SHORTEST_PARAGRAPH = 60
+_LARGEST_BOX = 400
 
 
 class Layout:
@@ -34,11 +26,12 @@ class Layout:
 
     def __init__(self, page: Page) -> None:
         self._elements = page.elements
-        self.furniture = self._find_furniture(page.blocks)
+        self.furniture = self._find_furniture(page.blocks) | self._find_closings(page.blocks)
         free = [block for block in page.blocks if block.element not in self.furniture]
         self.headline = self._find_headline(free, page.title)
         self._opening = self._find_opening(free)
-        self.furniture |= self._find_threads(free)
+        self.furniture |= self._find_threads(free) | self._find_nested_articles(free)
+        self.furniture |= self._find_announced(free)
         free = [block for block in free if block.element not in self.furniture]
         self._prose = self._chars(free)
         self._prose_below = self._totals(self._prose)
@@ -96,10 +89,19 @@ class Layout:
             is_thread = not marks.isdisjoint(("comment", "comments", "replies"))
             return has_most_prose and articles[element] == articles[root] == 1 and not is_thread
 
+        # A section that is named after its heading, such as "side-effects", states no role.
+        titled = {
+            block.element.parent
+            for block in blocks
+            if block.element.tag in HEADINGS
+            and block.element.parent.tag == "section"
+            and block.element.parent in in_article
+            and block.element.parent.names == set(block.text.lower().split())
+        }
         tops, own_headers = [], []
         for element in self._elements:
-            marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-            belongs = element in in_article or element.names & _ARTICLE_NAMES - {"main"}
+            marks = () if element in titled else furniture_marks(element.tag, element.names)
+            belongs = element in in_article or element.names & ARTICLE_NAMES - {"main"}
             if marks == {"header"} and (belongs or element.tag in HEADINGS):
                 own_headers.append(element)
             elif marks and not is_wrapper(element, marks):
@@ -107,6 +109,31 @@ class Layout:
         bylines = {element for element in self.below(own_headers) if element.tag not in HEADINGS}
         return self.below(tops) | bylines
 
+    def _find_closings(self, blocks: list[Block]) -> set[Element]:
+        """A heading such as "3 Comments", and all that follows it in its parent.
+
+        If an ordinary heading of the same rank comes later, it was a section of the article.
+        """
+        headings = (block for block in blocks if block.element.tag in HEADINGS - {"h1"})
+        closing = [block.element for block in headings if is_closing_heading(block.text)]
+        if not closing:
+            return set()
+        held, ranks = self._totals(block.element for block in blocks), {}
+        for heading in closing:
+            wrapper = heading
+            while wrapper.parent and held[wrapper.parent] == 1:
+                wrapper = wrapper.parent
+            ranks[wrapper] = heading.tag
+        tails: dict[Element, list[Element]] = {}
+        for element in self._elements:
+            if element in ranks:
+                tails.setdefault(element.parent, []).append(element)
+            elif tail := tails.get(element.parent):
+                tail.append(element)
+                if element.tag in HEADINGS and element.tag <= ranks[tail[0]]:
+                    del tails[element.parent]
+        return self.below(element for tail in tails.values() for element in tail)
+
     @staticmethod
     def _find_headline(blocks: list[Block], title: str) -> Block | None:
         """A heading that is part of the page's title, else a first-level one, else such a block."""
@@ -150,6 +177,35 @@ class Layout:
                 threads += alike
         return self.below(threads)
 
+    def _find_nested_articles(self, blocks: list[Block]) -> set[Element]:
+        """Articles inside one that has prose of its own, which is how HTML marks up comments."""
+        articles = [element for element in self._elements if element.tag == "article"]
+        if len(articles) < 2:
+            return set()
+        in_article = self.below(articles)
+        inner = (part for part in articles if part.parent in in_article and not self._opening[part])
+        nested = self.below(inner)
+        outer = in_article - nested
+        own = (block for block in blocks if block.element in outer and block is not self.headline)
+        return nested if any(len(block.text) >= _SHORTEST_PARAGRAPH for block in own) else set()
+
+    def _find_announced(self, blocks: list[Block]) -> set[Element]:
+        """Labels of adverts, and the small boxes that open with such a label or with a notice."""
+        tops, parents, boxes = [], set(), []
+        for block in blocks:
+            element, is_label = block.element, is_advert_label(block.text)
+            if block is not self.headline and (is_label or is_notice(block.text)):
+                tops += [element] * is_label
+                boxes += [element.parent] * (element.parent not in parents)
+            parents.update((element, element.parent))
+        if not (tops or boxes):
+            return set()
+        held = self._totals(block.element for block in blocks)
+        prose = self._totals(self._chars(blocks))
+        small = [box for box in boxes if box and prose[box] <= _LARGEST_BOX]
+        small = [box for box in small if 2 * prose[box] < prose[box.parent]]
+        return self.below([*(label for label in tops if held[label] == 1), *small])
+
     def _find_article(self) -> Element | None:
         """The best ``<article>``, else the densest region of prose.
 
@@ -159,7 +215,7 @@ class Layout:
 
         def best_of(chars: dict[Element, float]) -> Element | None:
             def merit(element: Element) -> float:
-                is_named = element.tag == "main" or not element.names.isdisjoint(_ARTICLE_NAMES)
+                is_named = element.tag == "main" or not element.names.isdisjoint(ARTICLE_NAMES)
                 return chars[element] * 3 ** (is_named + opening[element])
 
             return max(chars, key=merit, default=None)
@@ -217,7 +273,7 @@ class Layout:
             if element in self.inside
             and element.tag == "div"
             and element.classes
-            and element.names.isdisjoint(_ARTICLE_NAMES)
+            and element.names.isdisjoint(ARTICLE_NAMES)
         ]
         shares = Counter()
         for element in named:

@@ -109,6 +109,68 @@ def test_articles_in_several_parts_are_put_together(body):
     assert main_text(page) == " ".join(parts[:3])
 
 
+def article_with(middle="", end="", wrapper="article"):
+    """A page with markup between or after its article's paragraphs, and the article's parts."""
+    parts = [prose(1, 6), prose(2, 50), prose(3, 70)]
+    extra = {"short": prose(4, 20) + ".", "long": prose(5, 90) + ".", "menu": f"<ul>{MENU}</ul>"}
+    middle, end = middle.format(**extra), end.format(**extra)
+    body = f"<h1>{parts[0]}</h1><p>{parts[1]}</p>{middle}<p>{parts[2]}</p>{end}"
+    return f"<body><ul>{MENU}</ul><{wrapper}>{body}</{wrapper}>", parts
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "middle",
+    [
+        "<span class=ad><span>Now:</span> {short}</span>",
+        "<ins class=adsbygoogle>{short}</ins>",
+        "<div aria-label=Advertisement><p>{short}</div>",
+        "<div data-ad-slot=12><p>{short}</div>",
+        "<div class=topadbox><p>{short}</div>",
+        "<div class=x7><p>Advertisement<p>{short}</div>",
+        "<p>- Anzeige -</p>",
+        "<div aria-hidden=true><p>{short}</div>",
+        "<p style='VISIBILITY: hidden'>{short}</p>",
+        "<div><p>We use cookies to improve this site.<button>OK</button></div>",
+    ],
+)
+def test_adverts_and_notices_inside_the_article_go(middle, wrapper):
+    page, parts = article_with(middle=middle, wrapper=wrapper)
+    assert main_text(page) == " ".join(parts)
+
+
+@pytest.mark.parametrize(
+    "end",
+    [
+        "<section><h3>Comments</h3><div><b>Kim</b><p>{long}</div></section>",
+        "<div><div><h2>Commentaires (9)</h2></div>" + "<p>{long}" * 9 + "</div>",
+        "<h3>2 Responses</h3><p>{long}<p>{short}<h3>Leave a reply</h3><p>{short}",
+        "<section><article><p>{long}</article><article><p>{long}</article></section>",
+        "<ol class=commentlist><li><p>{long}</ol>",
+        "<h3>Related articles</h3>{menu}",
+    ],
+)
+def test_comments_and_further_reading_at_the_articles_end_go(end):
+    page, parts = article_with(end=end)
+    assert main_text(page) == " ".join(parts)
+
+
+@pytest.mark.parametrize(
+    "middle, text",
+    [
+        ("<h2>Comments</h2><p>Start with #.<h2>Loops</h2>", "Comments Start with #. Loops"),
+        ("<section id=side-effects><h2>Side effects</h2><p>Few.</section>", "Side effects Few."),
+        ("<p>We use cookies as the base of this cake.", "We use cookies as the base of this cake."),
+        ("<p>Advertisement pays for most sites.", "Advertisement pays for most sites."),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<p>A <x-term>new</x-term>er <label>tag</label>.", "A newer tag."),
+    ],
+)
+def test_article_text_that_only_resembles_boilerplate_stays(middle, text):
+    page, (*before, after) = article_with(middle=middle)
+    assert main_text(page) == " ".join([*before, text, after])
+
+
 def test_markup_references_and_white_space():
     page = """<!DOCTYPE html><head><title>No</title><style>p{}</style><script>x="</p>";</script>
         <body><!-- <p>no</p> --><ARTICLE><h1>A &amp;amp; B&#33;</h1>
