@@ -1,7 +1,6 @@
 """The tags, names and phrases by which web pages mark an article and what surrounds it."""
 
 import re
-from functools import lru_cache
 
 from keeperbook.llm.html_blocks import ADVERT_NAMES, HEADINGS
 
@@ -53,7 +52,6 @@ _LONGEST_LABEL = 40
 _LONGEST_STOCK_PHRASE = 300
 
 
-@lru_cache(4_096)
 def furniture_marks(tag: str, names: frozenset[str]) -> frozenset[str]:
     """What in an element's tag and names says that it is no part of an article."""
     found = filter(None, map(_FURNITURE_NAME.fullmatch, names))
