@@ -12,6 +12,7 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,6 +48,16 @@ _CUES = (
 )
 _KEY_BLOCK = r"PRIVATE KEY-----([\sA-Za-z0-9+/=]+)"
 _STRING = r"[A-Za-z0-9+/_-]+(?:[.~][A-Za-z0-9+/_-]+)*=*"
+# No candidates: a URL's slashes and host, unless a user comes first, and a slot like <my-s3-key>.
+_SKIPPED = r"://(?:[\w.-]++(?!@|:\D))?|<(?:[A-Za-z]++\d?[_-])++[A-Za-z]++\d?>"
+# Where the syntax says where a credential ends, it may have any symbols: between the quotes of an
+# assignment, and in the user part of a URL.
+_DELIMITED = (
+    r"""(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)["']?\x20*[:=]\x20*["']([^\s"']++)["']""",
+    r"://[^\s/:@]{1,64}:([^\s/@]++)@",
+)
+# An address, or a slot that a template fills in.
+_ADDRESS_OR_SLOT = r"://|\{\{|\{[\w.]+\}|[$%]\(\w+\)|^\$[A-Z_\d]+$|^<.*>$"
 
 # Words that programs build their names and placeholders from.
 IDENTIFIERS = tuple(
@@ -71,8 +82,9 @@ class Novelty:
     """How candidates are found and judged.
 
     A candidate has ``min_length`` characters and starts within ``cue_reach`` characters after a
-    cue on the same line, or inside a private-key block. It is reported if its novelty is at least
-    ``threshold``. ``context`` characters on either side prime the compressor.
+    cue on the same line, or inside a private-key block. The quoted value of a credential and the
+    password of a URL are candidates as a whole, symbols included. One is reported if its novelty
+    is at least ``threshold``. ``context`` characters on either side prime the compressor.
     """
 
     min_length: int = 16
@@ -92,21 +104,33 @@ class Span(NamedTuple):
     novelty: float | None = None
 
 
-def _candidates(text: str, settings: Novelty) -> Iterator[tuple[int, int]]:
+def _delimited_values(text: str, settings: Novelty) -> Iterator[tuple[int, int]]:
+    """The long ``_DELIMITED`` values in ASCII that have symbols at which a plain string ends."""
+    for pattern in _DELIMITED:
+        for found in re.finditer(pattern, text, re.ASCII):
+            value = found[1]
+            if len(value) < settings.min_length or re.fullmatch(_STRING, value):
+                continue
+            is_harmless = re.search(_ADDRESS_OR_SLOT, value) or _reads_as_words(value)
+            if value.isascii() and not is_harmless:
+                yield found.span(1)
+
+
+def _cued_strings(text: str, settings: Novelty) -> Iterator[tuple[int, int]]:
     """The long strings that begin in a sensitive stretch, or hold the cue themselves."""
     stretches = [block.span(1) for block in re.finditer(_KEY_BLOCK, text)]
     for cue in re.finditer(_CUES, text, re.ASCII):
         line_end = text.find("\n", cue.end(), cue.end() + settings.cue_reach)
         stretches.append((cue.end(), line_end if line_end >= 0 else cue.end() + settings.cue_reach))
     stretches.sort(reverse=True)
-    for found in re.finditer(_STRING, text) if stretches else ():
+    for found in re.finditer(f"(?P<skipped>{_SKIPPED})|{_STRING}", text) if stretches else ():
         start, end = found.span()
         while stretches and stretches[-1][1] <= start:
             stretches.pop()
         if not stretches:
             return
         if end - start >= settings.min_length and end > stretches[-1][0]:
-            if not _reads_as_words(found[0]):
+            if not (found["skipped"] or _reads_as_words(found[0])):
                 yield start, end
 
 
@@ -157,10 +181,11 @@ def find_spans(text: str, settings: Novelty = Novelty()) -> list[Span]:
     covered = bytearray(len(text))
     for span in spans:
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
-    for start, end in _candidates(text, settings):
+    for start, end in chain(_delimited_values(text, settings), _cued_strings(text, settings)):
         if 0 in covered[start:end]:
             if (score := novelty(text, start, end, settings)) >= settings.threshold:
                 spans.append(Span("novel", start, end, start, score))
+                covered[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

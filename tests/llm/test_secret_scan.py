@@ -54,6 +54,7 @@ def test_the_fixed_patterns_match_their_plain_definition(spark, tmp_path):
         'client.setPrivateKey("{}")',
         "postgres://admin:{}@db.example.com/main",
         "The passphrase is {}, keep it safe.",
+        "with a token: https://{}@git.example.com/main",
         "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----",
     ],
 )
@@ -63,6 +64,16 @@ def test_random_strings_in_a_sensitive_context_are_novel(template):
     assert sum(found) >= 58
 
 
+@pytest.mark.parametrize(
+    "template", ['DB_PASSWORD="{}"', "{{'pwd': '{}'}}", "postgres://app:{}@db.example.com/main"]
+)
+def test_passwords_with_symbols_are_found_whole(template):
+    symbols = string.ascii_letters + string.digits + "!#$%&*?^" * 2
+    keys = [f"{random_key(seed, seed % 12)}!{random_key(~seed, 16, symbols)}" for seed in range(60)]
+    found = [novel(f"{prose(1, 80)}\n{template.format(key)}\n") == [key] for key in keys]
+    assert sum(found) >= 58
+
+
 def test_names_placeholders_and_strings_without_a_cue_are_not_novel():
     harmless = [
         "credential = get_default_credentials_provider_v2()",
@@ -70,6 +81,12 @@ def test_names_placeholders_and_strings_without_a_cue_are_not_novel():
         "private key: xxxxxxxxxxxxxxxx0000000000000000",
         "class Qz7WidgetRegistry: pass\nsession = Qz7WidgetRegistryFactory()",
         "the token AbstractSingletonProxyFactoryBean",
+        'password = "${S3_BUCKET_PASSWORD_QA}"',
+        'cache_key = "{tenant.id}:{page2}:v7"',
+        'token: "https://q7.example.com/x?v=1"',
+        '"password": "パスワードは8文字以上で入力してください。"',
+        'password = "changeme!changeme!123"',
+        "postgres://app:<your-db2-password>@db.example.com/main",
         f"The build id is {random_key(1)}.",
         f"token\n{random_key(2)}",
     ]
