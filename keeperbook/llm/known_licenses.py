@@ -1,5 +1,8 @@
 """The built-in catalogue: short licences in full, long ones by digest, and one-line notices."""
 
+# What a bare "All rights reserved." is reported as.
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # SPDX identifier, category, and the names that notices use.
 _LICENSES = (
     ("MIT", "permissive", ("MIT", "Expat")),
@@ -127,15 +130,30 @@ def _notices(identifier: str, names: tuple[str, ...]) -> list[str]:
     ]
 
 
+def _titles(identifier: str) -> list[str]:
+    """What may stand above a licence's full text, beside a copyright statement."""
+    titles = (f"{identifier} License", f"The {identifier} License")
+    endings = ("", f" ({identifier})", " All rights reserved.")
+    return [title + ending for title in titles for ending in endings]
+
+
 def license_texts() -> list[tuple[str, str, str]]:
     """(license, category, text) for every known wording."""
-    wordings = [
+    in_full = [
         ("MIT", "permissive", _MIT),
         ("ISC", "permissive", _ISC),
         ("BSD-2-Clause", "permissive", _BSD.format(third_clause="")),
         ("BSD-3-Clause", "permissive", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
+    ]
+    wordings = [
+        *in_full,
         ("Apache-2.0", "permissive", _APACHE_HEADER),
-        ("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved."),
+        (RIGHTS_RESERVED, "proprietary", "All rights reserved."),
+    ]
+    wordings += [
+        (identifier, category, f"{title}\n\n{text}")
+        for identifier, category, text in in_full
+        for title in _titles(identifier)
     ]
     wordings += [
         (f"{code}-{v}", category, text)

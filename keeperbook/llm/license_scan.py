@@ -8,7 +8,7 @@ mentions a licence, and a licence with a changed term, match nothing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keeperbook.llm.known_licenses import full_text_digests, license_texts
+from keeperbook.llm.known_licenses import RIGHTS_RESERVED, full_text_digests, license_texts
 from keeperbook.llm.texts import whole_text
 from keeperbook.llm.workspace import constant_table
 from keeperbook.operators.joins import broadcast_if_small, splittable_join
@@ -50,10 +50,11 @@ _EQUIVALENTS = {
 
 _MARGIN = r"(?md)^[^\p{L}\p{N}\n©(]*+"
 _YEAR = r"(?:\d{4}|[<\[{])"
-# A copyright statement ends with its line, or where a licence notice begins.
+# A copyright statement ends with its line, or where a notice or a closing reservation begins.
 _COPYRIGHT = (
     rf"(?:copyright[ :]*+(?:\(c\)|©|{_YEAR})|©|\(c\) *+{_YEAR})"
-    r".*?(?=\b(?:this \w+ is )?(?:licen[sc]ed|released|distributed|available) under|spdx|$)"
+    r".*?(?=\b(?:this \w+ is )?(?:licen[sc]ed|released|distributed|available) under|spdx"
+    r"|all rights reserved[^\p{L}\p{N}\n]*+$|$)"
 )
 _LIST_MARK = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
 
@@ -70,8 +71,12 @@ def canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """The SHA-256 of canonical lines, however they are wrapped and whichever spelling they use."""
+    """The SHA-256 of canonical lines, however they are wrapped and whichever spelling they use.
+
+    A reservation of rights before other words is the rest of a copyright statement, and goes too.
+    """
     text = F.replace(lines, F.lit("\n"), F.lit(""))
+    text = F.regexp_replace(text, "^allrightsreserved(?=.)", "")
     for variant, usual in _EQUIVALENTS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     return F.sha2(text, 256)
@@ -117,14 +122,16 @@ def scan_licenses(documents: DataFrame, known: DataFrame, max_paragraphs: int =
     ``known`` has ``digest``, ``license`` and ``category``. A licence is found if it is the entire
     text, of whatever length (``is_license_text``), or a line or up to ``max_paragraphs`` paragraphs
     of it. ``license`` and ``category`` are those of the most restrictive match (ties: the greatest
-    name), and null without one, as for a null or empty text. Rows that share an id, null included,
-    count as one document. Other columns are ignored, and no rows give none.
+    name), and null without one, as for a null or empty text. "All rights reserved" decides only
+    where nothing is granted, since many permissive licences begin with it. Rows that share an id,
+    null included, count as one document. Other columns are ignored, and no rows give none.
     """
     digests = _units(documents, max_paragraphs).select(
         "doc_id", "place", _digest(F.col("unit")).alias("digest")
     )
     matched = F.col("license").isNotNull()
     rank = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
+    rank = F.when(F.col("license") == RIGHTS_RESERVED, 0).otherwise(rank)
     finding = F.struct(F.coalesce(rank, F.lit(len(CATEGORIES) + 1)), "license", "category")
     strictest = F.array_max("findings")
     return (

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from keeperbook.llm.known_licenses import license_texts
+from keeperbook.llm.known_licenses import RIGHTS_RESERVED, license_texts
 from keeperbook.llm.license_scan import built_in_digests, license_digests, scan_licenses
 from tests.llm.support import by_id, documents_of, prose
 from tests.support import frame
@@ -60,6 +60,23 @@ def test_the_strictest_licence_decides_and_the_catalogue_can_grow(spark):
     ]
 
 
+def test_a_reservation_of_rights_decides_only_where_nothing_is_granted(spark):
+    holder, reserved = "Copyright (c) 2020 Some One.", "All rights reserved."
+    cases = [
+        (f"{holder}\n{reserved}\n\n{BSD_2}", "BSD-2-Clause", True),
+        (f"BSD 3-Clause License\n\n{holder}\n{reserved}\n\n{BSD_3}", "BSD-3-Clause", True),
+        (f"The MIT License (MIT)\n{holder}\n{MIT}", "MIT", True),
+        (f"# {holder} {reserved}\n{rewrapped(APACHE, 70, '# ')}\n\nimport os", "Apache-2.0", False),
+        (f"x\n{holder} {reserved} Released under the MIT License.", "MIT", False),
+        (f"{prose(1, 40)}\n{holder} {reserved}", RIGHTS_RESERVED, False),
+        (f"{prose(1, 40)}\n{reserved}", RIGHTS_RESERVED, False),
+    ]
+    documents = documents_of(spark, [text for text, _, _ in cases])
+    rows = by_id(scan_licenses(documents, built_in_digests(spark)))
+    found = [(rows[n]["license"], rows[n]["is_license_text"]) for n in range(len(cases))]
+    assert found == [case[1:] for case in cases]
+
+
 def test_no_two_licences_share_a_digest(spark):
     digests = built_in_digests(spark)
     assert digests.groupBy("digest").count().where("count > 1").isEmpty()
