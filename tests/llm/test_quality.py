@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from keeperbook.llm import quality
+from keeperbook.llm.corpus import Corpus
 from tests.llm.support import by_id, documents_of, made_up_words, prose, words_of
 from tests.support import frame, rows_of
 
@@ -89,3 +90,14 @@ def test_abusive_words_are_learnt_from_labels_and_catch_unlabelled_documents(spa
     assert {"grobnik", "zarvat"} <= blocked and "the" not in blocked
     kept = rows_of(quality.passing(documents, blocked_words=blocked), "doc_id")
     assert kept == [(n,) for n in range(60) if n % 4]
+
+
+def test_words_learnt_from_half_of_the_labels_judge_the_other_half(spark, data_root):
+    corpus = Corpus(spark, str(data_root / "sf0.1"))
+    documents, labels = corpus.documents(), corpus.labels()
+    learnt = quality.learn_blocked_words(documents, labels.where("doc_id < 5000"))
+    entries = quality.ledger(documents.where("doc_id >= 5000"), quality.INSULTS | learnt)
+    verdicts = quality.apply_policy(entries.where(quality.WELL_FORMED.violations() == 0))
+    outcomes = Counter(rows_of(verdicts.join(labels, "doc_id"), "toxic", "kept"))
+    assert outcomes[1, False] > 9 * outcomes[1, True]
+    assert outcomes[0, True] > 199 * outcomes[0, False]
