@@ -107,6 +107,11 @@ def _equal_run(words: Sequence, source: Sequence, i: int, j: int) -> int:
     return n
 
 
+def whole_matches(words: Sequence, source: Sequence, seeds: Sequence[Sequence[int]]) -> list[Match]:
+    """The equal run from each seed (i, j) on, where there is one."""
+    return [(i, j, n) for i, j in seeds if (n := _equal_run(words, source, i, j))]
+
+
 def _walk(words: Sequence, source: Sequence, i: int, j: int) -> Iterator[Match]:
     """The equal blocks from (i, j) on, for as long as each outweighs the edit before it."""
     n = _equal_run(words, source, i, j)

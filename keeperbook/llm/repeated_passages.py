@@ -5,30 +5,29 @@
    documents costs a million matches and not their square.
 3. The matches between a document and one source are chained, without reading either text.
 4. Chains that could be long enough are aligned against an excerpt of their source.
-5. A passage can hide behind earlier documents that each hold only a piece of it. Long stretches of
-   shared seeds that led to no passage are therefore searched again, with every window of a
-   passage's length as a seed, whose first holder cannot be such a document. The few words beyond
-   the last seed of a partly found passage can be left over.
+5. That settles the bulk cheaply, but a passage can hide behind earlier documents that each hold only
+   a piece of it. All seeds outside the passages found so far, unthinned, are therefore tried with
+   more and more of their earlier holders, until a passage covers them or no holder is left.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keeperbook.llm import chaining
+from keeperbook.llm import chaining, seed_holders
+from keeperbook.llm.seed_holders import Tolerance
 from keeperbook.llm.texts import WORD, Words, ids_and_texts, run_starts, slices, window_hashes
 from keeperbook.llm.workspace import Scratch, stored
 from keeperbook.operators.joins import splittable_join
-from keeperbook.operators.timeline import with_run_start
 
 _SEEDS = "seed long, doc_id long, position int, from_byte int, to_byte int"
 _CHAINS = "doc_id long, source_doc_id long, matches array<array<int>>, from_byte int, to_byte int"
@@ -63,6 +62,12 @@ class Repeats:
         """The span of a chain that is worth aligning; an edit may have cost it a seed."""
         return self.sure_span - self.seed_words
 
+    @property
+    def tolerance(self) -> Tolerance:
+        """The edits that the shortest passage may have, and the seeds that it is looked for by."""
+        edits = int(self.min_words * (1 - self.min_identity) + 1e-9)
+        return Tolerance(self.min_words, edits, self.seed_words)
+
 
 def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     count = max(len(values) - width + 1, 0)
@@ -105,18 +110,8 @@ def _word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return borders[::2] - own, borders[1::2] - own
 
 
-def _holds_a_mark(starts: np.ndarray, marks: pa.ListArray, words: Words, width: int) -> np.ndarray:
-    """Whether each window holds one of the positions that are listed for its text."""
-    offsets = np.repeat(words.starts(), marks.value_lengths().to_numpy())
-    places = np.sort(marks.flatten().to_numpy() + offsets)
-    return np.searchsorted(places, starts + width) > np.searchsorted(places, starts)
-
-
 def _seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.RecordBatch]:
-    """Each seed with the bytes that an alignment may need: ``min_words`` more on either side.
-
-    If the texts come with ``marks``, only seeds that cover one of these positions are given.
-    """
+    """Each seed with the bytes that an alignment may need: ``min_words`` more on either side."""
     for batch in slices(batches):
         words = Words.of(pc.ascii_lower(batch["text"]))
         starts, hashes = window_hashes(words.hashes(), words.owners, repeats.seed_words)
@@ -124,9 +119,6 @@ def _seeds(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.R
         seeds, starts = _number_tandem_repeats(
             hashes[chosen], starts[chosen], words.owners, repeats
         )
-        if "marks" in batch.column_names:
-            wanted = _holds_a_mark(starts, batch["marks"], words, repeats.seed_words)
-            seeds, starts = seeds[wanted], starts[wanted]
         owners = words.owners[starts]
         first = words.starts()[owners]
         lowest = np.maximum(starts - repeats.min_words, first)
@@ -192,6 +184,11 @@ def _passages(document: dict, repeats: Repeats) -> Iterator[tuple]:
         for start, end, edits in chaining.align(near, source, shifted, repeats.min_identity):
             if end - start >= repeats.min_words:
                 found.add((chain["source_doc_id"], low + start, low + end, edits))
+    return _located(document, found)
+
+
+def _located(document: dict, found: set[tuple[int, int, int, int]]) -> Iterator[tuple]:
+    """The row of each (source, first word, word beyond the last, edits) in a document."""
     places = list(re.finditer(WORD, document["text"])) if found else []
     for source_id, start, end, edits in sorted(found):
         extent = places[start].start(), places[end - 1].end()
@@ -229,27 +226,38 @@ def _aligned(anchors: DataFrame, texts: DataFrame, repeats: Repeats, scratch: Sc
     return _flat_map(together, partial(_passages, repeats=repeats), _PASSAGES)
 
 
-def _unexplained(anchors: DataFrame, passages: DataFrame, repeats: Repeats) -> DataFrame:
-    """For each document, the ``marks`` at which a passage may still hide.
-
-    They are the anchors of long unbroken stretches that no passage covers, and their origins.
-    """
-    position = F.col("position")
-    covered = passages.selectExpr("doc_id", "first_word AS position", "first_word + n_words AS end")
-    reached = F.max("end").over(Window.partitionBy("doc_id").orderBy(position))
-    last = F.max(position).over(Window.partitionBy("doc_id", "run_start"))
-    events = anchors.unionByName(covered, allowMissingColumns=True)
-    return (
-        with_run_start(events, ["doc_id"], "position", position + repeats.window)
-        .withColumn("reached", F.coalesce(reached, F.lit(0)))
-        .withColumn("span", last - F.col("run_start") + repeats.seed_words)
-        .where(F.col("origin").isNotNull() & (F.col("span") >= repeats.sure_span))
-        .where(F.col("reached") < position + repeats.seed_words)
-        .selectExpr("stack(2, doc_id, position, origin.doc_id, bigint(origin.position))")
-        .toDF("doc_id", "position")
-        .groupBy("doc_id")
-        .agg(F.collect_set("position").alias("marks"))
-    )
+def _pair_passages(pair: dict, repeats: Repeats) -> Iterator[tuple]:
+    """The passages through the seeds that a document shares with one source."""
+    words, source = (pair[name].encode().lower().split() for name in ("text", "source"))
+    matches = chaining.whole_matches(words, source, pair["seeds"])
+    found = {
+        (start, end, edits)
+        for chain in chaining.chains(matches, repeats.gap_cost)
+        for start, end, edits in chaining.align(words, source, chain, repeats.min_identity)
+        if end - start >= repeats.min_words
+    }
+    return _located(pair, {(pair["source_doc_id"], *passage) for passage in found})
+
+
+def _remaining(
+    texts: DataFrame, found: DataFrame, repeats: Repeats, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The passages at the seeds that ``found`` leaves uncovered, whichever text holds them."""
+    tolerance = repeats.tolerance
+    holders = seed_holders.holders_of_open_seeds(texts, found, tolerance, scratch)
+    sources = texts.selectExpr("doc_id AS source_doc_id", "text AS source")
+    seeds = F.sort_array(F.collect_set(F.array("position", "source_position"))).alias("seeds")
+    asking, count = holders.where("asks"), 2
+    while not asking.isEmpty():
+        partners = seed_holders.first_partners(asking, holders, tolerance, count)
+        partners = scratch.store(partners, "partners")
+        pairs = partners.groupBy("doc_id", "source_doc_id").agg(seeds)
+        pairs = splittable_join(pairs, sources, ["source_doc_id"]).hint("merge")
+        pairs = pairs.join(texts, "doc_id")
+        passages = _flat_map(pairs, partial(_pair_passages, repeats=repeats), _PASSAGES)
+        yield (passages := scratch.store(passages, "passages"))
+        asking = seed_holders.still_asking(asking, partners, passages, tolerance)
+        asking, count = scratch.store(asking, "asking"), 32 * count
 
 
 def find_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -265,11 +273,8 @@ def find_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     with Scratch(documents.sparkSession) as scratch:
         anchors = _anchors(texts, repeats, scratch)
         found = scratch.store(_aligned(anchors, texts, repeats, scratch), "passages")
-        marked = texts.join(_unexplained(anchors, found, repeats), "doc_id")
-        marked = scratch.store(marked, "marked")
-        whole = replace(repeats, seed_words=repeats.min_words, window=1)
-        hidden = _aligned(_anchors(marked, whole, scratch), marked, whole, scratch)
-        return stored(found.union(hidden).distinct(), "passages")
+        found = reduce(DataFrame.union, _remaining(texts, found, repeats, scratch), found)
+        return stored(found.distinct(), "passages")
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from keeperbook.llm import chaining
+from keeperbook.llm import chaining, seed_holders
 from keeperbook.llm.repeated_passages import Repeats, find_passages, remove_passages
 from tests.llm.support import by_id, documents_of, edited, made_up_words, prose, words_of
 from tests.support import frame, rows_of
@@ -138,3 +138,21 @@ def test_no_passage_hides_behind_earlier_texts_that_hold_its_pieces(spark):
     repeated = set().union(*windows)
     assert covered <= repeated and len(covered) > 0.99 * len(repeated)
     assert max(len(window - covered) for window in windows) < Repeats().window
+    assert covered == repeated
+
+
+@pytest.mark.parametrize("block_holders", [seed_holders.BLOCK_HOLDERS, 5])
+def test_a_fuzzy_passage_is_found_behind_many_holders_of_its_pieces(
+    spark, monkeypatch, block_holders
+):
+    monkeypatch.setattr(seed_holders, "BLOCK_HOLDERS", block_holders)
+    whole = made_up_words(7, 60)
+    pieces = [text for n in range(6) for text in ([f"a{n}", *whole[:40]], [*whole[20:], f"z{n}"])]
+    corpus = list(map(" ".join, [*pieces, whole, edited(whole, [30])]))
+    assert covered_words(spark, corpus) == {(13, place) for place in range(60)}
+
+
+def test_a_passage_is_found_in_a_source_that_is_itself_made_of_repeats(spark):
+    one, other = made_up_words(8, 70), made_up_words(9, 70)
+    corpus = list(map(" ".join, [one, other, one + other, one[40:] + other[:30]]))
+    assert covered_words(spark, corpus) == set().union(*repeated_windows(corpus))
