@@ -165,3 +165,54 @@ def align(
         passages.append(passage)
         source_end = j + n
     return passages
+
+
+def allowed_edits(length: int, min_identity: float) -> int:
+    """The most edits that a passage of this many words may have."""
+    return int(length * (1 - min_identity) + 1e-9)
+
+
+def _extensions(words: Sequence, source: Sequence, most_edits: int) -> list[tuple[int, int]]:
+    """(words, edits) of the longest common beginnings that end in equal words, by their edits.
+
+    For each number of edits, only the furthest point of each diagonal is kept (Ukkonen, 1985).
+    """
+    size, source_size = len(words), len(source)
+    best = [(_equal_run(words, source, 0, 0), 0)]
+    front, nowhere = [best[0][0]], [-math.inf] * 2
+    for edits in range(1, most_edits + 1):
+        last, front = [*nowhere, *front, *nowhere], []
+        furthest = 0
+        for shift, lower, same, higher in zip(range(-edits, edits + 1), last, last[1:], last[2:]):
+            i = min(max(lower, same + 1, higher + 1), size, source_size - shift)
+            if 0 <= i < size and 0 <= i + shift < source_size and words[i] == source[i + shift]:
+                i += _equal_run(words, source, i, i + shift)
+            if i > max(-shift, 0) and words[i - 1] == source[i + shift - 1]:
+                furthest = max(furthest, i)
+            front.append(i)
+        if furthest > best[-1][0]:
+            best.append((furthest, edits))
+    return best
+
+
+def align_through(
+    words: Sequence, source: Sequence, match: Match, min_words: int, min_identity: float
+) -> tuple[int, int, int] | None:
+    """(start, end, edits) of a passage around one match, however its edits are spread.
+
+    Of several, it is the one whose equal words outweigh its edits the most.
+    """
+    (i, j, n), reach = match, 2 * min_words
+    most_edits = allowed_edits(reach, min_identity)
+    sides = (words, i, reach), (source, j, reach + most_edits)
+    # Either side takes along the outermost word of the match, which may align further out.
+    backwards = (text[max(at - far, 0) : at + 1][::-1] for text, at, far in sides)
+    forwards = (text[at + n - 1 : at + n + far] for text, at, far in sides)
+    before, after = _extensions(*backwards, most_edits), _extensions(*forwards, most_edits)
+    passages = [
+        (i + 1 - left, i + n - 1 + right, some + more)
+        for (left, some), (right, more) in product(before, after)
+        if (length := left + n - 2 + right) >= min_words
+        and some + more <= allowed_edits(length, min_identity)
+    ]
+    return max(passages, key=lambda found: found[1] - found[0] - 2 * found[2], default=None)

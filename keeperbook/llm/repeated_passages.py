@@ -5,12 +5,14 @@
    documents costs a million matches and not their square.
 3. The matches between a document and one source are chained, without reading either text.
 4. Chains that could be long enough are aligned against an excerpt of their source.
-5. That settles the bulk cheaply, but a passage can hide behind earlier documents that each hold only
-   a piece of it. All seeds outside the passages found so far, unthinned, are therefore tried with
-   more and more of their earlier holders, until a passage covers them or no holder is left.
+5. That settles the bulk cheaply, but a passage can hide behind earlier documents that each hold a
+   piece of it, or be edited too densely for such seeds. Outside the passages found so far, every
+   run of words that is short enough to survive the allowed edits is therefore tried with more and
+   more of its earlier holders, until a passage covers it or no holder is left.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -41,8 +43,9 @@ _PASSAGES = (
 class Repeats:
     """What counts as a repeated passage, and how closely it is looked for.
 
-    A passage has ``min_words`` words, of which ``min_identity`` need no edit. Two texts share a
-    seed wherever they share ``seed_words + window - 1`` words in a row, and often for fewer.
+    A passage has ``min_words`` words, of which ``min_identity`` need no edit. The seeds of the full
+    search follow from these two. ``seed_words`` and ``window`` shape only the quick search before
+    it, in which two texts share a seed wherever they share ``seed_words + window - 1`` words.
     Skipping a word in either text costs a chain ``gap_cost``, where a matched word earns 1.
     """
 
@@ -64,9 +67,12 @@ class Repeats:
 
     @property
     def tolerance(self) -> Tolerance:
-        """The edits that the shortest passage may have, and the seeds that it is looked for by."""
-        edits = int(self.min_words * (1 - self.min_identity) + 1e-9)
-        return Tolerance(self.min_words, edits, self.seed_words)
+        """The edits that the shortest passage may have, and the run that they must leave whole."""
+        sizes = range(self.min_words, 2 * self.min_words)
+        edits = [chaining.allowed_edits(size, self.min_identity) for size in sizes]
+        run = min(size // (allowed + 1) for size, allowed in zip(sizes, edits))
+        lengths = tuple(sizes[bisect_left(edits, count)] for count in range(edits[-1] + 1))
+        return Tolerance(self.min_words, edits[0], max(run, 1), lengths)
 
 
 def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -236,6 +242,11 @@ def _pair_passages(pair: dict, repeats: Repeats) -> Iterator[tuple]:
         for start, end, edits in chaining.align(words, source, chain, repeats.min_identity)
         if end - start >= repeats.min_words
     }
+    for i, j, n in matches:
+        if not any(start <= i and i + n <= end for start, end, _ in found):
+            limits = repeats.min_words, repeats.min_identity
+            if passage := chaining.align_through(words, source, (i, j, n), *limits):
+                found.add(passage)
     return _located(pair, {(pair["source_doc_id"], *passage) for passage in found})
 
 

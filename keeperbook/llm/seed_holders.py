@@ -1,8 +1,8 @@
 """Pairing the seeds outside known passages with every earlier text that may share a passage there.
 
 Every run of ``seed_words`` words is a seed. One is given up only if no stretch around it can stay
-within the allowed edits, and a holder only if their surroundings share too few word pairs for that.
-Both tests use short hashes, whose collisions add candidates and never take one away.
+within the allowed edits, and a holder only if their surroundings share too few words or word pairs
+for that. Both tests use short hashes, whose collisions add candidates and never take one away.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeperbook.llm.texts import Words, bounded_runs, ranges, run_starts, slices, window_hashes
+from keeperbook.llm.texts import (
+    Words,
+    bounded_runs,
+    distinct,
+    ranges,
+    run_starts,
+    slices,
+    window_hashes,
+)
 from keeperbook.llm.workspace import Scratch
 from keeperbook.operators.joins import splittable_join
 
@@ -33,11 +41,15 @@ _PARTNERS = "doc_id long, position int, source_doc_id long, source_position int,
 
 
 class Tolerance(NamedTuple):
-    """A stretch of ``words`` words may have ``edits`` edits, and is looked for by its seeds."""
+    """A stretch of ``words`` words may have ``edits`` edits, and is looked for by its seeds.
+
+    ``lengths[e]`` is the fewest words of a passage with ``e`` edits, up to twice ``words``.
+    """
 
     words: int
     edits: int
     seed_words: int
+    lengths: tuple[int, ...]
 
 
 def _covers(passages: DataFrame) -> DataFrame:
@@ -109,16 +121,16 @@ def _shared_seeds(packed: pa.Table) -> pa.Table:
 
 
 def _within_tolerance(shared: np.ndarray, tolerance: Tolerance) -> np.ndarray:
-    """Whether each seed lies in a stretch whose unshared seeds the allowed edits could all break."""
-    size, (length, edits, width) = len(shared), tolerance
+    """Whether each seed lies in a stretch whose unshared seeds the allowed edits can explain."""
+    size, width = len(shared), tolerance.seed_words
     places = np.arange(size + 1)
     unshared = np.where(np.append(shared, False), size, places)
     past_next = np.minimum(np.minimum.accumulate(unshared[::-1])[::-1] + width, size)
-    reached = places
-    for _ in range(edits + 1):
+    reached, ends = places, np.zeros_like(places)
+    for length in tolerance.lengths:
         reached = past_next[reached]
-    latest = np.maximum.accumulate(np.where(reached > places + length, places, -length))
-    return latest + length >= places + width
+        ends = np.where(reached > places + length, places + length, ends)
+    return np.maximum.accumulate(ends) >= places + width
 
 
 def _promising(batches: Iterator[pa.RecordBatch], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
@@ -142,23 +154,24 @@ def _promising(batches: Iterator[pa.RecordBatch], tolerance: Tolerance) -> Itera
 def _surroundings(
     batches: Iterator[pa.RecordBatch], tolerance: Tolerance
 ) -> Iterator[pa.RecordBatch]:
-    """Each of the ``marks`` with the word ``before`` it and the word pairs ``around`` it, or 0."""
-    margin = tolerance.words - tolerance.seed_words + tolerance.edits
+    """The ``marks``, each with the word ``before`` it and those ``around`` it; 0 is no word."""
+    margin = tolerance.words - tolerance.seed_words + 3 * tolerance.edits
     width = 2 * margin + tolerance.seed_words
     for batch in slices(batches):
         words = Words.of(pc.ascii_lower(batch["text"]))
         hashes = words.hashes()
-        starts, pair_hashes = window_hashes(hashes, words.owners, 2)
-        pairs = np.zeros(len(hashes) + width, np.uint16)
-        pairs[starts + margin] = np.maximum(pair_hashes.astype(np.uint16), 1)
+        spaced = np.zeros(len(hashes) + len(batch) * margin + width, np.uint16)
+        short = np.maximum(hashes.astype(np.uint16), 1)
+        spaced[np.arange(len(hashes)) + (words.owners + 1) * margin] = short
         rows, positions, seeds, asks, blocks = _flat(batch["marks"])
         # Rows that share an id share their marks, which may lie beyond the shorter text.
         inside = np.flatnonzero(positions + tolerance.seed_words <= words.counts[rows])
         for low in range(0, len(inside), _BUCKET_ROWS):
             own = inside[low : low + _BUCKET_ROWS]
             places = words.starts()[rows[own]] + positions[own]
-            around = pa.py_buffer(sliding_window_view(pairs, width)[places].tobytes())
-            around = pa.Array.from_buffers(pa.binary(2 * width), len(own), [None, around])
+            windows = sliding_window_view(spaced, width)[places + rows[own] * margin]
+            buffers = [None, pa.py_buffer(windows.tobytes())]
+            around = pa.Array.from_buffers(pa.binary(2 * width), len(own), buffers)
             yield pa.record_batch(
                 {
                     "seed": seeds[own],
@@ -218,19 +231,29 @@ def holders_of_open_seeds(
         return scratch.store(holders, "holders")
 
 
+def _pair_slots(around: np.ndarray) -> np.ndarray:
+    """A slot for each two words in a row; slot 0 stands for none."""
+    left, right = around[:, :-1], around[:, 1:]
+    return ((left * np.uint16(40_503) + right) % (_SLOTS - 1) + 1) * ((left > 0) & (right > 0))
+
+
 def _alike(own: np.ndarray, others: np.ndarray, tolerance: Tolerance) -> np.ndarray:
-    """Whether some stretch of ``own`` has enough word pairs at nearly the same place in each."""
-    length, edits, _ = tolerance
+    """Whether the words that each has at nearly the same place are enough for a passage."""
+    length, edits, *_ = tolerance
+    own = own[edits : len(own) - edits]
     met = (sliding_window_view(others, len(own), axis=1) == own).any(axis=1) & (own > 0)
     running = np.zeros((len(others), len(own) + 1), np.int32)
     np.cumsum(met, axis=1, out=running[:, 1:])
-    in_stretch = running[:, length - 1 :] - running[:, : len(own) - length + 2]
-    return in_stretch.max(axis=1) >= length - 1 - 2 * edits
+    enough = np.zeros(len(others), bool)
+    for allowed, size in enumerate(tolerance.lengths[edits:], edits):
+        enough |= (running[:, size:] - running[:, :-size]).max(axis=1, initial=0) >= size - allowed
+    span = len(own) - met.argmax(axis=1) - met[:, ::-1].argmax(axis=1)
+    return enough & (span >= length)
 
 
 def _pair_up(rows: pa.Table, tolerance: Tolerance, count: int) -> pa.Table:
     """For each asking row, the first ``count`` earlier holders in its block that are alike."""
-    length, edits, _ = tolerance
+    length, edits, *_ = tolerance
     keys = ["seed", "block", "asks", "before", "stretch", "doc_id", "position"]
     rows = rows.sort_by([(key, "ascending") for key in keys])
     # Of holders with equal surroundings, the first stands for all.
@@ -250,22 +273,29 @@ def _pair_up(rows: pa.Table, tolerance: Tolerance, count: int) -> pa.Table:
         pending = np.flatnonzero(rights - lefts < middle - low)
         if not len(pending):
             continue
-        held = np.zeros((_SLOTS, middle - low), np.uint8)
-        held[around[low:middle] % _SLOTS, np.arange(middle - low)[:, None]] = 1
-        for row, left, right in zip(middle + pending, lefts[pending], rights[pending]):
-            own = around[row, edits : around.shape[1] - edits]
-            slots = own[own > 0] % _SLOTS
+        pairs = _pair_slots(around[low:middle])
+        known = distinct(np.append(pairs, 0))
+        numbers = np.zeros(_SLOTS, np.int64)
+        numbers[known] = np.arange(len(known))
+        held = np.zeros((len(known), middle - low), tally)
+        cells = numbers[pairs] * (middle - low) + np.arange(middle - low)[:, None]
+        np.add.at(held.ravel(), cells.ravel(), tally.type(1))
+        held[0] = 0
+        asked = numbers[_pair_slots(around[middle + pending])]
+        for row, own, left, right in zip(middle + pending, asked, lefts[pending], rights[pending]):
+            times = np.bincount(own).astype(tally)
+            slots = np.flatnonzero(times > 0)
             common = np.zeros(middle - low, tally)
-            common[right:] = held[slots, right:].sum(axis=0, dtype=tally)
-            if left:
-                common[:left] = held[slots, :left].sum(axis=0, dtype=tally)
+            for part in (slice(right, None), slice(left))[: 1 + (left > 0)]:
+                both = np.minimum(held[slots, part], times[slots, None])
+                common[part] = both.sum(axis=0, dtype=tally)
             near = (common >= length - 1 - 2 * edits) & (ids[low:middle] < ids[row])
             if len(near := low + np.flatnonzero(near)):
                 near = near[np.lexsort((positions[near], ids[near]))]
                 alike = []
                 for start in range(0, len(near), 64):
                     some = near[start : start + 64]
-                    alike += some[_alike(own, around[some], tolerance)].tolist()
+                    alike += some[_alike(around[row], around[some], tolerance)].tolist()
                     if len(alike) > count:
                         break
                 partners += alike[:count]

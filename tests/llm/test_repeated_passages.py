@@ -156,3 +156,24 @@ def test_a_passage_is_found_in_a_source_that_is_itself_made_of_repeats(spark):
     one, other = made_up_words(8, 70), made_up_words(9, 70)
     corpus = list(map(" ".join, [one, other, one + other, one[40:] + other[:30]]))
     assert covered_words(spark, corpus) == set().union(*repeated_windows(corpus))
+
+
+def test_passages_are_found_down_to_the_least_identity(spark):
+    rng, corpus, expected = random.Random(6), [], set()
+    for n in range(120):
+        original = [f"w{n}x{place}" for place in range(50)]
+        places = rng.sample(range(1, 49), 10 if n < 100 else 11)
+        copy = edited(original, places, f"edit{n}x")
+        if n % 3 == 1:
+            original = [word for place, word in enumerate(original) if place not in places]
+        corpus += [" ".join(original), " ".join(copy)]
+        expected |= {(2 * n + 1, place) for place in range(50) if n < 100}
+    for step in (5, 8, 10, 12):
+        original = made_up_words(300 + step, 200)
+        corpus += [" ".join(original), " ".join(edited(original, range(4, 196, step)))]
+        expected |= {(len(corpus) - 1, place) for place in range(200)}
+    # Within the bound as a whole, though no 50 words of it are.
+    original = made_up_words(400, 60)
+    corpus += [" ".join(original), " ".join(edited(original, range(12, 48, 3)))]
+    expected |= {(len(corpus) - 1, place) for place in range(60)}
+    assert covered_words(spark, corpus) == expected
