@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,12 @@ _ANSWER_MARK = r"(?is)^(.*?)(?:\b(?:answer|solution):(.*))?\z"
 class Overlap:
     """When a text is taken to hold an item.
 
-    Items are indexed in pieces of up to ``piece_words``, and passages are twice that long, so every
-    piece fits into one. A passage retrieves the pieces for which it earns ``min_bm25_share`` of
-    their own score. A question or answer has leaked if ``min_overlap`` of its words lie in runs of
-    ``run_words`` that also occur near such a passage. Leaks of under ``min_words`` words, and so
-    items that short, cannot be told from chance and are not reported.
+    Items are indexed in half-overlapping pieces of up to ``piece_words``, and passages are twice
+    that long, so every piece fits into one. A passage retrieves the pieces for which it earns
+    ``min_bm25_share`` of their own score. A question or answer has leaked if ``min_overlap`` of its
+    words, or of any ``piece_words`` of them in a row, lie in runs of ``run_words`` that also occur
+    near such a passage. Leaks of under ``min_words`` words, and so items that short, cannot be told
+    from chance and are not reported.
     """
 
     min_bm25_share: float = 0.5
@@ -77,6 +79,12 @@ def _runs(terms: np.ndarray, width: int) -> Iterator[tuple]:
     return zip(*(listed[shift:] for shift in range(width)))
 
 
+def _pieces(part: np.ndarray, size: int) -> list[np.ndarray]:
+    """Even pieces of up to ``size`` words, and one more across each cut."""
+    even = np.array_split(part, -(-len(part) // size))
+    return even + [np.append(a[len(a) // 2 :], b[: len(b) // 2]) for a, b in pairwise(even)]
+
+
 class _Shard:
     """The index of some items, with their words for the verification."""
 
@@ -93,7 +101,7 @@ class _Shard:
             (item, piece)
             for item, (question, answer) in enumerate(self._parts)
             for part in self._searchable(question, answer)
-            for piece in np.array_split(part, -(-len(part) // overlap.piece_words))
+            for piece in _pieces(part, overlap.piece_words)
         ]
         # Pieces of one length have like weights, which keeps the maxima of a block tight.
         pieces.sort(key=lambda entry: len(entry[1]))
@@ -128,11 +136,16 @@ class _Shard:
             retrieved[text, self._item_of[piece]].append(((passage - firsts[text]) * step, score))
         return retrieved
 
-    def _covered_words(self, part: np.ndarray, nearby: np.ndarray) -> int:
+    def _covered_words(self, part: np.ndarray, nearby: np.ndarray) -> list[int]:
         width = min(self._overlap.run_words, len(part))
         present = set(_runs(nearby, width))
         starts = [start for start, run in enumerate(_runs(part, width)) if run in present]
-        return len({start + shift for start in starts for shift in range(width)})
+        return sorted({start + shift for start in starts for shift in range(width)})
+
+    def _has_leaked(self, covered: list[int], share: float) -> bool:
+        width = self._overlap.piece_words
+        in_piece = np.searchsorted(covered, np.add(covered, width)) - np.arange(len(covered))
+        return max(share, in_piece.max(initial=0) / width) >= self._overlap.min_overlap
 
     def _verify(self, terms: np.ndarray, item: int, passages: list) -> tuple | None:
         parts = dict(zip(("question", "answer"), self._parts[item]))
@@ -141,9 +154,9 @@ class _Shard:
         for start, _ in passages:
             near[max(start - margin, 0) : start + 2 * self._overlap.piece_words + margin] = True
         covered = {name: self._covered_words(part, terms[near]) for name, part in parts.items()}
-        shares = {name: covered[name] / len(part) for name, part in parts.items() if len(part)}
-        leaked = [name for name, share in shares.items() if share >= self._overlap.min_overlap]
-        if sum(covered[name] for name in leaked) < self._overlap.min_words:
+        shares = {name: len(covered[name]) / len(part) for name, part in parts.items() if len(part)}
+        leaked = [name for name, share in shares.items() if self._has_leaked(covered[name], share)]
+        if sum(len(covered[name]) for name in leaked) < self._overlap.min_words:
             return None
         best = round(max(score for _, score in passages), 9)
         return self._ids[item], best, *map(shares.get, parts), "_and_".join(leaked)

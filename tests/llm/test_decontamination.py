@@ -34,7 +34,9 @@ PLANTED = [
     ("问题：世界上最高的山是哪一座？", (6, "question")),
     (" ".join(reversed(QUESTION)), None),
     (" ".join(QUESTION[:8]), None),
-    (" ".join(LONG[:70]), None),
+    (" ".join(LONG[:70]), (2, "question")),
+    (" ".join(LONG[:20]), None),
+    (" ".join(reversed(LONG)), None),
     ("too short", None),
 ]
 
@@ -95,3 +97,10 @@ def test_contaminated_rows_go_even_without_an_id(spark, items):
     documents = frame(spark, rows, "doc_id long, text string, text_hash int")
     assert rows_of(drop_contaminated(documents, items)) == rows[2:]
     assert drop_contaminated(documents, items.limit(0)).count() == 4
+
+
+def test_an_excerpt_of_a_long_item_is_a_leak_wherever_it_begins(spark, items):
+    texts = [" ".join([prose(70, 90), *LONG[start : start + 50]]) for start in range(351)]
+    found = find_leaks(documents_of(spark, texts), items)
+    expected = [(n, 2, 50 / 400) for n in range(len(texts))]
+    assert rows_of(found, "doc_id", "item_id", "question_overlap") == expected
