@@ -46,7 +46,14 @@ _CUES = (
     r"|(?:\b|_|api|access|private)(?:key|auth|salt|pass)(?:\b|_))|[a-z]Key"
     r"|://[^\s/:@]{1,64}:|\b(?:gh[pousr]_|glpat-|xox[abprs]-|sk-|[sr]k_live_|AIza|eyJ)"
 )
-_KEY_BLOCK = r"PRIVATE KEY-----([\sA-Za-z0-9+/=]+)"
+# A key runs to its END line or, if that is missing, for as long as it reads like base64.
+_KEY_BLOCK = (
+    r"(?s)PRIVATE KEY(?: BLOCK)?-----((?:(?!-----).)++(?=-----END)|[\sA-Za-z0-9+/=\\]+)"
+)
+# Inside a quoted key, line breaks and slashes may be escaped.
+_KEY_LINE = r"\\++[nrt]|((?:[A-Za-z0-9+/=_-]|\\++(?:/|u00(?i:2b|2f|3d)))++)|\\++"
+# What follows a cue that names a quoted value.
+_QUOTED = r"""[\w-]{0,64}+["']?\x20*+[:=(]\x20*+(["'])(?:\\.|(?!\1).)*+\1"""
 _STRING = r"[A-Za-z0-9+/_-]+(?:[.~][A-Za-z0-9+/_-]+)*=*"
 # No candidates: a URL's slashes and host, unless a user comes first, and a slot like <my-s3-key>.
 _SKIPPED = r"://(?:[\w.-]++(?!@|:\D))?|<(?:[A-Za-z]++\d?[_-])++[A-Za-z]++\d?>"
@@ -56,6 +63,14 @@ _DELIMITED = (
     r"""(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)["']?\x20*[:=]\x20*["']([^\s"']++)["']""",
     r"://[^\s/:@]{1,64}:([^\s/@]++)@",
 )
+# Where the syntax also says that it is a password, a short value counts, quoted or not.
+_PASSWORD_NAME = r"""(?i:passw(?:or)?d|passphrase|pwd)["']?"""
+_PASSWORDS = (
+    rf"""(?:{_PASSWORD_NAME}|(?i:secret|token)["']?)\x20*[:=]\x20*["']([^\s"']++)["']""",
+    rf"""{_PASSWORD_NAME}=(?![/=])((?:(?!&\w+=)[^\s"',;()<>\\])++)(?!\()""",
+    rf"{_PASSWORD_NAME}\x20*[:=]\x20*(?!/)((?>{_STRING}))(?![^\s,;])",
+    _DELIMITED[1],
+)
 # An address, or a slot that a template fills in.
 _ADDRESS_OR_SLOT = r"://|\{\{|\{[\w.]+\}|[$%]\(\w+\)|^\$[A-Z_\d]+$|^<.*>$"
 
@@ -82,9 +97,10 @@ class Novelty:
     """How candidates are found and judged.
 
     A candidate has ``min_length`` characters and starts within ``cue_reach`` characters after a
-    cue on the same line, or inside a private-key block. The quoted value of a credential and the
-    password of a URL are candidates as a whole, symbols included. One is reported if its novelty
-    is at least ``threshold``. ``context`` characters on either side prime the compressor.
+    cue on the same line, in the quoted value that a cue names, or inside a private-key block. The
+    quoted value of a credential and the password of a URL are candidates as a whole, symbols
+    included, and a password needs only ``min_password_length`` characters. One is reported if its
+    novelty is at least ``threshold``. ``context`` characters on either side prime the compressor.
     """
 
     min_length: int = 16
@@ -92,6 +108,7 @@ class Novelty:
     context: int = 2_000
     threshold: float = 0.9
     identifiers: Sequence[str] = IDENTIFIERS
+    min_password_length: int = 8
 
 
 class Span(NamedTuple):
@@ -105,26 +122,43 @@ class Span(NamedTuple):
 
 
 def _delimited_values(text: str, settings: Novelty) -> Iterator[tuple[int, int]]:
-    """The long ``_DELIMITED`` values in ASCII that have symbols at which a plain string ends."""
-    for pattern in _DELIMITED:
+    """The ``_PASSWORDS``, and the long ``_DELIMITED`` values that are more than a plain string."""
+    for pattern in dict.fromkeys((*_DELIMITED, *_PASSWORDS)):
+        least = settings.min_password_length if pattern in _PASSWORDS else settings.min_length
         for found in re.finditer(pattern, text, re.ASCII):
             value = found[1]
-            if len(value) < settings.min_length or re.fullmatch(_STRING, value):
+            is_cued_string = len(value) >= settings.min_length and re.fullmatch(_STRING, value)
+            if len(value) < least or is_cued_string:
                 continue
             is_harmless = re.search(_ADDRESS_OR_SLOT, value) or _reads_as_words(value)
             if value.isascii() and not is_harmless:
                 yield found.span(1)
 
 
+def _key_lines(text: str, settings: Novelty) -> Iterator[tuple[int, int]]:
+    """The long lines of private keys, and the short one in which such lines may end."""
+    for block in re.finditer(_KEY_BLOCK, text):
+        lines = [line for line in re.compile(_KEY_LINE).finditer(text, *block.span(1)) if line[1]]
+        is_closed, after_long = text.startswith("-----END", block.end()), False
+        for line in lines:
+            is_long = len(line[1]) >= settings.min_length and not _reads_as_words(line[1])
+            if is_long or (after_long and is_closed):
+                yield line.span()
+            after_long = is_long
+
+
 def _cued_strings(text: str, settings: Novelty) -> Iterator[tuple[int, int]]:
     """The long strings that begin in a sensitive stretch, or hold the cue themselves."""
-    stretches = [block.span(1) for block in re.finditer(_KEY_BLOCK, text)]
+    stretches = []
     for cue in re.finditer(_CUES, text, re.ASCII):
+        if quoted := re.compile(_QUOTED, re.ASCII).match(text, cue.end()):
+            stretches.append(quoted.span())
         line_end = text.find("\n", cue.end(), cue.end() + settings.cue_reach)
         stretches.append((cue.end(), line_end if line_end >= 0 else cue.end() + settings.cue_reach))
     stretches.sort(reverse=True)
     for found in re.finditer(f"(?P<skipped>{_SKIPPED})|{_STRING}", text) if stretches else ():
         start, end = found.span()
+        start += text[start - 1 : start + 1] in (r"\n", r"\r", r"\t")
         while stretches and stretches[-1][1] <= start:
             stretches.pop()
         if not stretches:
@@ -181,7 +215,8 @@ def find_spans(text: str, settings: Novelty = Novelty()) -> list[Span]:
     covered = bytearray(len(text))
     for span in spans:
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
-    for start, end in chain(_delimited_values(text, settings), _cued_strings(text, settings)):
+    finders = _delimited_values, _key_lines, _cued_strings
+    for start, end in chain.from_iterable(finder(text, settings) for finder in finders):
         if 0 in covered[start:end]:
             if (score := novelty(text, start, end, settings)) >= settings.threshold:
                 spans.append(Span("novel", start, end, start, score))
@@ -191,7 +226,7 @@ def find_spans(text: str, settings: Novelty = Novelty()) -> list[Span]:
 
 def _spans(texts: pa.Array, settings: Novelty) -> dict[str, list]:
     """Only texts in which a pattern or a cue occurs at all have to become Python strings."""
-    anything = "|".join([*(pattern for _, pattern, *_ in _PATTERNS), _CUES, _KEY_BLOCK])
+    anything = "|".join([*(pattern for _, pattern, *_ in _PATTERNS), _CUES])
     spans = [[] for _ in range(len(texts))]
     for index in pc.indices_nonzero(pc.match_substring_regex(texts, anything)).to_pylist():
         spans[index] = find_spans(texts[index].as_py(), settings)
@@ -251,7 +286,7 @@ def _identifier_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def corpus_identifiers(documents: DataFrame, size: int = 2_000) -> tuple[str, ...]:
     """``IDENTIFIERS`` and the ``size`` words that the most documents hold (ties: by spelling).
 
-    They are shorter than any candidate and have no digit, so a widely copied key is never one.
+    They are short and have no digit, so a widely copied key is never one.
     """
     counts = (
         documents.select(whole_text().alias("text"))

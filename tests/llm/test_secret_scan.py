@@ -1,6 +1,7 @@
 """Secret scans. Every credential here is made up for the tests."""
 
 import hashlib
+import json
 import random
 import re
 import string
@@ -114,3 +115,26 @@ def test_redaction_leaves_nothing_to_find_and_other_rows_alone(spark):
     expected = 'é token = "[REDACTED]" and Bearer [REDACTED].'
     assert rows_of(redacted) == [(1, expected, len(expected)), *rows[1:]]
     assert rows_of(secret_scan.scan(redacted)) == [(1, []), (2, []), (3, [])]
+
+
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", ""]])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_every_line_of_a_private_key_is_found_in_json_too(headers, line_break):
+    lines = [*(random_key(seed, 64) for seed in range(25)), "q7Zx0A=="]
+    block = ["-----BEGIN PRIVATE KEY-----", *headers, *lines, "-----END PRIVATE KEY-----"]
+    key = line_break.join(block)
+    assert novel(json.dumps({"private_key": key})) == novel(key) == lines
+
+
+def test_a_quoted_value_is_sensitive_to_its_end():
+    key = random_key(5)
+    assert novel(f'cookie: "{prose(1, 30)} {key}" and build {random_key(6)}') == [key]
+
+
+@pytest.mark.parametrize(
+    "template", ["mysql://app:{}@db.example.com", "uid=app;pwd={};", "pwd: {}", "pwd = '{}'"]
+)
+def test_short_passwords_are_found_where_the_syntax_marks_them(template):
+    keys = [random_key(seed, 12) for seed in range(60)]
+    assert sum(novel(template.format(key)) == [key] for key in keys) >= 58
+    assert [novel(template.format(name)) for name in ("changeme", "${DB2_PASS}")] == [[], []]
