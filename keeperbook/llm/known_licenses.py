@@ -105,6 +105,16 @@ _FULL_TEXT_DIGESTS = {
     "LGPL-3.0": "ebb63d5fca7117242aff1ec1284bcda473f55653809b742dab3088466f6b2a20",
     "MPL-2.0": "55133a0204bc11c8ea7803f5dc741bc5b4829edb995197408143550d5383b838",
 }
+# How those canonical forms begin, and their lengths.
+_FULL_TEXT_OUTLINES = {
+    "Apache-2.0": ("apachelicense2january200", 8_241),
+    "CC0-1.0": ("creativecommonslegalcode", 5_582),
+    "GPL-2.0": ("gnugeneralpubliclicense2", 14_013),
+    "GPL-3.0": ("gnugeneralpubliclicense3", 27_582),
+    "LGPL-2.1": ("gnulessergeneralpublicli", 20_637),
+    "LGPL-3.0": ("gnulessergeneralpublicli", 5_803),
+    "MPL-2.0": ("mozillapubliclicense2def", 11_739),
+}
 
 
 def _named_licenses() -> list[tuple[str, str, tuple[str, ...]]]:
@@ -173,7 +183,10 @@ def license_texts() -> list[tuple[str, str, str]]:
     ]
 
 
-def full_text_digests() -> list[tuple[str, str, str]]:
-    """(digest, license, category) of the licences that are too long to state here."""
+def full_text_digests() -> list[tuple[str, str, str, str, int]]:
+    """(digest, license, category, opening, length) of the licences too long to state here."""
     categories = {identifier: category for identifier, category, _ in _named_licenses()}
-    return [(digest, name, categories[name]) for name, digest in _FULL_TEXT_DIGESTS.items()]
+    return [
+        (digest, name, categories[name], *_FULL_TEXT_OUTLINES[name])
+        for name, digest in _FULL_TEXT_DIGESTS.items()
+    ]

@@ -1,7 +1,7 @@
 """Licence detection by canonical digest, in DataFrame functions only.
 
 Documents and known licences are brought to the same canonical form and joined on its SHA-256. A
-match is always of an entire unit (the text, a run of paragraphs, or a line), so prose that merely
+match is always of an entire unit (the text, or whole paragraphs or lines), so prose that merely
 mentions a licence, and a licence with a changed term, match nothing.
 """
 
@@ -58,6 +58,8 @@ _COPYRIGHT = (
 )
 _LIST_MARK = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
 
+_OPENING_CHARS = 24
+
 
 def canonical_lines(text: Column) -> Column:
     """Lower-case letters and digits with the line breaks between them, and nothing else.
@@ -70,8 +72,8 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]++", "")
 
 
-def _digest(lines: Column) -> Column:
-    """The SHA-256 of canonical lines, however they are wrapped and whichever spelling they use.
+def _wording(lines: Column) -> Column:
+    """Canonical lines as one string, however they are wrapped and whichever spelling they use.
 
     A reservation of rights before other words is the rest of a copyright statement, and goes too.
     """
@@ -79,25 +81,63 @@ def _digest(lines: Column) -> Column:
     text = F.regexp_replace(text, "^allrightsreserved(?=.)", "")
     for variant, usual in _EQUIVALENTS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
-    return F.sha2(text, 256)
+    return text
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
-    """The distinct (digest, license, category) for rows with a ``text`` that has a word."""
+    """The distinct (digest, license, category) for rows with a ``text`` that has a word.
+
+    Texts of several paragraphs also have the ``opening`` and ``length`` of their wording.
+    """
     lines = licenses.select("license", "category", canonical_lines(whole_text()).alias("lines"))
     worded = lines.where(F.col("license").isNotNull() & F.col("lines").rlike(r"[^\n]"))
-    return worded.select(_digest(F.col("lines")).alias("digest"), "license", "category").distinct()
+    several = F.col("lines").rlike(r"[^\n]\n\n+[^\n]")
+    return (
+        worded.withColumn("wording", _wording(F.col("lines")))
+        .select(
+            F.sha2("wording", 256).alias("digest"),
+            "license",
+            "category",
+            F.when(several, F.substring("wording", 1, _OPENING_CHARS)).alias("opening"),
+            F.when(several, F.length("wording")).alias("length"),
+        )
+        .distinct()
+    )
 
 
 def built_in_digests(spark: SparkSession) -> DataFrame:
     """The catalogue of ``known_licenses``. For further licences, add their ``license_digests``."""
     texts = constant_table(spark, license_texts(), "license string, category string, text string")
-    schema = "digest string, license string, category string"
+    schema = "digest string, license string, category string, opening string, length int"
     return license_digests(texts).union(constant_table(spark, full_text_digests(), schema))
 
 
-def _units(documents: DataFrame, max_paragraphs: int) -> DataFrame:
-    """The canonical units of each document; the one with ``place`` 0 is its entire text."""
+def _outlines(known: DataFrame) -> DataFrame:
+    """One row: each ``opening``, with ``patterns`` for the whole lines of a licence's length."""
+    if "opening" not in known.columns:
+        known = known.selectExpr("string(NULL) AS opening", "int(NULL) AS length")
+    wrapped = F.array_join(F.split("opening", ""), r"\n*+")
+    pattern = F.format_string(r"(?md)^(?=%s)(?=((?:\n*+[^\n]){%s}+)$)", wrapped, "length")
+    return (
+        known.where("opening IS NOT NULL")
+        .groupBy("opening")
+        .agg(F.collect_set(pattern).alias("patterns"))
+        .agg(F.collect_list(F.struct("opening", "patterns")).alias("outlines"))
+    )
+
+
+def _outlined_spans() -> Column:
+    """The wording of each run of ``lines`` that has the opening and length of one of ``begun``."""
+    lines = F.col("lines")
+    for variant, usual in _EQUIVALENTS.items():
+        lines = F.regexp_replace(lines, r"\n*+".join(variant), usual)
+    patterns = F.flatten("begun.patterns")
+    spans = F.flatten(F.transform(patterns, lambda pattern: F.regexp_extract_all(lines, pattern)))
+    return F.transform(spans, lambda span: F.replace(span, F.lit("\n"), F.lit("")))
+
+
+def _unit_digests(documents: DataFrame, known: DataFrame, max_paragraphs: int) -> DataFrame:
+    """The digests of each document's units; the one with ``place`` 0 is its entire text."""
     paragraphs = F.col("paragraphs")
 
     def runs_from(_: Column, first: Column) -> Column:
@@ -109,10 +149,17 @@ def _units(documents: DataFrame, max_paragraphs: int) -> DataFrame:
 
     runs = F.when(F.size(paragraphs) > 1, F.flatten(F.transform(paragraphs, runs_from)))
     units = F.concat(F.array("lines"), F.split("lines", "\n"), F.coalesce(runs, F.array()))
+    is_span = F.col("place") >= F.col("n_units")
+    wording = F.when(is_span, F.col("unit")).otherwise(_wording(F.col("unit")))
     return (
         documents.select("doc_id", canonical_lines(whole_text()).alias("lines"))
-        .withColumn("paragraphs", F.split("lines", "\n\n+"))
-        .select("doc_id", F.posexplode_outer(units).alias("place", "unit"))
+        .withColumns({"paragraphs": F.split("lines", "\n\n+"), "whole": _wording(F.col("lines"))})
+        .crossJoin(broadcast_if_small(_outlines(known)))
+        .withColumn("begun", F.filter("outlines", lambda one: F.contains("whole", one.opening)))
+        .select("doc_id", units.alias("units"), _outlined_spans().alias("spans"))
+        .selectExpr("doc_id", "size(units) AS n_units", "concat(units, spans) AS units")
+        .select("doc_id", "n_units", F.posexplode_outer("units").alias("place", "unit"))
+        .select("doc_id", "place", F.sha2(wording, 256).alias("digest"))
     )
 
 
@@ -121,21 +168,23 @@ def scan_licenses(documents: DataFrame, known: DataFrame, max_paragraphs: int =
 
     ``known`` has ``digest``, ``license`` and ``category``. A licence is found if it is the entire
     text, of whatever length (``is_license_text``), or a line or up to ``max_paragraphs`` paragraphs
-    of it. ``license`` and ``category`` are those of the most restrictive match (ties: the greatest
+    of it. One with an ``opening`` and a ``length``, as ``license_digests`` gives them, is found in
+    any run of whole lines, however many paragraphs that has.
+
+    ``license`` and ``category`` are those of the most restrictive match (ties: the greatest
     name), and null without one, as for a null or empty text. "All rights reserved" decides only
     where nothing is granted, since many permissive licences begin with it. Rows that share an id,
     null included, count as one document. Other columns are ignored, and no rows give none.
     """
-    digests = _units(documents, max_paragraphs).select(
-        "doc_id", "place", _digest(F.col("unit")).alias("digest")
-    )
+    known = broadcast_if_small(known)
+    digests = _unit_digests(documents, known, max_paragraphs)
     matched = F.col("license").isNotNull()
     rank = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
     rank = F.when(F.col("license") == RIGHTS_RESERVED, 0).otherwise(rank)
     finding = F.struct(F.coalesce(rank, F.lit(len(CATEGORIES) + 1)), "license", "category")
     strictest = F.array_max("findings")
     return (
-        splittable_join(digests, broadcast_if_small(known), ["digest"], "left")
+        splittable_join(digests, known, ["digest"], "left")
         .where(matched | (F.col("place") == 0))
         .groupBy("doc_id")
         .agg(

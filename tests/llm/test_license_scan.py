@@ -89,3 +89,24 @@ def test_long_licences_are_known_by_their_digests(spark):
     rows = by_id(scan_licenses(documents_of(spark, texts), built_in_digests(spark)))
     for number, identifier in enumerate(names.values()):
         assert rows[number]["license"] == identifier and rows[number]["is_license_text"]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence files")
+def test_long_licences_are_found_inside_other_text(spark):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    names |= {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    texts = [f"Terms\n{(SYSTEM_LICENSES / name).read_text()}{prose(1, 9)}" for name in names]
+    documents = documents_of(spark, [*texts, "\n".join(texts)])
+    rows = by_id(scan_licenses(documents, built_in_digests(spark)))
+    for number, identifier in enumerate(names.values()):
+        assert rows[number]["license"] == identifier and not rows[number]["is_license_text"]
+    assert rows[len(texts)]["licenses"] == sorted(names.values())
+
+
+def test_an_added_licence_may_have_any_number_of_paragraphs(spark):
+    house = "\n\n".join(f"{prose(n, 12)} under the terms of this licence" for n in range(40))
+    own = frame(spark, [("House", "own", house)], "license string, category string, text string")
+    held = [house, rewrapped(house, 20, "# "), house.replace("this", "that", 1), f"{house} or not"]
+    documents = documents_of(spark, [f"Terms\n\n{text}\n\nThe end" for text in held])
+    rows = by_id(scan_licenses(documents, license_digests(own)))
+    assert [rows[n]["licenses"] for n in range(4)] == [["House"], ["House"], [], []]
