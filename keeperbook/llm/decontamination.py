@@ -2,24 +2,28 @@
 
 Every text is cut into half-overlapping passages, and each passage queries an index of the items.
 Whatever scores above the threshold is verified in word order, question and answer apart. The corpus
-is never shuffled. Items travel to it in shards of a measured size, with one pass for each shard.
+is read once and never shuffled. Tasks index the items in shards of a measured size, and leave the
+indexes in the shared folder, from which the executors load one at a time through PyArrow.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keeperbook.llm.bm25 import Bm25Index
 from keeperbook.llm.texts import Words, distinct, examine, ranges, whole_text
-from keeperbook.llm.workspace import stored
+from keeperbook.llm.workspace import Scratch, stored
 from keeperbook.operators.joins import broadcast_if_small, splittable_join
 
 # The text of the items in one index, unless a single item is longer.
@@ -161,22 +165,44 @@ class _Shard:
         best = round(max(score for _, score in passages), 9)
         return self._ids[item], best, *map(shares.get, parts), "_and_".join(leaked)
 
-    def leaks(self, texts: pa.Array) -> dict[str, list]:
-        """The verified items of each text."""
-        found = [[] for _ in range(len(texts))]
+    def leaks(self, words: Words) -> Iterator[tuple[int, tuple]]:
+        """Each verified item, after the number of the text that holds it."""
         if self._index:
-            words = _terms(texts)
             numbers = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1)
             terms, starts = numbers.to_numpy()[words.codes], words.starts()
             for (text, item), passages in self._retrieve(words, terms).items():
                 own = terms[starts[text] : starts[text] + words.counts[text]]
                 if leak := self._verify(own, item, passages):
-                    found[text].append(leak)
+                    yield text, leak
+
+
+class _StoredShards:
+    """The indexes in some files. One is in memory at a time, and an only one stays there."""
+
+    def __init__(self, indexes: DataFrame) -> None:
+        self._files = [re.sub("^s3[an]:", "s3:", uri) for uri in sorted(indexes.inputFiles())]
+        self._count = indexes.count()
+        self._only: list[_Shard] = []
+
+    def _load(self) -> Iterator[_Shard]:
+        for system, path in map(FileSystem.from_uri, self._files):
+            with system.open_input_file(path) as file:
+                for row in pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False):
+                    yield cloudpickle.loads(row["index"][0].as_py())
+
+    def leaks(self, texts: pa.Array) -> dict[str, list]:
+        """The verified items of each text."""
+        if self._count == 1 and not self._only:
+            self._only = list(self._load())
+        words, found = _terms(texts), [[] for _ in range(len(texts))]
+        for shard in self._only or self._load():
+            for text, leak in shard.leaks(words):
+                found[text].append(leak)
         return {"leaks": found}
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in groups that have been measured to be small, or are a single item."""
+def _indexes(items: DataFrame, overlap: Overlap, shard_bytes: int) -> DataFrame:
+    """An ``index`` for each group of distinct items that is measured to be small, or is of one."""
     items = items.select(
         F.col("item_id").cast("long"),
         *(whole_text(part).alias(part) for part in ("question", "answer")),
@@ -190,8 +216,13 @@ def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
         if largest <= shard_bytes:
             break
         count = count * largest // shard_bytes + 1
-    for number in range(count):
-        yield items.where(shard == number).orderBy(*items.columns).toArrow()
+    order = [(name, "ascending") for name in items.columns]
+
+    def build(group: pa.Table) -> pa.Table:
+        return pa.table({"index": [cloudpickle.dumps(_Shard(group.sort_by(order), overlap))]})
+
+    dealt = items.withColumn("shard", shard).repartition(count, "shard")
+    return dealt.groupBy("shard").applyInArrow(build, "index binary")
 
 
 def find_leaks(
@@ -211,11 +242,10 @@ def find_leaks(
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     rows = documents.select(key.alias("row"), "text")
-    passes = (
-        examine(rows, _Shard(shard, overlap).leaks, _LEAKS).select("row.*", F.inline("found.leaks"))
-        for shard in _shards(items, shard_bytes)
-    )
-    return reduce(DataFrame.union, (stored(leaks, "leaks") for leaks in passes))
+    with Scratch(documents.sparkSession) as scratch:
+        shards = _StoredShards(scratch.store(_indexes(items, overlap, shard_bytes), "indexes"))
+        leaks = examine(rows, shards.leaks, _LEAKS).select("row.*", F.inline("found.leaks"))
+        return stored(leaks, "leaks")
 
 
 def drop_contaminated(

@@ -104,3 +104,17 @@ def test_an_excerpt_of_a_long_item_is_a_leak_wherever_it_begins(spark, items):
     found = find_leaks(documents_of(spark, texts), items)
     expected = [(n, 2, 50 / 400) for n in range(len(texts))]
     assert rows_of(found, "doc_id", "item_id", "question_overlap") == expected
+
+
+def test_the_corpus_is_read_once_however_many_shards_there_are(spark, items):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    documents = documents_of(spark, {number: prose(number, 25) for number in range(10, 40)})
+    found = find_leaks(documents.mapInArrow(counted, documents.schema), items, shard_bytes=5_000)
+    assert rows_of(found, "doc_id", "item_id") == [(number, number) for number in range(10, 40)]
+    assert read.value == 30
