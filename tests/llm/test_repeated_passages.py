@@ -6,6 +6,8 @@ import pytest
 
 from keeperbook.llm import chaining, seed_holders
 from keeperbook.llm.repeated_passages import Repeats, find_passages, remove_passages
+from keeperbook.llm.texts import ids_and_texts
+from keeperbook.llm.workspace import Scratch
 from tests.llm.support import by_id, documents_of, edited, made_up_words, prose, words_of
 from tests.support import frame, rows_of
 
@@ -152,6 +154,21 @@ def test_a_fuzzy_passage_is_found_behind_many_holders_of_its_pieces(
     assert covered_words(spark, corpus) == {(13, place) for place in range(60)}
 
 
+def test_holders_meet_in_waves_and_no_partner_is_lost(spark, monkeypatch):
+    original, tolerance = made_up_words(10, 200), Repeats().tolerance
+    copies = [original, *(edited(original, range(first, 196, 6)) for first in (3, 4))]
+    texts = ids_and_texts(documents_of(spark, list(map(" ".join, copies))))
+    nothing = frame(spark, [], "doc_id long, first_word long, n_words long")
+    with Scratch(spark) as scratch:
+        holders = seed_holders.holders_of_open_seeds(texts, nothing, tolerance, scratch)
+        search = holders.where("asks"), holders, tolerance, 2, scratch
+        at_once = seed_holders.first_partners(*search)
+        monkeypatch.setattr(seed_holders, "WAVE_ROWS", holders.count() // 2)
+        in_waves = seed_holders.first_partners(*search)
+        assert len({name.rpartition("/")[0] for name in in_waves.inputFiles()}) > 2
+        assert rows_of(in_waves) == rows_of(at_once) != []
+
+
 def test_a_passage_is_found_in_a_source_that_is_itself_made_of_repeats(spark):
     one, other = made_up_words(8, 70), made_up_words(9, 70)
     corpus = list(map(" ".join, [one, other, one + other, one[40:] + other[:30]]))
