@@ -33,3 +33,6 @@ WINDOW_SECONDS = 600
 
 # A listed window file below this size only marks an empty window.
 MARKER_BYTES = 1_000
+
+# The codec of the large tables. Most of their bytes are base58 text, which Snappy hardly shrinks.
+COMPRESSION = "zstd"

@@ -26,11 +26,37 @@ def unseen_dates(store: Store) -> dict[date, str | None]:
     return {day: now.get(day) for day, _ in set(map(tuple, seen)) ^ set(now.items())}
 
 
+def _fresh_gaps(store: Store, dates: list[date], ends: DataFrame) -> DataFrame:
+    lags = gaps.time_lags_on(store.transactions.read(dates), dates, ends)
+    return lags.withColumn("gap_date", date_of(F.col("date_time")))
+
+
+def _revise(store: Store, dates: list[date], ends: DataFrame) -> DataFrame:
+    """Compare stored dates with what they should hold, and rewrite those that differ."""
+    key, fresh = ["gap_date", *GAP_KEY], _fresh_gaps(store, dates, ends)
+    new, old = (
+        rows.select(*key, F.struct("seconds_since_last_txn").alias(side))
+        for side, rows in (("new", fresh), ("old", store.gaps.read(dates)))
+    )
+    kind = F.expr(
+        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'"
+        " WHEN old != new THEN 'updated' END AS change_kind"
+    )
+    compared = materialize(new.join(old, key, "full").select(*key, "new.*", kind))
+    changes = compared.where("change_kind IS NOT NULL")
+    if differing := changes.agg(F.collect_set("gap_date")).first()[0]:
+        current = compared.where("change_kind IS DISTINCT FROM 'deleted'")
+        store.gaps.replace_dates(current.where(is_among("gap_date", differing)), differing)
+    return changes.select(*GAP_KEY, "change_kind")
+
+
 def refresh_gaps(store: Store) -> DataFrame:
     """Bring the gap table up to date, rewriting only dates that differ; return the changed rows.
 
     Each has its key and a ``change_kind``: ``inserted``, ``updated`` or ``deleted``. The notes on
-    what has been seen are written last, so a refresh that was stopped can be run again.
+    what has been seen are written last, so a refresh that was stopped can be run again. A date that
+    the table lacks is written without a comparison. Its rows in the result are read from the table,
+    so use them before that date is refreshed again.
     """
     unseen = unseen_dates(store)
     seen = store.gap_sources.read().where(~is_among("activity_date", unseen))
@@ -43,23 +69,12 @@ def refresh_gaps(store: Store) -> DataFrame:
     ends = sources.where("instruction_type IS NOT NULL").drop("digest")
     dates = gaps.dates_leaning_on(unseen, ends)
 
-    history = store.transactions.read(dates)
-    fresh = gaps.time_lags(history, gaps.leader_gaps_on(history, dates, ends))
-    new, old = (
-        rows.select(*GAP_KEY, F.struct("seconds_since_last_txn").alias(side))
-        for side, rows in (("new", fresh), ("old", store.gaps.read(dates)))
-    )
-    kind = F.expr(
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'"
-        " WHEN old != new THEN 'updated' END AS change_kind"
-    )
-    day = date_of(F.col("date_time")).alias("gap_date")
-    both = new.join(old, list(GAP_KEY), "full")
-    compared = materialize(both.select(day, *GAP_KEY, "new.*", kind))
-    changes = compared.where("change_kind IS NOT NULL")
-    if differing := changes.agg(F.collect_set("gap_date")).first()[0]:
-        current = compared.where("change_kind IS DISTINCT FROM 'deleted'")
-        store.gaps.replace_dates(current.where(is_among("gap_date", differing)), differing)
+    stored = set(store.gaps.dates())
+    if added := sorted(set(dates) - stored):
+        store.gaps.replace(_fresh_gaps(store, added, ends), gathered=True)
+    changes = store.gaps.read(added).select(*GAP_KEY, F.lit("inserted").alias("change_kind"))
+    if known := sorted(set(dates) & stored):
+        changes = changes.union(_revise(store, known, ends))
     if unseen:
         store.gap_sources.publish(sources)
-    return changes.select(*GAP_KEY, "change_kind")
+    return changes

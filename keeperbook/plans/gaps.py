@@ -5,7 +5,8 @@ default an instruction type, whoever the keepers are; ``gap_keys`` names other c
 in one second only the first, the second's *leader*, can have a gap above zero. Leaders are found by
 an aggregation that shrinks the data before it is shuffled, and there are at most 86,400 of them per
 series and day however large the table grows. Each task sorts its own rows to find them, but only
-leaders are ever put in order across tasks.
+leaders are ever put in order across tasks. Where every row is wanted with its gap, the rows are
+shuffled once instead, by the hour.
 """
 
 from collections.abc import Collection, Sequence
@@ -14,7 +15,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import date_array, date_of_second, is_among
+from keeperbook.functions.times import HOUR, date_array, date_of, date_of_second, floor_to, is_among
+from keeperbook.operators.joins import broadcast_if_small, splittable_join
 from keeperbook.operators.timeline import with_previous_second
 from keeperbook.plans.transactions import HISTORY_COLUMNS, on_dates, through
 from keeperbook.session import materialize
@@ -24,6 +26,11 @@ BY_TYPE = ("instruction_type",)
 # The order of the rows that share a second.
 TIE_ORDER = ("block_height", "transaction_id", "keeper_address", "instruction_type")
 
+# A type's hour with more rows is dealt over several tasks.
+SHARD_ROWS = 500_000
+
+_ROW = ("block_second", *TIE_ORDER)
+
 
 def second_leaders(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFrame:
     """The first row of each series in each second."""
@@ -57,35 +64,88 @@ def attendance(history: DataFrame) -> DataFrame:
 
 
 def daily_entries(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
-    """The ``attendance``, and one more entry with the real ``gap`` for every leader.
+    """Entries by date, keeper and type whose ``gap`` adds up to the credited seconds.
 
-    Summing ``gap`` over these gives credited seconds, without removing the history's repeats or
-    joining the leaders back to it.
+    They are the ``time_lags``, which take one shuffle. With ``leaders`` at hand, they are those and
+    the ``attendance``, and the history's rows need not be shuffled at all.
     """
-    leaders = leader_gaps(history) if leaders is None else leaders
+    if leaders is None:
+        day, gap = date_of(F.col("date_time")), F.col("seconds_since_last_txn")
+        return time_lags(history).select(
+            day.alias("activity_date"), "keeper_address", "instruction_type", gap.alias("gap")
+        )
     present = attendance(history)
     return present.union(leaders.select(*present.columns))
 
 
+def _as_lags(rows: DataFrame, gap: Column) -> DataFrame:
+    return rows.select(
+        "keeper_address",
+        "instruction_type",
+        "transaction_id",
+        "block_height",
+        F.timestamp_seconds("block_second").alias("date_time"),
+        gap.alias("seconds_since_last_txn"),
+    )
+
+
+def _in_shards(history: DataFrame, ends: DataFrame) -> DataFrame:
+    """The rows with their ``hour``, their type's last second ``before`` it, and a ``shard``.
+
+    Shard 0 has all of an ordinary hour. Of a crowded one it has the leaders, and the other rows,
+    whose gaps are 0, are spread over further shards.
+    """
+    key, hour = ["hour", "instruction_type"], floor_to(F.col("block_second"), HOUR).alias("hour")
+    rows = history.select(hour, *_ROW)
+    sizes = materialize(
+        rows.select(*key, "block_second")
+        .union(ends.select(hour, "instruction_type", "block_second"))
+        .groupBy(*key)
+        .agg(F.max("block_second").alias("last"), F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    )
+    hours = with_previous_second(sizes, BY_TYPE, "hour", ["last"])
+    hours = hours.select(*key, "shards", F.col("previous.last").alias("before"))
+    rows = splittable_join(rows, broadcast_if_small(hours), key)
+    is_crowded = F.col("shards") > 1
+    if sizes.where(is_crowded).isEmpty():
+        return rows.withColumn("shard", F.col("shards") - 1)
+    leaders = second_leaders(rows.where(is_crowded)).withColumn("leads", F.lit(True))
+    spread = F.pmod(F.xxhash64(*_ROW), F.col("shards")) + 1
+    return splittable_join(rows, broadcast_if_small(leaders), _ROW, "left").withColumn(
+        "shard", F.when(is_crowded & F.col("leads").isNull(), spread).otherwise(0)
+    )
+
+
+def _lags_by_hour(history: DataFrame, ends: DataFrame) -> DataFrame:
+    """``time_lags`` from one shuffle, which leaves each task with a stretch of time."""
+    in_order = Window.partitionBy("hour", "shard", "instruction_type").orderBy(*_ROW)
+    row, second = F.struct(*_ROW), F.col("block_second")
+    once = (
+        _in_shards(history, ends)
+        .repartitionByRange("hour", "shard")
+        .withColumn("previous", F.lag(row).over(in_order))
+        .where(~row.eqNullSafe(F.col("previous")))
+    )
+    gap = second - F.coalesce("previous.block_second", "before")
+    return _as_lags(once, F.when(F.col("shard") == 0, gap).otherwise(0))
+
+
 def time_lags(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """Every distinct row with ``seconds_since_last_txn``, null for the first row of a series."""
-    leaders = leader_gaps(history) if leaders is None else leaders
+    if leaders is None:
+        return _lags_by_hour(history, history.limit(0))
     # Joining on the whole row has no hot key, and reuses the shuffle that removed the repeats.
-    key = ["block_second", *TIE_ORDER]
-    leads = leaders.select(*key, F.struct("gap").alias("lead")).hint("shuffle_hash")
-    return (
-        history.select(*key)
-        .distinct()
-        .join(leads, key, "left")
-        .selectExpr(
-            "keeper_address",
-            "instruction_type",
-            "transaction_id",
-            "block_height",
-            "timestamp_seconds(block_second) AS date_time",
-            "if(lead IS NULL, 0, lead.gap) AS seconds_since_last_txn",
-        )
-    )
+    leads = leaders.select(*_ROW, F.struct("gap").alias("lead")).hint("shuffle_hash")
+    rows = history.select(*_ROW).distinct().join(leads, list(_ROW), "left")
+    return _as_lags(rows, F.expr("if(lead IS NULL, 0, lead.gap)"))
+
+
+def time_lags_on(history: DataFrame, dates: Collection[date], ends: DataFrame) -> DataFrame:
+    """The ``time_lags`` of some dates, from their rows and the ``day_ends`` of other dates.
+
+    Each task ends up with a stretch of time, so the result can be written by date as it is.
+    """
+    return _lags_by_hour(on_dates(history, dates), ends.where(~is_among("activity_date", dates)))
 
 
 def decisive_rows(history: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ class Store:
         self.listing = self._snapshot("listing", STORED_OBJECTS, "object_name")
 
         # Rewards.
-        self.gaps = self._table("gaps", schemas.GAPS, "gap_date")
+        self.gaps = self._table("gaps", schemas.GAPS, "gap_date", sort_column="date_time")
         self.gap_sources = self._snapshot("gap_sources", schemas.GAP_SOURCES, "activity_date")
         self.daily_rewards = self._table(
             "daily_rewards", schemas.DAILY_REWARDS, "reward_date", month_column="month"

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from keeperbook.config import COMPRESSION
 from keeperbook.functions.times import date_array, month_of
 from keeperbook.session import no_rows
 from keeperbook.sinks.snapshots import Snapshot
@@ -63,18 +64,25 @@ class DatedTable:
         nulls = {name: F.lit(None).cast(self._empty().schema[name].dataType) for name in lacking}
         return rows.withColumns(nulls).selectExpr(*self._columns)
 
-    def _writer(self, rows: DataFrame, single_files: bool = False) -> DataFrameWriter:
-        # Rebalancing gathers each folder's rows, but splits what is too much for one task.
-        partitions = self._partition_columns
-        order = [*partitions, self.sort_column] if self.sort_column else partitions
+    @property
+    def _file_order(self) -> list[str]:
+        return [*self._partition_columns, *filter(None, [self.sort_column])]
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
         rows = self._conformed(rows)
         if self.month_column:
-            rows = rows.withColumn(self.month_column, month_of(F.col(self.date_column)))
-        return (
-            rows.hint("repartition" if single_files else "rebalance", *partitions)
-            .sortWithinPartitions(*order)
-            .write.partitionBy(*partitions)
-        )
+            return rows.withColumn(self.month_column, month_of(F.col(self.date_column)))
+        return rows
+
+    def _writer(
+        self, rows: DataFrame, single_files: bool = False, gathered: bool = False
+    ) -> DataFrameWriter:
+        partitions, rows = self._partition_columns, self._filed(rows)
+        if not gathered:
+            # Rebalancing gathers each folder's rows, but splits what is too much for one task.
+            rows = rows.hint("repartition" if single_files else "rebalance", *partitions)
+        writer = rows.sortWithinPartitions(*self._file_order).write
+        return writer.option("compression", COMPRESSION).partitionBy(*partitions)
 
     def dates(self) -> list[date]:
         """The dates that have a folder, in order."""
@@ -118,13 +126,17 @@ class DatedTable:
         sieve = F.broadcast(rows.select(F.xxhash64(*same).alias("_hash")))
         return stored.join(sieve, F.xxhash64(*same) == F.col("_hash"), "left_semi")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows``, whether or not they are already there."""
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Add all of ``rows``, whether or not they are already there.
+
+        Rows that are ``gathered``, so that each task has few dates, are written without a shuffle.
+        """
         self.finish_rewrite()
         # Hadoop commits all finished tasks it finds under the attempt's number, which is otherwise
         # always 0. A number of its own keeps this write from adopting those of a killed one.
         attempt = 1 + secrets.randbelow(2**30)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer = self._writer(rows, gathered=gathered)
+        writer = writer.option("mapreduce.job.application.attempt.id", attempt)
         writer.parquet(self.path, mode="append")
 
     def insert_new(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
@@ -133,21 +145,28 @@ class DatedTable:
         A caller that has already called ``near`` passes the result as ``stored``.
         """
         stored = self.near(rows, self.key) if stored is None else stored
-        candidates = self._conformed(rows).distinct()
-        self.append(candidates.join(stored, list(self.key), "left_anti"))
+        lacking = self._filed(rows).join(stored, list(self.key), "left_anti")
+        # One shuffle brings repeats together, gathers the folders and splits the large ones.
+        in_ranges = lacking.repartitionByRange(*dict.fromkeys([*self._file_order, *self.key]))
+        self.append(in_ranges.distinct(), gathered=True)
 
     def replace(
-        self, rows: DataFrame, scope: Iterable[tuple] = (), single_files: bool = False
+        self,
+        rows: DataFrame,
+        scope: Iterable[tuple] = (),
+        single_files: bool = False,
+        gathered: bool = False,
     ) -> None:
         """Replace the folders for which ``rows`` has rows, and leave the others alone.
 
         ``scope`` lists folders, as ``(date,)`` or ``(date, part)``, that end up empty if they get
         no rows. ``single_files`` gives each folder one file; the caller vouches that it fits.
+        ``gathered`` is as in ``append``.
         """
         scope = [] if self._is_new() else list(scope)
         old_files = self._files_in(scope)
-        writer = self._writer(rows, single_files).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        writer = self._writer(rows, single_files, gathered)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         # Spark passes over a folder that gets no rows, which shows in its old files surviving.
         survivors = old_files and old_files & self._files_in(scope)
         for folder in {folder for folder, _ in survivors}:

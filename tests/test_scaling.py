@@ -39,6 +39,18 @@ def test_gaps_are_aggregated_before_any_shuffle_and_never_sorted_whole(spark, da
     assert not re.search(r"hashpartitioning\(instruction_type#\d+, \d+\)", plan)
 
 
+def test_a_crowded_hour_is_spread_and_keeps_its_gaps(spark, monkeypatch):
+    crowd = [transaction(4_000 + n % 3 * 7, f"k{n}", height=n % 5) for n in range(200)]
+    quiet = [transaction(second, "A") for second in (5, 9, 3 * DAY)]
+    rows = [*crowd, *crowd[:30], *quiet, *quiet, transaction(4_001, "B", "CachePrices")]
+    history = history_of(spark, rows)
+    monkeypatch.setattr(gaps, "SHARD_ROWS", 20)
+    by_leaders = gaps.time_lags(history, gaps.leader_gaps(history))
+    assert rows_of(gaps.time_lags(history)) == rows_of(by_leaders)
+    shards = gaps._in_shards(history, history.limit(0)).groupBy("hour", "shard").count()
+    assert max(rows_of(shards, "count")) < (50,)
+
+
 def test_transaction_counts_do_not_multiply_rows(spark, data_dir, plan_of):
     assert "Expand" not in plan_of(profiles.transaction_counts(history_in(spark, data_dir)))
 
