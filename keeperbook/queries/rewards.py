@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import is_among
+from keeperbook.functions.times import date_of, is_among
 from keeperbook.jobs import lookups, progress, upkeep
 from keeperbook.jobs import rewards as jobs
 from keeperbook.jobs.gaps import GAP_KEY, refresh_gaps
@@ -70,8 +70,11 @@ def gap_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     changes = _add_with_gaps(store, delivery.rows)
     table = store.gaps.read()
-    marked = table.join(changes, list(GAP_KEY), "left").fillna({"change_kind": "unchanged"})
-    return marked.select(*table.columns, "change_kind")
+    dates = changes.agg(F.collect_set(date_of(F.col("date_time")))).first()[0]
+    is_touched = is_among("gap_date", dates)
+    marked = table.where(is_touched).join(changes, list(GAP_KEY), "left")
+    whole = table.where(~is_touched).unionByName(marked, allowMissingColumns=True)
+    return whole.fillna({"change_kind": "unchanged"})
 
 
 def time_share(spark: SparkSession, data_dir: str) -> DataFrame:

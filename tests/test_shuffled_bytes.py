@@ -26,6 +26,7 @@ FIRST_DAY = 7 * DAY
 # The number of times that a run may shuffle every value of a column.
 PASSES = [
     ("sql_views", "transaction_id", 4),
+    ("gap_table_refresh", "transaction_id", 2),
 ]
 
 
