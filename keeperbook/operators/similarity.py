@@ -4,7 +4,8 @@ Two similar sets share many items. If the items are hashed into fewer bins than
 two shared ones. So each set announces the pairs of its own items that fall into one bin, a few per
 item, and only sets that announce the same pair meet. Sharing one item is common; sharing two given
 items by chance is not. Each set also withholds its most widely held items, as many as the argument
-can spare, so that a few crowded items cannot bring all their holders together.
+can spare, so that a few crowded items cannot bring all their holders together. The pairs travel
+as one list for each item, and are only spelt out in the task where that item's holders meet.
 
 A signature that many sets announce all the same is never joined. Its holders meet through their
 rarest items instead, and through a crowded one only if the items left after it would be enough for
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeperbook.operators.joins import splittable_join
+from keeperbook.operators.joins import broadcast_if_small, splittable_join
 from keeperbook.session import materialize
 
 # Items with equally many holders are spread over this many grades of commonness.
@@ -84,7 +85,8 @@ def _shareable_items(members: DataFrame, likeness: Likeness) -> DataFrame:
         )
         .where(F.col("shareable") >= likeness.least_shared(size))
     )
-    shareable = splittable_join(graded.where(F.col("commonness").isNotNull()), owners, ["owner"])
+    shareable = graded.where(F.col("commonness").isNotNull())
+    shareable = splittable_join(shareable, broadcast_if_small(owners), ["owner"])
     is_withheld = F.col("commonness") > F.col("limit")
     return shareable.select("owner", "size", "item", "commonness", is_withheld.alias("is_withheld"))
 
@@ -92,33 +94,42 @@ def _shareable_items(members: DataFrame, likeness: Likeness) -> DataFrame:
 def _signatures(items: DataFrame, likeness: Likeness) -> DataFrame:
     """The item pairs that share a bin, for each number of bins that a partner could ask for.
 
-    Bins grow in number with the set, so each holds a few dozen items at most.
+    Bins grow in number with the set, so each holds a few dozen items at most. A row stands for the
+    pairs of ``one`` item, whose ``commonness`` it has, with the commoner ``others`` in its bin.
     """
     size, binned = F.col("size"), F.col("binned")
     choices = F.sequence(likeness.bin_bits(likeness.least_shared(size)), likeness.bin_bits(size))
+    others = F.slice("binned.item", 1, F.col("index")).alias("others")
     return (
         items.where(~F.col("is_withheld"))
         .withColumn("bits", F.explode(choices))
         .groupBy("owner", "size", "bits", F.expr("pmod(xxhash64(item), shiftleft(1L, bits))"))
-        .agg(F.array_sort(F.collect_list("item")).alias("binned"))
-        .select("owner", "size", "bits", binned, F.posexplode(binned).alias("index", "one"))
-        .withColumn("other", F.explode(F.slice(binned, 1, F.col("index"))))
-        .select("owner", "size", "bits", F.xxhash64("bits", "one", "other").alias("signature"))
+        .agg(F.sort_array(F.collect_list(F.struct("commonness", "item")), False).alias("binned"))
+        .select("owner", "size", "bits", binned, F.posexplode(binned).alias("index", "own"))
+        .where("index > 0")
+        .select("owner", "size", "bits", "own.commonness", F.col("own.item").alias("one"), others)
     )
 
 
 def _signature_candidates(signatures: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of a ``small`` and a ``large`` set with enough equal signatures to be alike."""
-    small, large = (
-        signatures.withColumnsRenamed({"owner": side, "size": f"{side}_size"})
-        for side in ("small", "large")
+    """The pairs of a ``small`` and a ``large`` set with enough equal signatures to be alike.
+
+    None of the signatures is crowded, which bounds the list of its holders.
+    """
+    holders = (
+        signatures.repartition("one", "salt")
+        .withColumn("other", F.explode("others"))
+        .groupBy("one", "salt", "other", "bits")
+        .agg(F.collect_list(F.struct("owner", "size")).alias("holders"))
+        .where(F.size("holders") > 1)
     )
     small_size, large_size = F.col("small_size"), F.col("large_size")
     shared = likeness.least_shared(large_size)
     # Of the shared items that neither set withholds, all but one per bin complete a signature.
     sure_signatures = shared - likeness.spare(large_size) - F.expr("shiftleft(1L, bits)")
     return (
-        small.join(large, ["signature", "bits"])
+        holders.selectExpr("bits", "holders", "inline(holders) AS (small, small_size)")
+        .selectExpr("bits", "small", "small_size", "inline(holders) AS (large, large_size)")
         .where(
             (F.col("bits") == likeness.bin_bits(small_size))
             & (F.struct(small_size, "small") < F.struct(large_size, "large"))
@@ -165,14 +176,23 @@ def _candidates(items: DataFrame, likeness: Likeness, crowded_holders: int) -> D
     """Distinct pairs that include all that are alike.
 
     Such a pair has either all its signatures among the uncrowded ones, or both sets in the crowd.
+    A signature has no more holders than its rarer item, so only those of two common items are
+    counted. They are dealt out one by one, and a common item's holders do not meet in one task.
     """
     signatures = materialize(_signatures(items, likeness))
-    holders = signatures.groupBy("signature").count()
-    crowded = materialize(holders.where(F.col("count") > crowded_holders).select("signature"))
+    is_common = F.col("commonness") >= (crowded_holders + 1) * _TIE_GRADES
+    rare = signatures.where(~is_common).withColumn("salt", F.lit(0).cast("long"))
+    common = (
+        signatures.where(is_common)
+        .withColumn("others", F.explode(F.transform("others", lambda item: F.array(item))))
+        .withColumn("salt", F.xxhash64("bits", "one", "others"))
+    )
+    holders = common.groupBy("salt").count()
+    crowded = materialize(holders.where(F.col("count") > crowded_holders).select("salt"))
     if crowded.isEmpty():
-        return _signature_candidates(signatures, likeness)
-    quiet = splittable_join(signatures, crowded, ["signature"], "left_anti")
-    crowd = splittable_join(signatures, crowded, ["signature"]).select("owner").distinct()
+        return _signature_candidates(rare.unionByName(common), likeness)
+    quiet = rare.unionByName(splittable_join(common, crowded, ["salt"], "left_anti"))
+    crowd = splittable_join(common, crowded, ["salt"]).select("owner").distinct()
     in_crowd = _crowd_candidates(splittable_join(items, crowd, ["owner"]), likeness)
     return _signature_candidates(quiet, likeness).union(in_crowd).distinct()
 
@@ -185,8 +205,11 @@ def _count_shared(candidates: DataFrame, items: DataFrame, likeness: Likeness) -
 
     size = F.col("size")
     choices = F.sequence(cuts(likeness.least_shared(size)), cuts(size))
+    candidates = materialize(candidates)
+    owners = candidates.select(F.explode(F.array("small", "large")).alias("owner")).distinct()
     parts = (
-        items.withColumn("cuts", F.explode(choices))
+        splittable_join(items, broadcast_if_small(owners), ["owner"], "left_semi")
+        .withColumn("cuts", F.explode(choices))
         .groupBy("owner", "cuts", F.expr("pmod(hash(item), shiftleft(1, cuts)) AS part"))
         .agg(F.collect_list("item"))
     )

@@ -148,6 +148,12 @@ def test_crowded_items_give_few_candidates_for_each_owner(spark, monkeypatch, cr
     assert similar_sets(members).count() == 0 and counts[0] <= 5 * owners
 
 
+def test_signatures_travel_as_one_list_for_each_item(spark):
+    members = spark.range(20_000).selectExpr("id % 200 AS owner", "pmod(hash(id), 2000) AS item")
+    items = similarity._shareable_items(members.distinct(), Likeness())
+    assert 0 < similarity._signatures(items, Likeness()).count() <= 2 * items.count()
+
+
 def test_components_follow_long_chains(spark, rng):
     chain = rng.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), (400, 401), (401, 402), (402, 400), (500, 500)]
