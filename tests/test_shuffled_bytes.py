@@ -27,6 +27,7 @@ FIRST_DAY = 7 * DAY
 PASSES = [
     ("sql_views", "transaction_id", 4),
     ("gap_table_refresh", "transaction_id", 2),
+    ("reward_gaming_scores", "instruction_type", 1),
 ]
 
 
