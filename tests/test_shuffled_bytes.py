@@ -28,6 +28,7 @@ PASSES = [
     ("sql_views", "transaction_id", 4),
     ("gap_table_refresh", "transaction_id", 2),
     ("reward_gaming_scores", "instruction_type", 1),
+    ("wallet_fleets", "instruction_type", 1),
 ]
 
 
