@@ -1,18 +1,30 @@
 """A record of every key seen so far, for exact distinct counts that grow a little at a time."""
 
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keeperbook.config import COMPRESSION
 from keeperbook.session import no_rows
 from keeperbook.sources import files
 
 _BUCKETS = "_buckets-"
 
+# Turns rows into entries. It is given the rows, and columns to group by beside the key.
+Fold = Callable[..., DataFrame]
+
+
+def _matching(entries: DataFrame, hashes: DataFrame) -> DataFrame:
+    return entries.join(hashes.distinct().hint("shuffle_hash"), "key_hash", "left_semi")
+
+
+def _stamps(entries: DataFrame) -> list[str]:
+    return entries.agg(F.collect_set("stamp")).first()[0]
+
 
 @dataclass(frozen=True)
 class KeyLedger:
@@ -20,7 +32,8 @@ class KeyLedger:
 
     Because of the buckets, only the new rows are shuffled to meet the old ones. Of those, just the
     8-byte hashes are scanned, except in the parts where one matches. The number of buckets is that
-    of the shuffle partitions at the first write.
+    of the shuffle partitions at the first write. A ``fold`` runs inside the buckets, so it needs no
+    shuffle of its own.
     """
 
     spark: SparkSession
@@ -59,28 +72,34 @@ class KeyLedger:
         with self._declared("OPTIONS (recursiveFileLookup 'true')") as table:
             return self.spark.table(table)
 
-    def _replace(self, rows: DataFrame, part: Column) -> None:
+    def _replace(self, rows: DataFrame, part: Column, fold: Fold | None = None) -> None:
         columns = no_rows(self.spark, self.schema).columns
-        entries = rows.select(*columns, F.xxhash64(*self.key).alias("key_hash"), "stamp", part)
-        layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (part string)"
-        with self._declared(layout) as table:
-            entries.repartition(self._buckets(), "key_hash").write.insertInto(table, overwrite=True)
-
-    def record(self, rows: DataFrame, scope: Collection[str] = ()) -> None:
+        hashed = rows.withColumn("key_hash", F.xxhash64(*self.key))
+        placed = hashed.repartition(self._buckets(), "key_hash")
+        entries = fold(placed, "key_hash", "stamp") if fold else placed
+        options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
+        with self._declared(f"OPTIONS ({options}) PARTITIONED BY (part string)") as table:
+            writer = entries.select(*columns, "key_hash", "stamp", part).write
+            writer.insertInto(table, overwrite=True)
+
+    def record(
+        self, rows: DataFrame, scope: Collection[str] = (), fold: Fold | None = None
+    ) -> None:
         """Replace the part named by each ``stamp`` in ``rows``; empty the others in ``scope``."""
         if scope:
             blanks = self.spark.range(1).select(F.explode(F.lit(list(scope))).alias("stamp"))
             rows = rows.unionByName(blanks, allowMissingColumns=True)
-        self._replace(rows, F.col("stamp").alias("part"))
+        self._replace(rows, F.col("stamp").alias("part"), fold)
 
-    def record_batch(self, rows: DataFrame, stamp: str) -> None:
+    def record_batch(self, rows: DataFrame, stamp: str, fold: Fold | None = None) -> None:
         """Record one of a stream's batches, whose stamps count up from 0, in a few reused parts.
 
         Every ``fan_in`` parts of one level are copied into a part of the next before they are used
         again. So the files grow only with the logarithm of the number of batches.
         """
         number, level = int(stamp), 0
-        self._replace(rows.withColumn("stamp", F.lit(stamp)), F.lit(f"0-{number % self.fan_in}"))
+        stamped = rows.withColumn("stamp", F.lit(stamp))
+        self._replace(stamped, F.lit(f"0-{number % self.fan_in}"), fold)
         while number % self.fan_in == self.fan_in - 1:
             below = self._entries().where(F.col("_metadata.file_path").contains(f"/part={level}-"))
             number, level = number // self.fan_in, level + 1
@@ -97,7 +116,23 @@ class KeyLedger:
         if not self.parts():
             return empty
         earlier = self._entries().where(F.col("stamp") < stamp)
-        hashes = rows.select(F.xxhash64(*self.key).alias("key_hash")).distinct()
-        matches = earlier.join(hashes.hint("shuffle_hash"), "key_hash", "left_semi")
-        stamps = matches.agg(F.collect_set("stamp")).first()[0]
-        return matches.where(F.col("stamp").isin(stamps)).select(*empty.columns)
+        matches = _matching(earlier, rows.select(F.xxhash64(*self.key).alias("key_hash")))
+        return matches.where(F.col("stamp").isin(_stamps(matches))).select(*empty.columns)
+
+    def with_earlier(self, first: str, last: str) -> DataFrame:
+        """The entries from one stamp through another, and what ``before`` finds for their keys.
+
+        ``is_new`` tells the two apart. All stay in their buckets, so any grouping that includes
+        their ``key_hash`` needs no shuffle. An entry can come more than once.
+        """
+        empty = no_rows(self.spark, f"{self.schema}, key_hash bigint, is_new boolean")
+        if not self.parts():
+            return empty
+        stamp, is_new = F.col("stamp"), F.col("is_new")
+        is_blank = F.expr(" AND ".join(f"{name} IS NULL" for name in self.key))
+        entries = self._entries().where(stamp <= last).withColumn("is_new", stamp >= first)
+        found = entries.where(is_new)
+        matches = _matching(entries, found.select("key_hash"))
+        if stamps := _stamps(matches.where(~is_new)):
+            found = matches.where(is_new | stamp.isin(stamps))
+        return found.where(~is_blank).select(*empty.columns)

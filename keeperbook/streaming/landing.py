@@ -6,6 +6,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from keeperbook.config import COMPRESSION
 from keeperbook.session import configure, new_folder
 from keeperbook.sources import files
 
@@ -35,7 +36,7 @@ def replay(table: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     # The row's place in the input breaks ties, so that one huge arrival still fills many files.
     placed = table.selectExpr("*", "monotonically_increasing_id() AS _place")
     in_order = placed.repartitionByRange(math.ceil(parts / batches) * batches, arrival, "_place")
-    in_order.drop("_place").write.parquet(folder)
+    in_order.drop("_place").write.parquet(folder, compression=COMPRESSION)
     landed = files.matching(spark, f"{folder}/part-*")
     first_millis = int(time.time() * 1000) - len(landed)
     for index, path in enumerate(landed):

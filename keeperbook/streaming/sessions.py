@@ -6,7 +6,7 @@ piece per keeper and slot. A piece can open a session, extend one or join two. N
 again from its rows, even if it has lasted for months, and the stream itself has no state.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,15 +27,13 @@ def _slot(second: str, pause: int) -> Column:
     return F.floor(F.col(second) / pause)
 
 
-def _visits(batch: DataFrame, known: DataFrame, pause: int) -> DataFrame:
+def _visits(entries: DataFrame, pause: int) -> DataFrame:
     """Each slot of the batch's transactions: its new rows, and whether it had none before."""
     new_second = F.when(F.col("is_new"), F.col("block_second"))
     return (
-        batch.select(*_ROW, F.lit(True).alias("is_new"))
-        .union(known.select(*_ROW, F.lit(False)))
-        .groupBy(*_ROW)
+        entries.groupBy("key_hash", *_ROW)
         .agg(F.bool_and("is_new").alias("is_new"))
-        .groupBy(*TRANSACTION_KEY, _slot("block_second", pause).alias("slot"))
+        .groupBy("key_hash", *TRANSACTION_KEY, _slot("block_second", pause).alias("slot"))
         .agg(
             F.min(new_second).alias("first"),
             F.max(new_second).alias("last"),
@@ -61,8 +59,8 @@ def _pieces(visits: DataFrame) -> DataFrame:
 
 def _spread(visits: DataFrame) -> DataFrame:
     """The slots of the rare transactions that have rows in several."""
-    slots = visits.groupBy(*TRANSACTION_KEY).count().where("count > 1")
-    return visits.join(slots, list(TRANSACTION_KEY), "left_semi")
+    slots = F.count("*").over(Window.partitionBy("key_hash", *TRANSACTION_KEY))
+    return visits.withColumn("slots", slots).where("slots > 1")
 
 
 def _neighbours(store: Store, pieces: DataFrame, pause: int) -> DataFrame:
@@ -135,8 +133,8 @@ def follow_sessions(
     def extend(batch: DataFrame, stamp: str) -> None:
         if store.sessions.finish_rewrite() == stamp:
             return
-        store.session_rows.record_batch(batch.distinct(), stamp)
-        visits = materialize(_visits(batch, store.session_rows.before(stamp, batch), pause))
+        store.session_rows.record_batch(batch, stamp, lambda rows, *_: rows.distinct())
+        visits = _visits(store.session_rows.with_earlier(stamp, stamp), pause)
         pieces, _ = run_together(
             store.spark,
             lambda: materialize(_pieces(visits)),

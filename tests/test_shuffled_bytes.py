@@ -29,6 +29,7 @@ PASSES = [
     ("gap_table_refresh", "transaction_id", 2),
     ("reward_gaming_scores", "instruction_type", 1),
     ("wallet_fleets", "instruction_type", 1),
+    ("stream_keeper_sessions", "transaction_id", 2),
 ]
 
 
