@@ -75,12 +75,10 @@ class Carry:
     def advance(self) -> DataFrame:
         """Store what the next close needs, and return the profiles. Publish the rewards first."""
         store, since, as_of = self._store, str(self._since), self._as_of
-        stamp = F.col("activity_date").cast("string").alias("stamp")
-        transactions = transaction_types(self.history, stamp)
+        stamped = self.history.withColumn("stamp", F.col("activity_date").cast("string"))
         stale = [part for part in store.counted.parts() if since <= part <= str(as_of)]
-        store.counted.record(transactions, stale)
-        known = store.counted.before(since, self.history) if self._base else transactions.limit(0)
-        counts = tallies.count_new(transactions, known)
+        store.counted.record(stamped, stale, transaction_types)
+        counts = tallies.count_new(store.counted.with_earlier(since, str(as_of)))
         merged = tallies.merge_tallies(
             self._tallies()
             .drop("as_of_date")

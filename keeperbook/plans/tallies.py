@@ -9,12 +9,10 @@ TRANSACTION_KEY = ("keeper_address", "transaction_id")
 REWARD_MEASURES = tuple(f"{label}_{measure}" for measure in MEASURES for label in CLASSES)
 
 
-def count_new(transactions: DataFrame, known: DataFrame) -> DataFrame:
-    """``count_types`` for the transactions, and types of transactions, that are not ``known``."""
-    both = transactions.selectExpr(*TRANSACTION_KEY, "types", "0 AS known").union(
-        known.selectExpr(*TRANSACTION_KEY, "0", "types")
-    )
-    new = both.groupBy(*TRANSACTION_KEY).agg(F.expr("bit_or(types) & ~bit_or(known) AS types"))
+def count_new(entries: DataFrame) -> DataFrame:
+    """``count_types`` for the transactions, and their types, that only new ledger entries have."""
+    types = F.expr("bit_or(types) & ~bit_or(if(is_new, 0, types)) AS types")
+    new = entries.groupBy("key_hash", *TRANSACTION_KEY).agg(types)
     return count_types(new.where("types != 0"))
 
 

@@ -22,9 +22,8 @@ def follow_keeper_counts(
     """Keep every keeper's distinct transactions, overall and per type, fees and last time."""
 
     def add(batch: DataFrame, stamp: str) -> None:
-        arrived = transaction_types(batch)
-        store.live_counted.record_batch(arrived, stamp)
-        gains = count_new(arrived, store.live_counted.before(stamp, batch))
+        store.live_counted.record_batch(batch, stamp, transaction_types)
+        gains = count_new(store.live_counted.with_earlier(stamp, stamp))
         last_seen = F.timestamp_seconds(F.max("block_second")).alias("last_seen")
         seen = batch.groupBy("keeper_address").agg(last_seen)
         store.keeper_counts.add(seen.join(gains, "keeper_address", "left").fillna(0), stamp)

@@ -30,6 +30,7 @@ PASSES = [
     ("reward_gaming_scores", "instruction_type", 1),
     ("wallet_fleets", "instruction_type", 1),
     ("stream_keeper_sessions", "transaction_id", 2),
+    ("catch_up_and_close", "transaction_id", 3),
 ]
 
 
