@@ -100,8 +100,11 @@ def merge_transactions(store: Store, source: DataFrame) -> DataFrame:
     outcome = materialize(distinct_rows(source).join(stored, key, "left"))
     store.transactions.append(outcome.where(F.col("origin").isNull()))
     origins = outcome.select(*key, "origin").fillna({"origin": "inserted"})
-    merged = store.transactions.read().select(*key)
-    return merged.join(origins, key, "left").fillna({"origin": "stored"})
+    is_touched = is_among("activity_date", outcome.agg(F.collect_set("activity_date")).first()[0])
+    merged = store.transactions.read()
+    marked = merged.where(is_touched).select(*key).join(origins, key, "left")
+    others = merged.where(~is_touched).select(*key)
+    return marked.unionByName(others, allowMissingColumns=True).fillna({"origin": "stored"})
 
 
 def compact_days(

@@ -31,6 +31,7 @@ PASSES = [
     ("wallet_fleets", "instruction_type", 1),
     ("stream_keeper_sessions", "transaction_id", 2),
     ("catch_up_and_close", "transaction_id", 3),
+    ("transactions_merge", "transaction_id", 1),
 ]
 
 
