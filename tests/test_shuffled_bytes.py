@@ -32,6 +32,7 @@ PASSES = [
     ("stream_keeper_sessions", "transaction_id", 2),
     ("catch_up_and_close", "transaction_id", 3),
     ("transactions_merge", "transaction_id", 1),
+    ("rate_correction", "transaction_id", 3),
 ]
 
 
