@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeperbook.functions.instructions import reward_class_of
+from keeperbook.functions.times import date_of_second
 from keeperbook.plans import gaps, rewards
 from keeperbook.plans.rewards import KEEPER_SECONDS, POOL_KEY, REWARD_KEY
 
@@ -77,31 +78,42 @@ def capped_shares(credited: DataFrame, rates: DataFrame, cap: float = 0.05) -> D
     return rewards.with_rewards(shares, rates).select(*shares.columns, reward)
 
 
+def _shared_gaps(history: DataFrame) -> DataFrame:
+    """The gaps above zero under each ``gap_rule`` whose series all keepers share.
+
+    Whoever leads a second in a class, or among all rows, also leads it in its own type. So these
+    rules share one shuffle of the types' leaders by date, at most 86,400 for a type and date.
+    """
+    instruction_type, second = F.col("instruction_type"), F.col("block_second")
+    series = {"type": [instruction_type], "class": [reward_class_of(instruction_type)], "any": []}
+    day, before, lags = F.unix_date("activity_date"), {}, {}
+    for rule, keys in series.items():
+        earlier = Window.partitionBy(*keys).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+        in_day = Window.partitionBy("activity_date", *keys).orderBy(second, *gaps.TIE_ORDER)
+        before[rule] = F.max(second).over(earlier)
+        lags[rule] = second - F.coalesce(F.lag(second).over(in_day), F.col(rule))
+    # One row per type and calendar date.
+    eves = gaps.day_ends(history).withColumns(before).drop("block_second")
+    return (
+        gaps.second_leaders(history)
+        .withColumn("activity_date", date_of_second(second))
+        .repartition("activity_date")
+        .join(F.broadcast(eves), ["instruction_type", "activity_date"])
+        .withColumns(lags)
+        .unpivot(["activity_date", "keeper_address", instruction_type], [*lags], "gap_rule", "gap")
+        .where("gap > 0")
+    )
+
+
 def compare_gap_rules(history: DataFrame, rates: DataFrame) -> DataFrame:
     """Each keeper's seconds and reward under every reading of "the previous transaction".
 
     It may be the previous one of the same type, of the same class, of the same keeper, or any.
     The rules run through one plan, as series that are told apart by ``gap_rule``.
     """
-    instruction_type = F.col("instruction_type")
-    shared_series = {
-        "type": instruction_type,
-        "class": reward_class_of(instruction_type),
-        "any": F.lit(""),
-    }
-    series = F.inline(
-        F.array(
-            *(
-                F.struct(F.lit(rule).alias("gap_rule"), name.alias("series"))
-                for rule, name in shared_series.items()
-            )
-        )
-    )
-    # Whoever leads a second in a class, or among all rows, also leads it in its own type.
-    columns = ["block_second", *gaps.TIE_ORDER]
-    contenders = gaps.second_leaders(history).select(*columns, series)
-    own = history.select(*columns, F.lit("keeper"), F.col("keeper_address").alias("series"))
-    leaders = gaps.leader_gaps(contenders.union(own), ["gap_rule", "series"])
+    own = gaps.leader_gaps(history, ["keeper_address"]).withColumn("gap_rule", F.lit("keeper"))
+    shared = _shared_gaps(history)
+    leaders = shared.union(own.select(*shared.columns))
     present = gaps.attendance(history).withColumn("gap_rule", F.explode(F.lit(list(GAP_RULES))))
     entries = present.union(leaders.select(*present.columns))
     shares = rewards.with_shares(rewards.sum_credits(entries, ["gap_rule"]), ["gap_rule"])

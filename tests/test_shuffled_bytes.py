@@ -33,6 +33,7 @@ PASSES = [
     ("catch_up_and_close", "transaction_id", 3),
     ("transactions_merge", "transaction_id", 1),
     ("rate_correction", "transaction_id", 3),
+    ("gap_rule_comparison", "transaction_id", 3),
 ]
 
 
