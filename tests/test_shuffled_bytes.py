@@ -34,6 +34,7 @@ PASSES = [
     ("transactions_merge", "transaction_id", 1),
     ("rate_correction", "transaction_id", 3),
     ("gap_rule_comparison", "transaction_id", 3),
+    ("close_day", "transaction_id", 2),
 ]
 
 
