@@ -35,6 +35,7 @@ PASSES = [
     ("rate_correction", "transaction_id", 3),
     ("gap_rule_comparison", "transaction_id", 3),
     ("close_day", "transaction_id", 2),
+    ("stream_keeper_counts", "transaction_id", 2),
 ]
 
 
