@@ -68,8 +68,9 @@ def with_fleet_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
 
 def handover_centrality(history: DataFrame) -> DataFrame:
     """Each keeper's takeovers, and its PageRank in the graph of who takes over from whom."""
-    order = ["block_second", "block_height", "transaction_id", "keeper_address"]
-    rows = history.select("instruction_type", *order).distinct()
+    order = ["block_second", "block_height", "transaction_id", "keeper_address", "place"]
+    # A repeat follows its own keeper and adds no weight. Its place spreads a flood of them.
+    rows = history.withColumn("place", F.spark_partition_id())
     source = F.coalesce("previous.keeper_address", "keeper_address")
     edges = (
         with_previous_row(rows, ["instruction_type"], order, ["keeper_address"])

@@ -36,6 +36,7 @@ PASSES = [
     ("gap_rule_comparison", "transaction_id", 3),
     ("close_day", "transaction_id", 2),
     ("stream_keeper_counts", "transaction_id", 2),
+    ("handover_rank", "transaction_id", 1),
 ]
 
 
