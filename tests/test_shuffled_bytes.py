@@ -37,6 +37,7 @@ PASSES = [
     ("close_day", "transaction_id", 2),
     ("stream_keeper_counts", "transaction_id", 2),
     ("handover_rank", "transaction_id", 1),
+    ("txn_time_lag", "transaction_id", 1),
 ]
 
 
