@@ -28,6 +28,9 @@ CROWDED_HOLDERS = 32
 
 _SALTS = 32
 
+# A task spells out about this many signatures.
+_TASK_SIGNATURES = 500_000
+
 # Sets are compared in parts of about 2 to the power of this many items.
 _PART_BITS = 9
 
@@ -111,13 +114,14 @@ def _signatures(items: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _signature_candidates(signatures: DataFrame, likeness: Likeness) -> DataFrame:
+def _signature_candidates(signatures: DataFrame, likeness: Likeness, tasks: int) -> DataFrame:
     """The pairs of a ``small`` and a ``large`` set with enough equal signatures to be alike.
 
-    None of the signatures is crowded, which bounds the list of its holders.
+    None of the signatures is crowded, which bounds the list of its holders. The number of ``tasks``
+    is fixed, because adaptive execution would size them by the packed lists.
     """
     holders = (
-        signatures.repartition("one", "salt")
+        signatures.repartition(tasks, "one", "salt")
         .withColumn("other", F.explode("others"))
         .groupBy("one", "salt", "other", "bits")
         .agg(F.collect_list(F.struct("owner", "size")).alias("holders"))
@@ -180,6 +184,8 @@ def _candidates(items: DataFrame, likeness: Likeness, crowded_holders: int) -> D
     counted. They are dealt out one by one, and a common item's holders do not meet in one task.
     """
     signatures = materialize(_signatures(items, likeness))
+    total = signatures.agg(F.sum(F.size("others"))).first()[0] or 0
+    tasks = max(total // _TASK_SIGNATURES + 1, items.sparkSession.sparkContext.defaultParallelism)
     is_common = F.col("commonness") >= (crowded_holders + 1) * _TIE_GRADES
     rare = signatures.where(~is_common).withColumn("salt", F.lit(0).cast("long"))
     common = (
@@ -190,11 +196,11 @@ def _candidates(items: DataFrame, likeness: Likeness, crowded_holders: int) -> D
     holders = common.groupBy("salt").count()
     crowded = materialize(holders.where(F.col("count") > crowded_holders).select("salt"))
     if crowded.isEmpty():
-        return _signature_candidates(rare.unionByName(common), likeness)
+        return _signature_candidates(rare.unionByName(common), likeness, tasks)
     quiet = rare.unionByName(splittable_join(common, crowded, ["salt"], "left_anti"))
     crowd = splittable_join(common, crowded, ["salt"]).select("owner").distinct()
     in_crowd = _crowd_candidates(splittable_join(items, crowd, ["owner"]), likeness)
-    return _signature_candidates(quiet, likeness).union(in_crowd).distinct()
+    return _signature_candidates(quiet, likeness, tasks).union(in_crowd).distinct()
 
 
 def _count_shared(candidates: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
