@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keeperbook.analytics.activity import cadence
 from keeperbook.analytics.networks import lockstep_pairs
 from keeperbook.analytics.service import OUTAGE_SECONDS
+from keeperbook.operators.keys import ShortKeys
 from keeperbook.plans.gaps import daily_entries
 from keeperbook.plans.profiles import TOTAL_COUNT, TYPE_COUNTS, transaction_counts
 from keeperbook.plans.rewards import reward_rows, sum_credits
@@ -30,10 +31,11 @@ _WEIGHTS = {
 }
 
 
-def _behaviour(history: DataFrame, rates: DataFrame) -> DataFrame:
+def _behaviour(history: DataFrame, rates: DataFrame, keepers: ShortKeys) -> DataFrame:
     """What each keeper does by itself, and what it earns for it."""
     gap = F.col("gap")
-    entries = materialize(daily_entries(history))
+    entries = materialize(keepers.shorten(daily_entries(history)))
+    history = keepers.shorten(history)
     totals = totals_as_of(reward_rows(sum_credits(entries), rates), date.max)
     harvest = entries.groupBy("keeper_address").agg(
         F.try_divide(F.sum(F.when(gap > OUTAGE_SECONDS, gap)), F.sum(gap)).alias("harvest")
@@ -81,10 +83,11 @@ def gaming_scores(history: DataFrame, rates: DataFrame, hold_from: float = 0.5)
     gaps after outages, clockwork intervals, and many types in one transaction. They combine like
     independent chances. A score of ``hold_from`` or more sets ``hold_payout``; it proves nothing.
     """
+    keepers = ShortKeys(history, "keeper_address")
     behaviour, pairs = run_together(
         history.sparkSession,
-        lambda: materialize(_behaviour(history, rates)),
-        lambda: materialize(lockstep_pairs(history)),
+        lambda: materialize(_behaviour(history, rates, keepers)),
+        lambda: materialize(lockstep_pairs(keepers.shorten(history))),
     )
     partners = (
         pairs.select(F.explode(F.array("keeper_a", "keeper_b")).alias("keeper_address"))
@@ -100,7 +103,7 @@ def gaming_scores(history: DataFrame, rates: DataFrame, hold_from: float = 0.5)
     )
     score = 1 - F.aggregate("signals.chance", F.lit(1.0), lambda rest, chance: rest * (1 - chance))
     return (
-        behaviour.join(partners, "keeper_address", "left")
+        keepers.restore(behaviour.join(partners, "keeper_address", "left"), "keeper_address")
         .fillna(0)
         .withColumn("signals", signals)
         .withColumns(
