@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keeperbook.operators.joins import broadcast_if_small, splittable_join
+from keeperbook.operators.keys import ShortKeys
 from keeperbook.session import materialize
 
 # Items with equally many holders are spread over this many grades of commonness.
@@ -236,16 +237,19 @@ def similar_sets(
 
     The result has ``owner_a`` (the smaller name), ``owner_b``, ``shared`` and ``similarity``.
     """
-    items = materialize(_shareable_items(members.select("owner", "item").distinct(), likeness))
+    owners = ShortKeys(members, "owner")
+    members = owners.shorten(members).select("owner", "item").distinct()
+    items = materialize(_shareable_items(members, likeness))
     union = F.col("small_size") + F.col("large_size") - F.col("shared")
-    return (
+    alike = (
         _count_shared(_candidates(items, likeness, crowded_holders), items, likeness)
-        .select(
-            F.least("small", "large").alias("owner_a"),
-            F.greatest("small", "large").alias("owner_b"),
-            "shared",
-            (F.col("shared") / union).alias("similarity"),
-        )
+        .select("small", "large", "shared", (F.col("shared") / union).alias("similarity"))
         .where(F.col("shared") >= likeness.min_shared)
         .where(F.col("similarity") >= likeness.min_similarity)
     )
+    return owners.restore(alike, "small", "large").select(
+        F.least("small", "large").alias("owner_a"),
+        F.greatest("small", "large").alias("owner_b"),
+        "shared",
+        "similarity",
+    )

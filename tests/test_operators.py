@@ -14,6 +14,7 @@ from keeperbook.operators.percentiles import summarize_values
 from keeperbook.operators.ranking import number_rows
 from keeperbook.operators.similarity import Likeness, similar_sets
 from tests.support import frame, rows_of, settings
+from tests.test_shuffled_bytes import shuffled_bytes
 
 
 @pytest.fixture(autouse=True)
@@ -154,6 +155,16 @@ def test_signatures_travel_as_one_list_for_each_item(spark):
     assert 0 < similarity._signatures(items, Likeness()).count() <= 2 * items.count()
 
 
+def test_an_owners_name_does_not_travel_with_each_item(spark, rng):
+    # Made-up names, longer than a compressor's reach.
+    names = sorted(rng.randbytes(20_000).hex() for _ in range(4))
+    rows = [(name, n // 2 * 100 + item) for n, name in enumerate(names) for item in range(100)]
+    members, found = frame(spark, rows, "owner string, item long"), []
+    sent = shuffled_bytes(spark, lambda: found.extend(rows_of(similar_sets(members))))
+    assert found == [(*names[:2], 100, 1.0), (*names[2:], 100, 1.0)]
+    assert 0 < sent < 0.25 * sum(len(name) for name, _ in rows)
+
+
 def test_components_follow_long_chains(spark, rng):
     chain = rng.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), (400, 401), (401, 402), (402, 400), (500, 500)]
