@@ -9,9 +9,8 @@ from keeperbook.analytics.activity import cadence
 from keeperbook.analytics.networks import lockstep_pairs
 from keeperbook.analytics.service import OUTAGE_SECONDS
 from keeperbook.operators.keys import ShortKeys
-from keeperbook.plans.gaps import daily_entries
 from keeperbook.plans.profiles import TOTAL_COUNT, TYPE_COUNTS, transaction_counts
-from keeperbook.plans.rewards import reward_rows, sum_credits
+from keeperbook.plans.rewards import KEEPER_SECONDS, credited_time_by, reward_rows
 from keeperbook.plans.totals import totals_as_of
 from keeperbook.session import materialize, run_together
 
@@ -33,12 +32,12 @@ _WEIGHTS = {
 
 def _behaviour(history: DataFrame, rates: DataFrame, keepers: ShortKeys) -> DataFrame:
     """What each keeper does by itself, and what it earns for it."""
-    gap = F.col("gap")
-    entries = materialize(keepers.shorten(daily_entries(history)))
-    history = keepers.shorten(history)
-    totals = totals_as_of(reward_rows(sum_credits(entries), rates), date.max)
-    harvest = entries.groupBy("keeper_address").agg(
-        F.try_divide(F.sum(F.when(gap > OUTAGE_SECONDS, gap)), F.sum(gap)).alias("harvest")
+    credited = credited_time_by(history, after_outage=F.col("gap") > OUTAGE_SECONDS)
+    credited, history = keepers.shorten(credited), keepers.shorten(history)
+    totals = totals_as_of(reward_rows(credited, rates), date.max)
+    harvested = F.sum(F.when(F.col("after_outage"), F.col(KEEPER_SECONDS)))
+    harvest = credited.groupBy("keeper_address").agg(
+        F.try_divide(harvested, F.sum(KEEPER_SECONDS)).alias("harvest")
     )
     repeats = F.col("usual_share") - 1 / F.col("intervals")
     return (

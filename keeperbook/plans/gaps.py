@@ -6,7 +6,7 @@ in one second only the first, the second's *leader*, can have a gap above zero.
 an aggregation that shrinks the data before it is shuffled, and there are at most 86,400 of them per
 series and day however large the table grows. Each task sorts its own rows to find them, but only
 leaders are ever put in order across tasks. Where every row is wanted with its gap, the rows are
-shuffled once instead, by the hour.
+shuffled once instead, by the hour. Where only sums are wanted, most of each signature stays behind.
 """
 
 from collections.abc import Collection, Sequence
@@ -15,7 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import HOUR, date_array, date_of, date_of_second, floor_to, is_among
+from keeperbook.functions.times import HOUR, date_array, date_of_second, floor_to, is_among
 from keeperbook.operators.joins import broadcast_if_small, splittable_join
 from keeperbook.operators.timeline import with_previous_second
 from keeperbook.plans.transactions import HISTORY_COLUMNS, on_dates, through
@@ -29,7 +29,11 @@ TIE_ORDER = ("block_height", "transaction_id", "keeper_address", "instruction_ty
 # A type's hour with more rows is dealt over several tasks.
 SHARD_ROWS = 500_000
 
+# So much of a signature nearly always decides which row of a block comes first.
+_BRIEF_BYTES = 8
+
 _ROW = ("block_second", *TIE_ORDER)
+_SHARD = ("hour", "shard", "instruction_type")
 
 
 def second_leaders(history: DataFrame, gap_keys: Sequence[str] = BY_TYPE) -> DataFrame:
@@ -63,17 +67,11 @@ def attendance(history: DataFrame) -> DataFrame:
     return present.selectExpr("*", "0L AS gap")
 
 
-def daily_entries(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
+def daily_entries(history: DataFrame, leaders: DataFrame) -> DataFrame:
     """Entries by date, keeper and type whose ``gap`` adds up to the credited seconds.
 
-    They are the ``time_lags``, which take one shuffle. With ``leaders`` at hand, they are those and
-    the ``attendance``, and the history's rows need not be shuffled at all.
+    They are the ``leaders`` and the ``attendance``, so the history's rows are not shuffled at all.
     """
-    if leaders is None:
-        day, gap = date_of(F.col("date_time")), F.col("seconds_since_last_txn")
-        return time_lags(history).select(
-            day.alias("activity_date"), "keeper_address", "instruction_type", gap.alias("gap")
-        )
     present = attendance(history)
     return present.union(leaders.select(*present.columns))
 
@@ -116,18 +114,53 @@ def _in_shards(history: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
+def _with_previous(sharded: DataFrame) -> DataFrame:
+    """Add the ``previous`` row and the ``gap``, and leave each task with a stretch of time."""
+    in_order = Window.partitionBy(*_SHARD).orderBy(*_ROW)
+    gap = F.col("block_second") - F.coalesce("previous.block_second", "before")
+    return (
+        sharded.repartitionByRange("hour", "shard")
+        .withColumn("previous", F.lag(F.struct(*_ROW)).over(in_order))
+        .withColumn("gap", F.when(F.col("shard") == 0, gap).otherwise(0))
+    )
+
+
 def _lags_by_hour(history: DataFrame, ends: DataFrame) -> DataFrame:
-    """``time_lags`` from one shuffle, which leaves each task with a stretch of time."""
-    in_order = Window.partitionBy("hour", "shard", "instruction_type").orderBy(*_ROW)
-    row, second = F.struct(*_ROW), F.col("block_second")
-    once = (
-        _in_shards(history, ends)
-        .repartitionByRange("hour", "shard")
-        .withColumn("previous", F.lag(row).over(in_order))
-        .where(~row.eqNullSafe(F.col("previous")))
+    """``time_lags`` from one shuffle."""
+    rows = _with_previous(_in_shards(history, ends))
+    return _as_lags(rows.where(~F.struct(*_ROW).eqNullSafe(F.col("previous"))), F.col("gap"))
+
+
+def brief_entries(history: DataFrame) -> DataFrame:
+    """``daily_entries`` from one shuffle that carries only the first bytes of each signature.
+
+    Where those leave open which keeper leads a second, its gap is an extra entry without a keeper,
+    and ``tie`` names the second for ``with_tie_winners``. All other entries have a null ``tie``.
+    """
+    brief = F.substring(F.col("transaction_id").cast("binary"), 1, _BRIEF_BYTES)
+    rows = _with_previous(_in_shards(history, history.limit(0)).withColumn("transaction_id", brief))
+    level = Window.partitionBy(*_SHARD, "block_second", "block_height", "transaction_id")
+    keeper, gap, is_extra = F.col("keeper_address"), F.col("gap"), F.col("tie").isNotNull()
+    ties = F.when(F.col("is_tied"), F.array(F.lit(None), F.struct("block_second", *BY_TYPE)))
+    return (
+        rows.withColumn("is_tied", (gap > 0) & (F.max(keeper).over(level) != keeper))
+        .withColumn("tie", F.explode_outer(ties))
+        .select(
+            date_of_second(F.col("block_second")).alias("activity_date"),
+            F.when(~is_extra, keeper).alias("keeper_address"),
+            "instruction_type",
+            F.when(F.col("is_tied") & ~is_extra, 0).otherwise(gap).alias("gap"),
+            "tie",
+        )
     )
-    gap = second - F.coalesce("previous.block_second", "before")
-    return _as_lags(once, F.when(F.col("shard") == 0, gap).otherwise(0))
+
+
+def with_tie_winners(tied: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each row the keeper that leads the second in its ``tie``, by whole signatures."""
+    tie = F.struct("block_second", *BY_TYPE).alias("tie")
+    seconds = broadcast_if_small(tied.select("tie.*"))
+    winners = second_leaders(splittable_join(history, seconds, seconds.columns, "left_semi"))
+    return tied.drop("keeper_address").join(winners.select(tie, "keeper_address"), "tie")
 
 
 def time_lags(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:

@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from keeperbook.config import CONSUME_CLASS, OTHER_CLASS, TOKEN_DECIMALS
 from keeperbook.functions.instructions import reward_class_of
+from keeperbook.operators.joins import broadcast_if_small
 from keeperbook.operators.ranking import number_rows
-from keeperbook.plans.gaps import daily_entries, day_ends_behind, leader_gaps_on
+from keeperbook.plans.gaps import (
+    brief_entries,
+    daily_entries,
+    day_ends_behind,
+    leader_gaps_on,
+    with_tie_winners,
+)
 from keeperbook.plans.transactions import on_dates, through
 from keeperbook.session import materialize
 
@@ -50,8 +57,24 @@ def sum_credits(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return materialize(sums)
 
 
+def credited_time_by(history: DataFrame, **kinds: Column) -> DataFrame:
+    """``credited_time``, separately for each value of ``kinds``, which are functions of ``gap``."""
+    sums = sum_credits(brief_entries(history).withColumns(kinds), [*kinds, "tie"])
+    settled, tied = sums.where("tie IS NULL").drop("tie"), sums.where("tie IS NOT NULL")
+    if tied.isEmpty():
+        return settled
+    key = [*kinds, *REWARD_KEY]
+    won = materialize(with_tie_winners(tied, history).select(*settled.columns))
+    places = broadcast_if_small(won.select(*REWARD_KEY))
+    raised = settled.join(places, list(REWARD_KEY), "left_semi").unionByName(won)
+    raised = materialize(raised.groupBy(*key).agg(F.sum(KEEPER_SECONDS).alias(KEEPER_SECONDS)))
+    return raised.unionByName(settled.join(places, list(REWARD_KEY), "left_anti"))
+
+
 def credited_time(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """Each keeper's seconds per date and class. A gap belongs wholly to its own row's date."""
+    if leaders is None:
+        return credited_time_by(history)
     return sum_credits(daily_entries(history, leaders))
 
 

@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from keeperbook.functions.times import DAY
 from keeperbook.models.gaming import gaming_scores
 from keeperbook.operators import keys
+from keeperbook.plans import gaps, rewards
 from keeperbook.sources import schemas
 from tests.support import frame, history_of, rows_of, transaction
 from tests.test_shuffled_bytes import shuffled_bytes
@@ -34,3 +36,30 @@ def test_gaming_scores_send_an_address_along_with_its_rows_only_once(spark):
     history, rates = history_of(spark, rows), frame(spark, [], schemas.REWARD_RATES)
     sent = shuffled_bytes(spark, lambda: gaming_scores(history, rates).toArrow())
     assert 0 < sent < 2 * 400 * 40_000
+
+
+def test_credited_time_shuffles_no_whole_signatures(spark):
+    signatures = long_texts(100)
+    rows = [transaction(n // 2, f"k{n % 3}", signature=text) for n, text in enumerate(signatures)]
+    history = history_of(spark, rows)
+    sent = shuffled_bytes(spark, lambda: rewards.credited_time(history).toArrow())
+    assert 0 < sent < 0.1 * sum(map(len, signatures))
+
+
+@pytest.mark.parametrize("shard_rows", [20, gaps.SHARD_ROWS])
+def test_signatures_that_begin_alike_are_compared_whole(spark, monkeypatch, shard_rows):
+    rng = random.Random(1)
+    rows = [
+        transaction(
+            rng.randrange(3) * DAY + rng.randrange(12) ** 2,
+            f"k{rng.randrange(9)}",
+            rng.choice(["ConsumeEvents", "CachePrices", "UpdateFunding"]),
+            rng.choice(["same-start", "same-sté", "s"]) + str(rng.randrange(4)),
+            height=rng.randrange(2),
+        )
+        for _ in range(600)
+    ]
+    history = history_of(spark, rows)
+    monkeypatch.setattr(gaps, "SHARD_ROWS", shard_rows)
+    by_leaders = rewards.credited_time(history, gaps.leader_gaps(history))
+    assert rows_of(rewards.credited_time(history)) == rows_of(by_leaders)
