@@ -14,6 +14,9 @@ from keeperbook.sources import files
 
 _BUCKETS = "_buckets-"
 
+# One task folds and sorts a bucket, and holds about this many rows without spilling.
+BUCKET_ROWS = 500_000
+
 # Turns rows into entries. It is given the rows, and columns to group by beside the key.
 Fold = Callable[..., DataFrame]
 
@@ -32,8 +35,8 @@ class KeyLedger:
 
     Because of the buckets, only the new rows are shuffled to meet the old ones. Of those, just the
     8-byte hashes are scanned, except in the parts where one matches. The number of buckets is that
-    of the shuffle partitions at the first write. A ``fold`` runs inside the buckets, so it needs no
-    shuffle of its own.
+    of the shuffle partitions at the first write, or more if its rows need more. A ``fold`` runs
+    inside the buckets, so it needs no shuffle of its own.
     """
 
     spark: SparkSession
@@ -42,10 +45,12 @@ class KeyLedger:
     key: Sequence[str]
     fan_in: int = 16
 
-    def _buckets(self) -> int:
+    def _buckets(self, rows: DataFrame | None = None) -> int:
         for marker in files.matching(self.spark, f"{self.path}/{_BUCKETS}*"):
             return int(marker.rpartition(_BUCKETS)[2])
         count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if rows is not None:
+            count = max(count, rows.count() // BUCKET_ROWS + 1)
         files.create_empty(self.spark, f"{self.path}/{_BUCKETS}{count}")
         return count
 
@@ -75,7 +80,7 @@ class KeyLedger:
     def _replace(self, rows: DataFrame, part: Column, fold: Fold | None = None) -> None:
         columns = no_rows(self.spark, self.schema).columns
         hashed = rows.withColumn("key_hash", F.xxhash64(*self.key))
-        placed = hashed.repartition(self._buckets(), "key_hash")
+        placed = hashed.repartition(self._buckets(rows), "key_hash")
         entries = fold(placed, "key_hash", "stamp") if fold else placed
         options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
         with self._declared(f"OPTIONS ({options}) PARTITIONED BY (part string)") as table:

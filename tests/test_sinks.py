@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keeperbook.session import materialize, new_folder, shared_folder
+from keeperbook.sinks import ledgers
 from keeperbook.sinks.ledgers import KeyLedger
 from keeperbook.sinks.snapshots import GrowingSnapshot, Snapshot
 from keeperbook.sinks.tables import DatedTable
@@ -105,6 +106,17 @@ def test_a_ledger_keeps_many_batches_in_few_parts(spark, tmp_path):
     assert set(rows_of(ledger.before("6", spark.range(9)))) == {(number,) for number in range(6)}
 
 
+def test_a_ledger_gets_enough_buckets_for_its_first_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledgers, "BUCKET_ROWS", 100)
+    ledger = KeyLedger(spark, str(tmp_path / "ledger"), "id bigint", ["id"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        ledger.record_batch(spark.range(1_000), "0")
+        ledger.record_batch(spark.range(998, 1_001), "1")
+    per_file = spark.read.parquet(ledger.path).groupBy("_metadata.file_path").count()
+    assert max(rows_of(per_file, "count")) < (150,)
+    assert rows_of(ledger.with_earlier("1", "1").where("NOT is_new"), "id") == [(998,), (999,)]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert configured in new_folder(spark, "test")
