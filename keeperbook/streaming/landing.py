@@ -4,12 +4,16 @@ import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keeperbook.config import COMPRESSION
-from keeperbook.session import configure, new_folder
+from keeperbook.session import configure, materialize, new_folder
 from keeperbook.sources import files
 
+# The borders between batches are estimated from this many rows.
+_SAMPLE_ROWS = 3_000
+
 
 def watch(
     spark: SparkSession,
@@ -25,21 +29,44 @@ def watch(
     return reader.load(folder)
 
 
+def _in_batches(table: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """The rows in that many ranges of ``arrival`` of about equal size, the earliest first."""
+    # The row's hash breaks ties, so that one huge arrival still fills several batches.
+    turn = F.struct(F.col(arrival).alias("arrival"), F.xxhash64(*table.columns).alias("hash"))
+    turns = table.withColumn("_turn", turn)
+    sample = turns.select("_turn").orderBy("_turn.hash").limit(_SAMPLE_ROWS)
+    borders = (f"get(turns, int(size(turns) * {n} / {batches}))" for n in range(1, batches))
+    bounds = sample.agg(F.sort_array(F.collect_list("_turn")).alias("turns")).select(
+        F.array(F.lit(None), *map(F.expr, borders)).alias("_borders")
+    )
+    passed = (F.expr(f"if(_turn >= _borders[{n}], 1, 0)") for n in range(1, batches))
+    number = sum(passed, F.lit(0))
+    placed = turns.crossJoin(F.broadcast(materialize(bounds)))
+    return [placed.where(number == n).select(*table.columns) for n in range(batches)]
+
+
 def replay(table: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about that many batches, ordered by the column ``arrival``.
+    """A stored table as a stream of that many batches, ordered by the column ``arrival``.
 
-    All rows are landed, unchanged, in a new folder inside the shared one.
+    All rows are landed, unchanged, in a new folder inside the shared one. Each batch is picked out
+    by a scan of its own, so a table is shuffled only if it has too few parts to occupy the cores.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "landing")
-    parts = max(spark.sparkContext.defaultParallelism, len(table.inputFiles()))
-    # The row's place in the input breaks ties, so that one huge arrival still fills many files.
-    placed = table.selectExpr("*", "monotonically_increasing_id() AS _place")
-    in_order = placed.repartitionByRange(math.ceil(parts / batches) * batches, arrival, "_place")
-    in_order.drop("_place").write.parquet(folder, compression=COMPRESSION)
-    landed = files.matching(spark, f"{folder}/part-*")
-    first_millis = int(time.time() * 1000) - len(landed)
-    for index, path in enumerate(landed):
-        files.set_modified(spark, path, first_millis + index)
-    files_per_batch = max(math.ceil(len(landed) / batches), 1)
+    cores = spark.sparkContext.defaultParallelism
+    is_spread = 2 * table.rdd.getNumPartitions() > cores
+    landed: list[list[str]] = []
+    for rows in _in_batches(table, arrival, batches):
+        rows = rows if is_spread else rows.repartition(math.ceil(cores / batches))
+        rows.write.parquet(folder, mode="append", compression=COMPRESSION)
+        landed.append(sorted(set(files.matching(spark, f"{folder}/part-*")).difference(*landed)))
+    # The source takes a fixed number of files at a time. Empty ones, which it skips, fill up.
+    files_per_batch = max(1, *map(len, landed))
+    first_millis = int(time.time() * 1000) - batches * files_per_batch
+    for number, paths in enumerate(landed):
+        while len(paths) < files_per_batch:
+            paths.append(f"{folder}/filler-{number}-{len(paths)}")
+            files.create_empty(spark, paths[-1])
+        for index, path in enumerate(paths, number * files_per_batch):
+            files.set_modified(spark, path, first_millis + index)
     return watch(spark, folder, table.schema, files_per_batch=files_per_batch)
