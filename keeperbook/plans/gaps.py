@@ -29,6 +29,9 @@ TIE_ORDER = ("block_height", "transaction_id", "keeper_address", "instruction_ty
 # A type's hour with more rows is dealt over several tasks.
 SHARD_ROWS = 500_000
 
+# A task sorts about this many rows.
+TASK_ROWS = 500_000
+
 # So much of a signature nearly always decides which row of a block comes first.
 _BRIEF_BYTES = 8
 
@@ -87,20 +90,37 @@ def _as_lags(rows: DataFrame, gap: Column) -> DataFrame:
     )
 
 
-def _in_shards(history: DataFrame, ends: DataFrame) -> DataFrame:
+def _hour() -> Column:
+    return floor_to(F.col("block_second"), HOUR).alias("hour")
+
+
+def _hour_sizes(history: DataFrame, ends: DataFrame) -> DataFrame:
+    """The ``rows``, ``shards`` and ``last`` second of each type's hours."""
+    columns = (_hour(), "instruction_type", "block_second")
+    return materialize(
+        history.select(*columns)
+        .union(ends.select(*columns))
+        .groupBy("hour", "instruction_type")
+        .agg(F.max("block_second").alias("last"), F.count("*").alias("rows"))
+        .withColumn("shards", F.ceil(F.col("rows") / SHARD_ROWS))
+    )
+
+
+def _tasks(sizes: DataFrame) -> int:
+    """Enough tasks to sort in memory. Adaptive execution would size them by compressed bytes."""
+    rows, hours = sizes.agg(F.sum("rows"), F.size(F.collect_set("hour"))).first()
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
+    return max((rows or 0) // TASK_ROWS + 1, min(hours, cores))
+
+
+def _in_shards(history: DataFrame, ends: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """The rows with their ``hour``, their type's last second ``before`` it, and a ``shard``.
 
     Shard 0 has all of an ordinary hour. Of a crowded one it has the leaders, and the other rows,
-    whose gaps are 0, are spread over further shards.
+    whose gaps are 0, are spread over further shards. Pass the ``_hour_sizes`` if they are at hand.
     """
-    key, hour = ["hour", "instruction_type"], floor_to(F.col("block_second"), HOUR).alias("hour")
-    rows = history.select(hour, *_ROW)
-    sizes = materialize(
-        rows.select(*key, "block_second")
-        .union(ends.select(hour, "instruction_type", "block_second"))
-        .groupBy(*key)
-        .agg(F.max("block_second").alias("last"), F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
-    )
+    key, rows = ["hour", "instruction_type"], history.select(_hour(), *_ROW)
+    sizes = _hour_sizes(history, ends) if sizes is None else sizes
     hours = with_previous_second(sizes, BY_TYPE, "hour", ["last"])
     hours = hours.select(*key, "shards", F.col("previous.last").alias("before"))
     rows = splittable_join(rows, broadcast_if_small(hours), key)
@@ -114,12 +134,12 @@ def _in_shards(history: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(sharded: DataFrame) -> DataFrame:
+def _with_previous(sharded: DataFrame, tasks: int) -> DataFrame:
     """Add the ``previous`` row and the ``gap``, and leave each task with a stretch of time."""
     in_order = Window.partitionBy(*_SHARD).orderBy(*_ROW)
     gap = F.col("block_second") - F.coalesce("previous.block_second", "before")
     return (
-        sharded.repartitionByRange("hour", "shard")
+        sharded.repartitionByRange(tasks, "hour", "shard")
         .withColumn("previous", F.lag(F.struct(*_ROW)).over(in_order))
         .withColumn("gap", F.when(F.col("shard") == 0, gap).otherwise(0))
     )
@@ -127,7 +147,8 @@ def _with_previous(sharded: DataFrame) -> DataFrame:
 
 def _lags_by_hour(history: DataFrame, ends: DataFrame) -> DataFrame:
     """``time_lags`` from one shuffle."""
-    rows = _with_previous(_in_shards(history, ends))
+    sizes = _hour_sizes(history, ends)
+    rows = _with_previous(_in_shards(history, ends, sizes), _tasks(sizes))
     return _as_lags(rows.where(~F.struct(*_ROW).eqNullSafe(F.col("previous"))), F.col("gap"))
 
 
@@ -138,7 +159,9 @@ def brief_entries(history: DataFrame) -> DataFrame:
     and ``tie`` names the second for ``with_tie_winners``. All other entries have a null ``tie``.
     """
     brief = F.substring(F.col("transaction_id").cast("binary"), 1, _BRIEF_BYTES)
-    rows = _with_previous(_in_shards(history, history.limit(0)).withColumn("transaction_id", brief))
+    sizes = _hour_sizes(history, no_ends := history.limit(0))
+    sharded = _in_shards(history, no_ends, sizes).withColumn("transaction_id", brief)
+    rows = _with_previous(sharded, _tasks(sizes))
     level = Window.partitionBy(*_SHARD, "block_second", "block_height", "transaction_id")
     keeper, gap, is_extra = F.col("keeper_address"), F.col("gap"), F.col("tie").isNotNull()
     ties = F.when(F.col("is_tied"), F.array(F.lit(None), F.struct("block_second", *BY_TYPE)))
@@ -166,7 +189,9 @@ def with_tie_winners(tied: DataFrame, history: DataFrame) -> DataFrame:
 def time_lags(history: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """Every distinct row with ``seconds_since_last_txn``, null for the first row of a series."""
     if leaders is None:
-        return _lags_by_hour(history, history.limit(0))
+        # In order of time a transaction's rows are neighbours, and a file holds its signature once.
+        lags = _lags_by_hour(history, history.limit(0))
+        return lags.sortWithinPartitions("date_time", "block_height", "transaction_id")
     # Joining on the whole row has no hot key, and reuses the shuffle that removed the repeats.
     leads = leaders.select(*_ROW, F.struct("gap").alias("lead")).hint("shuffle_hash")
     rows = history.select(*_ROW).distinct().join(leads, list(_ROW), "left")

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from keeperbook.functions.times import DAY
 from keeperbook.jobs.lookups import look_up_wallet
@@ -51,6 +52,20 @@ def test_a_crowded_hour_is_spread_and_keeps_its_gaps(spark, monkeypatch):
     assert max(rows_of(shards, "count")) < (50,)
 
 
+def test_gap_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    history = history_of(spark, [transaction(n * 600, "A") for n in range(2_000)])
+    monkeypatch.setattr(gaps, "TASK_ROWS", 50)
+    tasks = gaps.time_lags(history).groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(tasks, "count")) < (100,)
+
+
+def test_the_rows_of_a_transaction_stay_neighbours_among_the_gaps(spark):
+    kinds = ("CachePrices", "ConsumeEvents")
+    rows = [transaction(second, "A", kind) for second in range(5) for kind in kinds]
+    lags = gaps.time_lags(history_of(spark, rows)).toArrow()
+    assert lags["transaction_id"].to_pylist() == [row["transaction_id"] for row in rows]
+
+
 def test_transaction_counts_do_not_multiply_rows(spark, data_dir, plan_of):
     assert "Expand" not in plan_of(profiles.transaction_counts(history_in(spark, data_dir)))
 
