@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from keeperbook.llm import chaining, seed_holders
@@ -194,3 +195,14 @@ def test_passages_are_found_down_to_the_least_identity(spark):
     corpus += [" ".join(original), " ".join(edited(original, range(12, 48, 3)))]
     expected |= {(len(corpus) - 1, place) for place in range(60)}
     assert covered_words(spark, corpus) == expected
+
+
+def test_matches_that_are_extended_side_by_side_stay_within_their_own_texts():
+    original = list(range(60))
+    copy = [100 + word if word % 6 == 3 else word for word in original]
+    texts = [original, copy, original[:30], original[30:], original]
+    ends = np.cumsum([0, *map(len, texts)])
+    bounds = np.array([[ends[n], ends[n + 1], 0, 60] for n in range(1, 5)] * 100)
+    matches = np.array([(4, 4, 5), (0, 0, 30), (0, 30, 30), (20, 20, 40)] * 100)
+    passages = chaining.align_through(np.concatenate(texts), matches, bounds, 50, 0.8)
+    assert list(passages) == [(0, 60, 10), None, None, (0, 60, 0)] * 100
