@@ -57,7 +57,12 @@ class Carry:
         self._since = base + timedelta(days=1) if base else date.min
         self.history = between(history, self._since, as_of)
         carried = store.last_runs.read(self._base).drop("as_of_date")
-        self.day_ends = materialize(gaps.day_ends(self.history).unionByName(carried))
+        days = gaps.day_ends(self.history, F.count("*").alias("rows"))
+        self._days = materialize(days.unionByName(carried, allowMissingColumns=True))
+        self.day_ends = self._days.drop("rows")
+
+    def _count_rows(self) -> int:
+        return self._days.agg(F.sum("rows")).first()[0] or 0
 
     def _tallies(self) -> DataFrame:
         return self._store.tallies.read(self._base)
@@ -74,9 +79,11 @@ class Carry:
 
     def advance(self) -> DataFrame:
         """Store what the next close needs, and return the profiles. Publish the rewards first."""
-        store, since, as_of = self._store, str(self._since), self._as_of
+        store, as_of = self._store, self._as_of
+        since = str(self._since) if self._base else ""
         stamped = self.history.withColumn("stamp", F.col("activity_date").cast("string"))
         stale = [part for part in store.counted.parts() if since <= part <= str(as_of)]
+        store.counted.size_for(self._count_rows)
         store.counted.record(stamped, stale, transaction_types)
         counts = tallies.count_new(store.counted.with_earlier(since, str(as_of)))
         merged = tallies.merge_tallies(

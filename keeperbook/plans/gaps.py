@@ -218,10 +218,13 @@ def decisive_rows(history: DataFrame) -> DataFrame:
     return leaders.select("row.*").unionByName(present.select("row.*"))
 
 
-def day_ends(history: DataFrame) -> DataFrame:
-    """Each type's last ``block_second`` of each active date: all that later dates need of it."""
+def day_ends(history: DataFrame, *figures: Column) -> DataFrame:
+    """Each type's last ``block_second`` of each active date: all that later dates need of it.
+
+    ``figures`` are further aggregates to take from the same scan.
+    """
     last = F.max("block_second").alias("block_second")
-    return history.groupBy("instruction_type", "activity_date").agg(last)
+    return history.groupBy("instruction_type", "activity_date").agg(last, *figures)
 
 
 def _neighbour_date(offset: int) -> Column:

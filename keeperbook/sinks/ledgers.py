@@ -45,15 +45,19 @@ class KeyLedger:
     key: Sequence[str]
     fan_in: int = 16
 
-    def _buckets(self, rows: DataFrame | None = None) -> int:
+    def _buckets(self, count_rows: Callable[[], int] | None = None) -> int:
         for marker in files.matching(self.spark, f"{self.path}/{_BUCKETS}*"):
             return int(marker.rpartition(_BUCKETS)[2])
         count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if rows is not None:
-            count = max(count, rows.count() // BUCKET_ROWS + 1)
+        if count_rows is not None:
+            count = max(count, count_rows() // BUCKET_ROWS + 1)
         files.create_empty(self.spark, f"{self.path}/{_BUCKETS}{count}")
         return count
 
+    def size_for(self, count_rows: Callable[[], int]) -> None:
+        """Give a new ledger its buckets, so that its first write need not count the rows."""
+        self._buckets(count_rows)
+
     @contextmanager
     def _declared(self, layout: str) -> Iterator[str]:
         """Spark knows of buckets only through its catalog, so the files get a name for a moment."""
@@ -80,7 +84,7 @@ class KeyLedger:
     def _replace(self, rows: DataFrame, part: Column, fold: Fold | None = None) -> None:
         columns = no_rows(self.spark, self.schema).columns
         hashed = rows.withColumn("key_hash", F.xxhash64(*self.key))
-        placed = hashed.repartition(self._buckets(rows), "key_hash")
+        placed = hashed.repartition(self._buckets(rows.count), "key_hash")
         entries = fold(placed, "key_hash", "stamp") if fold else placed
         options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
         with self._declared(f"OPTIONS ({options}) PARTITIONED BY (part string)") as table:
@@ -128,7 +132,8 @@ class KeyLedger:
         """The entries from one stamp through another, and what ``before`` finds for their keys.
 
         ``is_new`` tells the two apart. All stay in their buckets, so any grouping that includes
-        their ``key_hash`` needs no shuffle. An entry can come more than once.
+        their ``key_hash`` needs no shuffle. An entry can come more than once. An empty ``first``
+        stands for the beginning, before which there is nothing to look for.
         """
         empty = no_rows(self.spark, f"{self.schema}, key_hash bigint, is_new boolean")
         if not self.parts():
@@ -138,6 +143,6 @@ class KeyLedger:
         entries = self._entries().where(stamp <= last).withColumn("is_new", stamp >= first)
         found = entries.where(is_new)
         matches = _matching(entries, found.select("key_hash"))
-        if stamps := _stamps(matches.where(~is_new)):
+        if first and (stamps := _stamps(matches.where(~is_new))):
             found = matches.where(is_new | stamp.isin(stamps))
         return found.where(~is_blank).select(*empty.columns)
