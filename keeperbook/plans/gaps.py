@@ -113,16 +113,35 @@ def _tasks(sizes: DataFrame) -> int:
     return max((rows or 0) // TASK_ROWS + 1, min(hours, cores))
 
 
+def _with_spans(sizes: DataFrame) -> DataFrame:
+    """Add the fractions of a type's rows that lie in ``earlier`` hours, and ``per_shard``."""
+    series, rows = Window.partitionBy(*BY_TYPE), F.col("rows")
+    total, so_far = F.sum(rows).over(series), F.sum(rows).over(series.orderBy("hour"))
+    return sizes.withColumns(
+        {"earlier": (so_far - rows) / total, "per_shard": rows / F.col("shards") / total}
+    )
+
+
+def _dealt_by_span(sharded: DataFrame, tasks: int) -> DataFrame:
+    """Give each ``task`` an equal stretch of every type. Sampled ranges would cost another scan."""
+    # Differs from type to type, so that those with few shards do not all meet in the same tasks.
+    offset = F.pmod(F.hash(*BY_TYPE), F.lit(tasks)) / tasks
+    shards_before = F.greatest(F.col("shard") - 1, F.lit(0))
+    place = F.col("earlier") + F.col("per_shard") * (shards_before + offset)
+    return sharded.withColumn("task", (place * tasks).cast("int")).repartitionById(tasks, "task")
+
+
 def _in_shards(history: DataFrame, ends: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """The rows with their ``hour``, their type's last second ``before`` it, and a ``shard``.
 
     Shard 0 has all of an ordinary hour. Of a crowded one it has the leaders, and the other rows,
-    whose gaps are 0, are spread over further shards. Pass the ``_hour_sizes`` if they are at hand.
+    whose gaps are 0, are spread over further shards. Pass the ``_hour_sizes`` if they are at hand;
+    columns that were added to them come along.
     """
     key, rows = ["hour", "instruction_type"], history.select(_hour(), *_ROW)
     sizes = _hour_sizes(history, ends) if sizes is None else sizes
     hours = with_previous_second(sizes, BY_TYPE, "hour", ["last"])
-    hours = hours.select(*key, "shards", F.col("previous.last").alias("before"))
+    hours = hours.withColumn("before", F.col("previous.last")).drop("previous", "last", "rows")
     rows = splittable_join(rows, broadcast_if_small(hours), key)
     is_crowded = F.col("shards") > 1
     if sizes.where(is_crowded).isEmpty():
@@ -134,21 +153,19 @@ def _in_shards(history: DataFrame, ends: DataFrame, sizes: DataFrame | None = No
     )
 
 
-def _with_previous(sharded: DataFrame, tasks: int) -> DataFrame:
-    """Add the ``previous`` row and the ``gap``, and leave each task with a stretch of time."""
-    in_order = Window.partitionBy(*_SHARD).orderBy(*_ROW)
+def _with_previous(dealt: DataFrame, shard_key: Sequence[str] = _SHARD) -> DataFrame:
+    """Add the ``previous`` row and the ``gap`` to rows that are dealt by part of ``shard_key``."""
+    in_order = Window.partitionBy(*shard_key).orderBy(*_ROW)
     gap = F.col("block_second") - F.coalesce("previous.block_second", "before")
-    return (
-        sharded.repartitionByRange(tasks, "hour", "shard")
-        .withColumn("previous", F.lag(F.struct(*_ROW)).over(in_order))
-        .withColumn("gap", F.when(F.col("shard") == 0, gap).otherwise(0))
-    )
+    rows = dealt.withColumn("previous", F.lag(F.struct(*_ROW)).over(in_order))
+    return rows.withColumn("gap", F.when(F.col("shard") == 0, gap).otherwise(0))
 
 
 def _lags_by_hour(history: DataFrame, ends: DataFrame) -> DataFrame:
-    """``time_lags`` from one shuffle."""
+    """``time_lags`` from one shuffle, which leaves each task with a stretch of time."""
     sizes = _hour_sizes(history, ends)
-    rows = _with_previous(_in_shards(history, ends, sizes), _tasks(sizes))
+    sharded = _in_shards(history, ends, sizes)
+    rows = _with_previous(sharded.repartitionByRange(_tasks(sizes), "hour", "shard"))
     return _as_lags(rows.where(~F.struct(*_ROW).eqNullSafe(F.col("previous"))), F.col("gap"))
 
 
@@ -160,9 +177,10 @@ def brief_entries(history: DataFrame) -> DataFrame:
     """
     brief = F.substring(F.col("transaction_id").cast("binary"), 1, _BRIEF_BYTES)
     sizes = _hour_sizes(history, no_ends := history.limit(0))
-    sharded = _in_shards(history, no_ends, sizes).withColumn("transaction_id", brief)
-    rows = _with_previous(sharded, _tasks(sizes))
-    level = Window.partitionBy(*_SHARD, "block_second", "block_height", "transaction_id")
+    sharded = _in_shards(history, no_ends, _with_spans(sizes)).withColumn("transaction_id", brief)
+    shard_key = (*_SHARD, "task")
+    rows = _with_previous(_dealt_by_span(sharded, _tasks(sizes)), shard_key)
+    level = Window.partitionBy(*shard_key, "block_second", "block_height", "transaction_id")
     keeper, gap, is_extra = F.col("keeper_address"), F.col("gap"), F.col("tie").isNotNull()
     ties = F.when(F.col("is_tied"), F.array(F.lit(None), F.struct("block_second", *BY_TYPE)))
     return (

@@ -5,13 +5,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from keeperbook.functions.times import DAY
+from keeperbook.functions.times import DAY, HOUR
 from keeperbook.jobs import rewards as jobs
+from keeperbook.plans import gaps, rewards
 from keeperbook.plans.profiles import TOTAL_COUNT
 from keeperbook.queries.common import history_in
 from keeperbook.sinks import ledgers
 from keeperbook.sources import schemas
-from tests.support import frame, rows_of, transaction, write_tables
+from tests.support import frame, history_of, rows_of, transaction, write_tables
 from tests.test_reward_jobs import DATES, WORK, assert_standings
 
 # Made up for these tests: repeated rows, a signature on two dates, an empty address and damage.
@@ -66,3 +67,23 @@ def test_a_first_close_without_rows_publishes_empty_snapshots(spark, store, empt
     jobs.close_day(store, history_in(spark, empty_dir), rates, DATES[0])
     assert store.current_profiles.stamp() == str(DATES[0])
     assert rows_of(store.current_profiles.read()) == rows_of(store.current_totals.read()) == []
+
+
+def test_credited_time_does_not_scan_the_history_for_a_sample(history):
+    rows, scans = watched(history)
+    by_leaders = rewards.credited_time(history, gaps.leader_gaps(history))
+    assert rows_of(rewards.credited_time(rows)) == rows_of(by_leaders)
+    assert rows_of(rewards.credited_time(history.limit(0))) == []
+    assert scans() == 2
+
+
+def test_a_crowded_second_and_rare_types_leave_the_tasks_even(spark, monkeypatch, capsys):
+    steady = [transaction(n * 600, "A") for n in range(1_000)]
+    crowd = [transaction(DAY, "B", signature=f"s{n}") for n in range(700)]
+    rare = [transaction(n * HOUR, "C", f"Type{n}") for n in range(300)]
+    monkeypatch.setattr(gaps, "TASK_ROWS", 100)
+    monkeypatch.setattr(gaps, "SHARD_ROWS", 50)
+    entries = gaps.brief_entries(history_of(spark, [*steady, *crowd, *rare]))
+    assert max(rows_of(entries.groupBy(F.spark_partition_id()).count(), "count")) < (170,)
+    entries.explain()
+    assert capsys.readouterr().out.count("- Exchange") == 1
