close_day: read the rows of the closed date once

Symptom: A nightly close scanned a history without date folders four times for one date: for last runs, leaders, attendance and the ledger.
Evidence: On 2.4 M transactions each of the four scans read all 2,421,233 rows.
Fix: The rows of up to seven dates are copied to the shared folder once, and those steps read the copy. Date folders and longer stretches are read in place as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2014 -> 1786 s, shuffle 4.02 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 4.41 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 5669 -> 4926 s, shuffle 24.70 -> 25.06 GB, spill 0.00 -> 0.00 GB, read 43.18 -> 26.25 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1805 -> 1927 s, shuffle 4.04 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 4.96 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -7,6 +7,7 @@ close then goes back as far as it has to, by itself.
 """
 
 import hashlib
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,24 @@ from pyspark.sql import functions as F
 
 from keeperbook.plans import gaps, tallies
 from keeperbook.plans.profiles import transaction_types
-from keeperbook.plans.transactions import between
+from keeperbook.plans.transactions import HISTORY_COLUMNS, between, on_dates
 from keeperbook.session import materialize, run_together
 from keeperbook.sinks.store import Store
 from keeperbook.sources import files
 
+# A close copies the rows of this many dates at most, so the copy does not grow with the history.
+COPIED_DATES = 7
+
+
+def _read_once(rows: DataFrame, date_count: int) -> DataFrame:
+    """Copy the rows of a few dates, unless they lie in date folders that are cheap to read again.
+
+    In any other layout, each use of them may scan the whole history.
+    """
+    if date_count <= COPIED_DATES and date.min in files.digests_by_date(rows, "activity_date"):
+        return materialize(rows.select(*HISTORY_COLUMNS))
+    return rows
+
 
 class Seals:
     """Ties a date's tallies to the history's files and the published rewards through that date.
@@ -55,7 +69,8 @@ class Carry:
         base = next(filter(Seals(store, history).holds, earlier), None) if earlier else None
         self._base = [base] if base else []
         self._since = base + timedelta(days=1) if base else date.min
-        self.history = between(history, self._since, as_of)
+        date_count = (as_of - self._since).days + 1
+        self.history = _read_once(between(history, self._since, as_of), date_count)
         carried = store.last_runs.read(self._base).drop("as_of_date")
         days = gaps.day_ends(self.history, F.count("*").alias("rows"))
         self._days = materialize(days.unionByName(carried, allowMissingColumns=True))
@@ -71,6 +86,10 @@ class Carry:
         table = self._store.daily_rewards
         return table.read([day for day in table.dates() if self._since <= day <= self._as_of])
 
+    def rows_on(self, dates: Collection[date]) -> DataFrame:
+        """The history of some of the step's dates, for use more than once."""
+        return _read_once(on_dates(self.history, dates), len(dates))
+
     def earnings(self) -> DataFrame:
         """The rewards published since the sealed date, and one row for each total on it."""
         opening = self._tallies().where("number_of_days_keeping > 0")

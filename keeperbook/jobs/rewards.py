@@ -227,7 +227,7 @@ def close_dates(
 
     carry = Carry(store, history, totalled[0], totalled[-1])
     if rated := set(dates) - {problem.reward_date for problem in unrated}:
-        earned = rewards_on(carry.history, rates, rated, carry.day_ends)
+        earned = rewards_on(carry.rows_on(rated), rates, rated, carry.day_ends)
         store.daily_rewards.replace_dates(earned, rated)
     _publish_carried(store, history, carry, totalled)
     progress.record_paid(store, dates)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keeperbook.functions.times import DAY, HOUR
+from keeperbook.jobs import carry, upkeep
 from keeperbook.jobs import rewards as jobs
 from keeperbook.plans import gaps, rewards
 from keeperbook.plans.profiles import TOTAL_COUNT
@@ -87,3 +88,29 @@ def test_a_crowded_second_and_rare_types_leave_the_tasks_even(spark, monkeypatch
     assert max(rows_of(entries.groupBy(F.spark_partition_id()).count(), "count")) < (170,)
     entries.explain()
     assert capsys.readouterr().out.count("- Exchange") == 1
+
+
+def test_a_nightly_close_scans_a_history_without_date_folders_once(store, history, rates):
+    jobs.close_dates(store, history, rates, DATES[:2])
+    rows, scans = watched(history)
+    for day in DATES[2:4]:
+        jobs.close_day(store, rows, rates, day)
+    assert_standings(store, history, rates, DATES[3])
+    assert scans() == len(DATES[2:4])
+
+
+def test_a_correction_scans_once_for_the_dates_that_it_pays(store, history, rates):
+    jobs.backfill_daily_rewards(store, history, rates.where(f"reward_date = '{DATES[0]}'"))
+    jobs.backfill_totals(store, DATES[:4])
+    rows, scans = watched(history)
+    upkeep.correct_rates(store, rows, [(DATES[n], 864.0, 1.0) for n in (1, 3)])
+    assert_standings(store, history, rates, DATES[3])
+    # The other two are for the last runs and the ledger, which no close has stored yet.
+    assert scans() == 3
+
+
+def test_neither_date_folders_nor_long_stretches_are_copied(store, history):
+    store.transactions.append(history)
+    filed = carry.Carry(store, store.transactions.read(), DATES[0], DATES[3])
+    assert filed.rows_on(DATES[:1]).inputFiles()
+    assert carry.Carry(store, history, DATES[0], DATES[3]).history.inputFiles()
